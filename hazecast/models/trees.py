@@ -1,0 +1,100 @@
+"""The tree candidates, fitted by Spark ML on all training rows."""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hazecast.models.portable import Model
+from hazecast.operators.examples import Split
+from hazecast.schema import HORIZONS, KEY, LABELS, MODEL_FEATURES, PREDICTIONS
+from hazecast.session import materialize, run_together, scratch_folder
+
+SEED = 42
+# Spark ML runs one job per tree level, so partitions much smaller than this cost more to schedule than to scan.
+MIN_PARTITION_ROWS = 50_000
+MAX_PARTITION_ROWS = 2_000_000
+
+
+def _booster(learning_rate: float, **settings) -> GBTRegressor:
+    # Spark boosts on the gradient of the squared error, which is twice the residual, so its step is half the rate.
+    return GBTRegressor(lossType="squared", maxIter=100, stepSize=learning_rate / 2, seed=SEED, **settings)
+
+
+# The settings of the three tree candidates.
+TREE_CANDIDATES: dict[str, Callable[..., Estimator]] = {
+    "random_forest": partial(RandomForestRegressor, numTrees=30, maxDepth=6, featureSubsetStrategy="all", seed=SEED),
+    "boosted_depthwise": partial(_booster, learning_rate=0.3, maxDepth=6),
+    "boosted_histogram": partial(_booster, learning_rate=0.1, maxDepth=5, minInstancesPerNode=20, maxBins=255),
+}
+
+
+@dataclass(frozen=True)
+class FittedTrees:
+    """One Spark ML ensemble per horizon."""
+
+    ensembles: list[Transformer]
+
+    def transform(self, assembled: DataFrame) -> DataFrame:
+        """Add the three predictions to rows of ``assemble``."""
+        return reduce(lambda rows, ensemble: ensemble.transform(rows), self.ensembles, assembled)
+
+    def portable(self, spark) -> Model:
+        """The same model in the form that the store holds."""
+        exports = [partial(_export_nodes, spark, *pair) for pair in zip(HORIZONS, self.ensembles, strict=True)]
+        return Model([0.0] * len(HORIZONS), nodes=[node for nodes in run_together(spark, *exports) for node in nodes])
+
+
+def assemble(matrix: DataFrame, examples: int) -> DataFrame:
+    """``Examples.matrix`` with a feature vector, stored in a fixed order so that seeded sampling repeats."""
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(math.ceil(examples / MIN_PARTITION_ROWS), cores), math.ceil(examples / MAX_PARTITION_ROWS), 2)
+    ordered = matrix.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
+    stored = materialize(ordered.select("gold_id", "segment", *MODEL_FEATURES, *LABELS))
+    return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(stored)
+
+
+def fit_trees(assembled: DataFrame, wanted: list[tuple[Callable[..., Estimator], Split]]) -> list[FittedTrees]:
+    """Fit each estimator on its split. Single fits leave a cluster idle between tree levels, so they overlap."""
+    fits = [
+        partial(
+            estimator(labelCol=label, predictionCol=prediction).fit, assembled.where(split.trains_on(F.col("segment")))
+        )
+        for estimator, split in wanted
+        for label, prediction in zip(LABELS, PREDICTIONS, strict=True)
+    ]
+    ensembles = run_together(assembled.sparkSession, *fits)
+    return [FittedTrees(ensembles[first : first + len(HORIZONS)]) for first in range(0, len(fits), len(HORIZONS))]
+
+
+def _export_nodes(spark, horizon: int, ensemble: Transformer) -> list[dict]:
+    """An ensemble's nodes, read from its saved form, with each tree's weight folded into its leaves."""
+    folder = scratch_folder(spark)
+    ensemble.write().save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow().to_pylist()
+    # On very few rows a forest's bootstrap sample can be empty. Such a tree would pull every prediction toward 0.
+    saved = [node for node in saved if node["rawCount"] > 0]
+    numbers = {tree: number for number, tree in enumerate(sorted({node["treeID"] for node in saved}))}
+    is_average = isinstance(ensemble, RandomForestRegressionModel)
+    weights = [weight / len(numbers) if is_average else weight for weight in ensemble.treeWeights]
+
+    def export(node: dict) -> dict:
+        cover = int(node["impurityStats"][0])
+        place = {"horizon": horizon, "tree": numbers[node["treeID"]], "node": node["id"], "cover": cover}
+        if node["leftChild"] < 0:
+            return place | {"leaf_value": node["prediction"] * weights[node["treeID"]]}
+        return place | {
+            "feature": MODEL_FEATURES[node["split"]["featureIndex"]],
+            "threshold": node["split"]["leftCategoriesOrThreshold"][0],
+            "left_node": node["leftChild"],
+            "right_node": node["rightChild"],
+            "gain": node["gain"] * cover,
+        }
+
+    return sorted(map(export, saved), key=lambda node: (node["tree"], node["node"]))
