@@ -46,7 +46,7 @@ def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFr
 
 
 def _codes(encoders: DataFrame, models: dict[str, Model]) -> DataFrame:
-    return with_codes(encoders.where(F.col("version").isin(list(models))), "version")
+    return with_codes(encoders.where(F.col("version").isin(list(models))).distinct(), "version")
 
 
 def compare_versions(test_rows: DataFrame, models: dict[str, Model], encoders: DataFrame) -> DataFrame:
