@@ -1,5 +1,6 @@
 """Typed access to the feed's JSON. Malformed input gives nulls and never fails a job."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -52,6 +53,10 @@ class JsonValue:
     def is_object(self) -> Column:
         return self._as("struct<_:boolean>").isNotNull()
 
+    def members(self, names: Sequence[str], sql_type: str) -> Column:
+        """A struct of an object's members, each null where it is absent or not of that type."""
+        return self._as(f"struct<{', '.join(f'{name}: {sql_type}' for name in names)}>")
+
     def text(self) -> Column:
         """A string's content or any other value's JSON text; null where absent or JSON null."""
         return self._as("string")
@@ -74,7 +79,7 @@ def whole_aqi(value: JsonValue) -> Column:
 def concentration(text: Column) -> Column:
     """A pollutant value; null where the sensor reported nothing usable, such as a negative number or NaN."""
     value = text.try_cast("double")
-    return F.when((value >= 0) & ~F.isnan(value), value)
+    return F.when((value >= 0) & (text != "NaN"), value)
 
 
 def is_bad_concentration(text: Column) -> Column:

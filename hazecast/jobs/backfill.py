@@ -10,7 +10,7 @@ from hazecast.functions.clock import UTC_OFFSET
 from hazecast.jobs.gold import upsert_gold
 from hazecast.operators.coverage import BACKFILL_DAYS, Period, impute_missing_hours
 from hazecast.operators.examples import has_all
-from hazecast.operators.features import gold_rows
+from hazecast.operators.features import with_features_and_labels
 from hazecast.operators.keyed import only_cities
 from hazecast.schema import BACKFILL_REPORT, GOLD_COLUMNS, KEY, LABELS, SILVER, STATIONS
 from hazecast.session import materialize, run_together, small_frame
@@ -36,7 +36,7 @@ def backfill(
     silver.upsert(impute_missing_hours(observed, wanted, Period(end, days)).withColumn("is_imputed", F.lit(True)))
 
     completed = only_cities(silver.read(), cities).select(*KEY, "aqi", is_imputed.alias("is_imputed"))
-    built = materialize(gold_rows(completed, offset))
+    built = materialize(with_features_and_labels(completed, offset))
     is_saved = has_all(("aqi_lag_1h", *LABELS))
     report = built.groupBy("city").agg(F.count_if(is_saved).alias("saved"), F.count_if(~is_saved).alias("skipped"))
     saved = built.where(is_saved).select(*GOLD_COLUMNS, "is_imputed")

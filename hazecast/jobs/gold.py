@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import LOCAL_OFFSET
 from hazecast.operators.examples import in_time_order
-from hazecast.operators.features import gold_rows, history_around, wrong_calendars
+from hazecast.operators.features import history_around, with_features_and_labels, wrong_calendars
 from hazecast.operators.labels import LABEL_REACH, matured_labels
-from hazecast.operators.readings import current_readings
 from hazecast.schema import CALENDAR_FEATURES, GOLD_COLUMNS, KEY, LABELS, REBUILT_GOLD, SILVER
 from hazecast.session import materialize
 from hazecast.sources.table import Table
@@ -18,12 +17,12 @@ from hazecast.sources.warehouse import Warehouse
 
 def build_gold(silver: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
     """Features and labels for a whole Silver history, which may repeat keys."""
-    return gold_rows(current_readings(silver).select(*KEY, "aqi"), offset, sizing=silver)
+    return with_features_and_labels(silver, offset).select(*GOLD_COLUMNS)
 
 
 def affected_gold(silver: DataFrame, changed: DataFrame) -> DataFrame:
     """The rows of ``build_gold`` that new or corrected readings with the keys in ``changed`` can have altered."""
-    rebuilt = gold_rows(history_around(silver, changed, LABEL_REACH), sizing=silver)
+    rebuilt = with_features_and_labels(history_around(silver, changed, LABEL_REACH))
     return rebuilt.where("is_affected").select(*GOLD_COLUMNS)
 
 

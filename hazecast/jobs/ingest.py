@@ -57,7 +57,7 @@ def ingest_bronze(warehouse: Warehouse, responses: DataFrame, cities: Sequence[s
 
 
 def _unlabelled_gold(silver: DataFrame, written: DataFrame) -> DataFrame:
-    featured = with_features(history_around(silver, written, reach=timedelta(0)), sizing=silver)
+    featured = with_features(history_around(silver, written, reach=timedelta(0)))
     own = featured.join(written.distinct(), list(KEY), "left_semi")
     return without_change_after_zero(own).select(*KEY, "aqi", *STORED_FEATURES)
 

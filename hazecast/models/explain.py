@@ -29,8 +29,8 @@ def explainable(gold: DataFrame, saved: SavedModel) -> DataFrame:
 
 def with_tree_attributions(rows: DataFrame, model: Model, horizon: int = NEXT_DAY) -> DataFrame:
     """Add the exact Shapley values of the model's trees, and the ``base_value`` that they are measured from."""
-    explainer = TreeShapley(model.trees_of(horizon), len(MODEL_FEATURES))
-    based = rows.withColumn("base_value", F.lit(model.intercept_of(horizon) + float(explainer.expected_value)))
+    explainer = TreeShapley(model.leaves_of(horizon), len(MODEL_FEATURES))
+    based = rows.withColumn("base_value", F.lit(model.intercept_of(horizon) + explainer.expected_value))
     if not model.nodes:
         return based.withColumns(dict.fromkeys(ATTRIBUTIONS, F.lit(0.0)))
 

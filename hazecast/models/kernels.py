@@ -3,97 +3,134 @@
 This module imports nothing from the package and travels with each task, so executors need only NumPy and pandas.
 """
 
+import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property, reduce
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_WORD_BITS = 64
+# Rows are scored in blocks whose intermediate arrays fit the processor's cache.
+_WORDS_PER_BLOCK = 15_000
+# Leaves share a table of attributions while they depend on at most this many comparisons.
+_COMPARISONS_PER_TABLE = 10
+
+
+class Interval(NamedTuple):
+    """The values in ``(low, high]`` that a path lets through, and the share of training rows that it kept by them."""
+
+    low: float = -np.inf
+    high: float = np.inf
+    share: float = 1.0
+
+
+class Leaf(NamedTuple):
+    """A leaf's value and, by column number, the interval of every feature on its path."""
+
+    value: float
+    box: dict[int, Interval]
+
 
-@dataclass(frozen=True)
 class Trees:
-    """Regression trees as parallel arrays over all their nodes. A leaf is its own left and right child."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
-    cover: np.ndarray
-
-    def depth(self) -> int:
-        depth, level = 0, self.roots
-        while (level := self.children[level[self.children[level, 0] != level]].ravel()).size:
-            depth += 1
-        return depth
-
-    def each_output(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """For one tree after another, the value of the leaf that every row reaches."""
-        cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-        children, depth = self.children.ravel(), self.depth()
-        for root in self.roots:
-            node = np.full(len(rows), root)
-            for _ in range(depth):
-                node = children[2 * node + (cells[row_starts + self.feature[node]] > self.threshold[node])]
-            yield self.value[node]
-
-    def predict(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.each_output(rows), np.zeros(len(rows)))
-
-    def staged_squared_errors(self, rows: np.ndarray, targets: np.ndarray) -> list[float]:
+    """Regression trees, each given as its leaves, applied without walking them (Lucchese et al., QuickScorer, 2015).
+
+    Between two neighbouring thresholds a feature admits a fixed set of leaves, kept as bits. The leaf that a row
+    reaches is the one that all its features admit.
+    """
+
+    def __init__(self, trees: list[list[Leaf]], features: int):
+        self.count = len(trees)
+        words = [(number, word) for number, leaves in enumerate(trees) for word in batched(leaves, _WORD_BITS)]
+        self._first_words = np.searchsorted([number for number, _ in words], np.arange(self.count))
+        self._values = np.zeros((len(words), _WORD_BITS + 1))
+        lows, highs = np.full((2, features, len(words), _WORD_BITS), np.inf)
+        for index, (_, word) in enumerate(words):
+            lows[:, index, : len(word)] = -np.inf
+            for bit, leaf in enumerate(word):
+                self._values[index, bit] = leaf.value
+                for feature, interval in leaf.box.items():
+                    lows[feature, index, bit], highs[feature, index, bit] = interval.low, interval.high
+        self._tops = [np.union1d(high, [np.inf]) for high in highs]
+        self._admitted = [
+            np.packbits((tops[:, None, None] > low) & (tops[:, None, None] <= high), -1, "little").view("<u8")[..., 0]
+            for tops, low, high in zip(self._tops, lows, highs, strict=True)
+        ]
+
+    def outputs(self, rows: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches in each tree."""
+        blocks = np.array_split(rows, 1 + len(rows) * len(self._values) // _WORDS_PER_BLOCK)
+        return np.concatenate([self._block_outputs(block) for block in blocks])
+
+    def _block_outputs(self, rows: np.ndarray) -> np.ndarray:
+        admitted = (
+            sets.take(np.searchsorted(tops, column), axis=0)
+            for tops, sets, column in zip(self._tops, self._admitted, rows.T, strict=True)
+        )
+        # The bits below the only one set give its number. A word with none set gives 64, whose value is 0.
+        bits = np.bitwise_count(reduce(np.bitwise_and, admitted) - np.uint64(1))
+        values = self._values.take(bits + np.arange(len(self._values)) * (_WORD_BITS + 1))
+        return values if values.shape[1] == self.count else np.add.reduceat(values, self._first_words, axis=1)
+
+    def staged_squared_errors(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The summed squared error with no tree, one tree, and so on up to all of them."""
-        residuals = accumulate(self.each_output(rows), np.subtract, initial=targets)
-        return [np.square(residual).sum() for residual in residuals]
-
-    def leaves(self) -> Iterator[tuple[float, dict[int, tuple[float, float, float]]]]:
-        """Every leaf's value and, per feature on its path, the interval it asks for and the share of cover it keeps."""
-        pending = [(root, {}) for root in self.roots]
-        while pending:
-            node, box = pending.pop()
-            left, right = self.children[node]
-            if left == node:
-                yield self.value[node], box
-                continue
-            feature, threshold = self.feature[node], self.threshold[node]
-            low, high, share = box.get(feature, (-np.inf, np.inf, 1.0))
-            share /= self.cover[node]
-            pending.append((left, box | {feature: (low, min(high, threshold), share * self.cover[left])}))
-            pending.append((right, box | {feature: (max(low, threshold), high, share * self.cover[right])}))
+        return np.square(np.column_stack([-targets, self.outputs(rows)]).cumsum(axis=1)).sum(axis=0)
 
 
 class TreeShapley:
     """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018).
 
-    The game is a sum over leaves, and a leaf sees of a row only which of its intervals the row lies in. So the
-    attributions of every such pattern are tabulated once, and explaining a row is one lookup per leaf.
+    The game is a sum over leaves, and a leaf sees of a row only which of its intervals the row lies in. Neighbouring
+    leaves depend on the same few comparisons, so each task tabulates their attributions for every outcome of those.
+    Explaining a row then takes a few lookups per tree.
     """
 
-    def __init__(self, trees: Trees, features: int):
-        self.features = features
-        self.expected_value = 0.0
-        self._leaves = []
-        for value, box in trees.leaves():
-            shares = np.array([share for _, _, share in box.values()])
-            self.expected_value += value * shares.prod()
-            if box:
-                table = np.zeros((2 ** len(box), features))
-                table[:, list(box)] = value * _product_game(shares)
-                self._leaves.append(([(feature, low, high) for feature, (low, high, _) in box.items()], table))
+    def __init__(self, trees: list[list[Leaf]], features: int):
+        self._features = features
+        self._leaves = [leaf for leaves in trees for leaf in leaves]
+        self.expected_value = sum(leaf.value * math.prod(side.share for side in leaf.box.values()) for leaf in self._leaves)
 
     def explain(self, rows: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(rows.T)
-        attributions = np.zeros((len(rows), self.features))
-        for intervals, table in self._leaves:
-            pattern = np.zeros(len(rows), np.uint8)
-            for feature, low, high in reversed(intervals):
-                pattern += pattern + ((columns[feature] > low) & (columns[feature] <= high))
-            attributions += table.take(pattern, axis=0)
+        attributions = np.zeros((len(rows), self._features))
+        for comparisons, table in self._tables:
+            outcome = np.zeros(len(rows), np.uint16)
+            for feature, threshold in reversed(comparisons):
+                outcome += outcome + (columns[feature] > threshold)
+            attributions += table.take(outcome, axis=0)
         return attributions
 
+    @cached_property
+    def _tables(self) -> list[tuple[list[tuple[int, float]], np.ndarray]]:
+        return [(comparisons, self._tabulate(comparisons, leaves)) for comparisons, leaves in self._neighbourhoods()]
+
+    def _neighbourhoods(self) -> Iterator[tuple[list[tuple[int, float]], list[Leaf]]]:
+        shared, members = set(), []
+        for leaf in self._leaves:
+            own = {(feature, end) for feature, side in leaf.box.items() for end in side[:2] if math.isfinite(end)}
+            if len(shared | own) > _COMPARISONS_PER_TABLE:
+                yield sorted(shared), members
+                shared, members = set(), []
+            shared |= own
+            members.append(leaf)
+        yield sorted(shared), members
+
+    def _tabulate(self, comparisons: list[tuple[int, float]], leaves: list[Leaf]) -> np.ndarray:
+        outcomes = np.arange(2 ** len(comparisons))
+        is_above = {comparison: (outcomes >> bit) & 1 for bit, comparison in enumerate(comparisons)}
+        table = np.zeros((len(outcomes), self._features))
+        for value, box in leaves:
+            inside = [is_above.get((key, side.low), 1) & ~is_above.get((key, side.high), 0) for key, side in box.items()]
+            by_pattern = np.zeros((2 ** len(box), self._features))
+            by_pattern[:, list(box)] = value * _product_game(np.array([side.share for side in box.values()]))
+            table += by_pattern[sum(flags << bit for bit, flags in enumerate(inside))]
+        return table
+
 
 # Four Gauss-Legendre points integrate polynomials up to degree 7 exactly, enough for eight players.
 _POINTS, _WEIGHTS = np.polynomial.legendre.leggauss(4)

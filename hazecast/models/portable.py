@@ -4,6 +4,7 @@ A model's size follows from its settings, not from the data. The largest candida
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -11,10 +12,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.models.kernels import Trees
+from hazecast.models.kernels import Interval, Leaf, Trees
 from hazecast.schema import HORIZONS, MODEL_FEATURES, PREDICTIONS, fields
 
 
+def _leaves_below(tree: dict[int, dict], number: int, box: dict[int, Interval]) -> Iterator[Leaf]:
+    node = tree[number]
+    if node.get("feature") is None:
+        yield Leaf(node["leaf_value"], box)
+        return
+    feature, threshold = MODEL_FEATURES.index(node["feature"]), node["threshold"]
+    low, high, share = box.get(feature, Interval())
+    for child, ends in ((node["left_node"], (low, min(high, threshold))), (node["right_node"], (max(low, threshold), high))):
+        narrowed = Interval(*ends, share * tree[child]["cover"] / node["cover"])
+        yield from _leaves_below(tree, child, box | {feature: narrowed})
+
+
 @dataclass(frozen=True)
 class Model:
     """A row of the model store without its version."""
@@ -39,24 +52,16 @@ class Model:
     def weights_of(self, horizon: int) -> dict[str, float]:
         return {term["feature"]: term["weight"] for term in self.weights if term["horizon"] == horizon}
 
+    def leaves_of(self, horizon: int) -> list[list[Leaf]]:
+        """The leaves of each of a horizon's trees, in tree order."""
+        trees = defaultdict(dict)
+        for node in self.nodes:
+            if node["horizon"] == horizon:
+                trees[node["tree"]][node["node"]] = node
+        return [list(_leaves_below(trees[number], 0, {})) for number in sorted(trees)]
+
     def trees_of(self, horizon: int) -> Trees:
-        nodes = [node for node in self.nodes if node["horizon"] == horizon]
-        places = defaultdict(dict)
-        for place, node in enumerate(nodes):
-            places[node["tree"]][node["node"]] = place
-        children = [
-            [places[node["tree"]].get(node.get(side), place) for side in ("left_node", "right_node")]
-            for place, node in enumerate(nodes)
-        ]
-        columns = {feature: column for column, feature in enumerate(MODEL_FEATURES)}
-        return Trees(
-            roots=np.array([places[tree][0] for tree in sorted(places)], np.intp),
-            feature=np.array([columns.get(node.get("feature"), 0) for node in nodes], np.intp),
-            threshold=np.array([node.get("threshold") for node in nodes], float),
-            children=np.array(children, np.intp).reshape(-1, 2),
-            value=np.array([node.get("leaf_value") for node in nodes], float),
-            cover=np.array([node["cover"] for node in nodes], float),
-        )
+        return Trees(self.leaves_of(horizon), len(MODEL_FEATURES))
 
     def linear_part(self, horizon: int) -> Column:
         terms = (F.col(feature) * weight for feature, weight in self.weights_of(horizon).items())
@@ -71,8 +76,8 @@ class Model:
 
         @F.pandas_udf(fields(PREDICTIONS, "double"))
         def sum_of_leaves(features: pd.DataFrame) -> pd.DataFrame:
-            matrix = np.ascontiguousarray(features, float)
-            return pd.DataFrame({name: trees.predict(matrix) for name, trees in forests.items()})
+            matrix = np.asarray(features, float)
+            return pd.DataFrame({name: trees.outputs(matrix).sum(axis=1) for name, trees in forests.items()})
 
         # Marked as non-deterministic only so that no later filter makes Spark walk the trees a second time.
         walked = rows.withColumn("_leaves", sum_of_leaves.asNondeterministic()(F.struct(*MODEL_FEATURES)))

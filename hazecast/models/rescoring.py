@@ -30,11 +30,11 @@ def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFr
     def squared_errors(batches):
         for batch in batches:
             for version, rows in batch.groupby("version"):
-                features = np.ascontiguousarray(rows[list(MODEL_FEATURES)], float)
+                features = np.asarray(rows[list(MODEL_FEATURES)], float)
                 for horizon, label, (intercept, weights, trees) in zip(HORIZONS, LABELS, parts[version], strict=True):
                     errors = trees.staged_squared_errors(features, rows[label].to_numpy() - intercept - features @ weights)
                     stages = pd.DataFrame({"rounds": np.arange(len(errors)), "squared_error": errors})
-                    yield stages.assign(version=version, horizon=horizon, trees=len(trees.roots), n=len(rows))
+                    yield stages.assign(version=version, horizon=horizon, trees=trees.count, n=len(rows))
 
     encoded = spread(join_by_city(test_rows, codes).select("version", *MODEL_FEATURES, *LABELS))
     schema = "version string, horizon int, rounds int, trees int, n bigint, squared_error double"

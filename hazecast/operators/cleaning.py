@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import MINUTE, date_at, elapsed, is_older, whole
+from hazecast.functions.columns import computed_once
 from hazecast.functions.payload import (
     JsonValue,
     concentration,
@@ -29,11 +30,6 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn(DOCUMENT.column, parse_document(text))
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns behind a generator, so that later filters reuse them instead of computing them again."""
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
 def _open_envelopes(responses: DataFrame) -> DataFrame:
     time = DOCUMENT["data"]["time"]
     city = city_key("typed_city")
@@ -45,31 +41,35 @@ def _open_envelopes(responses: DataFrame) -> DataFrame:
     )
     time_text = F.coalesce(F.nullif(time["iso"].text(), F.lit("")), time["s"].text())
     parsed = with_document(responses.withColumnRenamed("city", "typed_city"), "body")
-    opened = _computed_once(parsed, city=city, refusal=refusal, _time=time_text)
-    timed = _computed_once(opened, reported_ts=parse_instant(F.col("_time"))).drop("_time")
+    opened = computed_once(parsed, city=city, refusal=refusal, _time=time_text)
+    timed = computed_once(opened, reported_ts=parse_instant(F.col("_time"))).drop("_time")
     return timed.withColumn("ts", F.coalesce("reported_ts", "fetched_at"))
 
 
-def _clean(parsed: DataFrame, data: JsonValue) -> DataFrame:
-    readings = data["iaqi"]
-    texts = {name: F.col(f"_{name}") for name in POLLUTANTS}
-    extracted = {"aqi": whole_aqi(data["aqi"])} | {f"_{name}": readings[name]["v"].text() for name in POLLUTANTS}
+def _with_raw_data(opened: DataFrame) -> DataFrame:
+    # Copying from the text keeps the order of members, and is much faster than printing the parsed document.
+    return opened.withColumn("raw_data", F.get_json_object("body", "$.data"))
 
-    def is_misshapen(member: JsonValue) -> Column:
-        return member.is_present() & ~member.is_object()
 
-    has_bad_pollutant = is_misshapen(readings)
-    for name, text in texts.items():
-        has_bad_pollutant |= F.when(text.isNull(), is_misshapen(readings[name])).otherwise(is_bad_concentration(text))
+def _clean(parsed: DataFrame, data: JsonValue) -> DataFrame:
+    extracted = {
+        "aqi": whole_aqi(data["aqi"]),
+        "_present": data["iaqi"].members(POLLUTANTS, "variant"),
+        "_shaped": data["iaqi"].members(POLLUTANTS, "struct<v:string>"),
+    }
+    present, shaped = F.col("_present"), F.col("_shaped")
+    has_bad_pollutant = shaped.isNull() & data["iaqi"].is_present()
+    for name in POLLUTANTS:
+        has_bad_pollutant |= present[name].isNotNull() & (shaped[name].isNull() | is_bad_concentration(shaped[name].v))
     rejection = (
         F.when(F.col("aqi").isNotNull(), F.when(has_bad_pollutant, "bad_pollutant"))
         .when(~data.is_object(), "bad_document")
         .when(F.coalesce(data["aqi"].text(), F.lit("-")) == "-", "no_aqi")
         .otherwise("bad_aqi")
     )
-    values = {name: concentration(text) for name, text in texts.items()}
-    cleaned = _computed_once(parsed.withColumns(extracted), rejection=rejection, **values)
-    return cleaned.drop(DOCUMENT.column, *[f"_{name}" for name in POLLUTANTS])
+    values = {name: concentration(shaped[name].v) for name in POLLUTANTS}
+    cleaned = computed_once(parsed.withColumns(extracted), rejection=rejection, **values)
+    return cleaned.drop(DOCUMENT.column, "_present", "_shaped")
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def open_responses(responses: DataFrame) -> DataFrame:
 
 def bronze_documents(responses: DataFrame) -> DataFrame:
     """``open_responses`` with each response's ``data`` object as ``raw_data``."""
-    return _open_envelopes(responses).withColumn("raw_data", DOCUMENT["data"].text()).drop(DOCUMENT.column)
+    return _with_raw_data(_open_envelopes(responses)).drop(DOCUMENT.column)
 
 
 def clean_responses(responses: DataFrame) -> DataFrame:
     """``bronze_documents`` and ``clean_documents`` in one parse."""
-    return _clean(_open_envelopes(responses).withColumn("raw_data", DOCUMENT["data"].text()), DOCUMENT["data"])
+    return _clean(_with_raw_data(_open_envelopes(responses)), DOCUMENT["data"])
 
 
 def clean_documents(bronze: DataFrame) -> DataFrame:

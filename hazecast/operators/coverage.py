@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DAY, HOUR, MINUTE, UTC_OFFSET, calendar_fields, elapsed, micros, period_number, whole
-from hazecast.operators.slices import city_timelines, max_of
+from hazecast.operators.slices import Slices, by_time, in_order, max_of
 from hazecast.schema import KEY
 
 # A longer step between two readings is a gap.
@@ -47,8 +47,11 @@ def cadence(silver: DataFrame) -> DataFrame:
     The median is read off a histogram of step lengths. Distinct lengths add up to at most the time covered, so even
     a month at microsecond resolution has under three million of them.
     """
-    timelines = city_timelines(silver)
-    times = timelines.preceding(timelines.assign(silver.select(*KEY).distinct()), previous=max_of(F.col("ts")))
+    return in_order(silver.select(*KEY), "city", by_time(), _cadence)
+
+
+def _cadence(keys: DataFrame, timelines: Slices) -> DataFrame:
+    times = timelines.preceding(timelines.assign(keys.distinct()), previous=max_of(F.col("ts")))
     histogram = times.groupBy("city", elapsed("previous", "ts").alias("step")).agg(F.count("previous").alias("steps"))
     city = Window.partitionBy("city")
     ranked = histogram.withColumns(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.ranking import Ranking
-from hazecast.operators.slices import Slices, with_position
+from hazecast.operators.slices import row_count, with_preceding
 from hazecast.session import materialize
 
 
@@ -16,5 +16,5 @@ def fit_encoder(rows: DataFrame) -> DataFrame:
 
 def with_codes(vocabularies: DataFrame, per: str) -> DataFrame:
     """Add ``city_encoded`` to the distinct cities of several encoders, which the column ``per`` tells apart."""
-    ranked = with_position(vocabularies, Slices(vocabularies, per, [F.col("city")]), "city_encoded")
+    ranked = with_preceding(vocabularies, per, [F.col("city")], city_encoded=row_count())
     return ranked.withColumn("city_encoded", F.col("city_encoded").cast("int"))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import micros
+from hazecast.functions.clock import shift
 from hazecast.operators.encoding import fit_encoder
 from hazecast.operators.keyed import join_by_city, newest_per_city
 from hazecast.operators.labels import LABEL_REACH
@@ -71,14 +71,16 @@ def fold_splits(examples: int) -> list[Split]:
     return [Split(fold, examples - (FOLDS - fold) * size, size) for fold in range(FOLDS)] if size else []
 
 
+def _holdout_start(order: Ranking) -> tuple[Column, Column]:
+    """When the holdout of ``in_time_order`` starts, and whether a row is in it."""
+    [(start, city)] = order.places([holdout_split(order.count).n_train]).values() or [(0, "")]
+    start, ts = F.timestamp_micros(F.lit(start)), F.col("ts")
+    return start, (ts >= start) & ((ts > start) | (F.col("city") >= city))
+
+
 def latest_fifth(order: Ranking) -> DataFrame:
-    """The holdout rows of ``in_time_order``. The bound on ``ts`` lets the scan skip older row groups."""
-    places = order.places([holdout_split(order.count).n_train])
-    if not places:
-        return order.rows
-    [(start, city)] = places.values()
-    at_start = F.timestamp_micros(F.lit(start))
-    return order.rows.where((F.col("ts") >= at_start) & ((F.col("ts") > at_start) | (F.col("city") >= city)))
+    """The holdout rows of ``in_time_order``, by a filter that lets the scan skip older row groups."""
+    return order.rows.where(_holdout_start(order)[1])
 
 
 class Examples:
@@ -110,13 +112,8 @@ class Examples:
 
     def with_embargo(self) -> DataFrame:
         """The examples with their ``split``, which is "embargo" where a training label may lie in the test period."""
-        places = self.order.places([self.holdout.n_train])
-        test_start = min((start for start, _ in places.values()), default=0)
-        side = (
-            F.when(self.holdout.tests_on(self.order.segment_of(places)), "test")
-            .when(F.unix_micros("ts") + micros(LABEL_REACH) >= test_start, "embargo")
-            .otherwise("train")
-        )
+        start, is_test = _holdout_start(self.order)
+        side = F.when(is_test, "test").when(shift("ts", LABEL_REACH) >= start, "embargo").otherwise("train")
         return self.order.rows.withColumn("split", side)
 
     def with_fold_roles(self) -> DataFrame:

@@ -8,6 +8,7 @@ then always in the same lane. What happened while the clock was outside a lane i
 row per day, so the same window expressions serve whole and cut cities.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import DAY, LOCAL_OFFSET, UTC_OFFSET, calendar_fields, micros, period_number, phase, shift
 from hazecast.operators.keyed import join_by_city, keep_last
 from hazecast.operators.labels import with_labels
-from hazecast.operators.readings import arrival
-from hazecast.operators.slices import MAX_CUTS, SLICE, Slices
-from hazecast.schema import CALENDAR_FEATURES, KEY, STORED_FEATURES
+from hazecast.operators.readings import arrival, series_of
+from hazecast.operators.slices import MAX_CUTS, SLICE, Slices, in_order
+from hazecast.schema import CALENDAR_FEATURES, KEY
+from hazecast.session import materialize
 
 # More than any city can have lanes, so that day and lane fit one sortable number.
 _LANE_STRIDE = 1000 * MAX_CUTS
@@ -29,10 +31,11 @@ def _stand_ins(laned: DataFrame, lanes: Slices) -> DataFrame:
 
     It has the time and AQI of the last of those readings, and the count and sum of them all.
     """
-    cells = (
-        lanes.split_groups(laned)
-        .groupBy("city", period_number("ts", DAY).alias("day"), SLICE)
-        .agg(F.count("*").alias("n"), F.sum("aqi").alias("total"), F.max(F.struct("ts", "aqi")).alias("last"))
+    last = F.struct(F.max("ts").alias("ts"), F.max_by("aqi", "ts").alias("aqi")).alias("last")
+    cells = materialize(
+        laned.groupBy("city", period_number("ts", DAY).alias("day"), SLICE).agg(
+            F.count("*").alias("n"), F.sum("aqi").alias("total"), last
+        )
     )
     days = cells.select("city", F.explode(F.array("day", F.col("day") + 1)).alias("day")).distinct()
     grid = lanes.replicate(days).unionByName(cells, allowMissingColumns=True)
@@ -51,15 +54,7 @@ def _stand_ins(laned: DataFrame, lanes: Slices) -> DataFrame:
     return stretches.where(F.col("n").isNull() & (F.col("_count") > 0)).select("city", SLICE, "last.*", "_count", "_sum")
 
 
-def with_history(readings: DataFrame, sizing: DataFrame | None = None) -> DataFrame:
-    """Add the four history features to readings that are unique on city and time.
-
-    ``aqi_lag_1h`` is the previous reading however old it is, and ``aqi_lag_24h`` the newest at or before 24 hours
-    ago; ``previous_ts`` and ``lag_24h_ts`` say when those were. The mean covers the ``readings`` of the 24 hours
-    that end with the row. A city's first reading has no features. ``sizing`` is a cheaper frame with about the same
-    cities and times, such as the table before its duplicates were resolved.
-    """
-    lanes = Slices(readings if sizing is None else sizing, "city", [phase("ts", DAY)])
+def _with_history(readings: DataFrame, lanes: Slices) -> DataFrame:
     laned = lanes.assign(readings)
     rows = laned.withColumns({"_count": F.lit(1), "_sum": F.col("aqi"), "_is_reading": F.lit(True)})
     if lanes.is_split:
@@ -90,15 +85,23 @@ def with_history(readings: DataFrame, sizing: DataFrame | None = None) -> DataFr
     )
 
 
-def with_features(readings: DataFrame, offset: timedelta = LOCAL_OFFSET, sizing: DataFrame | None = None) -> DataFrame:
-    """Add the seven stored features, with calendar fields at ``offset``."""
-    featured = with_history(readings, sizing).withColumns(calendar_fields("ts", offset))
-    return featured.select(*readings.columns, *STORED_FEATURES)
+def _per_series(rows: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return in_order(rows, "city", [phase("ts", DAY)], lambda part, lanes: finish(_with_history(series_of(part), lanes)))
+
+
+def with_features(rows: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+    """Add the seven stored features to the series of Silver rows, with calendar fields at ``offset``.
+
+    ``aqi_lag_1h`` is the previous reading however old it is, and ``aqi_lag_24h`` the newest at or before 24 hours
+    ago; ``previous_ts`` and ``lag_24h_ts`` say when those were. The mean covers the ``readings`` of the 24 hours
+    that end with the row. A city's first reading has calendar features only.
+    """
+    return _per_series(rows, lambda history: history.withColumns(calendar_fields("ts", offset)))
 
 
-def gold_rows(readings: DataFrame, offset: timedelta = LOCAL_OFFSET, sizing: DataFrame | None = None) -> DataFrame:
-    """Add the seven stored features and the three labels."""
-    return with_labels(with_features(readings, offset, sizing))
+def with_features_and_labels(rows: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+    """``with_features`` plus the three labels. A city that fits a task needs one shuffle for all of it."""
+    return _per_series(rows, lambda history: with_labels(history).withColumns(calendar_fields("ts", offset)))
 
 
 def without_change_after_zero(featured: DataFrame) -> DataFrame:
@@ -116,7 +119,8 @@ def history_around(silver: DataFrame, changed: DataFrame, reach: timedelta) -> D
     rows = join_by_city(silver.select("reading_id", *KEY, "aqi"), starts).withColumns(
         {"is_affected": F.col("ts") >= F.col("start"), "slot": F.greatest("ts", shift("start", -DAY))}
     )
-    return keep_last(rows.drop("start"), ["city", "slot"], "ts", arrival()).select(*KEY, "aqi", "is_affected")
+    needed = keep_last(rows.drop("start"), ["city", "slot"], "ts", arrival())
+    return materialize(needed.select(*KEY, "aqi", "is_affected"))
 
 
 def wrong_calendars(gold: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:

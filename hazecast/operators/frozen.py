@@ -4,22 +4,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.keyed import join_by_city, keep_last
-from hazecast.operators.slices import city_timelines, max_of, row_count
-from hazecast.schema import KEY
+from hazecast.operators.readings import series_of
+from hazecast.operators.slices import Slices, by_time, in_order, max_of, row_count
+from hazecast.session import materialize
 
 # A value may come back this often before its sensor counts as stuck.
 MAX_REPEATS = 6
 
 
-def with_run_place(rows: DataFrame, sizing: DataFrame | None = None) -> DataFrame:
-    """Add ``run_start`` and ``run_position``, counted from 1, to rows that are unique on city and time.
+def with_run_place(rows: DataFrame) -> DataFrame:
+    """Add ``run_start`` and ``run_position``, counted from 1, to the series of Silver or Gold rows.
 
     A city's first row may already have them, to continue a run that began before these rows.
     """
+    return in_order(rows, "city", by_time(), lambda part, timelines: _with_run_place(series_of(part), timelines))
+
+
+def _with_run_place(rows: DataFrame, timelines: Slices) -> DataFrame:
     resumed = {"run_start": F.col("ts"), "run_position": F.lit(1)}
     if "run_start" in rows.columns:
         resumed = {name: F.coalesce(name, fresh) for name, fresh in resumed.items()}
-    timelines = city_timelines(rows if sizing is None else sizing)
     numbered = timelines.preceding(timelines.assign(rows), _index=row_count(), _previous=max_of(F.struct("ts", "aqi")))
 
     opening = F.struct(resumed["run_start"].alias("ts"), (F.col("_index") - resumed["run_position"]).alias("base"))
@@ -62,4 +66,4 @@ def revised_run_places(placed: DataFrame, arrived: DataFrame) -> DataFrame:
     rows = join_by_city(known, arrived.groupBy("city").agg(F.min("ts").alias("start")))
     slotted = rows.withColumn("slot", F.when(F.col("ts") >= F.col("start"), F.col("ts")))
     resumed = keep_last(slotted, ["city", "slot"], "ts", "_is_new")
-    return with_run_place(resumed.select(*placed.columns), sizing=slotted.where(F.col("slot").isNotNull()).select(*KEY))
+    return with_run_place(materialize(resumed.select(*placed.columns)))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.operators.slices import SLICE, Slices, max_of
+from hazecast.operators.slices import SLICE, Slices, max_of, with_preceding
 from hazecast.session import materialize
 
 # The largest lookup table that is broadcast, measured as JSON text.
@@ -61,7 +61,7 @@ def join_by_city(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> Data
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(lookup), "city", how)
-    salts = Slices(rows, "city", [F.xxhash64(*rows.columns)])
+    salts = Slices("city", [F.xxhash64(*rows.columns)], measured=rows)
     on = ["city", SLICE] if salts.is_split else ["city"]
     return salts.assign(rows).join(salts.replicate(lookup).hint("merge"), on, how).drop(SLICE)
 
@@ -77,8 +77,7 @@ def join_as_of(probes: DataFrame, at: str, probe_id: Column, history: DataFrame,
     known = history.select(*keys, F.col("ts").alias(at), F.struct("ts", *values).alias("_known"))
     merged = probes.unionByName(known, allowMissingColumns=True)
     order = [F.unix_micros(at), F.col("_known").isNull().cast("int"), probe_id]
-    timelines = Slices(merged, key, order)
-    matched = timelines.preceding(timelines.assign(merged), match=max_of(F.col("_known")))
+    matched = with_preceding(merged, key, order, match=max_of(F.col("_known")))
     return matched.where(F.col("_known").isNull()).select(*probes.columns, "match")
 
 

@@ -6,12 +6,14 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from hazecast.operators.slices import SLICE, Slices, count_at_most, struct_array
+from hazecast.functions.columns import array_literal, with_count_at_most
+from hazecast.operators.slices import SLICE, Slices
 
 
 def _pick(numbers: list[int], index: Column) -> Column:
-    return F.get(F.from_json(F.lit(str(numbers)), "array<bigint>"), index)
+    return F.get(array_literal(numbers, LongType()), index)
 
 
 class Ranking:
@@ -19,7 +21,7 @@ class Ranking:
 
     def __init__(self, rows: DataFrame, order: Sequence[Column]):
         self.rows = rows
-        self._slices = Slices(rows, None, order)
+        self._slices = Slices(None, order, measured=rows)
         self._assigned = self._slices.assign(rows)
         sizes = dict(self._assigned.groupBy(SLICE).count().collect())
         self.count = sum(sizes.values())
@@ -38,21 +40,14 @@ class Ranking:
         wanted = sorted({position for position in positions if 0 <= position < self.count})
         numbers = {bisect_right(self._starts, position) - 1 for position in wanted}
         found = self._numbered(self._assigned.where(F.col(SLICE).isin(numbers)), "_position")
-        return dict(sorted(found.where(F.col("_position").isin(wanted)).select("_position", self.place).collect()))
-
-    @property
-    def place(self) -> Column:
-        """A row's ``order`` values, comparable with those of ``places``."""
-        return self._slices.place
-
-    def segment_of(self, places: dict[int, Row]) -> Column:
-        """The greatest of the positions in ``places`` that a row has reached, or 0."""
-        values = struct_array(list(places.values()), self._slices.place_type)
-        return _pick([0, *places], count_at_most(values, self.place, F.lit(0), F.lit(len(places)), len(places)))
+        places = found.where(F.col("_position").isin(wanted)).select("_position", self._slices.place)
+        return dict(sorted(places.collect()))
 
     def segmented(self, boundaries: Iterable[int]) -> DataFrame:
-        """All rows with ``segment``, the last boundary at or before their position, found without shuffling them.
+        """All rows with ``segment``, the last boundary at or before their position or else 0, without shuffling them.
 
         Comparing ``segment`` with any of the boundaries gives the same answer as comparing the position itself.
         """
-        return self.rows.withColumn("segment", self.segment_of(self.places(boundaries)))
+        places = self.places(boundaries)
+        passed = with_count_at_most(self.rows, "segment", [at.asDict() for at in places.values()], self._slices.place)
+        return passed.withColumn("segment", _pick([0, *places], F.col("segment")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.bands import alert_level
 from hazecast.functions.clock import DAY, HOUR, LOCAL_OFFSET, date_at, is_older, shift
 from hazecast.operators.keyed import join_by_city, keep_first, keep_last, newest_per_city
-from hazecast.operators.slices import Slices, max_of
+from hazecast.operators.slices import max_of, with_preceding
 from hazecast.schema import KEY, READING_COLUMNS
 
 # A reading older than this when it is fetched suggests that its station has stopped updating.
@@ -26,6 +26,11 @@ def current_readings(silver: DataFrame) -> DataFrame:
     return keep_last(silver, KEY, arrival())
 
 
+def series_of(rows: DataFrame) -> DataFrame:
+    """Silver rows as ``current_readings`` without their ids. Rows that have no ``reading_id`` are unique already."""
+    return current_readings(rows).drop("reading_id") if "reading_id" in rows.columns else rows
+
+
 def first_readings(silver: DataFrame) -> DataFrame:
     """One row per city and time: the first to arrive, with the number of others as ``removed``."""
     return keep_first(silver, KEY, arrival(), removed=F.count("*") - 1)
@@ -80,6 +85,5 @@ def band_counts(readings: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFr
 
 def with_lateness(silver: DataFrame) -> DataFrame:
     """Add ``is_late``: whether an earlier arrival of the same city has an equal or later time."""
-    arrivals = Slices(silver, "city", [arrival()])
-    seen = arrivals.preceding(arrivals.assign(silver), newest_seen=max_of(F.col("ts")))
+    seen = with_preceding(silver, "city", [arrival()], newest_seen=max_of(F.col("ts")))
     return seen.select(*silver.columns, F.coalesce(F.col("newest_seen") >= F.col("ts"), F.lit(False)).alias("is_late"))

@@ -1,12 +1,11 @@
 """Ordered work on groups of any size.
 
-A window partitioned by city gives each city to one task, however many rows it has. ``Slices`` cuts oversized groups
-into consecutive pieces at points drawn from a bounded sample, as Spark's range partitioner does. Windows then run
-per piece, and one summary row per piece carries state across the cuts. The sample decides only where the cuts fall:
-results are the same for any cuts.
+A window partitioned by city gives each city to one task, however many rows it has. ``in_order`` first measures the
+groups with a bounded sample. Those that fit a task are shuffled once and processed whole. The others are cut into
+consecutive slices at sampled points, as Spark's range partitioner would; windows then run per slice, and one summary
+row per slice carries state across the cuts. The sample decides only where cuts fall: results are the same for any.
 """
 
-import json
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -14,12 +13,14 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+
+from hazecast.functions.columns import with_count_at_most
 
 SLICE = "_slice"
 # Overrides the number of rows per slice.
 SLICE_ROWS_SETTING = "spark.hazecast.sliceRows"
 
+SLICES_PER_CORE = 8
 MIN_SLICE_ROWS = 20_000
 MAX_SLICE_ROWS = 2_000_000
 # Slices grow rather than exceed this number, which bounds the sample, the cuts and everything broadcast here.
@@ -43,26 +44,10 @@ def max_of(value: Column) -> Total:
     return Total(F.max, value, F.greatest)
 
 
-def count_at_most(values: Column, value: Column, first: Column, length: Column, longest: int) -> Column:
-    """Binary search: how many of the ``length`` sorted ``values`` from index ``first`` are at most ``value``."""
-
-    def advance(found: Column, stride: Column) -> Column:
-        tried = found + stride
-        return F.when((tried <= length) & (F.get(values, first + tried - 1) <= value), tried).otherwise(found)
-
-    strides = [1 << bit for bit in reversed(range(max(longest, 1).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def struct_array(values: Sequence[Row], element_type: DataType) -> Column:
-    """One array literal, however many structs it holds."""
-    return F.from_json(F.lit(json.dumps([value.asDict() for value in values])), ArrayType(element_type))
-
-
 def _slice_rows(rows: DataFrame, total: int) -> int:
     spark = rows.sparkSession
     configured = spark.conf.get(SLICE_ROWS_SETTING, None)
-    fair_share = total // (2 * spark.sparkContext.defaultParallelism)
+    fair_share = total // (SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     wanted = int(configured) if configured else min(max(fair_share, MIN_SLICE_ROWS), MAX_SLICE_ROWS)
     return max(wanted, total // MAX_CUTS, 1)
 
@@ -80,41 +65,42 @@ def _cut_points(rows: DataFrame, keys: list[str], place: Column) -> list[Row]:
 
 
 class Slices:
-    """Cut points along ``order`` for the groups of ``key``, or for the whole frame without a key.
+    """Cut points along ``order`` for some groups of ``key``, or for the whole frame without a key.
 
-    ``order`` holds integer or string expressions. ``sizing`` is read to place the cuts; it need only resemble the
-    rows to be sliced, so a plain scan can stand in for a frame that is costly to compute.
+    ``order`` holds integer or string expressions. The cuts are placed by reading ``measured``; without it there are
+    none.
     """
 
-    def __init__(self, sizing: DataFrame, key: str | None, order: Sequence[Column]):
+    def __init__(self, key: str | None, order: Sequence[Column], measured: DataFrame | None = None):
         self.keys = [key] if key else []
         self.order = list(order)
         self.place = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(order)])
-        self.place_type = sizing.select(self.place).schema[0].dataType
 
-        groups = _cut_points(sizing, self.keys, self.place)
+        groups = [] if measured is None else _cut_points(measured, self.keys, self.place)
         self.is_split = bool(groups)
-        self._lengths = [len(group.cuts) for group in groups]
-        self._cuts = struct_array([cut for group in groups for cut in group.cuts], self.place_type)
-        if key and groups:
+        self.split_groups = [group[key] for group in groups] if key else []
+        # All cuts in one sorted list. A group is known there by the index of its first cut.
+        firsts = [0, *accumulate(len(group.cuts) for group in groups)][:-1]
+        self._cuts = [
+            {"_first_cut": first, "place": cut.asDict()}
+            for first, group in zip(firsts, groups, strict=True)
+            for cut in group.cuts
+        ]
+        if self.split_groups:
             directory = {
-                key: [group[key] for group in groups],
-                "_first_cut": pa.array([0, *accumulate(self._lengths[:-1])], pa.int32()),
-                "_cuts": pa.array(self._lengths, pa.int32()),
+                key: self.split_groups,
+                "_first_cut": pa.array(firsts, pa.int32()),
+                "_cuts": pa.array([len(group.cuts) for group in groups], pa.int32()),
             }
-            self._directory = F.broadcast(sizing.sparkSession.createDataFrame(pa.table(directory)))
-
-    def _search(self, first: Column, length: Column) -> Column:
-        return count_at_most(self._cuts, self.place, first, length, max(self._lengths, default=0))
+            self._directory = F.broadcast(measured.sparkSession.createDataFrame(pa.table(directory)))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises with ``order`` within its group."""
-        if not self.keys:
-            return rows.withColumn(SLICE, self._search(F.lit(0), F.lit(sum(self._lengths))))
-        if not self.is_split:
+        if self.keys and not self.is_split:
             return rows.withColumn(SLICE, F.lit(0))
-        number = F.when(F.col("_cuts").isNull(), 0).otherwise(self._search(F.col("_first_cut"), F.col("_cuts")))
-        return rows.join(self._directory, self.keys, "left").select(*rows.columns, number.alias(SLICE))
+        located = rows.join(self._directory, self.keys, "left") if self.keys else rows.withColumn("_first_cut", F.lit(0))
+        searched = with_count_at_most(located, "_passed", self._cuts, F.struct("_first_cut", self.place.alias("place")))
+        return searched.select(*rows.columns, F.zeroifnull(F.col("_passed") - F.col("_first_cut")).alias(SLICE))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every slice of its group."""
@@ -123,10 +109,6 @@ class Slices:
         numbers = F.explode(F.sequence(F.lit(0), F.zeroifnull("_cuts")))
         return rows.join(self._directory, self.keys, "left").select(*rows.columns, numbers.alias(SLICE))
 
-    def split_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that have more than one slice."""
-        return rows.join(self._directory, self.keys, "left_semi") if self.keys else rows
-
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
@@ -153,14 +135,30 @@ class Slices:
         before = [
             total.aggregate(F.col(name)).over(earlier).alias(f"_carried_{name}") for name, total in totals.items()
         ]
-        return self.split_groups(assigned).groupBy(*self.keys, SLICE).agg(*own).select(*self.keys, SLICE, *before)
+        return assigned.groupBy(*self.keys, SLICE).agg(*own).select(*self.keys, SLICE, *before)
+
+
+def in_order(
+    rows: DataFrame, key: str | None, order: Sequence[Column], work: Callable[[DataFrame, Slices], DataFrame]
+) -> DataFrame:
+    """Apply ``work`` to the groups that fit a task and to those that had to be cut, and unite the results.
+
+    The former arrive partitioned by ``key``, so grouping or windowing them by it costs ``work`` no further shuffle.
+    """
+    slices = Slices(key, order, measured=rows)
+    if key is None:
+        return work(rows, slices)
+    if not slices.is_split:
+        return work(rows.repartition(key), slices)
+    is_split = F.col(key).isin(slices.split_groups)
+    whole = rows.where(~is_split | F.col(key).isNull()).repartition(key)
+    return work(whole, Slices(key, order)).unionByName(work(rows.where(is_split), slices))
 
 
-def city_timelines(sizing: DataFrame) -> Slices:
-    """Slices of each city's rows in time order."""
-    return Slices(sizing, "city", [F.unix_micros("ts")])
+def with_preceding(rows: DataFrame, key: str | None, order: Sequence[Column], **totals: Total) -> DataFrame:
+    """Add each total over all the rows that come before a row in its group."""
+    return in_order(rows, key, order, lambda part, slices: slices.preceding(slices.assign(part), **totals).drop(SLICE))
 
 
-def with_position(rows: DataFrame, slices: Slices, name: str = "position") -> DataFrame:
-    """Number each group's rows from 0."""
-    return slices.preceding(slices.assign(rows), **{name: row_count()}).drop(SLICE)
+def by_time() -> list[Column]:
+    return [F.unix_micros("ts")]

@@ -3,3 +3,22 @@
 None changes the folder: a query that runs a job does so in a scratch warehouse that starts from those tables. Beside
 each module, a ``*_sql`` module states the same results as plain DuckDB SQL, which the tests hold the queries to.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+_TOPICS = ("feed", "features", "quality", "training", "evaluation", "serving", "explanation", "streams")
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in _TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

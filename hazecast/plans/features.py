@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.jobs import gold
 from hazecast.jobs.backfill import backfill
 from hazecast.operators.coverage import BACKFILL_DAYS
-from hazecast.operators.features import with_history
+from hazecast.operators.features import with_features
 from hazecast.operators.keyed import with_merge_action
 from hazecast.operators.labels import label_sources
 from hazecast.operators.readings import current_readings, with_lateness
@@ -22,20 +22,15 @@ from hazecast.sources.warehouse import Warehouse
 BACKFILL_END = datetime(2025, 3, 26, 23, tzinfo=UTC)
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    silver = read_table(spark, folder, SILVER)
-    return with_history(current_readings(silver).select(*KEY, "aqi"), sizing=silver)
-
-
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading's previous value, its value a day earlier and its change, with the times of both lags."""
     lags = ("previous_ts", "aqi_lag_1h", "aqi_change_rate", "lag_24h_ts", "aqi_lag_24h")
-    return _history(spark, folder).select(*KEY, "aqi", *lags)
+    return with_features(read_table(spark, folder, SILVER)).select(*KEY, "aqi", *lags)
 
 
 def rolling_mean_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Every reading's trailing 24-hour mean and the number of readings behind it."""
-    return _history(spark, folder).select(*KEY, "readings", "aqi_roll_mean_24h")
+    return with_features(read_table(spark, folder, SILVER)).select(*KEY, "readings", "aqi_roll_mean_24h")
 
 
 def horizon_labels(spark: SparkSession, folder: str) -> DataFrame:

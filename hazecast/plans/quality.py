@@ -31,8 +31,7 @@ def frozen_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 
 def frozen_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every episode in which a city's sensor was stuck on one value."""
-    silver = read_table(spark, folder, SILVER)
-    return frozen_episodes(with_run_place(readings.current_readings(silver).select(*KEY, "aqi"), sizing=silver))
+    return frozen_episodes(with_run_place(read_table(spark, folder, SILVER)))
 
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:

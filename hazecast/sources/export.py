@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import LOCAL_OFFSET, iso_text
 from hazecast.operators.keyed import only_cities
-from hazecast.operators.slices import city_timelines, with_position
+from hazecast.operators.slices import by_time, row_count, with_preceding
 from hazecast.session import materialize
 
 _OPTIONS = {
@@ -31,7 +31,7 @@ def export_series(
     Read in name order, the files hold city after city, each in time order. A busy city spans several files.
     """
     rows = only_cities(layer, cities).select("city", "ts", *columns)
-    series = with_position(rows, city_timelines(rows)).select(
+    series = with_preceding(rows, "city", by_time(), position=row_count()).select(
         "city",
         (F.col("position") + 1).alias("position"),
         iso_text("ts").alias("ts_utc"),
