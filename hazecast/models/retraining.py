@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DAY, elapsed, micros, whole
 from hazecast.models.kernels import Moments
-from hazecast.models.linear import LINEAR_CANDIDATES, coefficients, product_pairs, summed_products
+from hazecast.models.linear import LINEAR_RECIPES, product_pairs, summed_products
 from hazecast.operators.encoding import with_codes
 from hazecast.operators.examples import MIN_LABELLED_ROWS, Split, complete, has_all, holdout_split, in_time_order, labelled
 from hazecast.operators.labels import LABEL_REACH
@@ -72,7 +72,7 @@ def _best_candidates(known: DataFrame, splits: dict[int, Split]) -> dict[int, tu
 
     def best(run: int) -> tuple[str, float]:
         train, test = (Moments(sides[run, is_train], len(MODEL_FEATURES)) for is_train in (True, False))
-        errors = {name: test.mean_squared_error(*coefficients(train, name)) for name in LINEAR_CANDIDATES}
+        errors = {name: test.mean_squared_error(*recipe.solve(train)) for name, recipe in LINEAR_RECIPES.items()}
         return min(((name, float(np.sqrt(error).mean())) for name, error in errors.items()), key=lambda pair: pair[1])
 
     return {run: best(run) for run in splits}

@@ -1,5 +1,6 @@
 """Saving and loading models with their city encoders, and the registry of promoted versions."""
 
+import json
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -114,5 +115,6 @@ class ModelStore:
 
     @staticmethod
     def _collect(stored: DataFrame) -> dict[str, Model]:
-        rows = stored.toArrow().to_pylist()
-        return {row["version"]: Model(row["intercepts"], row["weights"], row["nodes"]) for row in rows}
+        # As JSON, tens of thousands of nodes reach Python several times faster than as nested rows.
+        rows = stored.select("version", F.to_json(F.struct("intercepts", "weights", "nodes"))).collect()
+        return {version: Model(**json.loads(parts)) for version, parts in rows}

@@ -1,6 +1,6 @@
 """Picking and joining rows by key when one key may hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,27 +14,28 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pick: Callable, extras: dict[str, Column]
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pick: str, extras: dict[str, Column]
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in key and name not in extras]
     extra = [aggregate.alias(name) for name, aggregate in extras.items()]
     if len(order) == 1:
         # Plain columns keep the aggregate in a hash map; structs would force a sort.
-        picked = rows.groupBy(*key).agg(*[pick(name, order[0]).alias(name) for name in values], *extra)
+        groups = rows.withColumn("_order", F.col(order[0]) if isinstance(order[0], str) else order[0]).groupBy(*key)
+        picked = groups.agg(*[F.expr(f"{pick}(`{name}`, _order) AS `{name}`") for name in values], *extra)
     else:
-        row = pick(F.struct(*values), F.struct(*order)).alias("_row")
+        row = F.call_function(pick, F.struct(*values), F.struct(*order)).alias("_row")
         picked = rows.groupBy(*key).agg(row, *extra).select(*key, "_row.*", *extras)
     return picked.select(*dict.fromkeys([*rows.columns, *extras]))
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], *order: Column | str, **extras: Column) -> DataFrame:
     """Each key's last row by ``order``, plus any extra aggregates. Copies collapse before the shuffle."""
-    return _one_per_key(rows, key, order, F.max_by, extras)
+    return _one_per_key(rows, key, order, "max_by", extras)
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], *order: Column | str, **extras: Column) -> DataFrame:
     """Each key's first row by ``order``, plus any extra aggregates. Copies collapse before the shuffle."""
-    return _one_per_key(rows, key, order, F.min_by, extras)
+    return _one_per_key(rows, key, order, "min_by", extras)
 
 
 def newest_per_city(rows: DataFrame, limit: int) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.jobs.training import fit_and_save, test_predictions, train, train_per_city
-from hazecast.models.linear import LINEAR_CANDIDATES, LinearFits
+from hazecast.jobs.training import fit_and_save, train, train_per_city
+from hazecast.models.candidates import RECIPES, Contest
+from hazecast.models.linear import LINEAR_RECIPES, LinearFits
 from hazecast.models.retraining import replay_retraining
 from hazecast.models.store import ModelStore
-from hazecast.models.trees import TREE_CANDIDATES, assemble, fit_trees
 from hazecast.operators.encoding import fit_encoder, with_codes
 from hazecast.operators.examples import Examples, estimated_cutoffs, labelled, latest_fifth, readiness
 from hazecast.operators.metrics import by_horizon, error_measures
@@ -119,7 +119,11 @@ def backtest_linear(spark: SparkSession, folder: str) -> DataFrame:
     """The error of the naive and ridge candidates on each of five expanding folds."""
     examples = _examples(spark, folder)
     fits = LinearFits(examples.matrix(examples.folds))
-    errors = [(name, *split, fits.pooled_rmse(name, split)) for name in LINEAR_CANDIDATES for split in examples.folds]
+    errors = [
+        (name, *split, fits.pooled_rmse(recipe, split))
+        for name, recipe in LINEAR_RECIPES.items()
+        for split in examples.folds
+    ]
     return small_frame(spark, errors, f"model_type string, {_SPLIT_SCHEMA}, rmse double")
 
 
@@ -127,12 +131,11 @@ def backtest_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The random forest's error beside the naive one on each of five expanding folds."""
     examples, errors = _examples(spark, folder), []
     if examples.folds:
-        assembled = assemble(examples.matrix(examples.folds), examples.order.count)
-        forests = fit_trees(assembled, [(TREE_CANDIDATES["random_forest"], split) for split in examples.folds])
-        fits = {("random_forest", split): forest for split, forest in zip(examples.folds, forests, strict=True)}
-        rmse = dict(test_predictions(assembled, fits).groupBy("fold").agg(*error_measures("rmse")).collect())
-        naive = LinearFits(assembled)
-        errors = [(*split, rmse[split.fold], naive.pooled_rmse("naive_baseline", split)) for split in examples.folds]
+        names = ("random_forest", "naive_baseline")
+        predictions = Contest(examples, {name: RECIPES[name] for name in names}, examples.folds).predictions()
+        scores = predictions.groupBy("model_type", "fold").agg(*error_measures("rmse")).collect()
+        rmse = {(row.model_type, row.fold): row.rmse for row in scores}
+        errors = [(*split, *[rmse[name, split.fold] for name in names]) for split in examples.folds]
     return small_frame(spark, errors, f"{_SPLIT_SCHEMA}, rmse double, naive_rmse double")
 
 

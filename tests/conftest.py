@@ -6,6 +6,7 @@ from hazecast.operators.keyed import BROADCAST_BYTES_SETTING
 from hazecast.operators.slices import SLICE_ROWS_SETTING
 from hazecast.session import build_session
 from hazecast.sources.warehouse import Warehouse
+from tests import made_up
 from tests.support import settings
 
 
@@ -47,3 +48,11 @@ def any_size(request):
     """Run a test on the paths of small data and again on those of large data."""
     if request.param == "sliced":
         request.getfixturevalue("as_if_huge")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """The folder of the made-up tables."""
+    folder = tmp_path_factory.mktemp("awkward")
+    made_up.write_all(folder)
+    return str(folder)
