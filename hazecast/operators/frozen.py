@@ -65,5 +65,6 @@ def revised_run_places(placed: DataFrame, arrived: DataFrame) -> DataFrame:
     known = stored.unionByName(arrived.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
     rows = join_by_city(known, arrived.groupBy("city").agg(F.min("ts").alias("start")))
     slotted = rows.withColumn("slot", F.when(F.col("ts") >= F.col("start"), F.col("ts")))
-    resumed = keep_last(slotted, ["city", "slot"], "ts", "_is_new")
+    still_true = {name: F.when(F.col("slot").isNull(), F.col(name)) for name in ("run_start", "run_position")}
+    resumed = keep_last(slotted, ["city", "slot"], "ts", "_is_new").withColumns(still_true)
     return with_run_place(materialize(resumed.select(*placed.columns)))

@@ -25,7 +25,7 @@ def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 def stream_frozen_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The stuck-sensor rows that remain flagged after streaming Gold."""
     warehouse = Warehouse.scratch(spark)
-    layers.flag_frozen_rows(warehouse, replay(spark, folder, schema.GOLD, "ts")).awaitTermination()
+    layers.flag_frozen_rows(warehouse, replay(spark, folder, schema.GOLD, "gold_id")).awaitTermination()
     return warehouse.read(schema.FROZEN_FLAGS)
 
 

@@ -4,16 +4,20 @@ import json
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazecast.schema import Layout
+from hazecast.sources import folders
+from hazecast.sources.warehouse import Warehouse
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -105,3 +109,22 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             differing = [pair for pair in zip(got.to_pylist(), wanted.cast(got.type).to_pylist()) if pair[0] != pair[1]]
             assert not differing, f"{name} differs in {len(differing)} rows, such as {differing[:3]}"
+
+
+@contextmanager
+def stopping_at(layout: Layout):
+    """Expect the job inside to fail, by making every write to one table fail at the last moment."""
+    publish = folders.publish_text
+
+    def failing(spark, path: str, text: str) -> None:
+        if f"/{layout.name}/" in path:
+            raise OSError("stopped by the test")
+        publish(spark, path, text)
+
+    with patch.object(folders, "publish_text", failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def assert_same_tables(actual: Warehouse, expected: Warehouse, *layouts: Layout) -> None:
+    for layout in layouts:
+        assert_same_rows(actual.read(layout), expected.read(layout))

@@ -101,3 +101,19 @@ def test_on_the_sample_tables(spark, data_root, query):
     expected = run_sql(folder, STATED[query])
     assert expected.num_rows > 0
     assert_same_rows(query(spark, folder), expected)
+
+
+@every_query
+def test_on_awkward_tables_as_if_they_were_huge(spark, awkward, as_if_huge, query):
+    expected = run_sql(awkward, STATED[query])
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, awkward), expected)
+
+
+def test_merged_gold_keeps_stored_ids_and_gives_new_rows_their_own(spark, awkward, as_if_huge):
+    merged = features.gold_upsert(spark, awkward)
+
+    assert_same_rows(merged.drop("gold_id"), run_sql(awkward, features_sql.MERGED_GOLD_WITHOUT_IDS))
+    stored = merged.where("action != 'inserted'").select("gold_id", "city", "ts")
+    assert_same_rows(stored, run_sql(awkward, "SELECT gold_id, city, ts FROM gold_features"))
+    assert merged.select("gold_id").dropna().distinct().count() == merged.count()
