@@ -1,17 +1,23 @@
 """The random forest candidate, fitted by Spark ML on all training rows."""
 
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.models.portable import Model
-from hazecast.schema import HORIZONS, LABELS, MODEL_FEATURES, PREDICTIONS
+from hazecast.schema import HORIZONS, LABELS, MODEL_FEATURES
 from hazecast.session import run_together, scratch_folder
 
+# The part of Spark ML's saved form that describes the trees.
+_SAVED_NODES = (
+    "treeID int, nodeData struct<id:int, prediction:double, impurityStats:array<double>, gain:double, "
+    "leftChild:int, rightChild:int, split:struct<featureIndex:int, leftCategoriesOrThreshold:array<double>>>"
+)
+
 
 class Forest(NamedTuple):
     """The settings of a forest candidate. Every feature is eligible at every split."""
@@ -21,64 +27,44 @@ class Forest(NamedTuple):
     seed: int
 
 
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(rows)
-
-
-@dataclass(frozen=True)
-class FittedForest:
-    """One Spark ML forest per horizon."""
-
-    spark: SparkSession
-    forests: list[RandomForestRegressionModel]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the three predictions to rows that have all model features."""
-        return reduce(lambda scored, forest: forest.transform(scored), self.forests, _with_vectors(rows))
+def stored_nodes(spark: SparkSession, forest: RandomForestRegressionModel, horizon: int) -> list[dict]:
+    """A forest's nodes as the model store holds them, with leaves scaled so that they add up to its average."""
+    folder = scratch_folder(spark)
+    forest.write().save(folder)
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    # On very few rows a bootstrap sample can be empty. Such a tree would pull every prediction toward 0.
+    nodes = saved.withColumn("cover", F.col("impurityStats")[0].cast("long")).where("cover > 0").collect()
+    numbers = {tree: number for number, tree in enumerate(sorted({node.treeID for node in nodes}))}
 
-    def portable(self) -> Model:
-        """The same model in the form that the store holds."""
-        exports = [partial(self._nodes, *pair) for pair in zip(HORIZONS, self.forests, strict=True)]
-        nodes = [node for horizon_nodes in run_together(self.spark, *exports) for node in horizon_nodes]
-        return Model([0.0] * len(HORIZONS), nodes=nodes)
+    def export(node: Row) -> dict:
+        place = {"horizon": horizon, "tree": numbers[node.treeID], "node": node.id, "cover": node.cover}
+        if node.leftChild < 0:
+            return place | {"leaf_value": node.prediction / len(numbers)}
+        return place | {
+            "feature": MODEL_FEATURES[node.split.featureIndex],
+            "threshold": node.split.leftCategoriesOrThreshold[0],
+            "left_node": node.leftChild,
+            "right_node": node.rightChild,
+            "gain": node.gain * node.cover,
+        }
 
-    def _nodes(self, horizon: int, forest: RandomForestRegressionModel) -> list[dict]:
-        """A forest's nodes, read from its saved form, with leaves scaled so that they add up to the average."""
-        folder = scratch_folder(self.spark)
-        forest.write().save(folder)
-        saved = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow().to_pylist()
-        # On very few rows a bootstrap sample can be empty. Such a tree would pull every prediction toward 0.
-        saved = [node for node in saved if node["impurityStats"][0] > 0]
-        numbers = {tree: number for number, tree in enumerate(sorted({node["treeID"] for node in saved}))}
+    return [export(node) for node in sorted(nodes)]
 
-        def export(node: dict) -> dict:
-            cover = int(node["impurityStats"][0])
-            place = {"horizon": horizon, "tree": numbers[node["treeID"]], "node": node["id"], "cover": cover}
-            if node["leftChild"] < 0:
-                return place | {"leaf_value": node["prediction"] / len(numbers)}
-            return place | {
-                "feature": MODEL_FEATURES[node["split"]["featureIndex"]],
-                "threshold": node["split"]["leftCategoriesOrThreshold"][0],
-                "left_node": node["leftChild"],
-                "right_node": node["rightChild"],
-                "gain": node["gain"] * cover,
-            }
 
-        return sorted(map(export, saved), key=lambda node: (node["tree"], node["node"]))
-
-
-def fit_forest(training_rows: DataFrame, settings: Forest) -> FittedForest:
+def fit_forest(training_rows: DataFrame, settings: Forest) -> Model:
     """Fit the horizons side by side, since a single fit leaves a cluster idle between tree levels."""
-    rows, spark = _with_vectors(training_rows), training_rows.sparkSession
-    estimators = [
-        RandomForestRegressor(
+    spark = training_rows.sparkSession
+    rows = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(training_rows)
+
+    def fit(horizon: int, label: str) -> list[dict]:
+        estimator = RandomForestRegressor(
             labelCol=label,
-            predictionCol=prediction,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             featureSubsetStrategy="all",
             seed=settings.seed,
         )
-        for label, prediction in zip(LABELS, PREDICTIONS, strict=True)
-    ]
-    return FittedForest(spark, run_together(spark, *[partial(estimator.fit, rows) for estimator in estimators]))
+        return stored_nodes(spark, estimator.fit(rows), horizon)
+
+    fits = run_together(spark, *[partial(fit, *target) for target in zip(HORIZONS, LABELS, strict=True)])
+    return Model([0.0] * len(HORIZONS), nodes=[node for nodes in fits for node in nodes])

@@ -79,12 +79,12 @@ class ModelStore:
 
     def health(self) -> DataFrame:
         """Exactly one row: the champion, how many cities it knows, and whether it can be loaded."""
-        version = self.champion_version()
-        stored = self._warehouse.read(MODELS).where(F.col("version") == F.lit(version))
+        is_champion = F.col("version") == F.lit(self.champion_version())
+        stored, cities = (self._warehouse.read(layout).where(is_champion) for layout in (MODELS, ENCODERS))
         entry = self._champion_entry()
         return (
             entry.agg(*[F.max(name).alias(name) for name in entry.columns])
-            .withColumn("known_cities", self.vocabulary(version).agg(F.count("*")).scalar())
+            .withColumn("known_cities", cities.agg(F.count("*")).scalar())
             .withColumn("model_loaded", stored.exists() & (F.col("known_cities") > 0))
         )
 

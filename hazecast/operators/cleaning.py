@@ -27,6 +27,8 @@ DOCUMENT = JsonValue("_document")
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Parse a column of JSON text, to be read through ``DOCUMENT``."""
+    # JSON lets an object repeat a member, and the last one counts. Spark offers that only as a session setting.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.withColumn(DOCUMENT.column, parse_document(text))
 
 

@@ -52,7 +52,7 @@ def daily_uptime(responses: DataFrame) -> DataFrame:
     return days.withColumn("uptime", F.col("active_polls") / F.col("polls"))
 
 
-def estimated_updates(responses: DataFrame) -> DataFrame:
+def estimated_updates(responses: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Per station, its successful polls and a HyperLogLog estimate of the distinct reading times they brought."""
     polled = with_document(responses.where(F.col("station_id").isNotNull()), "body")
     time = F.when(DOCUMENT["status"].text() == "ok", _DATA["time"]["iso"].string())
@@ -60,7 +60,7 @@ def estimated_updates(responses: DataFrame) -> DataFrame:
         polled.select("station_id", time.alias("time"))
         .where(F.col("time") != "")
         .groupBy("station_id")
-        .agg(F.count("*").alias("landed_rows"), F.hll_sketch_estimate(F.hll_sketch_agg("time", 14)).alias("readings"))
+        .agg(F.count("*").alias("landed_rows"), F.approx_count_distinct("time", relative_error).alias("readings"))
     )
 
 

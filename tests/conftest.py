@@ -2,12 +2,10 @@ import os
 
 import pytest
 
-from hazecast.operators.keyed import BROADCAST_BYTES_SETTING
-from hazecast.operators.slices import SLICE_ROWS_SETTING
 from hazecast.session import build_session
 from hazecast.sources.warehouse import Warehouse
 from tests import made_up
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.session.timeZone": "America/St_Johns",
         },
     )
@@ -38,8 +37,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small data take the paths of large data: groups are cut into many slices, and lookups are salted."""
-    with settings(spark, {SLICE_ROWS_SETTING: "25", BROADCAST_BYTES_SETTING: "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,11 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazecast.operators.keyed import BROADCAST_BYTES_SETTING
+from hazecast.operators.slices import SLICE_ROWS_SETTING
 from hazecast.schema import Layout
 from hazecast.sources import folders
 from hazecast.sources.warehouse import Warehouse
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
+# Make small data take the paths of large data: groups are cut into many slices, and lookups are salted.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: "25", BROADCAST_BYTES_SETTING: "-1"}
 
 
 def at(hours: float = 0, **more) -> datetime:
@@ -42,6 +47,12 @@ def write_table(folder, layout: Layout, records: list[dict], without: tuple[str,
     pq.write_table(_arrow(layout.schema, records).drop_columns(list(without)), f"{folder}/{layout.name}.parquet")
 
 
+def copy_tables(source: str, target: Path, change: Callable[[str, pa.Table], pa.Table]) -> str:
+    for path in Path(source).glob("*.parquet"):
+        pq.write_table(change(path.stem, pq.read_table(path)), target / path.name)
+    return str(target)
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """A result as dicts with aware UTC times, sorted by ``order``."""
     table = rows.toArrow()

@@ -32,6 +32,7 @@ def test_aqi_values(spark):
         "12.7": 12,
         "-12.7": -12,
         "-5": -5,
+        '1, "aqi": 2': 2,
         "1e2": 100,
         "2147483647.9": 2147483647,
         '"-2147483648"': -2147483648,

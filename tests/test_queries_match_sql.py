@@ -1,8 +1,13 @@
 """Every query that SQL can state is held to that SQL."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow.compute as pc
 import pytest
 
 from hazecast.plans import (
+    all_queries,
     evaluation,
     evaluation_sql,
     explanation,
@@ -20,7 +25,8 @@ from hazecast.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.made_up import CHAMPION
+from tests.support import AS_IF_HUGE, assert_same_rows, copy_tables, run_sql, settings
 
 STATED = {
     feed.ingest_layers: feed_sql.INGESTED_GOLD,
@@ -92,22 +98,65 @@ STATED = {
     streams.stream_forecast_refresh: serving_sql.CITY_FORECASTS,
     streams.stream_request_outcomes: streams_sql.HOURLY_OUTCOMES,
 }
-every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
-@every_query
-def test_on_the_sample_tables(spark, data_root, query):
-    folder = f"{data_root}/sf0.01"
-    expected = run_sql(folder, STATED[query])
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder), expected)
+@pytest.fixture(scope="class")
+def outcomes(request, spark, tables) -> dict[Callable, Future]:
+    """The results of a class's selected queries. They run side by side, as each alone leaves most cores idle."""
+    folder, conf = tables
+    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    with settings(spark, conf), ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(lambda query: query(spark, folder).toArrow(), query) for query in reversed(selected)}
+
+
+def each(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(data_root):
+        return f"{data_root}/sf0.01", {}
+
+    @each(STATED)
+    def test_query(self, tables, outcomes, query):
+        expected = run_sql(tables[0], STATED[query])
+        assert expected.num_rows > 0
+        assert_same_rows(outcomes[query].result(), expected)
+
+
+class TestAwkwardTablesAsIfHuge(TestSampleTables):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(awkward):
+        return awkward, AS_IF_HUGE
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(awkward, tmp_path_factory):
+        return copy_tables(awkward, tmp_path_factory.mktemp("empty"), lambda name, table: table.slice(0, 0)), {}
+
+    @each(all_queries().values())
+    def test_query(self, outcomes, query):
+        nothing = {"version": None, "model_type": None, "trained_at": None, "known_cities": 0, "model_loaded": False}
+        assert outcomes[query].result().to_pylist() == ([nothing] if query is serving.champion_health else [])
+
+
+class TestChampionWithoutStoredModel:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def tables(awkward, tmp_path_factory):
+        def lose_champion(name, table):
+            return table.filter(pc.field("version") != CHAMPION) if name == "model_store" else table
 
+        return copy_tables(awkward, tmp_path_factory.mktemp("unloadable"), lose_champion), {}
 
-@every_query
-def test_on_awkward_tables_as_if_they_were_huge(spark, awkward, as_if_huge, query):
-    expected = run_sql(awkward, STATED[query])
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward), expected)
+    @each([serving.champion_health, serving.answer_forecast_requests, serving.dashboard_chart_series, training.city_encode])
+    def test_query(self, tables, outcomes, query):
+        assert_same_rows(outcomes[query].result(), run_sql(tables[0], STATED[query]))
 
 
 def test_merged_gold_keeps_stored_ids_and_gives_new_rows_their_own(spark, awkward, as_if_huge):

@@ -1,19 +1,23 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from hazecast.models import boosting
 from hazecast.models.candidates import RECIPES, Contest
-from hazecast.models.forest import Forest
+from hazecast.models.forest import Forest, stored_nodes
 from hazecast.models.histograms import Boosting
+from hazecast.models.portable import Model
 from hazecast.models.store import ModelStore
 from hazecast.operators.examples import Examples, Split
 from hazecast.plans import training
-from hazecast.schema import CANDIDATES, GOLD, HORIZONS, LABELS, MODEL_FEATURES, PREDICTIONS
+from hazecast.schema import CANDIDATES, GOLD, GOLD_COLUMNS, HORIZONS, LABELS, MODEL_FEATURES, PREDICTIONS
 from hazecast.session import materialize
 from hazecast.sources.inputs import read_table
 from tests import brute_force
+from tests.support import at, frame
 
 EVERY_FEATURE = frozenset(MODEL_FEATURES)
 SMALL_RECIPES = {"forest": Forest(trees=4, max_depth=4, seed=42), "booster": Boosting(0.3, max_depth=3, trees=4)}
@@ -86,6 +90,16 @@ def test_overlapping_trees_still_fit_their_leaves_to_the_true_residuals(spark, c
             residuals -= output
 
 
+def test_a_converted_forest_predicts_what_spark_ml_does(spark, coarse):
+    rows = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(spark.createDataFrame(coarse))
+    forest = RandomForestRegressor(labelCol="aqi_d2", numTrees=5, maxDepth=8, seed=1).fit(rows)
+
+    converted = Model([0.0] * 3, nodes=stored_nodes(spark, forest, horizon=2))
+
+    both = converted.transform(forest.transform(rows)).select("prediction", "predicted_d2").toPandas()
+    np.testing.assert_allclose(both.predicted_d2, both.prediction)
+
+
 def test_saved_trees_predict_what_was_scored_and_ignore_test_labels(spark, awkward, warehouse):
     gold = read_table(spark, awkward, GOLD)
     examples = Examples(gold)
@@ -100,7 +114,7 @@ def test_saved_trees_predict_what_was_scored_and_ignore_test_labels(spark, awkwa
     scored = contest.predictions().toPandas()
     for name in SMALL_RECIPES:
         store = ModelStore(warehouse)
-        store.save(name, blind.model(name, split), examples.encoder)
+        store.save(name, blind.models[name, split], examples.encoder)
         saved = store.load(name)
         reloaded = saved.model.transform(saved.encode(gold.where(is_test))).select(*PREDICTIONS).toPandas()
         np.testing.assert_allclose(np.sort(reloaded, axis=None), np.sort(scored[scored.model_type == name].predicted))
@@ -121,6 +135,16 @@ def test_tree_candidates_beat_the_mean_on_the_holdout(spark, sample, sample_exam
     assert np.sqrt(((predicted - actual) ** 2).mean(axis=0)).mean() < 0.6 * naive_rmse
 
 
+def test_a_single_training_row_is_predicted_by_every_candidate(spark):
+    rows = [dict.fromkeys(GOLD_COLUMNS, 70 + hour) | {"city": "a", "ts": at(hour)} for hour in range(2)]
+    examples = Examples(frame(spark, GOLD, rows))
+    recipes = {name: RECIPES[name] for name in ("ridge", "random_forest")} | {"booster": SMALL_RECIPES["booster"]}
+
+    contest = Contest(examples, recipes, [examples.holdout])
+
+    assert [row.predicted for row in contest.predictions().collect()] == pytest.approx([70] * 9)
+
+
 def test_the_forest_leads_the_mean_across_folds(spark, awkward):
     folds = brute_force.folds(brute_force.examples(pd.read_parquet(f"{awkward}/gold_features.parquet")))
 
