@@ -30,7 +30,10 @@ def backfill(
     and only observed ones set the level of the imputed ones. Calendar features are computed at ``offset``.
     """
     spark, silver = warehouse.spark, warehouse.silver
-    wanted = warehouse.read(STATIONS) if cities is None else small_frame(spark, [(city,) for city in cities], "city string")
+    if cities is None:
+        wanted = warehouse.read(STATIONS)
+    else:
+        wanted = small_frame(spark, [(city,) for city in cities], "city string")
     is_imputed = F.coalesce("is_imputed", F.lit(False))
     observed = only_cities(warehouse.read(SILVER), cities).where(~is_imputed)
     silver.upsert(impute_missing_hours(observed, wanted, Period(end, days)).withColumn("is_imputed", F.lit(True)))

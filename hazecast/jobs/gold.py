@@ -55,7 +55,8 @@ def repair_gold(table: Table, silver: DataFrame, late: DataFrame) -> DataFrame:
     values = F.struct(*GOLD_COLUMNS[len(KEY) :])
     compared = affected_gold(silver, late).join(table.read().select(*KEY, values.alias("stored")), list(KEY), "left")
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    changes = materialize(compared.where(~values.eqNullSafe(F.col("stored"))).select(*GOLD_COLUMNS, action.alias("action")))
+    differing = compared.where(~values.eqNullSafe(F.col("stored")))
+    changes = materialize(differing.select(*GOLD_COLUMNS, action.alias("action")))
     table.upsert(changes)
     return changes
 

@@ -55,7 +55,7 @@ def _linear_attributions(model: Model, horizon: int, means: dict[str, Column | f
 
 
 def with_attributions(rows: DataFrame, model: Model, means: dict[str, Column | float], horizon: int) -> DataFrame:
-    """Attributions for any kind of model: its trees' Shapley values plus each weight times the distance from ``means``."""
+    """For any kind of model: its trees' Shapley values plus each weight times the distance from ``means``."""
     linear = _linear_attributions(model, horizon, means)
     trees = with_tree_attributions(rows, model, horizon).drop("base_value")
     return trees.withColumns({name: F.col(name) + part for name, part in linear.items()})
@@ -83,7 +83,9 @@ def _ranked(importances: dict[str, Column]) -> Column:
     entries = [F.struct((-value).alias("negated"), F.lit(name).alias("feature")) for name, value in importances.items()]
 
     def row(entry: Column, index: Column) -> Column:
-        return F.struct(entry.feature.alias("feature"), (-entry.negated).alias("importance"), (index + 1).alias("position"))
+        return F.struct(
+            entry.feature.alias("feature"), (-entry.negated).alias("importance"), (index + 1).alias("position")
+        )
 
     return F.inline(F.transform(F.sort_array(F.array(*entries)), row))
 
@@ -137,11 +139,14 @@ def city_importance(gold: DataFrame, saved: SavedModel, models: DataFrame, horiz
     cities = gold.select("city").distinct().join(saved.vocabulary, "city", "left_semi").join(sampled, "city", "left")
     has_sample = F.col("sample_rows") >= MIN_EXPLAIN_ROWS
     importances = {name: F.when(has_sample, F.col(name)).otherwise(fallback.get(name, 0.0)) for name in MODEL_FEATURES}
-    ranked = cities.select("city", F.when(has_sample, "attribution").otherwise("model").alias("method"), _ranked(importances))
+    method = F.when(has_sample, "attribution").otherwise("model")
+    ranked = cities.select("city", method.alias("method"), _ranked(importances))
     return ranked.select("city", "feature", "method", "importance", "position")
 
 
-def sampled_tree_importance(rows: DataFrame, model: Model, tolerance: float = 0.03, horizon: int = NEXT_DAY) -> DataFrame:
+def sampled_tree_importance(
+    rows: DataFrame, model: Model, tolerance: float = 0.03, horizon: int = NEXT_DAY
+) -> DataFrame:
     """Estimate the mean absolute attributions over ``rows``, each to within ``tolerance`` times their sum.
 
     A pilot sample measures the spread, and the sample grows until that spread meets the tolerance.

@@ -93,7 +93,7 @@ class TreeShapley:
     def __init__(self, trees: list[list[Leaf]], features: int):
         self._features = features
         self._leaves = [leaf for leaves in trees for leaf in leaves]
-        self.expected_value = sum(leaf.value * math.prod(side.share for side in leaf.box.values()) for leaf in self._leaves)
+        self.expected_value = sum(value * math.prod(side.share for side in box.values()) for value, box in self._leaves)
 
     def explain(self, rows: np.ndarray) -> np.ndarray:
         columns = np.ascontiguousarray(rows.T)
@@ -101,7 +101,7 @@ class TreeShapley:
         for comparisons, table in self._tables:
             outcome = np.zeros(len(rows), np.uint16)
             for feature, threshold in reversed(comparisons):
-                outcome += outcome + (columns[feature] > threshold)
+                outcome = 2 * outcome + (columns[feature] > threshold)
             attributions += table.take(outcome, axis=0)
         return attributions
 
@@ -125,7 +125,9 @@ class TreeShapley:
         is_above = {comparison: (outcomes >> bit) & 1 for bit, comparison in enumerate(comparisons)}
         table = np.zeros((len(outcomes), self._features))
         for value, box in leaves:
-            inside = [is_above.get((key, side.low), 1) & ~is_above.get((key, side.high), 0) for key, side in box.items()]
+            inside = [
+                is_above.get((key, side.low), 1) & ~is_above.get((key, side.high), 0) for key, side in box.items()
+            ]
             by_pattern = np.zeros((2 ** len(box), self._features))
             by_pattern[:, list(box)] = value * _product_game(np.array([side.share for side in box.values()]))
             table += by_pattern[sum(flags << bit for bit, flags in enumerate(inside))]

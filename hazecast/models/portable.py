@@ -23,7 +23,8 @@ def _leaves_below(tree: dict[int, dict], number: int, box: dict[int, Interval])
         return
     feature, threshold = MODEL_FEATURES.index(node["feature"]), node["threshold"]
     low, high, share = box.get(feature, Interval())
-    for child, ends in ((node["left_node"], (low, min(high, threshold))), (node["right_node"], (max(low, threshold), high))):
+    children = {node["left_node"]: (low, min(high, threshold)), node["right_node"]: (max(low, threshold), high)}
+    for child, ends in children.items():
         narrowed = Interval(*ends, share * tree[child]["cover"] / node["cover"])
         yield from _leaves_below(tree, child, box | {feature: narrowed})
 

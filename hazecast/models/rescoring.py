@@ -1,4 +1,4 @@
-"""Judging stored models on today's holdout. Nothing is refitted, and all versions share one pass over the rows."""
+"""Scoring stored models on today's holdout. Nothing is refitted, and all versions share one pass over the rows."""
 
 import numpy as np
 import pandas as pd
@@ -32,7 +32,8 @@ def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFr
             for version, rows in batch.groupby("version"):
                 features = np.asarray(rows[list(MODEL_FEATURES)], float)
                 for horizon, label, (intercept, weights, trees) in zip(HORIZONS, LABELS, parts[version], strict=True):
-                    errors = trees.staged_squared_errors(features, rows[label].to_numpy() - intercept - features @ weights)
+                    unexplained = rows[label].to_numpy() - intercept - features @ weights
+                    errors = trees.staged_squared_errors(features, unexplained)
                     stages = pd.DataFrame({"rounds": np.arange(len(errors)), "squared_error": errors})
                     yield stages.assign(version=version, horizon=horizon, trees=trees.count, n=len(rows))
 

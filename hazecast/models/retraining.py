@@ -19,7 +19,15 @@ from hazecast.functions.clock import DAY, elapsed, micros, whole
 from hazecast.models.kernels import Moments
 from hazecast.models.linear import LINEAR_RECIPES, product_pairs, summed_products
 from hazecast.operators.encoding import with_codes
-from hazecast.operators.examples import MIN_LABELLED_ROWS, Split, complete, has_all, holdout_split, in_time_order, labelled
+from hazecast.operators.examples import (
+    MIN_LABELLED_ROWS,
+    Split,
+    complete,
+    has_all,
+    holdout_split,
+    in_time_order,
+    labelled,
+)
 from hazecast.operators.labels import LABEL_REACH
 from hazecast.operators.promotion import Gate
 from hazecast.schema import LABELS, MODEL_FEATURES, STORED_FEATURES

@@ -127,7 +127,10 @@ def poll_ages(opened: DataFrame, stale_after: timedelta = STALE_READING_AGE) ->
     """How old the reading of each accepted response was when it was fetched."""
     polls = opened.where(is_accepted()).select("response_id", "fetched_at", *KEY).distinct()
     return polls.withColumns(
-        {"age_minutes": whole(elapsed("ts", "fetched_at"), MINUTE), "is_stale": is_older("ts", "fetched_at", stale_after)}
+        {
+            "age_minutes": whole(elapsed("ts", "fetched_at"), MINUTE),
+            "is_stale": is_older("ts", "fetched_at", stale_after),
+        }
     )
 
 

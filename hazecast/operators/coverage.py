@@ -6,7 +6,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import DAY, HOUR, MINUTE, UTC_OFFSET, calendar_fields, elapsed, micros, period_number, whole
+from hazecast.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    UTC_OFFSET,
+    calendar_fields,
+    elapsed,
+    micros,
+    period_number,
+    whole,
+)
 from hazecast.operators.slices import Slices, by_time, in_order, max_of
 from hazecast.schema import KEY
 

@@ -33,7 +33,10 @@ def cards(forecasts: DataFrame, now: datetime) -> DataFrame:
         whole(elapsed("as_of", F.lit(now)), HOUR).alias("age_hours"),
         is_older("as_of", F.lit(now), STALE_DISPLAY_AGE).alias("is_stale"),
         *FORECAST_DAYS,
-        *[alert_level(F.col(day)).alias(f"level_d{horizon}") for horizon, day in zip(HORIZONS, FORECAST_DAYS, strict=True)],
+        *[
+            alert_level(F.col(day)).alias(f"level_d{horizon}")
+            for horizon, day in zip(HORIZONS, FORECAST_DAYS, strict=True)
+        ],
     )
 
 
@@ -66,11 +69,15 @@ def chart_series(gold: DataFrame, forecasts: DataFrame, limit: int = CHART_ROWS)
 def alerts(inputs: DataFrame, forecasts: DataFrame, now: datetime, above: int = ALERT_ABOVE_AQI) -> DataFrame:
     """An alert for every city of ``serving_inputs`` whose air is bad now, and for every bad day of its forecast.
 
-    Days that are already over raise none. ``alert_id`` stands for city, kind, day and band, so a new reading in the
-    same band repeats the id and a change of band gets a new one.
+    Days that are over and readings more than a day old raise none. ``alert_id`` stands for city, kind, day and band,
+    so a new reading in the same band repeats the id and a change of band gets a new one.
     """
     current = inputs.select(
-        "city", F.lit("current").alias("kind"), date_at("as_of").alias("alert_date"), F.col("current_aqi").alias("aqi"), "as_of"
+        "city",
+        F.lit("current").alias("kind"),
+        date_at("as_of").alias("alert_date"),
+        F.col("current_aqi").alias("aqi"),
+        "as_of",
     )
     ahead = forecast_days(forecasts).select(
         "city", F.lit("forecast").alias("kind"), F.col("forecast_date").alias("alert_date"), "aqi", "as_of"
@@ -81,6 +88,7 @@ def alerts(inputs: DataFrame, forecasts: DataFrame, now: datetime, above: int =
     banded = due.where(F.col("aqi") > above).withColumn("alert_level", alert_level(F.col("aqi")))
     day = F.col("alert_date").cast("string")
     tense = F.when(F.col("kind") == "current", "measured on").otherwise("expected on")
+    message = F.format_string("%s: AQI %d (%s) %s %s", display_name("city"), "aqi", "alert_level", tense, day)
     return banded.select(
         F.sha2(F.concat_ws("|", "kind", day, "alert_level", "city"), 256).alias("alert_id"),
         "city",
@@ -91,5 +99,5 @@ def alerts(inputs: DataFrame, forecasts: DataFrame, now: datetime, above: int =
         alert_colour(F.col("aqi")).alias("colour"),
         "as_of",
         is_older("as_of", F.lit(now), STALE_DISPLAY_AGE).alias("is_stale"),
-        F.format_string("%s: AQI %d (%s) %s %s", display_name("city"), "aqi", "alert_level", tense, day).alias("message"),
+        message.alias("message"),
     )

@@ -119,7 +119,9 @@ class Examples:
     def with_fold_roles(self) -> DataFrame:
         """One row per example and ``fold`` that uses it, with its ``position`` and ``role``."""
         bounds = [
-            F.struct(F.lit(split.fold).alias("fold"), F.lit(split.n_train).alias("start"), F.lit(split.end).alias("end"))
+            F.struct(
+                F.lit(split.fold).alias("fold"), F.lit(split.n_train).alias("start"), F.lit(split.end).alias("end")
+            )
             for split in self.folds or [Split(0, 0, 0)]
         ]
         rows = self.order.numbered().select("*", F.inline(F.array(*bounds))).where(F.col("position") < F.col("end"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DAY, LOCAL_OFFSET, UTC_OFFSET, calendar_fields, micros, period_number, phase, shift
-from hazecast.operators.keyed import join_by_city, keep_last
+from hazecast.operators.keyed import rows_since
 from hazecast.operators.labels import with_labels
 from hazecast.operators.readings import arrival, series_of
 from hazecast.operators.slices import MAX_CUTS, SLICE, Slices, in_order
@@ -51,7 +51,8 @@ def _stand_ins(laned: DataFrame, lanes: Slices) -> DataFrame:
         (F.sum("n").over(before) - F.zeroifnull(F.sum("n").over(through_yesterday))).alias("_count"),
         (F.sum("total").over(before) - F.zeroifnull(F.sum("total").over(through_yesterday))).alias("_sum"),
     )
-    return stretches.where(F.col("n").isNull() & (F.col("_count") > 0)).select("city", SLICE, "last.*", "_count", "_sum")
+    is_grid_row = F.col("n").isNull()
+    return stretches.where(is_grid_row & (F.col("_count") > 0)).select("city", SLICE, "last.*", "_count", "_sum")
 
 
 def _with_history(readings: DataFrame, lanes: Slices) -> DataFrame:
@@ -112,15 +113,11 @@ def without_change_after_zero(featured: DataFrame) -> DataFrame:
 def history_around(silver: DataFrame, changed: DataFrame, reach: timedelta) -> DataFrame:
     """The readings needed to recompute each changed city from ``reach`` before its earliest change.
 
-    Rows from there on have ``is_affected``. Their context is the 24 hours before, and the one reading before those,
-    however old. Older readings collapse to that one while they are read, and other cities are never shuffled.
+    Rows from there on have ``is_affected``. Their context is the 24 hours before, and the one reading before those.
     """
-    starts = changed.groupBy("city").agg(shift(F.min("ts"), -reach).alias("start"))
-    rows = join_by_city(silver.select("reading_id", *KEY, "aqi"), starts).withColumns(
-        {"is_affected": F.col("ts") >= F.col("start"), "slot": F.greatest("ts", shift("start", -DAY))}
-    )
-    needed = keep_last(rows.drop("start"), ["city", "slot"], "ts", arrival())
-    return materialize(needed.select(*KEY, "aqi", "is_affected"))
+    starts = changed.groupBy("city").agg(shift(F.min("ts"), -reach - DAY).alias("start"))
+    needed = rows_since(silver.select("reading_id", *KEY, "aqi"), starts, arrival())
+    return needed.select(*KEY, "aqi", (F.col("ts") >= shift("start", DAY)).alias("is_affected"))
 
 
 def wrong_calendars(gold: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:

@@ -53,7 +53,7 @@ def _forecast_date(horizon: int) -> Column:
 
 
 def forecast_days(forecasts: DataFrame) -> DataFrame:
-    """``city_forecasts`` with one row per ``horizon``: its ``forecast_date``, published ``aqi`` and raw ``predicted``."""
+    """``city_forecasts`` by ``horizon``, with ``forecast_date``, the published ``aqi`` and the raw ``predicted``."""
     days = [
         F.struct(
             F.lit(horizon).alias("horizon"),
@@ -69,7 +69,9 @@ def forecast_days(forecasts: DataFrame) -> DataFrame:
 def forecast_records(forecasts: DataFrame) -> DataFrame:
     """``city_forecasts`` as the nested records that clients receive."""
     days = [
-        F.struct(F.lit(horizon).alias("day"), _forecast_date(horizon).cast("string").alias("date"), F.col(day).alias("aqi"))
+        F.struct(
+            F.lit(horizon).alias("day"), _forecast_date(horizon).cast("string").alias("date"), F.col(day).alias("aqi")
+        )
         for horizon, day in zip(HORIZONS, FORECAST_DAYS, strict=True)
     ]
     return forecasts.select(

@@ -1,12 +1,14 @@
 """Stuck sensors. A run is a stretch of a city's consecutive readings with one AQI, whatever the time between them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.keyed import join_by_city, keep_last
+from hazecast.functions.clock import shift
+from hazecast.operators.keyed import rows_since
 from hazecast.operators.readings import series_of
 from hazecast.operators.slices import Slices, by_time, in_order, max_of, row_count
-from hazecast.session import materialize
 
 # A value may come back this often before its sensor counts as stuck.
 MAX_REPEATS = 6
@@ -63,8 +65,6 @@ def revised_run_places(placed: DataFrame, arrived: DataFrame) -> DataFrame:
     """
     stored = placed.withColumn("_is_new", F.lit(False))
     known = stored.unionByName(arrived.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
-    rows = join_by_city(known, arrived.groupBy("city").agg(F.min("ts").alias("start")))
-    slotted = rows.withColumn("slot", F.when(F.col("ts") >= F.col("start"), F.col("ts")))
-    still_true = {name: F.when(F.col("slot").isNull(), F.col(name)) for name in ("run_start", "run_position")}
-    resumed = keep_last(slotted, ["city", "slot"], "ts", "_is_new").withColumns(still_true)
-    return with_run_place(materialize(resumed.select(*placed.columns)))
+    starts = arrived.groupBy("city").agg(shift(F.min("ts"), -timedelta.resolution).alias("start"))
+    still_true = {name: F.when(F.col("ts") <= F.col("start"), F.col(name)) for name in ("run_start", "run_position")}
+    return with_run_place(rows_since(known, starts, "_is_new").withColumns(still_true).select(*placed.columns))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import DAY, micros
 from hazecast.operators.slices import SLICE, Slices, max_of, with_preceding
 from hazecast.session import materialize
 
@@ -67,6 +68,27 @@ def join_by_city(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> Data
     return salts.assign(rows).join(salts.replicate(lookup).hint("merge"), on, how).drop(SLICE)
 
 
+def rows_since(rows: DataFrame, starts: DataFrame, revision: Column | str) -> DataFrame:
+    """For each city of ``starts``, its rows after its ``start`` and its last row at or before that, however old.
+
+    Of rows with one time, the greatest ``revision`` counts. Other cities are never shuffled, and older rows collapse
+    while they are read. The time before the earliest start is searched only if some city had been silent until then.
+    """
+
+    def collapse(candidates: DataFrame, cities: DataFrame) -> DataFrame:
+        slotted = join_by_city(candidates, cities).withColumn("_slot", F.greatest("ts", "start"))
+        return materialize(keep_last(slotted, ["city", "_slot"], "ts", revision).drop("_slot"))
+
+    starts = materialize(starts)
+    earliest = starts.select(F.min(F.unix_micros("start"))).first()[0] or 0
+    is_recent = F.col("ts") >= F.timestamp_micros(F.lit(earliest - micros(DAY)))
+    recent = collapse(rows.where(is_recent), starts)
+    if rows.where(~is_recent).isEmpty():
+        return recent
+    silent = starts.join(recent.where(F.col("ts") <= F.col("start")), "city", "left_anti")
+    return recent.unionByName(collapse(rows.where(~is_recent), silent))
+
+
 def join_as_of(probes: DataFrame, at: str, probe_id: Column, history: DataFrame, key: str | None) -> DataFrame:
     """Give each probe ``match``: the ``history`` row of its key with the latest ``ts`` at or before ``at``.
 

@@ -67,5 +67,8 @@ def matured_labels(gold: DataFrame, silver: DataFrame) -> DataFrame:
     found = _from_future(readings, F.col("aqi").cast("double"), tuple(f"found_{name}" for name in LABELS))
     gained = sum((F.col(name).isNull() & F.col(f"found_{name}").isNotNull()).cast("int") for name in LABELS)
     return found.where(F.col("gold_id").isNotNull() & (gained > 0)).select(
-        "gold_id", *KEY, *[F.coalesce(name, f"found_{name}").alias(name) for name in LABELS], gained.alias("labels_added")
+        "gold_id",
+        *KEY,
+        *[F.coalesce(name, f"found_{name}").alias(name) for name in LABELS],
+        gained.alias("labels_added"),
     )

@@ -57,9 +57,11 @@ def logged_winners(run_log: DataFrame) -> DataFrame:
 
 
 def gate_decisions(run_log: DataFrame, registry: DataFrame) -> DataFrame:
-    """Judge every logged run against the model that was registered last before it."""
+    """Compare every logged run with the model that was registered last before it."""
     runs = logged_winners(run_log).withColumn("just_before", shift("run_at", -timedelta.resolution))
-    champions = registry.select(F.col("trained_at").alias("ts"), "version", (-registered_score()).alias("negated_score"))
+    champions = registry.select(
+        F.col("trained_at").alias("ts"), "version", (-registered_score()).alias("negated_score")
+    )
     matched = join_as_of(runs, "just_before", F.col("run_id"), champions, key=None)
     incumbent_rmse = -F.col("match.negated_score")
     return matched.select(

@@ -96,9 +96,12 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises with ``order`` within its group."""
-        if self.keys and not self.is_split:
+        if self.split_groups:
+            located = rows.join(self._directory, self.keys, "left")
+        elif self.keys:
             return rows.withColumn(SLICE, F.lit(0))
-        located = rows.join(self._directory, self.keys, "left") if self.keys else rows.withColumn("_first_cut", F.lit(0))
+        else:
+            located = rows.withColumn("_first_cut", F.lit(0))
         searched = with_count_at_most(located, "_passed", self._cuts, F.struct("_first_cut", self.place.alias("place")))
         return searched.select(*rows.columns, F.zeroifnull(F.col("_passed") - F.col("_first_cut")).alias(SLICE))
 

@@ -80,7 +80,7 @@ def feed_status(responses: DataFrame, stale_after: timedelta = STALE_READING_AGE
 
 def resolve_stations(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """The station to poll for each requested city text. An unmapped city is polled by the text itself."""
-    typed = requests.where(F.col("city").isNotNull()).groupBy("city").agg(F.countDistinct("request_id").alias("requests"))
+    typed = requests.dropna(subset="city").groupBy("city").agg(F.countDistinct("request_id").alias("requests"))
     mapped = typed.join(stations.withColumnRenamed("city", "name"), F.lower("city") == F.col("name"), "left")
     return mapped.select(
         "city",

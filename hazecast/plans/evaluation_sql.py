@@ -79,8 +79,10 @@ SELECT version, run_id, model_type, trained_at, avg_rmse, cv_rmse_mean, cv_rmse_
 FROM contenders SEMI JOIN gate USING (turn) LEFT JOIN ({BACKTEST_SUMMARY}) USING (run_id, model_type)"""
 
 _ENCODED_HOLDOUT = f"""
-SELECT * FROM ({EXAMPLES}) JOIN (FROM ({CITY_CODES}) SEMI JOIN model_store USING (version)) USING (city) WHERE is_test"""
-_SHARED_HOLDOUT = f"{_ENCODED_HOLDOUT} QUALIFY count(*) OVER (PARTITION BY gold_id) = (SELECT count(*) FROM model_store)"
+SELECT * FROM ({EXAMPLES}) JOIN (FROM ({CITY_CODES}) SEMI JOIN model_store USING (version)) USING (city)
+WHERE is_test"""
+_SHARED_HOLDOUT = f"""
+{_ENCODED_HOLDOUT} QUALIFY count(*) OVER (PARTITION BY gold_id) = (SELECT count(*) FROM model_store)"""
 
 RESCORED_VERSIONS = f"""
 SELECT version, count(*) AS n_rows,

@@ -7,7 +7,8 @@ SELECT gold_id, city, ts, row_number() OVER (PARTITION BY city ORDER BY ts DESC)
 FROM gold_features WHERE aqi_lag_1h IS NOT NULL QUALIFY position <= 50 AND {HAS_FEATURES}"""
 
 _LINEAR_VERSION = "SELECT max(version) FROM model_store WHERE len(weights) > 0"
-_LINEAR_INPUTS = f"FROM gold_features JOIN ({CITY_CODES}) USING (city) WHERE {HAS_FEATURES} AND version = ({_LINEAR_VERSION})"
+_LINEAR_INPUTS = f"""
+FROM gold_features JOIN ({CITY_CODES}) USING (city) WHERE {HAS_FEATURES} AND version = ({_LINEAR_VERSION})"""
 _LINEAR_PARTS = [
     f"coalesce((SELECT weight FROM terms WHERE feature = '{name}'), 0) * ({name} - avg({name}) OVER ()) AS phi_{name}"
     for name in FEATURE_NAMES

@@ -12,7 +12,7 @@ from hazecast.operators.features import with_features
 from hazecast.operators.keyed import with_merge_action
 from hazecast.operators.labels import label_sources
 from hazecast.operators.readings import current_readings, with_lateness
-from hazecast.schema import GOLD, KEY, SILVER
+from hazecast.schema import BACKFILL_REPORT, GOLD, KEY, SILVER
 from hazecast.session import materialize, scratch_folder
 from hazecast.sources.export import export_series
 from hazecast.sources.inputs import read_table
@@ -51,11 +51,22 @@ def gold_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return with_merge_action(warehouse.read(GOLD), before, built, KEY)
 
 
-def backfill_history(spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = BACKFILL_DAYS) -> DataFrame:
+def backfill_history(
+    spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = BACKFILL_DAYS
+) -> DataFrame:
     """Complete every city's hourly history; the fully labelled Gold rows that this stores."""
     return backfill(Warehouse.scratch(spark, folder), end, days)
 
 
+def backfill_counts(
+    spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = BACKFILL_DAYS
+) -> DataFrame:
+    """Per city, how many Gold rows the backfill saves, and how many it skips for want of history or labels."""
+    warehouse = Warehouse.scratch(spark, folder)
+    backfill(warehouse, end, days)
+    return warehouse.read(BACKFILL_REPORT)
+
+
 def label_maturation(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing labels of stored Gold; the rows that gained one."""
     return gold.mature_labels(Warehouse.scratch(spark, folder))

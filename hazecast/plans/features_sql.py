@@ -32,12 +32,18 @@ BUILT_GOLD = gold_of(CURRENT_SILVER)
 
 MERGED_GOLD_WITHOUT_IDS = f"SELECT * EXCLUDE (gold_id) FROM ({merge_of('FROM gold_features', BUILT_GOLD)})"
 
-BACKFILLED_GOLD = f"""
+_COMPLETED_GOLD = f"""
 WITH completed AS MATERIALIZED (
     SELECT city, ts, aqi, false AS is_imputed FROM ({CURRENT_SILVER})
     UNION ALL SELECT city, ts, aqi, true FROM ({IMPUTED_READINGS}))
-SELECT gold.*, is_imputed FROM ({gold_of("FROM completed", 0)}) gold JOIN completed USING (city, ts)
-WHERE {HAS_LABELS} AND aqi_lag_1h IS NOT NULL"""
+SELECT gold.*, is_imputed FROM ({gold_of("FROM completed", 0)}) gold JOIN completed USING (city, ts)"""
+_IS_SAVED = f"({HAS_LABELS} AND aqi_lag_1h IS NOT NULL)"
+
+BACKFILLED_GOLD = f"SELECT * FROM ({_COMPLETED_GOLD}) WHERE {_IS_SAVED}"
+
+BACKFILL_COUNTS = f"""
+SELECT city, count(*) FILTER ({_IS_SAVED}) AS saved, count(*) FILTER (NOT {_IS_SAVED}) AS skipped
+FROM ({_COMPLETED_GOLD}) GROUP BY city"""
 
 MATURED_LABELS = f"""
 WITH known AS MATERIALIZED (SELECT city, ts, aqi FROM ({merge_of("FROM gold_features", CURRENT_SILVER)}))
@@ -50,7 +56,8 @@ WHERE labels_added > 0"""
 
 _ON_TIME = """
 SELECT * FROM silver_readings s WHERE NOT EXISTS (
-    FROM silver_readings earlier WHERE earlier.city = s.city AND earlier.reading_id < s.reading_id AND earlier.ts >= s.ts)"""
+    FROM silver_readings earlier
+    WHERE earlier.city = s.city AND earlier.reading_id < s.reading_id AND earlier.ts >= s.ts)"""
 
 REPAIRED_GOLD_ROWS = f"""
 WITH old_gold AS MATERIALIZED ({gold_of(_ON_TIME)})

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.jobs.ingest import clean_bronze, ingest, ingest_bronze
 from hazecast.operators import cleaning, stations
 from hazecast.operators.keyed import with_merge_action
-from hazecast.schema import BRONZE, BRONZE_QUARANTINE, KEY, READING_COLUMNS, REQUESTS, RESPONSES, STATIONS
+from hazecast.schema import (
+    BRONZE,
+    BRONZE_QUARANTINE,
+    KEY,
+    READING_COLUMNS,
+    REQUESTS,
+    RESPONSE_QUARANTINE,
+    RESPONSES,
+    STATIONS,
+)
 from hazecast.session import scratch_folder, spread
 from hazecast.sources.inputs import land_responses, read_landed_responses, read_table
 from hazecast.sources.warehouse import Warehouse
@@ -56,6 +65,14 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return with_merge_action(warehouse.silver.read().select(*READING_COLUMNS), before, written, KEY)
 
 
+def quarantined_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response that does not reach Silver, as it landed, with the stage that stops it and the reason."""
+    quarantine = Warehouse.scratch(spark).table(RESPONSE_QUARANTINE)
+    cleaned = cleaning.clean_responses(spread(read_table(spark, folder, RESPONSES)))
+    quarantine.append_new(cleaning.unusable_responses(cleaned))
+    return quarantine.read()
+
+
 def poll_staleness(spark: SparkSession, folder: str) -> DataFrame:
     """How old the reading of every accepted response was when it was fetched."""
     opened = cleaning.open_responses(spread(read_table(spark, folder, RESPONSES)))

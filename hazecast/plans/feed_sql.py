@@ -36,7 +36,8 @@ def cleaned(documents: str) -> str:
     FROM (SELECT *, {_document("raw_data")} AS doc FROM ({documents}))"""
 
 
-_ENVELOPES = f"SELECT *, {_document('body')} AS envelope FROM (SELECT *, count(*) AS copies FROM feed_responses GROUP BY ALL)"
+_ENVELOPES = f"""
+SELECT *, {_document("body")} AS envelope FROM (SELECT *, count(*) AS copies FROM feed_responses GROUP BY ALL)"""
 
 OPENED_RESPONSES = f"""
 SELECT response_id, fetched_at, copies, city_key AS city, (envelope -> '$.data')::VARCHAR AS raw_data,
@@ -61,7 +62,8 @@ SELECT city, ts, aqi FROM ({cleaned(OPENED_RESPONSES)}) WHERE is_accepted AND re
 
 INGESTED_GOLD = f"""
 WITH written AS MATERIALIZED ({SILVER_FROM_FEED})
-SELECT * EXCLUDE (aqi_d1, aqi_d2, aqi_d3) REPLACE (CASE WHEN aqi_lag_1h != 0 THEN aqi_change_rate END AS aqi_change_rate)
+SELECT * EXCLUDE (aqi_d1, aqi_d2, aqi_d3)
+    REPLACE (CASE WHEN aqi_lag_1h != 0 THEN aqi_change_rate END AS aqi_change_rate)
 FROM ({gold_of(merge_of(CURRENT_SILVER, "FROM written"))}) SEMI JOIN written USING (city, ts)"""
 
 MERGED_BRONZE = f"""
@@ -74,6 +76,14 @@ SELECT city, ts, reason, raw_data FROM ({cleaned("FROM bronze_readings")}) WHERE
 
 MERGED_SILVER = f"SELECT city, ts, aqi, {POLLUTANTS}, action FROM ({merge_of(CURRENT_SILVER, CLEAN_READINGS)})"
 
+QUARANTINED_RESPONSES = f"""
+SELECT response_id, landed.city, station_id, landed.fetched_at, body,
+    CASE WHEN is_accepted THEN 'rejected' ELSE 'refused' END AS stage,
+    CASE WHEN is_accepted THEN opened.reason WHEN opened.city = '' THEN 'no_city' WHEN envelope IS NULL THEN 'bad_body'
+        WHEN (envelope ->> '$.status') = 'ok' THEN 'bad_data' ELSE 'bad_status' END AS reason
+FROM ({_ENVELOPES}) landed JOIN ({cleaned(OPENED_RESPONSES)}) opened USING (response_id)
+WHERE NOT is_accepted OR opened.reason IS NOT NULL"""
+
 POLL_AGES = f"""
 SELECT response_id, city, ts, (epoch_us(fetched_at) - epoch_us(ts)) // {MINUTE} AS age_minutes,
     epoch_us(fetched_at) - epoch_us(ts) > {6 * HOUR} AS is_stale

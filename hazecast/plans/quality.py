@@ -8,12 +8,12 @@ from hazecast.jobs.cleanup import remove_duplicate_readings, remove_frozen_rows
 from hazecast.operators import coverage, readings
 from hazecast.operators.frozen import frozen_episodes, with_run_place
 from hazecast.plans.features import BACKFILL_END
-from hazecast.schema import GOLD, KEY, READING_COLUMNS, SILVER, STATIONS
+from hazecast.schema import GOLD, READING_COLUMNS, SILVER, STATIONS
 from hazecast.sources.inputs import read_table
 from hazecast.sources.warehouse import Warehouse
 
 BACKFILL_PERIOD = coverage.Period(BACKFILL_END)
-# The moment at which the age of readings is judged, unless the caller names another.
+# The moment at which the age of readings is measured, unless the caller names another.
 READINGS_CLOCK = datetime(2025, 3, 27, tzinfo=UTC)
 
 
@@ -29,6 +29,11 @@ def frozen_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(GOLD)
 
 
+def frozen_cleanup_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city, how many Gold rows the cleanup of stuck sensors removes."""
+    return remove_frozen_rows(Warehouse.scratch(spark, folder))
+
+
 def frozen_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every episode in which a city's sensor was stuck on one value."""
     return frozen_episodes(with_run_place(read_table(spark, folder, SILVER)))

@@ -9,13 +9,17 @@ WINDOW reading AS (PARTITION BY city, ts) QUALIFY reading_id = min(reading_id) O
 UNFROZEN_GOLD = f"""
 SELECT * EXCLUDE (run_start, run_position) FROM ({runs_of("FROM gold_features")}) WHERE run_position <= 7"""
 
+FROZEN_ROW_COUNTS = f"""
+SELECT city, count(*) FILTER (run_position > 7) AS removed FROM ({runs_of("FROM gold_features")}) GROUP BY city"""
+
 FROZEN_EPISODES = f"""
 SELECT city, run_start AS first_ts, max(ts) AS last_ts, max(ts) FILTER (run_position = 8) AS frozen_from, aqi,
     count(*) AS readings, count(*) - 7 AS frozen_rows
 FROM ({runs_of(CURRENT_SILVER)}) GROUP BY ALL HAVING count(*) >= 8"""
 
 _STEPS = """
-SELECT city, ts, lag(ts) OVER (PARTITION BY city ORDER BY ts) AS previous_ts, epoch_us(ts) - epoch_us(previous_ts) AS step
+SELECT city, ts, lag(ts) OVER (PARTITION BY city ORDER BY ts) AS previous_ts,
+    epoch_us(ts) - epoch_us(previous_ts) AS step
 FROM (SELECT DISTINCT city, ts FROM silver_readings)"""
 
 GAPS = f"""
@@ -52,7 +56,8 @@ SELECT city, ts, base_aqi, least(400, greatest(15, trunc(base_aqi::DECIMAL(20, 0
 FROM (
     SELECT city, ts, {wall_time("ts")} AS utc, coalesce(latest, 80) AS base_aqi
     FROM ({_MISSING_SLOTS})
-    LEFT JOIN (SELECT city, last(aqi ORDER BY ts, reading_id) AS latest FROM silver_readings GROUP BY city) USING (city))"""
+    LEFT JOIN (SELECT city, last(aqi ORDER BY ts, reading_id) AS latest FROM silver_readings GROUP BY city)
+    USING (city))"""
 
 RECENT_READINGS = f"""
 SELECT row_number() OVER (PARTITION BY city ORDER BY ts)::INT AS position, city, ts, aqi, {POLLUTANTS}

@@ -12,7 +12,7 @@ from hazecast.session import materialize, spread
 from hazecast.sources.inputs import read_table
 from hazecast.sources.warehouse import Warehouse
 
-# The moment at which the age of forecasts is judged, unless the caller names another.
+# The moment at which the age of forecasts is measured, unless the caller names another.
 SERVING_CLOCK = datetime(2025, 2, 24, tzinfo=UTC)
 
 

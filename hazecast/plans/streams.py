@@ -11,54 +11,62 @@ from hazecast.streaming.runner import replay
 def stream_ingest_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled Gold after streaming all responses into empty layers."""
     warehouse = Warehouse.scratch(spark)
-    layers.ingest_continuously(warehouse, replay(spark, folder, schema.RESPONSES, "response_id")).awaitTermination()
+    stream = replay(spark, folder, schema.RESPONSES, "response_id", fan_out=True)
+    layers.ingest_continuously(warehouse, stream).awaitTermination()
     return warehouse.read(schema.GOLD).select(*schema.GOLD_COLUMNS)
 
 
 def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Saved and rejected documents per city and day after streaming Bronze through cleaning."""
     warehouse = Warehouse.scratch(spark)
-    layers.clean_continuously(warehouse, replay(spark, folder, schema.BRONZE, "ts")).awaitTermination()
+    stream = replay(spark, folder, schema.BRONZE, "ts")
+    layers.clean_continuously(warehouse, stream).awaitTermination()
     return warehouse.read(schema.CLEANING_COUNTS)
 
 
 def stream_frozen_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The stuck-sensor rows that remain flagged after streaming Gold."""
     warehouse = Warehouse.scratch(spark)
-    layers.flag_frozen_rows(warehouse, replay(spark, folder, schema.GOLD, "gold_id")).awaitTermination()
+    stream = replay(spark, folder, schema.GOLD, "gold_id")
+    layers.flag_frozen_rows(warehouse, stream).awaitTermination()
     return warehouse.read(schema.FROZEN_FLAGS)
 
 
 def stream_horizon_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The fully labelled examples after streaming Silver."""
     warehouse = Warehouse.scratch(spark)
-    layers.label_continuously(warehouse, replay(spark, folder, schema.SILVER, "reading_id")).awaitTermination()
+    stream = replay(spark, folder, schema.SILVER, "reading_id")
+    layers.label_continuously(warehouse, stream).awaitTermination()
     return warehouse.read(schema.LABELLED_EXAMPLES)
 
 
 def stream_current_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's current AQI and alert level after streaming Silver."""
     warehouse = Warehouse.scratch(spark)
-    live.track_alerts(warehouse, replay(spark, folder, schema.SILVER, "reading_id")).awaitTermination()
+    stream = replay(spark, folder, schema.SILVER, "reading_id")
+    live.track_alerts(warehouse, stream).awaitTermination()
     return warehouse.read(schema.CURRENT_ALERTS)
 
 
 def stream_stale_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each city's station lags, after streaming all responses."""
     warehouse = Warehouse.scratch(spark)
-    live.track_feed_status(warehouse, replay(spark, folder, schema.RESPONSES, "response_id")).awaitTermination()
+    stream = replay(spark, folder, schema.RESPONSES, "response_id", fan_out=True)
+    live.track_feed_status(warehouse, stream).awaitTermination()
     return warehouse.read(schema.FEED_STATUS)
 
 
 def stream_forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each known city's forecast after streaming Gold past the champion."""
     warehouse = Warehouse.scratch(spark, folder)
-    live.refresh_forecasts(warehouse, replay(spark, folder, schema.GOLD, "ts")).awaitTermination()
+    stream = replay(spark, folder, schema.GOLD, "ts")
+    live.refresh_forecasts(warehouse, stream).awaitTermination()
     return warehouse.read(schema.LIVE_FORECASTS)
 
 
 def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast requests per hour and outcome after streaming all requests."""
     warehouse = Warehouse.scratch(spark, folder)
-    live.count_request_outcomes(warehouse, replay(spark, folder, schema.REQUESTS, "request_id")).awaitTermination()
+    stream = replay(spark, folder, schema.REQUESTS, "request_id")
+    live.count_request_outcomes(warehouse, stream).awaitTermination()
     return warehouse.read(schema.HOURLY_OUTCOMES)

@@ -11,7 +11,15 @@ from hazecast.jobs.ingest import clean_bronze, ingest
 from hazecast.operators.examples import labelled
 from hazecast.operators.frozen import MAX_REPEATS, is_frozen, revised_run_places
 from hazecast.operators.labels import LABEL_REACH, label_grid, with_labels
-from hazecast.schema import BRONZE_QUARANTINE, CLEANING_COUNTS, FROZEN_FLAGS, KEY, LABEL_SOURCES, LABELLED_EXAMPLES, RUN_PLACES
+from hazecast.schema import (
+    BRONZE_QUARANTINE,
+    CLEANING_COUNTS,
+    FROZEN_FLAGS,
+    KEY,
+    LABEL_SOURCES,
+    LABELLED_EXAMPLES,
+    RUN_PLACES,
+)
 from hazecast.session import materialize
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.runner import start

@@ -27,18 +27,20 @@ def landed_rows(spark: SparkSession, folder: str, layout: Layout, files_per_batc
     return spark.readStream.schema(layout.schema).options(**limit).parquet(folder)
 
 
-def replay(spark: SparkSession, folder: str, layout: Layout, arrival: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(spark: SparkSession, folder: str, layout: Layout, arrival: str, fan_out: bool = False) -> DataFrame:
     """A stored table as a stream of several batches.
 
     Plain Parquet data with enough files is streamed where it lies. Otherwise it is first copied into one file per
-    range of the ``arrival`` column.
+    range of the ``arrival`` column. With ``fan_out``, a batch of few files is given to all cores.
     """
     rows, source = read_table(spark, folder, layout), plain_path(folder, layout)
-    files = len(rows.inputFiles())
-    if files < batches or not folders.exists(spark, source):
-        source, files = scratch_folder(spark), max(files, batches)
+    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
+    if files < REPLAY_BATCHES or not folders.exists(spark, source):
+        source, files = scratch_folder(spark), max(files, REPLAY_BATCHES)
         rows.repartitionByRange(files, arrival).write.parquet(source)
-    return landed_rows(spark, source, layout, math.ceil(files / batches))
+    files_per_batch = math.ceil(files / REPLAY_BATCHES)
+    stream = landed_rows(spark, source, layout, files_per_batch)
+    return stream.repartition(cores) if fan_out and files_per_batch < cores else stream
 
 
 def start(

@@ -22,7 +22,9 @@ def holdout(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 def folds(rows: pd.DataFrame) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
     size = len(rows) // 6
-    return [(rows.iloc[:start], rows.iloc[start : start + size]) for start in range(len(rows) - 5 * size, len(rows), size)]
+    return [
+        (rows.iloc[:start], rows.iloc[start : start + size]) for start in range(len(rows) - 5 * size, len(rows), size)
+    ]
 
 
 def _design(rows: pd.DataFrame, features) -> np.ndarray:

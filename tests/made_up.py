@@ -19,7 +19,9 @@ CHAMPION, RIDGE, BOOSTED, NAIVE = "v202503010000", "v202502010000", "v2025010100
 
 
 def _times(chance: random.Random) -> dict[str, list[datetime]]:
-    burst = [at(day * 24 + 7, microseconds=chance.randrange(40) * 50_000 + index) for day in (1, 2) for index in range(170)]
+    burst = [
+        at(day * 24 + 7, microseconds=chance.randrange(40) * 50_000 + index) for day in (1, 2) for index in range(170)
+    ]
     return {
         "busy": burst + [at(hour) for hour in range(150)],
         "hourly": [at(hour) for hour in range(240) if not 100 <= hour < 104],
@@ -38,7 +40,8 @@ def readings(chance: random.Random) -> list[dict]:
         aqi, stuck = 0, 0
         for ts in sorted(set(times)):
             if stuck <= 0:
-                aqi = 30 * level + 3 * ts.hour + chance.randrange(10) if chance.random() < 0.95 else chance.choice([0, -4])
+                is_ordinary = chance.random() < 0.95
+                aqi = 30 * level + 3 * ts.hour + chance.randrange(10) if is_ordinary else chance.choice([0, -4])
                 stuck = chance.choices([0, 6, 7, 60], [200, 2, 2, 1])[0] + 1
             stuck -= 1
             rows.append({"city": city, "ts": ts, "aqi": aqi})
@@ -53,7 +56,9 @@ def silver(chance: random.Random, series: list[dict]) -> list[dict]:
         return row["ts"] + timedelta(days=chance.choices([0, 5], [30, 1])[0])
 
     arrivals = sorted(series + corrections + copies, key=landed)
-    return [row | {"reading_id": 3 * number - 7, "pm25": chance.choice([None, 1.5])} for number, row in enumerate(arrivals)]
+    return [
+        row | {"reading_id": 3 * number - 7, "pm25": chance.choice([None, 1.5])} for number, row in enumerate(arrivals)
+    ]
 
 
 def gold(chance: random.Random, series: list[dict]) -> list[dict]:
@@ -64,7 +69,9 @@ def gold(chance: random.Random, series: list[dict]) -> list[dict]:
     for gold_id, row in zip(chance.sample(range(-50, 10_000), len(series)), series):
         local = row["ts"] + timedelta(hours={"Ünter": 0, "ｚ": 2}.get(row["city"], 5))
         mean = row["aqi"] + chance.uniform(-5, 5)
-        features = (local.hour, local.weekday(), local.month, row["aqi"] - 1, chance.randrange(200), mean, chance.randint(-9, 9))
+        features = (
+            local.hour, local.weekday(), local.month, row["aqi"] - 1, chance.randrange(200), mean, chance.randint(-9, 9)
+        )
         labels = [sometimes(round(mean + 40 * (local.hour > 11) + day * chance.gauss(0, 2)), 0.05) for day in HORIZONS]
         values = dict(zip(schema.STORED_FEATURES + schema.LABELS, [*map(sometimes, features), *labels]))
         rows.append(row | values | {"gold_id": gold_id, "ts": row["ts"] - timedelta(days=7)})
@@ -128,7 +135,10 @@ def backtests(chance: random.Random) -> list[dict]:
 
 
 def run_log(chance: random.Random) -> list[dict]:
-    times = [datetime(2024, 11, 1, tzinfo=UTC), *(datetime(2025, month, day, tzinfo=UTC) for month in (1, 2, 3) for day in (1, 9))]
+    times = [
+        datetime(2024, 11, 1, tzinfo=UTC),
+        *(datetime(2025, month, day, tzinfo=UTC) for month in (1, 2, 3) for day in (1, 9)),
+    ]
     rows = [
         {"run_id": f"run{number:05d}", "model_type": candidate, "ts": ts}
         | {f"rmse_d{day}": chance.choices([20.0, 30.0, None], [5, 5, 1])[0] for day in HORIZONS}
@@ -184,7 +194,11 @@ def models(chance: random.Random) -> list[dict]:
         ]
 
     def weights(features: tuple[str, ...]) -> list[dict]:
-        return [{"horizon": day, "feature": name, "weight": chance.randint(-9, 9) / 16} for day in HORIZONS for name in features]
+        return [
+            {"horizon": day, "feature": name, "weight": chance.randint(-9, 9) / 16}
+            for day in HORIZONS
+            for name in features
+        ]
 
     parts = {
         NAIVE: ([], []),
@@ -203,7 +217,10 @@ def write_all(folder) -> None:
     series = readings(chance)
     answers = responses(chance, series)
     documents = [
-        row | {"ts": row["ts"] + timedelta(days=5), "raw_data": json.dumps({"aqi": chance.choice([row["aqi"], 9.9, "-", {}])})}
+        row | {
+            "ts": row["ts"] + timedelta(days=5),
+            "raw_data": json.dumps({"aqi": chance.choice([row["aqi"], 9.9, "-", {}])}),
+        }
         for row in series[::3]
     ]
     known = {NAIVE: CITIES[:3], BOOSTED: CITIES[:5], RIDGE: CITIES, CHAMPION: (*CITIES[:4], *CITIES[5:], "retired")}

@@ -108,7 +108,9 @@ def _comparable(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Equal column names, types and rows in any order; floating-point values may differ by ``tolerance``."""
-    actual, expected = (_comparable(side if isinstance(side, pa.Table) else side.toArrow()) for side in (actual, expected))
+    actual, expected = (
+        _comparable(side if isinstance(side, pa.Table) else side.toArrow()) for side in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:

@@ -87,7 +87,9 @@ def test_pollutant_values(spark):
 
 
 def test_only_a_whole_json_object_is_a_document(spark):
-    corrupt = ["", "null", "7", '[{"aqi": 1}]', '{"aqi": 1', "{'aqi': 1}", '{"aqi": NaN}', '{"aqi": 1} x', '{"aqi": 1}]']
+    corrupt = [
+        "", "null", "7", '[{"aqi": 1}]', '{"aqi": 1', "{'aqi': 1}", '{"aqi": NaN}', '{"aqi": 1} x', '{"aqi": 1}]'
+    ]
     corrupt += ['{"aqi": 1}, 2', '{"aqi": 1}{"aqi": 2}', '"{\\"aqi\\": 1}"']
     without_aqi = ["{}", '{"AQI": 1}', '{"outlook": {"aqi": 1}}']
 
@@ -122,7 +124,9 @@ def test_reading_times(spark):
     unusable += ["2025-03-09\n", "2025-03-09Z", "0000-01-01", "9999-12-31T23:00:00-05:00", 1741487400]
     cases += [({"iso": text, "s": local}, None) for text in unusable] + [({}, None), (None, None), (local, None)]
 
-    opened = open_responses(responses(spark, [json.dumps({"status": "ok", "data": {"time": time}}) for time, _ in cases]))
+    opened = open_responses(
+        responses(spark, [json.dumps({"status": "ok", "data": {"time": time}}) for time, _ in cases])
+    )
 
     assert [(row["ts"], row["refusal"]) for row in records(opened, "response_id")] == [
         (datetime.fromisoformat(instant) if instant else FETCHED_AT, None) for _, instant in cases
@@ -155,6 +159,8 @@ def test_station_states(spark):
         ("error", healthy, ("inactive", None, None, None)),
     ]
 
-    states = latest_status(responses(spark, [json.dumps({"status": status, "data": data}) for status, data, _ in cases]))
+    states = latest_status(
+        responses(spark, [json.dumps({"status": status, "data": data}) for status, data, _ in cases])
+    )
 
     assert [tuple(row.values())[2:] for row in records(states, "station_id")] == [state for _, _, state in cases]

@@ -15,7 +15,9 @@ def test_commands_share_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert "|alpha|25   |73     |" in capsys.readouterr().out
 
     main(["query", "current_conditions", "--tables", warehouse.root, "--now", "2025-03-03T08:00", "--output", output])
-    assert tuples(spark.read.parquet(output), "city", "aqi", "aqi_change_rate", "is_stale") == [("alpha", 120, 30, True)]
+    assert tuples(spark.read.parquet(output), "city", "aqi", "aqi_change_rate", "is_stale") == [
+        ("alpha", 120, 30, True)
+    ]
 
 
 def test_a_missing_table_is_an_error(spark, tmp_path):

@@ -66,7 +66,9 @@ def test_the_search_agrees_with_bisection(spark, size):
     sought = [{"number": chance.randrange(-1, size + 1), "letter": chance.choice("ab")} for _ in range(200)]
     pivots = [{"number": number, "letter": letter} for number, letter in ascending]
 
-    found = with_count_at_most(frame(spark, "number int, letter string", sought), "n", pivots, F.struct("number", "letter"))
+    found = with_count_at_most(
+        frame(spark, "number int, letter string", sought), "n", pivots, F.struct("number", "letter")
+    )
 
     assert [row["n"] for row in records(found.where("n >= 0"))] == [
         bisect_right(ascending, tuple(row.values())) for row in sought

@@ -49,7 +49,9 @@ def stocked(spark, awkward) -> Warehouse:
 def test_ingest_fills_every_table_and_recovers_from_a_stop_between_layers(spark, warehouse):
     stored = {"city": "alpha", "ts": at(-100), "aqi": 5}
     write_table(warehouse.source, schema.SILVER, [stored | {"reading_id": 2}, stored | {"reading_id": 1, "aqi": 4}])
-    write_table(warehouse.source, schema.GOLD, [stored | {"gold_id": 50}, stored | {"gold_id": 7, "ts": at(2), "aqi_d1": 1}])
+    write_table(
+        warehouse.source, schema.GOLD, [stored | {"gold_id": 50}, stored | {"gold_id": 7, "ts": at(2), "aqi_d1": 1}]
+    )
     responses, steady = frame(spark, schema.RESPONSES, RESPONSES), Warehouse.scratch(spark, warehouse.source)
 
     ingest.ingest(steady, responses)
@@ -61,7 +63,9 @@ def test_ingest_fills_every_table_and_recovers_from_a_stop_between_layers(spark,
     assert tuples(steady.read(schema.SILVER), "aqi") == [(0,), (5,), (45,), (70,)]
     assert tuples(steady.read(schema.STALE_POLLS), "response_id", "age_minutes") == [(3, 420), (4, 480)]
     quarantined = tuples(steady.read(schema.RESPONSE_QUARANTINE), "response_id", "stage", "reason", "body")
-    assert quarantined == [(4, "rejected", "no_aqi", RESPONSES[3]["body"]), (6, "refused", "no_city", RESPONSES[5]["body"])]
+    assert quarantined == [
+        (4, "rejected", "no_aqi", RESPONSES[3]["body"]), (6, "refused", "no_city", RESPONSES[5]["body"])
+    ]
     assert tuples(steady.read(schema.GOLD), "gold_id", "aqi", "aqi_lag_24h", "aqi_change_rate", "aqi_d1") == [
         (7, 45, 5, None, None),
         (50, 5, None, None, None),
@@ -87,7 +91,9 @@ def test_a_landed_line_that_is_no_response_is_quarantined(spark, warehouse, tmp_
     ingest.ingest_bronze(warehouse, read_landed_responses(spark, str(landing)))
 
     assert tuples(warehouse.read(schema.BRONZE), "city", "ts") == [("alpha", at(microseconds=7))]
-    assert tuples(warehouse.read(schema.RESPONSE_QUARANTINE), "body") == [('{"city":"beta"}',), ('{"response_id": 2, "ci',)]
+    assert tuples(warehouse.read(schema.RESPONSE_QUARANTINE), "body") == [
+        ('{"city":"beta"}',), ('{"response_id": 2, "ci',)
+    ]
 
 
 def test_backfill_keeps_observed_readings_and_recovers_from_a_stop(spark, warehouse):
@@ -107,7 +113,9 @@ def test_backfill_keeps_observed_readings_and_recovers_from_a_stop(spark, wareho
         ("new", True, None, 121),
         ("other", None, 1.0, 1),
     ]
-    assert tuples(steady.read(schema.BACKFILL_REPORT), "city", "saved", "skipped") == [("alpha", 48, 73), ("new", 48, 73)]
+    assert tuples(steady.read(schema.BACKFILL_REPORT), "city", "saved", "skipped") == [
+        ("alpha", 48, 73), ("new", 48, 73)
+    ]
     assert steady.read(schema.GOLD).count() == 96
     assert_same_tables(warehouse, steady, schema.SILVER, schema.GOLD, schema.BACKFILL_REPORT)
 
@@ -156,7 +164,9 @@ def test_frozen_rows_are_removed_for_the_named_cities_only(warehouse):
 
     assert tuples(first, "city", "removed") == [("a", 3), ("c", 0)]
     assert tuples(second, "city", "removed") == [("a", 0), ("c", 0)]
-    assert tuples(warehouse.read(schema.GOLD).groupBy("city").count(), "city", "count") == [("a", 2), ("b", 5), ("c", 5)]
+    assert tuples(warehouse.read(schema.GOLD).groupBy("city").count(), "city", "count") == [
+        ("a", 2), ("b", 5), ("c", 5)
+    ]
 
 
 def test_duplicate_readings_are_removed_once(warehouse):
@@ -194,7 +204,9 @@ def test_training_promotes_the_scored_model_once_even_if_it_is_stopped(spark, st
     logged = tuples(warehouse.read(schema.RUN_LOG).dropna(), "run_id", "model_type")
     assert logged == [("abcd1234", "naive_baseline"), ("abcd1234", "ridge")]
     [entry] = warehouse.read(schema.REGISTRY).collect()
-    assert (entry.version, len(entry.metrics), tuple(entry.feature_columns)) == ("v202503030705", 12, schema.MODEL_FEATURES)
+    assert (entry.version, len(entry.metrics), tuple(entry.feature_columns)) == (
+        "v202503030705", 12, schema.MODEL_FEATURES
+    )
     [reloaded] = evaluation.rescore_versions(spark, warehouse.root).collect()
     assert reloaded.avg_rmse == pytest.approx(entry.metrics["avg_rmse"], 1e-12)
 
@@ -218,7 +230,9 @@ def test_training_writes_nothing_below_100_labelled_rows(warehouse):
 
 
 def test_scored_runs_are_logged_and_registered_only_once(spark, stocked):
-    newer = {"version": "v203001010000", "model_type": "ridge", "trained_at": at(days=2000), "metrics": {"avg_rmse": 9.0}}
+    newer = {
+        "version": "v203001010000", "model_type": "ridge", "trained_at": at(days=2000), "metrics": {"avg_rmse": 9.0}
+    }
     stocked.table(schema.REGISTRY).append_new(frame(spark, schema.REGISTRY, [newer]))
     scores = candidate_scores(stocked.read(schema.BACKTESTS))
     log, registry = stocked.read(schema.RUN_LOG), stocked.read(schema.REGISTRY)
@@ -237,7 +251,9 @@ def served(spark, warehouse) -> Warehouse:
     """A champion that forecasts 135, 146 and 90 for the one city that it knows."""
     rows = [{"city": "d'alpha", "ts": at(23), "aqi": 160}, {"city": "unknown", "ts": at(10), "aqi": 301}]
     write_table(warehouse.source, schema.GOLD, [*rows, {"city": "silent", "ts": at(-30), "aqi": 400}])
-    write_table(warehouse.source, schema.REGISTRY, [{"version": "v1", "model_type": "naive_baseline", "trained_at": at()}])
+    write_table(
+        warehouse.source, schema.REGISTRY, [{"version": "v1", "model_type": "naive_baseline", "trained_at": at()}]
+    )
     ModelStore(warehouse).save("v1", Model([134.6, 146.5, 90.0]), frame(spark, "city string", rows[:1]))
     return warehouse
 

@@ -56,7 +56,9 @@ def test_backtests_refit_on_every_fold(spark, awkward, gold, as_if_huge):
     for row in rows:
         train, test = folds[row.fold]
         assert (row.n_train, row.n_test) == (len(train), len(test))
-        assert row.rmse == pytest.approx(brute_force.mean_squared_errors(row.model_type, train, test).mean() ** 0.5, 1e-9)
+        assert row.rmse == pytest.approx(
+            brute_force.mean_squared_errors(row.model_type, train, test).mean() ** 0.5, 1e-9
+        )
 
 
 def test_each_city_gets_its_own_ridge_model(spark, awkward, gold, any_size):
@@ -66,7 +68,9 @@ def test_each_city_gets_its_own_ridge_model(spark, awkward, gold, any_size):
     fitted = records(train_per_city(warehouse), "city", "horizon")
 
     assert 1 < len(cities) < gold.city.nunique()
-    assert [(row["city"], row["horizon"]) for row in fitted] == [(city, day) for city in sorted(cities) for day in HORIZONS]
+    assert [(row["city"], row["horizon"]) for row in fitted] == [
+        (city, day) for city in sorted(cities) for day in HORIZONS
+    ]
     for row, saved in zip(fitted, records(warehouse.read(CITY_MODELS), "city", "horizon"), strict=True):
         train, test = brute_force.holdout(brute_force.examples(cities[row["city"]]))
         assert (row["n_train"], row["n_test"]) == (len(train), len(test))
@@ -85,7 +89,9 @@ def test_replayed_retraining_equals_training_each_day_from_scratch(spark, awkwar
         train, test = brute_force.holdout(brute_force.examples(seen))
         if len(seen) >= 100:
             names = ("naive_baseline", "ridge")
-            score, name = min((np.sqrt(brute_force.mean_squared_errors(name, train, test)).mean(), name) for name in names)
+            score, name = min(
+                (np.sqrt(brute_force.mean_squared_errors(name, train, test)).mean(), name) for name in names
+            )
             promoted = champion is None or score < champion
             before = champion and pytest.approx(champion, 1e-9)
             expected.append((run_at, len(train), len(test), name, pytest.approx(score, 1e-9), before, promoted))
@@ -107,6 +113,8 @@ def test_forecasts_from_nothing_but_the_feed(spark, awkward):
     rows = records(serving.feed_to_forecast(spark, awkward), "city", "horizon")
 
     assert [(row["city"], row["as_of"], row["forecast_date"]) for row in rows] == [
-        (city, ts, ts.tz_convert("UTC").date() + timedelta(days=day)) for city, ts in newest.ts.items() for day in HORIZONS
+        (city, ts, ts.tz_convert("UTC").date() + timedelta(days=day))
+        for city, ts in newest.ts.items()
+        for day in HORIZONS
     ]
     np.testing.assert_allclose([row["predicted"] for row in rows], (terms[0] + inputs @ terms[1:]).ravel(), atol=1e-7)

@@ -35,6 +35,7 @@ STATED = {
     feed.silver_clean: feed_sql.CLEAN_READINGS,
     feed.silver_rejects: feed_sql.REJECTED_DOCUMENTS,
     feed.silver_upsert: feed_sql.MERGED_SILVER,
+    feed.quarantined_responses: feed_sql.QUARANTINED_RESPONSES,
     feed.poll_staleness: feed_sql.POLL_AGES,
     feed.ingest_funnel: feed_sql.DAILY_FUNNEL,
     feed.station_check: feed_sql.STATION_STATUS,
@@ -45,12 +46,14 @@ STATED = {
     features.horizon_labels: features_sql.LABEL_SOURCES,
     features.gold_build: features_sql.BUILT_GOLD,
     features.backfill_history: features_sql.BACKFILLED_GOLD,
+    features.backfill_counts: features_sql.BACKFILL_COUNTS,
     features.label_maturation: features_sql.MATURED_LABELS,
     features.late_reading_repair: features_sql.REPAIRED_GOLD_ROWS,
     features.calendar_zone_repair: features_sql.CORRECTED_CALENDARS,
     features.layer_export: features_sql.EXPORTED_SERIES,
     quality.silver_dedup: quality_sql.FIRST_ARRIVALS,
     quality.frozen_cleanup: quality_sql.UNFROZEN_GOLD,
+    quality.frozen_cleanup_counts: quality_sql.FROZEN_ROW_COUNTS,
     quality.frozen_runs: quality_sql.FROZEN_EPISODES,
     quality.history_gaps: quality_sql.GAPS,
     quality.update_cadence: quality_sql.CADENCE,
@@ -154,7 +157,14 @@ class TestChampionWithoutStoredModel:
 
         return copy_tables(awkward, tmp_path_factory.mktemp("unloadable"), lose_champion), {}
 
-    @each([serving.champion_health, serving.answer_forecast_requests, serving.dashboard_chart_series, training.city_encode])
+    @each(
+        [
+            serving.champion_health,
+            serving.answer_forecast_requests,
+            serving.dashboard_chart_series,
+            training.city_encode,
+        ]
+    )
     def test_query(self, tables, outcomes, query):
         assert_same_rows(outcomes[query].result(), run_sql(tables[0], STATED[query]))
 

@@ -24,10 +24,11 @@ ROWS = 90_000
 def skewed(spark):
     """One city has a third of the rows, all within 90 seconds. The others report at the same 20 instants."""
     is_busy = F.col("id") % 3 == 0
+    millis = F.when(is_busy, F.col("id")).otherwise(F.floor(F.col("id") / 4500) * 3_600_000)
     with settings(spark, {SLICE_ROWS_SETTING: "1000"}):
         yield spark.range(ROWS).select(
             F.when(is_busy, "busy").otherwise(F.concat(F.lit("city "), F.col("id") % 4500)).alias("city"),
-            F.timestamp_millis(F.when(is_busy, F.col("id")).otherwise(F.floor(F.col("id") / 4500) * 3_600_000)).alias("ts"),
+            F.timestamp_millis(millis).alias("ts"),
             (F.col("id") % 7).cast("int").alias("aqi"),
         )
 

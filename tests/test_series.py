@@ -16,7 +16,9 @@ SERIES = "city string, ts timestamp, aqi int"
 
 
 def series(spark, **cities):
-    return frame(spark, SERIES, [{"city": city, "ts": ts, "aqi": aqi} for city, own in cities.items() for ts, aqi in own])
+    return frame(
+        spark, SERIES, [{"city": city, "ts": ts, "aqi": aqi} for city, own in cities.items() for ts, aqi in own]
+    )
 
 
 def test_features_of_an_irregular_series(spark):
@@ -50,7 +52,9 @@ def test_labels_try_three_exact_instants_in_order(spark):
 
     readings = series(spark, a=later(-30, 0, 30), b=later(0, 30), c=later(30, 60), d=later(-60, 10))
 
-    assert tuples(with_labels(readings).where("aqi = 1"), "city", "aqi_d1") == [("a", 70), ("b", 100), ("c", 130), ("d", None)]
+    assert tuples(with_labels(readings).where("aqi = 1"), "city", "aqi_d1") == [
+        ("a", 70), ("b", 100), ("c", 130), ("d", None)
+    ]
 
 
 def test_a_month_of_hourly_readings(spark, any_size):
@@ -64,7 +68,9 @@ def test_a_run_freezes_from_its_eighth_row(spark):
 
     placed = with_run_place(series(spark, a=[(at(index**2), aqi) for index, aqi in enumerate(values)]))
 
-    assert tuples(placed.where(is_frozen()), "ts", "run_start", "run_position") == [(at(49), at(), 8), (at(64), at(), 9)]
+    assert tuples(placed.where(is_frozen()), "ts", "run_start", "run_position") == [
+        (at(49), at(), 8), (at(64), at(), 9)
+    ]
 
 
 def test_exactly_three_hours_is_no_gap(spark):

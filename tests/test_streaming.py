@@ -36,8 +36,14 @@ def reading(number: int, hour: float, aqi: int, city: str = "a") -> dict:
 
 
 def test_late_and_revised_responses_correct_their_neighbours(warehouse, deliver):
-    first = [response(1, "a", at(0), at(0), 10), response(2, "a", at(30), at(24), 20), response(3, "a", at(500), at(500), 30)]
-    second = [response(4, "a", at(25), at(24), 99), response(5, "a", at(501), at(0), "-"), response(6, "a", at(502), at(48), 25)]
+    first = [
+        response(1, "a", at(0), at(0), 10), response(2, "a", at(30), at(24), 20), response(3, "a", at(500), at(500), 30)
+    ]
+    second = [
+        response(4, "a", at(25), at(24), 99),
+        response(5, "a", at(501), at(0), "-"),
+        response(6, "a", at(502), at(48), 25),
+    ]
 
     deliver(layers.ingest_continuously, schema.RESPONSES, first)
     with stopping_at(schema.GOLD):
@@ -125,7 +131,10 @@ def test_a_late_row_never_replaces_a_newer_forecast(warehouse, champion, deliver
 
 def test_a_redelivered_request_counts_once(warehouse, champion, deliver):
     def counts_after(*calls):
-        rows = [{"request_id": key, "requested_at": at(minutes=key), "endpoint": "predict", "city": city} for key, city in calls]
+        rows = [
+            {"request_id": key, "requested_at": at(minutes=key), "endpoint": "predict", "city": city}
+            for key, city in calls
+        ]
         deliver(live.count_request_outcomes, schema.REQUESTS, rows)
         return tuples(warehouse.read(schema.HOURLY_OUTCOMES), "outcome", "requests")
 

@@ -27,7 +27,10 @@ def table(spark, tmp_path, rows) -> Table:
 
 
 def content(table: Table, partitions=None) -> list[tuple]:
-    return [((ts - at()).total_seconds() / 3600, *rest) for ts, *rest in tuples(table.read(partitions), "ts", "aqi", "revision")]
+    return [
+        ((ts - at()).total_seconds() / 3600, *rest)
+        for ts, *rest in tuples(table.read(partitions), "ts", "aqi", "revision")
+    ]
 
 
 def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_days(table, rows):

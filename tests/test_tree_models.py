@@ -37,7 +37,9 @@ def sample_examples(sample) -> pd.DataFrame:
 def coarse() -> pd.DataFrame:
     """Examples whose features have so few values that binning loses nothing."""
     chance = np.random.default_rng(1)
-    rows = pd.DataFrame(chance.integers(0, 6, (600, len(MODEL_FEATURES))), columns=MODEL_FEATURES).assign(month=3, segment=0)
+    rows = pd.DataFrame(chance.integers(0, 6, (600, len(MODEL_FEATURES))), columns=MODEL_FEATURES).assign(
+        month=3, segment=0
+    )
     signal = rows.hour * rows.aqi_lag_1h + 9 * (rows.city_encoded > 2)
     return rows.assign(**{label: day * signal + chance.normal(size=len(rows)) for day, label in enumerate(LABELS, 1)})
 
@@ -69,7 +71,9 @@ def test_boosting_without_overlap_is_the_textbook_algorithm(spark, coarse, monke
         expected = coarse[label] * 0 + coarse[label].mean()
         for _ in range(settings.trees):
             expected += 0.3 * greedy_tree(coarse, coarse[label] - expected, 3, 70)
-        leaves = sum(brute_force.tree_worth(tree, coarse, EVERY_FEATURE) for tree in brute_force.trees(model.nodes, horizon))
+        leaves = sum(
+            brute_force.tree_worth(tree, coarse, EVERY_FEATURE) for tree in brute_force.trees(model.nodes, horizon)
+        )
         np.testing.assert_allclose(model.intercept_of(horizon) + leaves, expected)
 
 
@@ -91,7 +95,9 @@ def test_overlapping_trees_still_fit_their_leaves_to_the_true_residuals(spark, c
 
 
 def test_a_converted_forest_predicts_what_spark_ml_does(spark, coarse):
-    rows = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(spark.createDataFrame(coarse))
+    rows = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(
+        spark.createDataFrame(coarse)
+    )
     forest = RandomForestRegressor(labelCol="aqi_d2", numTrees=5, maxDepth=8, seed=1).fit(rows)
 
     converted = Model([0.0] * 3, nodes=stored_nodes(spark, forest, horizon=2))
@@ -165,7 +171,9 @@ def test_the_daily_run_scores_all_five_candidates(spark, sample, sample_examples
     assert sorted(result.index) == sorted(CANDIDATES)
     assert set(zip(result.n_train, result.n_test)) == {(len(train), len(test))}
     for name in CANDIDATES[:2]:
-        pooled = [brute_force.mean_squared_errors(name, *fold).mean() ** 0.5 for fold in brute_force.folds(sample_examples)]
+        pooled = [
+            brute_force.mean_squared_errors(name, *fold).mean() ** 0.5 for fold in brute_force.folds(sample_examples)
+        ]
         expected = [np.sqrt(brute_force.mean_squared_errors(name, train, test)).mean(), np.mean(pooled), np.std(pooled)]
         assert result.loc[name, ["avg_rmse", "cv_rmse_mean", "cv_rmse_std"]].tolist() == pytest.approx(expected, 1e-9)
     for name in CANDIDATES[2:]:
