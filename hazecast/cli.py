@@ -120,14 +120,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="a warehouse, or a folder of <table>.parquet")
     query.add_argument("--now", **_OPTIONS["now"])
+    query.add_argument("--end", type=_instant, help="last hourly slot of a backfill period")
+    query.add_argument("--days", type=int, help="length of a backfill period")
+    query.add_argument("--first", type=_instant, help="first training run to replay")
+    query.add_argument("--last", type=_instant, help="last training run to replay")
     query.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     query = all_queries()[options.name]
-    clock = {"now": options.now or datetime.now(UTC)} if "now" in inspect.signature(query).parameters else {}
-    result = query(spark, options.tables, **clock)
+    given = vars(options) | {"now": options.now or datetime.now(UTC)}
+    taken = {name: given[name] for name in inspect.signature(query).parameters if given.get(name) is not None}
+    result = query(spark, options.tables, **taken)
     if options.output is None:
         return result
     result.write.parquet(options.output)

@@ -87,8 +87,8 @@ def is_bad_concentration(text: Column) -> Column:
     return text.isNotNull() & (text != "NaN") & ~text.rlike(_DECIMAL)
 
 
-def parse_instant(text: Column) -> Column:
-    """A date with optional time, fraction and offset (default UTC); null for anything else.
+def epoch_micros(text: Column) -> Column:
+    """The instant of a date with optional time, fraction and offset (default UTC); null for anything else.
 
     Spark's own cast is too lenient, as it takes a bare year, and it would use the session's time zone.
     """
@@ -102,5 +102,9 @@ def parse_instant(text: Column) -> Column:
         .when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z")))
         .otherwise(F.concat(text, F.lit("Z")))
     )
-    instant = F.unix_micros(as_if_utc.try_cast("timestamp")) - offset * micros(MINUTE)
-    return F.when(text.rlike(_TIME) & instant.between(_FIRST_INSTANT, _LAST_INSTANT), F.timestamp_micros(instant))
+    return F.when(text.rlike(_TIME), F.unix_micros(as_if_utc.try_cast("timestamp")) - offset * micros(MINUTE))
+
+
+def calendar_instant(epoch: Column) -> Column:
+    """``epoch_micros`` as a timestamp; null outside the years 1 to 9999."""
+    return F.when(epoch.between(_FIRST_INSTANT, _LAST_INSTANT), F.timestamp_micros(epoch))

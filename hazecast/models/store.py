@@ -53,8 +53,8 @@ class ModelStore:
         self._warehouse.table(ENCODERS).replace_partitions([version], vocabulary)
 
     def vocabulary(self, version: str | None) -> DataFrame:
-        """The cities that a version knows, each once."""
-        return self._warehouse.read(ENCODERS).where(F.col("version") == F.lit(version)).distinct()
+        """The cities that a version knows. One may be listed more than once."""
+        return self._warehouse.read(ENCODERS).where(F.col("version") == F.lit(version))
 
     def models(self, which: Column) -> dict[str, Model]:
         """The stored models that satisfy ``which``, by version. The store gains at most one per training run."""

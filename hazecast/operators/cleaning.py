@@ -12,10 +12,11 @@ from hazecast.functions.clock import MINUTE, date_at, elapsed, is_older, whole
 from hazecast.functions.columns import computed_once
 from hazecast.functions.payload import (
     JsonValue,
+    calendar_instant,
     concentration,
+    epoch_micros,
     is_bad_concentration,
     parse_document,
-    parse_instant,
     whole_aqi,
 )
 from hazecast.functions.text import city_key
@@ -34,17 +35,17 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
 
 def _open_envelopes(responses: DataFrame) -> DataFrame:
     time = DOCUMENT["data"]["time"]
-    city = city_key("typed_city")
     refusal = (
-        F.when(city == "", "no_city")
-        .when(~DOCUMENT.is_object(), "bad_body")
-        .when(~DOCUMENT["status"].text().eqNullSafe("ok"), "bad_status")
-        .when(~DOCUMENT["data"].is_object(), "bad_data")
+        F.when(F.col("_city") == "", "no_city")
+        .when(DOCUMENT["status"].text() == "ok", F.when(~DOCUMENT["data"].is_object(), "bad_data"))
+        .when(DOCUMENT.is_object(), "bad_status")
+        .otherwise("bad_body")
     )
     time_text = F.coalesce(F.nullif(time["iso"].text(), F.lit("")), time["s"].text())
     parsed = with_document(responses.withColumnRenamed("city", "typed_city"), "body")
-    opened = computed_once(parsed, city=city, refusal=refusal, _time=time_text)
-    timed = computed_once(opened, reported_ts=parse_instant(F.col("_time"))).drop("_time")
+    texts = parsed.withColumns({"_city": city_key("typed_city"), "_time": time_text})
+    opened = computed_once(texts, city=F.col("_city"), refusal=refusal, _epoch=epoch_micros(F.col("_time")))
+    timed = opened.withColumn("reported_ts", calendar_instant(F.col("_epoch"))).drop("_city", "_time", "_epoch")
     return timed.withColumn("ts", F.coalesce("reported_ts", "fetched_at"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.operators.ranking import Ranking
-from hazecast.operators.slices import row_count, with_preceding
+from hazecast.operators.slices import Slices, in_order, row_count
 from hazecast.session import materialize
 
 
@@ -15,6 +15,10 @@ def fit_encoder(rows: DataFrame) -> DataFrame:
 
 
 def with_codes(vocabularies: DataFrame, per: str) -> DataFrame:
-    """Add ``city_encoded`` to the distinct cities of several encoders, which the column ``per`` tells apart."""
-    ranked = with_preceding(vocabularies, per, [F.col("city")], city_encoded=row_count())
-    return ranked.withColumn("city_encoded", F.col("city_encoded").cast("int"))
+    """The distinct cities of several encoders, which the column ``per`` tells apart, with ``city_encoded``."""
+
+    def rank(cities: DataFrame, alphabet: Slices) -> DataFrame:
+        ranked = alphabet.preceding(alphabet.assign(cities.distinct()), city_encoded=row_count())
+        return ranked.select(per, "city", F.col("city_encoded").cast("int"))
+
+    return in_order(vocabularies.select(per, "city"), per, [F.col("city")], rank)

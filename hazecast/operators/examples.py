@@ -13,6 +13,7 @@ from hazecast.operators.keyed import join_by_city, newest_per_city
 from hazecast.operators.labels import LABEL_REACH
 from hazecast.operators.ranking import Ranking
 from hazecast.schema import LABELS, STORED_FEATURES
+from hazecast.session import run_together
 
 TRAIN_PERCENT = 80
 FOLDS = 5
@@ -103,7 +104,8 @@ class Examples:
     def matrix(self, splits: list[Split]) -> DataFrame:
         """The encoded examples with a ``segment`` that each of ``splits`` can take for their position."""
         boundaries = [boundary for split in splits for boundary in (split.n_train, split.end)]
-        return join_by_city(self.order.segmented(boundaries), self.encoder)
+        sides = run_together(self.gold.sparkSession, lambda: self.order.segmented(boundaries), lambda: self.encoder)
+        return join_by_city(*sides)
 
     def with_holdout_sides(self) -> DataFrame:
         """The encoded examples with their exact ``position`` and their ``split``, "train" or "test"."""

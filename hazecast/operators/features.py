@@ -59,7 +59,7 @@ def _with_history(readings: DataFrame, lanes: Slices) -> DataFrame:
     laned = lanes.assign(readings)
     rows = laned.withColumns({"_count": F.lit(1), "_sum": F.col("aqi"), "_is_reading": F.lit(True)})
     if lanes.is_split:
-        rows = rows.unionByName(_stand_ins(laned, lanes), allowMissingColumns=True)
+        rows = lanes.distribute(rows.unionByName(_stand_ins(laned, lanes), allowMissingColumns=True))
 
     lane = Window.partitionBy("city", SLICE).orderBy("_micros")
     so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -31,7 +31,7 @@ def _with_run_place(rows: DataFrame, timelines: Slices) -> DataFrame:
     opening = F.struct(resumed["run_start"].alias("ts"), (F.col("_index") - resumed["run_position"]).alias("base"))
     marked = numbered.withColumn("_opening", F.when(~F.col("aqi").eqNullSafe(F.col("_previous.aqi")), opening))
     run = F.greatest("_opening", "_earlier_opening")
-    return timelines.preceding(marked, _earlier_opening=max_of(F.col("_opening"))).select(
+    return timelines.preceding(marked, is_distributed=True, _earlier_opening=max_of(F.col("_opening"))).select(
         *[name for name in rows.columns if name not in resumed],
         run["ts"].alias("run_start"),
         (F.col("_index") - run["base"]).alias("run_position"),

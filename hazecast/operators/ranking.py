@@ -33,7 +33,7 @@ class Ranking:
 
     def numbered(self, name: str = "position") -> DataFrame:
         """All rows with their positions, counted from 0."""
-        return self._numbered(self._assigned, name)
+        return self._numbered(self._slices.distribute(self._assigned), name)
 
     def places(self, positions: Iterable[int]) -> dict[int, Row]:
         """The ``order`` values at a few positions. Only the slices that hold them are sorted."""

@@ -24,8 +24,8 @@ def calls_to(requests: DataFrame, endpoint: str) -> DataFrame:
 
 def servable_cities(saved: SavedModel, answers: DataFrame) -> DataFrame:
     """Every city that the model knows, with its row of ``answers`` and whether it has one, ``has_data``."""
-    known = saved.vocabulary.select("city").join(answers.withColumn("has_data", F.lit(True)), "city", "left")
-    return known.fillna({"has_data": False})
+    known = saved.vocabulary.select("city").distinct()
+    return known.join(answers.withColumn("has_data", F.lit(True)), "city", "left").fillna({"has_data": False})
 
 
 def with_outcome(calls: DataFrame, saved: SavedModel, cities: DataFrame) -> DataFrame:

@@ -112,15 +112,19 @@ class Slices:
         numbers = F.explode(F.sequence(F.lit(0), F.zeroifnull("_cuts")))
         return rows.join(self._directory, self.keys, "left").select(*rows.columns, numbers.alias(SLICE))
 
+    def distribute(self, assigned: DataFrame) -> DataFrame:
+        """Shuffle rows into as many tasks as there are slices, whatever the session's number of partitions."""
+        return assigned.repartition(len(self._cuts) + 1, *self.keys, SLICE) if self.is_split else assigned
+
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
-    def preceding(self, assigned: DataFrame, **totals: Total) -> DataFrame:
+    def preceding(self, assigned: DataFrame, is_distributed: bool = False, **totals: Total) -> DataFrame:
         """Add each total over all the rows that come before a row in its group, in whichever slice."""
         carried = dict.fromkeys(totals, F.lit(None))
-        rows = assigned
+        rows = assigned if is_distributed else self.distribute(assigned)
         if self.is_split:
-            rows = assigned.join(F.broadcast(self._carries(assigned, totals)), [*self.keys, SLICE], "left")
+            rows = rows.join(F.broadcast(self._carries(assigned, totals)), [*self.keys, SLICE], "left")
             carried = {name: F.col(f"_carried_{name}") for name in totals}
         earlier = self.window().rowsBetween(Window.unboundedPreceding, -1)
         return rows.select(

@@ -12,7 +12,6 @@ from hazecast.schema import GOLD, READING_COLUMNS, SILVER, STATIONS
 from hazecast.sources.inputs import read_table
 from hazecast.sources.warehouse import Warehouse
 
-BACKFILL_PERIOD = coverage.Period(BACKFILL_END)
 # The moment at which the age of readings is measured, unless the caller names another.
 READINGS_CLOCK = datetime(2025, 3, 27, tzinfo=UTC)
 
@@ -49,14 +48,20 @@ def update_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.cadence(read_table(spark, folder, SILVER))
 
 
-def hourly_coverage(spark: SparkSession, folder: str, period: coverage.Period = BACKFILL_PERIOD) -> DataFrame:
-    """How many hours of the period each city lacks, and its longest hole."""
-    return coverage.slot_coverage(read_table(spark, folder, SILVER), read_table(spark, folder, STATIONS), period)
+def hourly_coverage(
+    spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = coverage.BACKFILL_DAYS
+) -> DataFrame:
+    """How many hours of the backfill period each city lacks, and its longest hole."""
+    silver, stations = read_table(spark, folder, SILVER), read_table(spark, folder, STATIONS)
+    return coverage.slot_coverage(silver, stations, coverage.Period(end, days))
 
 
-def profile_fill(spark: SparkSession, folder: str, period: coverage.Period = BACKFILL_PERIOD) -> DataFrame:
-    """An imputed reading for every hour of the period that a city lacks."""
-    return coverage.impute_missing_hours(read_table(spark, folder, SILVER), read_table(spark, folder, STATIONS), period)
+def profile_fill(
+    spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = coverage.BACKFILL_DAYS
+) -> DataFrame:
+    """An imputed reading for every hour of the backfill period that a city lacks."""
+    silver, stations = read_table(spark, folder, SILVER), read_table(spark, folder, STATIONS)
+    return coverage.impute_missing_hours(silver, stations, coverage.Period(end, days))
 
 
 def recent_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,9 @@ A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +32,15 @@ _UNPARTITIONED = "all"
 
 
 class Table:
-    """A table at ``path``. Until its first write it holds ``initial``, which that write copies.
+    """A table at ``path``. Until its first write it holds what ``initial`` returns; that write copies it.
 
     Changes read their argument twice, first for the partitions it touches, so materialize a costly one. Columns that
     it lacks are stored as null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout, initial: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, initial: Callable[[], DataFrame | None] = lambda: None
+    ):
         self.spark = spark
         self.path = path
         self.layout = layout
@@ -134,17 +138,25 @@ class Table:
             *[f"CAST({name if name in given else 'NULL'} AS {sql_type}) AS {name}" for name, sql_type in types.items()]
         )
 
+    def _index_path(self, number: int) -> str:
+        return f"{self.path}/index/{number:08d}.json"
+
     def _index(self) -> tuple[int, dict[str, list[str]]]:
-        """The number of writes so far, and the folders of every partition."""
-        names = [name for name in folders.names_in(self.spark, f"{self.path}/index") if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        index = json.loads(folders.read_text(self.spark, f"{self.path}/index/{names[-1]}"))
-        return int(names[-1].removesuffix(".json")), index
+        """The number of writes so far, and the folders of every partition.
+
+        A stream writes too often for its indexes to be listed, so the last one is found by bisection.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not folders.exists(self.spark, self._index_path(number))
+
+        unused = next(2**power for power in count() if is_unused(2**power))
+        writes = bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+        return writes, json.loads(folders.read_text(self.spark, self._index_path(writes))) if writes else {}
 
     def _rows(self, number: int, index: dict[str, list[str]], partitions: Collection[str] | None) -> DataFrame:
-        if number == 0 and self._initial is not None:
-            rows = self._conform(self._initial)
+        if number == 0 and (initial := self._initial()) is not None:
+            rows = self._conform(initial)
             return rows if partitions is None else rows.where(self._partition().isin(list(partitions)))
         wanted = index if partitions is None else sorted(partitions)
         paths = [f"{self.path}/{folder}" for partition in wanted for folder in index.get(partition, [])]
@@ -168,4 +180,4 @@ class Table:
         return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
     def _publish(self, previous: int, index: dict[str, list[str]]) -> None:
-        folders.publish_text(self.spark, f"{self.path}/index/{previous + 1:08d}.json", json.dumps(index, indent=1))
+        folders.publish_text(self.spark, self._index_path(previous + 1), json.dumps(index, indent=1))

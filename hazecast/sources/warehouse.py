@@ -28,7 +28,7 @@ class Warehouse:
         return find_table(self.spark, self.source, layout) if self.source else None
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.root}/{layout.name}", layout, self._initial(layout))
+        return Table(self.spark, f"{self.root}/{layout.name}", layout, lambda: self._initial(layout))
 
     def read(self, layout: Layout) -> DataFrame:
         return self.table(layout).read()
@@ -40,8 +40,11 @@ class Warehouse:
     @property
     def silver(self) -> Table:
         """Silver with one row per city and time. Of the source's repeated keys, the last to arrive counts."""
-        initial = self._initial(SILVER)
-        unique = None if initial is None else current_readings(initial)
+
+        def unique() -> DataFrame | None:
+            initial = self._initial(SILVER)
+            return None if initial is None else current_readings(initial)
+
         return Table(self.spark, f"{self.root}/{SILVER.name}", SILVER, unique)
 
     @property

@@ -77,8 +77,14 @@ def test_appending_skips_known_keys_and_rewrites_nothing(table, rows):
     assert table.superseded_folders() == []
 
 
+def test_every_write_builds_on_the_one_before(table, rows):
+    for number in range(8):
+        table.append_new(rows((5 + number, number, 1)))
+        assert table.read().count() == 4 + number
+
+
 def test_the_first_write_copies_the_initial_rows(spark, tmp_path, rows):
-    seeded = Table(spark, str(tmp_path), LAYOUT, initial=rows((1, 10, 1), (30, 30, 1)))
+    seeded = Table(spark, str(tmp_path), LAYOUT, initial=lambda: rows((1, 10, 1), (30, 30, 1)))
     assert not seeded.exists()
     assert content(seeded, ["2025-03-04"]) == [(30, 30, 1)]
 
