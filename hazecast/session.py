@@ -57,7 +57,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh column identities let the result be joined back to the frame that it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:

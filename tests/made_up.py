@@ -212,8 +212,8 @@ def models(chance: random.Random) -> list[dict]:
     ]
 
 
-def write_all(folder) -> None:
-    chance = random.Random(7)
+def write_all(folder, seed: int = 7) -> None:
+    chance = random.Random(seed)
     series = readings(chance)
     answers = responses(chance, series)
     documents = [

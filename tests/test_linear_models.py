@@ -11,7 +11,7 @@ from hazecast.schema import CITY_MODELS, GOLD, HORIZONS, LABELS, MODEL_FEATURES,
 from hazecast.sources.inputs import read_table
 from hazecast.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import at, records, run_sql
+from tests.support import assert_same_rows, at, records, run_sql, settings
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,13 @@ def test_each_city_gets_its_own_ridge_model(spark, awkward, gold, any_size):
         np.testing.assert_allclose([saved[name] for name in ("intercept", *STORED_FEATURES)], terms, atol=1e-7)
 
 
+def test_city_models_do_not_depend_on_adaptive_execution(spark, awkward):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plain = training.per_city_ridge(spark, awkward)
+
+    assert_same_rows(plain, training.per_city_ridge(spark, awkward))
+
+
 def test_replayed_retraining_equals_training_each_day_from_scratch(spark, awkward, gold, any_size):
     first, last = at(19, days=-6), at(19, days=9)
     expected, champion = [], None
