@@ -1,6 +1,7 @@
 """Saving and loading models with their city encoders, and the registry of promoted versions."""
 
 import json
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,8 @@ from hazecast.schema import ENCODERS, HORIZONS, MEASURES, MODEL_FEATURES, MODELS
 from hazecast.session import small_frame
 from hazecast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -75,7 +78,11 @@ class ModelStore:
         return entry.version if entry else None
 
     def champion(self) -> SavedModel:
-        return self.load(self.champion_version())
+        version = self.champion_version()
+        saved = self.load(version)
+        if saved.version is None:
+            log.warning("There is no stored champion (registered: %s), so no city gets a forecast.", version)
+        return saved
 
     def health(self) -> DataFrame:
         """Exactly one row: the champion, how many cities it knows, and whether it can be loaded."""

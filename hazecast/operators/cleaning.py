@@ -71,7 +71,8 @@ def _clean(parsed: DataFrame, data: JsonValue) -> DataFrame:
         .otherwise("bad_aqi")
     )
     values = {name: concentration(shaped[name].v) for name in POLLUTANTS}
-    cleaned = computed_once(parsed.withColumns(extracted), rejection=rejection, **values)
+    # In one step with the rejection, the values would make a generated method too long for the JIT compiler.
+    cleaned = computed_once(parsed.withColumns(extracted), rejection=rejection).withColumns(values)
     return cleaned.drop(DOCUMENT.column, "_present", "_shaped")
 
 

@@ -131,7 +131,7 @@ class Examples:
         return rows.withColumn("role", role).drop("start", "end")
 
 
-def estimated_cutoffs(gold: DataFrame, rank_error: float = 0.0001) -> DataFrame:
+def estimated_cutoffs(gold: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """When the holdout and each fold's test block begin, from a quantile sketch in a single pass."""
     fractions = {"holdout": TRAIN_PERCENT / 100} | {f"fold_{fold}": (fold + 1) / (FOLDS + 1) for fold in range(FOLDS)}
     quantiles = F.percentile_approx("ts", list(fractions.values()), int(1 / rank_error))

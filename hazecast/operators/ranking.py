@@ -2,7 +2,9 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,14 +19,14 @@ def _pick(numbers: list[int], index: Column) -> Column:
 
 
 class Ranking:
-    """The rows of a frame in ``order``, which must not tie. Creating it counts the rows of every slice."""
+    """Rows in ``order``, which is never null and never ties. Creating it counts the rows of every slice."""
 
     def __init__(self, rows: DataFrame, order: Sequence[Column]):
         self.rows = rows
         self._slices = Slices(None, order, measured=rows)
         self._assigned = self._slices.assign(rows)
-        sizes = dict(self._assigned.groupBy(SLICE).count().collect())
-        self.count = sum(sizes.values())
+        self.count = self._slices.measured_rows
+        sizes = dict(self._assigned.groupBy(SLICE).count().collect()) if self._slices.is_split else {}
         self._starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
 
     def _numbered(self, assigned: DataFrame, name: str) -> DataFrame:
@@ -39,7 +41,8 @@ class Ranking:
         """The ``order`` values at a few positions. Only the slices that hold them are sorted."""
         wanted = sorted({position for position in positions if 0 <= position < self.count})
         numbers = {bisect_right(self._starts, position) - 1 for position in wanted}
-        found = self._numbered(self._assigned.where(F.col(SLICE).isin(numbers)), "_position")
+        nearby = self.rows.where(reduce(or_, map(self._slices.may_hold, numbers), F.lit(False)))
+        found = self._numbered(self._slices.assign(nearby).where(F.col(SLICE).isin(numbers)), "_position")
         places = found.where(F.col("_position").isin(wanted)).select("_position", self._slices.place)
         return dict(sorted(places.collect()))
 

@@ -52,9 +52,8 @@ def _slice_rows(rows: DataFrame, total: int) -> int:
     return max(wanted, total // MAX_CUTS, 1)
 
 
-def _cut_points(rows: DataFrame, keys: list[str], place: Column) -> list[Row]:
+def _cut_points(rows: DataFrame, total: int, keys: list[str], place: Column) -> list[Row]:
     """The sorted ``cuts`` of every group that outgrows one slice."""
-    total = rows.count()
     slice_rows = _slice_rows(rows, total)
     if total <= slice_rows:
         return []
@@ -76,7 +75,8 @@ class Slices:
         self.order = list(order)
         self.place = F.struct(*[part.alias(f"part_{index}") for index, part in enumerate(order)])
 
-        groups = [] if measured is None else _cut_points(measured, self.keys, self.place)
+        self.measured_rows = 0 if measured is None else measured.count()
+        groups = [] if measured is None else _cut_points(measured, self.measured_rows, self.keys, self.place)
         self.is_split = bool(groups)
         self.split_groups = [group[key] for group in groups] if key else []
         # All cuts in one sorted list. A group is known there by the index of its first cut.
@@ -116,6 +116,12 @@ class Slices:
         """Shuffle rows into as many tasks as there are slices, whatever the session's number of partitions."""
         return assigned.repartition(len(self._cuts) + 1, *self.keys, SLICE) if self.is_split else assigned
 
+    def may_hold(self, number: int) -> Column:
+        """Without a key: a cheap test that all rows of a slice pass and few others do."""
+        lead, bounds = self.order[0], [cut["place"]["part_0"] for cut in self._cuts]
+        after_start = lead >= bounds[number - 1] if number else F.lit(True)
+        return after_start & (lead <= bounds[number]) if number < len(bounds) else after_start
+
     def window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 

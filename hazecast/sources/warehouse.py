@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.operators.readings import current_readings
 from hazecast.schema import BRONZE, GOLD, SILVER, Layout
 from hazecast.session import scratch_folder
+from hazecast.sources import folders
 from hazecast.sources.inputs import find_table
 from hazecast.sources.table import Table
 
@@ -19,6 +20,10 @@ class Warehouse:
     root: str
     source: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.source and not folders.exists(self.spark, self.source):
+            raise FileNotFoundError(f"The source folder {self.source} does not exist.")
+
     @classmethod
     def scratch(cls, spark: SparkSession, source: str | None = None) -> "Warehouse":
         """A new warehouse in the session's shared folder, to run a job without changing its input."""

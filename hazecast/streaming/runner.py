@@ -30,13 +30,13 @@ def landed_rows(spark: SparkSession, folder: str, layout: Layout, files_per_batc
 def replay(spark: SparkSession, folder: str, layout: Layout, arrival: str, fan_out: bool = False) -> DataFrame:
     """A stored table as a stream of several batches.
 
-    Plain Parquet data with enough files is streamed where it lies. Otherwise it is first copied into one file per
-    range of the ``arrival`` column. With ``fan_out``, a batch of few files is given to all cores.
+    Plain Parquet data with enough files is streamed where it lies. Otherwise it is first copied into files by ranges
+    of the ``arrival`` column. With ``fan_out``, a batch of few files is given to all cores.
     """
     rows, source = read_table(spark, folder, layout), plain_path(folder, layout)
     files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
     if files < REPLAY_BATCHES or not folders.exists(spark, source):
-        source, files = scratch_folder(spark), max(files, REPLAY_BATCHES)
+        source, files = scratch_folder(spark), REPLAY_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         rows.repartitionByRange(files, arrival).write.parquet(source)
     files_per_batch = math.ceil(files / REPLAY_BATCHES)
     stream = landed_rows(spark, source, layout, files_per_batch)

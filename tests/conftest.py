@@ -32,6 +32,7 @@ def data_root() -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse whose tables start from whatever a test puts into its source folder."""
+    (tmp_path / "source").mkdir()
     return Warehouse(spark, str(tmp_path / "warehouse"), str(tmp_path / "source"))
 
 

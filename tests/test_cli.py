@@ -23,3 +23,8 @@ def test_commands_share_a_warehouse(spark, warehouse, tmp_path, capsys):
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="silver_readings"):
         main(["query", "history_gaps", "--tables", str(tmp_path)])
+
+
+def test_a_mistyped_source_is_an_error_rather_than_an_empty_start(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        main(["merge-gold", "--warehouse", str(tmp_path), "--source", str(tmp_path / "typo")])

@@ -1,12 +1,17 @@
 """Properties that matter only on a cluster: bounded groups, few shuffles, pruned scans and shared scratch space."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DAY, phase
 from hazecast.jobs.gold import build_gold
+from hazecast.models.histograms import Boosting, Stage
+from hazecast.models.kernels import Leaf, Trees
 from hazecast.operators.examples import complete, in_time_order, latest_fifth
 from hazecast.operators.features import with_features
 from hazecast.operators.keyed import BROADCAST_BYTES_SETTING, join_by_city, newest_per_city
@@ -113,3 +118,22 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_shared_folder_comes_from_the_session():
+    chosen = [None]
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+
+
+def test_task_code_runs_where_the_package_is_not_installed():
+    travelling = (Trees([[Leaf(7.0, {})]], features=1), Stage(Boosting(0.1, max_depth=1), labels=1))
+    script = (
+        "import pickle, sys, numpy; sys.modules['hazecast'] = None; trees, stage = pickle.load(sys.stdin.buffer); "
+        "print(trees.outputs(numpy.ones((1, 1))).sum(), stage.is_growing)"
+    )
+
+    result = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(travelling), capture_output=True)
+
+    assert result.stdout.split() == [b"7.0", b"True"]

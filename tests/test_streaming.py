@@ -7,7 +7,7 @@ from hazecast.jobs.gold import build_gold
 from hazecast.models.portable import Model
 from hazecast.models.store import ModelStore
 from hazecast.streaming import layers, live
-from hazecast.streaming.runner import landed_rows
+from hazecast.streaming.runner import landed_rows, replay
 from tests.support import assert_same_rows, at, frame, response, stopping_at, tuples, write_table
 
 
@@ -35,6 +35,18 @@ def reading(number: int, hour: float, aqi: int, city: str = "a") -> dict:
     return {"reading_id": number, "gold_id": number, "city": city, "ts": at(hour), "aqi": aqi, "aqi_lag_1h": aqi}
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_delivers_every_row_in_three_batches(spark, warehouse, files):
+    rows = frame(spark, schema.SILVER, [reading(number, number, 10) for number in range(60)])
+    rows.repartition(files).write.parquet(f"{warehouse.source}/silver_readings.parquet")
+
+    stream = live.track_alerts(warehouse, replay(spark, warehouse.source, schema.SILVER, "reading_id"))
+    stream.awaitTermination()
+
+    batches = [progress.numInputRows for progress in stream.recentProgress]
+    assert (len(batches), sum(batches)) == (3, 60)
+
+
 def test_late_and_revised_responses_correct_their_neighbours(warehouse, deliver):
     first = [
         response(1, "a", at(0), at(0), 10), response(2, "a", at(30), at(24), 20), response(3, "a", at(500), at(500), 30)
