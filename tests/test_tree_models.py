@@ -1,20 +1,18 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from hazecast.models import boosting
+from hazecast.models import candidates
 from hazecast.models.candidates import RECIPES, Contest
-from hazecast.models.forest import Forest, stored_nodes
-from hazecast.models.histograms import Boosting
+from hazecast.models.ensembles import Boosting, Forest, fit_trees, stored_nodes
 from hazecast.models.portable import Model
 from hazecast.models.store import ModelStore
-from hazecast.operators.examples import Examples, Split
+from hazecast.operators.examples import Examples
 from hazecast.plans import training
-from hazecast.schema import CANDIDATES, GOLD, GOLD_COLUMNS, HORIZONS, LABELS, MODEL_FEATURES, PREDICTIONS
-from hazecast.session import materialize
+from hazecast.schema import CANDIDATES, GOLD, GOLD_COLUMNS, LABELS, MODEL_FEATURES, PREDICTIONS
 from hazecast.sources.inputs import read_table
 from tests import brute_force
 from tests.support import at, frame
@@ -44,12 +42,6 @@ def coarse() -> pd.DataFrame:
     return rows.assign(**{label: day * signal + chance.normal(size=len(rows)) for day, label in enumerate(LABELS, 1)})
 
 
-def boost(spark, rows: pd.DataFrame, settings: Boosting, overlap: bool):
-    matrix = materialize(spark.createDataFrame(rows).repartition(6))
-    [model] = boosting.fit_boosted(matrix, [Split(None, len(rows), 0)], {"booster": settings}, overlap).values()
-    return model
-
-
 def greedy_tree(rows: pd.DataFrame, residuals: pd.Series, depth: int, min_leaf_rows: int) -> pd.Series:
     """What a regression tree that tries every split predicts for its own rows."""
     sides = [rows[feature] <= value for feature in MODEL_FEATURES for value in sorted(set(rows[feature]))]
@@ -60,50 +52,41 @@ def greedy_tree(rows: pd.DataFrame, residuals: pd.Series, depth: int, min_leaf_r
     return pd.concat([greedy_tree(rows[side], residuals[side], depth - 1, min_leaf_rows) for side in (left, ~left)])
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(spark, coarse, monkeypatch):
-    monkeypatch.setattr(boosting, "MIN_SHARD_ROWS", 100)
-    monkeypatch.setattr(boosting, "MERGE_FAN_IN", 2)
+def test_every_boosted_tree_is_fitted_to_the_residuals_of_those_before_it(spark, coarse):
     settings = Boosting(learning_rate=0.3, max_depth=3, min_leaf_rows=70, trees=4)
 
-    model = boost(spark, coarse, settings, overlap=False)
-
-    for horizon, label in zip(HORIZONS, LABELS):
-        expected = coarse[label] * 0 + coarse[label].mean()
-        for _ in range(settings.trees):
-            expected += 0.3 * greedy_tree(coarse, coarse[label] - expected, 3, 70)
-        leaves = sum(
-            brute_force.tree_worth(tree, coarse, EVERY_FEATURE) for tree in brute_force.trees(model.nodes, horizon)
-        )
-        np.testing.assert_allclose(model.intercept_of(horizon) + leaves, expected)
-
-
-def test_overlapping_trees_still_fit_their_leaves_to_the_true_residuals(spark, coarse):
-    model = boost(spark, coarse, Boosting(learning_rate=0.3, max_depth=4, min_leaf_rows=20, trees=14), overlap=True)
+    nodes = fit_trees(spark.createDataFrame(coarse), settings, horizon=2)
 
-    for horizon, label in zip(HORIZONS, LABELS):
-        trees = brute_force.trees(model.nodes, horizon)
-        residuals = coarse[label] - model.intercept_of(horizon)
-        assert len(trees) == 14
-        for tree in trees:
-            output = brute_force.tree_worth(tree, coarse, EVERY_FEATURE)
-            np.testing.assert_allclose(output, 0.3 * residuals.groupby(output).transform("mean"))
-            covers = {node["leaf_value"]: node["cover"] for node in tree.values() if "leaf_value" in node}
-            assert covers == residuals.groupby(output).size().to_dict()
-            assert min(covers.values()) >= 20
-            assert max(tree) < 2**5 - 1
-            residuals -= output
+    expected = coarse.aqi_d2 * 0
+    for rate in (1, 0.3, 0.3, 0.3):
+        expected += rate * greedy_tree(coarse, coarse.aqi_d2 - expected, 3, 70)
+    found = sum(brute_force.tree_worth(tree, coarse, EVERY_FEATURE) for tree in brute_force.trees(nodes, 2))
+    np.testing.assert_allclose(found, expected)
 
 
-def test_a_converted_forest_predicts_what_spark_ml_does(spark, coarse):
+@pytest.mark.parametrize("settings", [Forest(trees=5, max_depth=8, seed=1), Boosting(0.3, max_depth=6, trees=5)])
+def test_a_reloaded_ensemble_predicts_what_spark_ml_does(spark, coarse, warehouse, settings):
     rows = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features").transform(
         spark.createDataFrame(coarse)
     )
-    forest = RandomForestRegressor(labelCol="aqi_d2", numTrees=5, maxDepth=8, seed=1).fit(rows)
+    ensemble, store = settings.estimator("aqi_d2").fit(rows), ModelStore(warehouse)
+
+    store.save("v1", Model([0.0] * 3, nodes=stored_nodes(spark, ensemble, horizon=2)), frame(spark, "city string", []))
+
+    both = store.load("v1").model.transform(ensemble.transform(rows)).select("prediction", "predicted_d2").toPandas()
+    np.testing.assert_allclose(both.predicted_d2, both.prediction, atol=1e-9)
+
+
+def test_trees_depend_neither_on_the_cores_nor_on_other_splits(spark, awkward, monkeypatch):
+    monkeypatch.setattr(candidates, "SMALL_PARTITION_ROWS", 50)
+    examples = Examples(read_table(spark, awkward, GOLD))
 
-    converted = Model([0.0] * 3, nodes=stored_nodes(spark, forest, horizon=2))
+    def splits_chosen(cores: int, splits) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        nodes = Contest(examples, {"forest": SMALL_RECIPES["forest"]}, splits).models["forest", examples.holdout].nodes
+        return [(node.get("feature"), node.get("threshold"), node["cover"]) for node in nodes]
 
-    both = converted.transform(forest.transform(rows)).select("prediction", "predicted_d2").toPandas()
-    np.testing.assert_allclose(both.predicted_d2, both.prediction)
+    assert splits_chosen(1, [examples.holdout]) == splits_chosen(64, [examples.folds[0], examples.holdout])
 
 
 def test_saved_trees_predict_what_was_scored_and_ignore_test_labels(spark, awkward, warehouse):
@@ -139,6 +122,9 @@ def test_tree_candidates_beat_the_mean_on_the_holdout(spark, sample, sample_exam
     np.testing.assert_array_equal(actual, test[list(LABELS)])
     naive_rmse = np.sqrt(brute_force.mean_squared_errors("naive_baseline", train, test)).mean()
     assert np.sqrt(((predicted - actual) ** 2).mean(axis=0)).mean() < 0.6 * naive_rmse
+    if fit is training.random_forest_fit:
+        labels = train[list(LABELS)].to_numpy()
+        assert ((labels.min(axis=0) <= predicted) & (predicted <= labels.max(axis=0))).all()
 
 
 def test_a_single_training_row_is_predicted_by_every_candidate(spark):
