@@ -1,5 +1,6 @@
 """Typed access to the feed's JSON. Malformed input gives nulls and never fails a job."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import MINUTE, micros
 
-_END_MARK = "hazecast:end-of-document"
+# Drawn when the library is loaded, so that no text can be written to contain it.
+_MARK = uuid.uuid4().hex
+# A number that may not survive the way through a double, and all that lies between one number and the next.
+_DELICATE_NUMBER = r"[0-9][eE][+-]?[0-9]|[0-9][0-9.]{15}"
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _TIME = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
@@ -25,11 +30,26 @@ def parse_document(text: Column | str) -> Column:
     continue with an end mark. The result is a generator column, which keeps the optimizer from copying the parse
     into every filter that depends on it.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.filter(F.array(parsed), lambda value: F.try_variant_get(value, "$[1]", "string") == _END_MARK)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
+    whole = F.filter(F.array(parsed), lambda value: F.try_variant_get(value, "$[1]", "string") == _MARK)
     return F.explode_outer(whole)
 
 
+def member_text(text: Column, name: str) -> Column:
+    """A member of a valid JSON object as JSON text with the same value. Of repeated members the last counts.
+
+    That is the member which ``parse_document`` finds; copying it from the text is much faster than printing the parsed
+    one. The copy would round numbers to doubles, so where that matters they travel as marked strings.
+    """
+
+    def copied(document: Column) -> Column:
+        return F.from_json(document, f"{name} string")[name]
+
+    protected = copied(F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_MARK}$2"'))
+    restored = F.regexp_replace(protected, f'"{_MARK}([^"]*)"', "$1")
+    return F.when(text.rlike(_DELICATE_NUMBER), restored).otherwise(copied(text))
+
+
 @dataclass(frozen=True)
 class JsonValue:
     """A place in the documents of a ``parse_document`` column. Member names are case-sensitive."""
@@ -77,9 +97,9 @@ def whole_aqi(value: JsonValue) -> Column:
 
 
 def concentration(text: Column) -> Column:
-    """A pollutant value; null where the sensor reported nothing usable, such as a negative number or NaN."""
+    """A pollutant value; null where the sensor reported nothing usable, such as a negative or endless number."""
     value = text.try_cast("double")
-    return F.when((value >= 0) & (text != "NaN"), value)
+    return F.when((value >= 0) & (value < float("inf")), value)
 
 
 def is_bad_concentration(text: Column) -> Column:

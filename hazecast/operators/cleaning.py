@@ -16,6 +16,7 @@ from hazecast.functions.payload import (
     concentration,
     epoch_micros,
     is_bad_concentration,
+    member_text,
     parse_document,
     whole_aqi,
 )
@@ -50,8 +51,7 @@ def _open_envelopes(responses: DataFrame) -> DataFrame:
 
 
 def _with_raw_data(opened: DataFrame) -> DataFrame:
-    # Copying from the text keeps the order of members, and is much faster than printing the parsed document.
-    return opened.withColumn("raw_data", F.get_json_object("body", "$.data"))
+    return opened.withColumn("raw_data", F.when(is_accepted(), member_text(F.col("body"), "data")))
 
 
 def _clean(parsed: DataFrame, data: JsonValue) -> DataFrame:

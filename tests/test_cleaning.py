@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from decimal import Decimal
 
 from hazecast.operators.cleaning import clean_documents, clean_responses, open_responses
 from hazecast.operators.stations import latest_status
@@ -66,6 +67,7 @@ def test_pollutant_values(spark):
         '{"co": {"v": -1}}': None,
         '{"co": {"v": "-1.5"}}': None,
         '{"co": {"v": "NaN"}}': None,
+        '{"co": {"v": "1e999"}}': None,
         '{"co": {"v": null}}': None,
         '{"co": {"V": "-"}}': None,
         '{"CO": 3, "wind": {"v": "-"}}': None,
@@ -109,6 +111,24 @@ def test_a_response_becomes_a_silver_reading(spark):
     assert json.loads(row["raw_data"]) == data
 
 
+def test_bronze_holds_the_very_value_that_silver_was_cleaned_from(spark):
+    long_text = json.dumps('1e5 "-7" \\' * 20_000)
+    bodies = [
+        '{"status": "ok", "data": {"aqi": 5, "huge": 1e999, "tiny": -1E-999}}',
+        '{"status": "ok", "data": {"aqi": 41.99999999999999999999, "fine": [12345678901234567890.5, true]}}',
+        '{"status": "ok", "data": {"aqi": 5}, "data": {"aqi": 9}}',
+        '{"data": 1, "status": "ok", "d\\u0061ta": {"aqi": 1, "aqi": 2e1, "iaqi": {"co": {"v": 0.1}}}}',
+        f'{{"status": "ok",\n"data": {{"note": {long_text}, "aqi": 3}}}}',
+    ]
+
+    rows = records(clean_responses(responses(spark, bodies)), "response_id")
+
+    recleaned = cleaned(spark, [row["raw_data"] for row in rows])
+    for row, body in zip(rows, bodies, strict=True):
+        assert json.loads(row["raw_data"], parse_float=Decimal) == json.loads(body, parse_float=Decimal)["data"]
+        assert all(recleaned[row["raw_data"]][name] == row[name] for name in ("aqi", *POLLUTANTS))
+
+
 def test_reading_times(spark):
     local = "2025-03-09 02:30:00"
     cases = [
@@ -137,6 +157,7 @@ def test_refusals(spark):
     expected = {
         None: "bad_body",
         "<html>": "bad_body",
+        '{"status":"ok","data":{"aqi":5}},"hazecast:end-of-document"': "bad_body",
         '{"data": {}}': "bad_status",
         '{"status": "OK", "data": {}}': "bad_status",
         '{"status": "ok"}': "bad_data",
