@@ -114,12 +114,9 @@ def built_in_importance(models: DataFrame) -> DataFrame:
     )
     next_day = F.filter("weights", lambda term: term.horizon == NEXT_DAY)
     sizes = F.map_from_arrays(next_day.feature, F.transform(next_day.weight, lambda weight: F.abs(weight)))
-    by_weight = (
-        models.where(F.size("nodes") == 0)
-        .select("version", sizes.alias("sizes"))
-        .select("version", *[F.zeroifnull(F.col("sizes")[feature]).alias(feature) for feature in MODEL_FEATURES])
-    )
-    return by_gain.unionByName(by_weight).select("version", _ranked({name: F.col(name) for name in MODEL_FEATURES}))
+    by_weight = models.select("version", F.when(F.size("nodes") == 0, sizes).alias("sizes"))
+    importances = {name: F.coalesce(name, F.col("sizes")[name], F.lit(0.0)) for name in MODEL_FEATURES}
+    return by_weight.join(by_gain, "version", "left").select("version", _ranked(importances))
 
 
 def city_importance(gold: DataFrame, saved: SavedModel, models: DataFrame, horizon: int = NEXT_DAY) -> DataFrame:
