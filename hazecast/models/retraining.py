@@ -1,18 +1,18 @@
 """What daily retraining would have produced, each run using only the labels known at its time.
 
-Every run sees a prefix of the same chronological order, so all runs share the sums of products of the segments
-between their boundaries. Only city codes differ from run to run. A code is constant within a city, so its products
-follow from per-city sums. The examples are thus summed twice in all, not once per run.
+Every run sees a prefix of the same chronological order, so it needs only the sums of products before its two
+boundaries, the end of its training rows and of its test rows. Those are running sums that all runs share. Only city
+codes differ from run to run. A code is constant within a city, so its products follow from per-city running sums. The
+examples are thus summed twice in all, not once per run.
 """
 
 from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DAY, elapsed, micros, whole
@@ -52,34 +52,43 @@ def _distinct_runs(known: DataFrame, runs: int) -> Iterator[tuple[int, int, Spli
             yield run, bisect_left(seen, seen[run]), split
 
 
-def _code_products(known: DataFrame, segmented: DataFrame, runs: list[int]) -> DataFrame:
-    """Per run and segment, the sums of the products that involve that run's city codes."""
+def _code_products(known: DataFrame, segmented: DataFrame, splits: dict[int, Split]) -> DataFrame:
+    """Per run and boundary, the sums before it of the products that involve that run's city codes.
+
+    Each city's segments and the boundaries of the runs that know it are merged into one timeline, so no pairs form.
+    """
     cities = materialize(known.groupBy("city").agg(F.min("first_run").alias("since")))
-    vocabularies = cities.withColumn("run", F.explode(F.lit(runs))).where(F.col("run") >= F.col("since"))
-    totals = segmented.groupBy("city", "segment").agg(
-        F.min("first_run").alias("first_run"),
-        F.count("*").alias("n"),
-        *[F.sum(name).alias(name) for name in STORED_FEATURES + LABELS],
+    vocabularies = cities.withColumn("run", F.explode(F.lit(list(splits)))).where(F.col("run") >= F.col("since"))
+    pairs = [[split.n_train, split.end] for split in splits.values()]
+    boundaries = F.map_from_arrays(F.lit(list(splits)), F.lit(pairs))
+    probes = with_codes(vocabularies, "run").withColumn("segment", F.explode(boundaries[F.col("run")]))
+    summed = STORED_FEATURES + LABELS
+    totals = segmented.groupBy("city", "segment").agg(F.count("*").alias("n"), *[F.sum(x).alias(x) for x in summed])
+    earlier = Window.partitionBy("city").orderBy("segment").rangeBetween(Window.unboundedPreceding, -1)
+    running = totals.unionByName(probes, allowMissingColumns=True).withColumns(
+        {name: F.sum(name).over(earlier) for name in ("n", *summed)}
     )
     factors = {("1", _CODE): "n", (_CODE, _CODE): f"{_CODE} * n"}
     sums = [f"sum(double({_CODE}) * {factors.get(pair, pair[1])})" for pair in _CODE_PAIRS]
-    coded = totals.join(with_codes(vocabularies, "run"), "city").where(F.col("run") >= F.col("first_run"))
-    return coded.groupBy("run", "segment").agg(F.expr(f"array({', '.join(sums)})"))
+    return running.where(F.col("run").isNotNull()).groupBy("run", "segment").agg(F.expr(f"array({', '.join(sums)})"))
 
 
 def _best_candidates(known: DataFrame, splits: dict[int, Split]) -> dict[int, tuple[str, float]]:
     """Per run, the better of the linear candidates and its average holdout RMSE."""
     boundaries = [boundary for split in splits.values() for boundary in (split.n_train, split.end)]
     segmented = in_time_order(complete(known)).segmented(boundaries)
-    shared = dict(segmented.groupBy("segment").agg(summed_products(STORED_FEATURES)).collect())
+    segments = sorted(segmented.groupBy("segment").agg(summed_products(STORED_FEATURES)).collect())
+    starts, shared = [start for start, _ in segments], np.cumsum([sums for _, sums in segments], axis=0)
 
-    sides = defaultdict(float)
-    for run, segment, code_sums in sorted(_code_products(known, segmented, list(splits)).collect()):
-        sums = dict(zip(product_pairs(STORED_FEATURES) + _CODE_PAIRS, shared[segment] + code_sums, strict=True))
-        sides[run, splits[run].trains_on(segment)] += np.array([sums[pair] for pair in product_pairs(MODEL_FEATURES)])
+    before = {}
+    for run, boundary, code_sums in _code_products(known, segmented, splits).collect():
+        values = [*shared[bisect_left(starts, boundary) - 1], *code_sums]
+        sums = dict(zip(product_pairs(STORED_FEATURES) + _CODE_PAIRS, values, strict=True))
+        before[run, boundary] = np.array([sums[pair] for pair in product_pairs(MODEL_FEATURES)])
 
     def best(run: int) -> tuple[str, float]:
-        train, test = (Moments(sides[run, is_train], len(MODEL_FEATURES)) for is_train in (True, False))
+        trained, seen = before[run, splits[run].n_train], before[run, splits[run].end]
+        train, test = (Moments(sums, len(MODEL_FEATURES)) for sums in (trained, seen - trained))
         errors = {name: test.mean_squared_error(*recipe.solve(train)) for name, recipe in LINEAR_RECIPES.items()}
         return min(((name, float(np.sqrt(error).mean())) for name, error in errors.items()), key=lambda pair: pair[1])
 
