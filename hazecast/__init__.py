@@ -1,3 +1,3 @@
 """Air-quality ingestion, feature building, training and forecasting on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -3,15 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schema
-from hazecast.jobs import backfill, cleanup, gold, ingest, serving, training
+from hazecast.jobs import audit, backfill, cleanup, gold, ingest, serving, training
 from hazecast.operators.coverage import BACKFILL_DAYS
 from hazecast.operators.dashboard import ALERT_ABOVE_AQI
 from hazecast.operators.frozen import MAX_REPEATS
+from hazecast.operators.keyed import only_cities
 from hazecast.plans import all_queries
 from hazecast.session import build_session
 from hazecast.sources.export import FORMATS, export_series
@@ -21,6 +22,7 @@ from hazecast.streaming.layers import ingest_continuously
 from hazecast.streaming.runner import landed_responses
 
 LAYERS = {"bronze": schema.BRONZE, "silver": schema.SILVER, "gold": schema.GOLD}
+SHOWN_ROWS = 50
 
 
 def _instant(text: str) -> datetime:
@@ -40,6 +42,7 @@ _OPTIONS = {
     "now": {"type": _instant, "help": "the clock, in ISO 8601 (default: the current time)"},
     "run_id": {"help": "eight characters; give the same id again to resume a run"},
     "above": {"type": int, "default": ALERT_ABOVE_AQI, "help": "alert above this AQI"},
+    "names": {"nargs": "+", "required": True, "help": "cities, in any case"},
     "layer": {"choices": LAYERS, "default": "gold"},
     "columns": {"nargs": "+", "default": ["aqi"]},
     "text_format": {"choices": FORMATS, "default": "csv"},
@@ -69,10 +72,23 @@ def _backfill(warehouse: Warehouse, end: datetime | None, days: int, cities: lis
     return warehouse.read(schema.BACKFILL_REPORT)
 
 
-def _forecast(warehouse: Warehouse) -> DataFrame:
+def _forecast(warehouse: Warehouse, cities: list[str] | None) -> DataFrame:
     """Publish the champion's three-day forecasts."""
-    serving.publish_forecasts(warehouse)
-    return warehouse.read(schema.FORECAST_RECORDS)
+    serving.publish_forecasts(warehouse, cities)
+    return only_cities(warehouse.read(schema.FORECAST_RECORDS), cities)
+
+
+def _serve(warehouse: Warehouse, names: list[str]) -> DataFrame:
+    """Show some cities' forecasts and newest readings, or why there is no forecast."""
+    answers = serving.serve_cities(warehouse, names)
+    answers.outcomes.show(truncate=False)
+    return answers.series.orderBy("city", "series", "position")
+
+
+def _superseded(warehouse: Warehouse) -> None:
+    """List the folders that no table uses any longer, for a retention policy to expire."""
+    for folder in warehouse.superseded_folders():
+        print(folder)
 
 
 def _alerts(warehouse: Warehouse, now: datetime | None, above: int) -> DataFrame:
@@ -92,17 +108,22 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "stream": (_stream, ["landing", "interval", "files_per_batch"]),
     "reclean": (_reclean, []),
     "backfill": (_backfill, ["end", "days", "cities"]),
+    "purge-imputed": (training.retrain_without_imputed, []),
+    "resample": (gold.resample, []),
+    "audit": (audit.audit_layers, []),
     "merge-gold": (gold.merge_gold, []),
     "mature-labels": (gold.mature_labels, []),
     "repair-calendars": (gold.repair_calendars, []),
-    "remove-frozen": (cleanup.remove_frozen_rows, ["cities", "max_repeats"]),
+    "remove-frozen": (cleanup.remove_frozen_rows, ["cities", "max_repeats", "run_id"]),
     "remove-duplicates": (cleanup.remove_duplicate_readings, ["cities"]),
     "train": (training.train, ["now", "run_id"]),
     "train-per-city": (training.train_per_city, []),
-    "forecast": (_forecast, []),
+    "forecast": (_forecast, ["cities"]),
+    "serve": (_serve, ["names"]),
     "score-history": (serving.publish_scored_history, []),
     "alerts": (_alerts, ["now", "above"]),
     "export": (_export, ["layer", "output", "columns", "cities", "text_format"]),
+    "superseded": (_superseded, []),
 }
 
 
@@ -113,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
         command.add_argument("--warehouse", required=True, help="folder of the tables that the job maintains")
         command.add_argument("--source", help="folder of tables to start from; it is only read")
+        command.add_argument("--reclaim", action="store_true", help="at the end, free what this run wrote and replaced")
         for option in options:
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
 
@@ -139,15 +161,20 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     return None
 
 
+def _show(result: DataFrame | None) -> None:
+    if result is not None:
+        result.show(SHOWN_ROWS, truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
     if options.command == "query":
-        result = _run_query(spark, options)
-    else:
-        job, names = _JOBS[options.command]
-        warehouse = Warehouse(spark, options.warehouse, options.source)
-        result = job(warehouse, **{name: getattr(options, name) for name in names})
-    if result is not None:
-        result.show(truncate=False)
+        _show(_run_query(spark, options))
+        return
+    job, names = _JOBS[options.command]
+    warehouse = Warehouse(spark, options.warehouse, options.source)
+    _show(job(warehouse, **{name: getattr(options, name) for name in names}))
+    if options.reclaim:
+        _show(cleanup.reclaim_space(warehouse, list(LAYERS.values()), timedelta(0)))

@@ -3,20 +3,55 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import UTC_OFFSET
-from hazecast.jobs.gold import upsert_gold
+from hazecast.jobs.gold import gold_changes
+from hazecast.jobs.numbering import upsert_numbered
 from hazecast.operators.coverage import BACKFILL_DAYS, Period, impute_missing_hours
 from hazecast.operators.examples import has_all
 from hazecast.operators.features import with_features_and_labels
+from hazecast.operators.history import History
 from hazecast.operators.keyed import only_cities
 from hazecast.schema import BACKFILL_REPORT, GOLD_COLUMNS, KEY, LABELS, SILVER, STATIONS
 from hazecast.session import materialize, run_together, small_frame
 from hazecast.sources.warehouse import Warehouse
 
 
+def _is_imputed() -> Column:
+    return F.coalesce("is_imputed", F.lit(False)).alias("is_imputed")
+
+
+def _is_saved() -> Column:
+    return has_all(("aqi_lag_1h", *LABELS))
+
+
+def _imputed(warehouse: Warehouse, period: Period, cities: Sequence[str] | None) -> DataFrame:
+    if cities is None:
+        wanted = warehouse.read(STATIONS)
+    else:
+        wanted = small_frame(warehouse.spark, [(city,) for city in cities], "city string")
+    observed = only_cities(warehouse.read(SILVER), cities).where(~_is_imputed())
+    return materialize(impute_missing_hours(observed, wanted, period).withColumn("is_imputed", F.lit(True)))
+
+
+def _report(built: DataFrame) -> DataFrame:
+    return built.groupBy("city").agg(F.count_if(_is_saved()).alias("saved"), F.count_if(~_is_saved()).alias("skipped"))
+
+
+def impute(warehouse: Warehouse, end: datetime, days: int = BACKFILL_DAYS, cities: Sequence[str] | None = None) -> None:
+    """Add a reading, marked ``is_imputed``, to Silver for every hour of the period that a city lacks."""
+    upsert_numbered(warehouse.silver, _imputed(warehouse, Period(end, days), cities))
+
+
+def preview_backfill(warehouse: Warehouse, end: datetime, days: int = BACKFILL_DAYS) -> DataFrame:
+    """The report that ``backfill`` would store for all cities, without changing any table."""
+    # With the highest id, an imputed reading stands in for one that an earlier backfill left in its slot.
+    imputed = _imputed(warehouse, Period(end, days), None).select(F.lit(2**63 - 1), *KEY, "aqi")
+    return _report(with_features_and_labels(warehouse.read(SILVER).select("reading_id", *KEY, "aqi").union(imputed)))
+
+
 def backfill(
     warehouse: Warehouse,
     end: datetime,
@@ -29,21 +64,26 @@ def backfill(
     Without ``cities``, all that have a station or a reading are completed. An observed reading is never replaced,
     and only observed ones set the level of the imputed ones. Calendar features are computed at ``offset``.
     """
-    spark, silver = warehouse.spark, warehouse.silver
-    if cities is None:
-        wanted = warehouse.read(STATIONS)
-    else:
-        wanted = small_frame(spark, [(city,) for city in cities], "city string")
-    is_imputed = F.coalesce("is_imputed", F.lit(False))
-    observed = only_cities(warehouse.read(SILVER), cities).where(~is_imputed)
-    silver.upsert(impute_missing_hours(observed, wanted, Period(end, days)).withColumn("is_imputed", F.lit(True)))
-
-    completed = only_cities(silver.read(), cities).select(*KEY, "aqi", is_imputed.alias("is_imputed"))
+    impute(warehouse, end, days, cities)
+    completed = only_cities(warehouse.silver.read(), cities).select(*KEY, "aqi", _is_imputed())
     built = materialize(with_features_and_labels(completed, offset))
-    is_saved = has_all(("aqi_lag_1h", *LABELS))
-    report = built.groupBy("city").agg(F.count_if(is_saved).alias("saved"), F.count_if(~is_saved).alias("skipped"))
-    saved = built.where(is_saved).select(*GOLD_COLUMNS, "is_imputed")
+    saved = built.where(_is_saved()).select(*GOLD_COLUMNS, "is_imputed")
     run_together(
-        spark, lambda: upsert_gold(warehouse.gold, saved), lambda: warehouse.table(BACKFILL_REPORT).overwrite(report)
+        warehouse.spark,
+        lambda: upsert_numbered(warehouse.gold, saved),
+        lambda: warehouse.table(BACKFILL_REPORT).overwrite(_report(built)),
     )
     return saved
+
+
+def purge_imputed(warehouse: Warehouse) -> DataFrame:
+    """Retire the backfill: leave no imputed reading in Silver, and nothing in Gold that stems from one.
+
+    Returns the number ``purged`` per city. Silver goes last, so after a stop it still says what is left to do.
+    """
+    silver, gold = warehouse.silver.read(), warehouse.gold
+    imputed = materialize(silver.where(_is_imputed()).select(*KEY))
+    upsert_numbered(gold, gold_changes(gold, History.of(silver.where(~_is_imputed())), imputed))
+    gold.delete(imputed)
+    warehouse.silver.delete(imputed)
+    return imputed.groupBy("city").agg(F.count("*").alias("purged"))

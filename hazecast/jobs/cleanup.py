@@ -1,6 +1,8 @@
 """Taking rows that would mislead training out of the stored layers."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,26 +10,28 @@ from pyspark.sql import functions as F
 from hazecast.operators.frozen import MAX_REPEATS, is_frozen, with_run_place
 from hazecast.operators.keyed import only_cities
 from hazecast.operators.readings import first_readings
-from hazecast.schema import CLEANUP_REPORT, KEY, SILVER
-from hazecast.session import materialize
+from hazecast.schema import CLEANUP_REPORT, KEY, SILVER, Layout
+from hazecast.session import materialize, small_frame
+from hazecast.sources.retention import free_replaced
 from hazecast.sources.warehouse import Warehouse
 
 
 def remove_frozen_rows(
-    warehouse: Warehouse, cities: Sequence[str] | None = None, max_repeats: int = MAX_REPEATS
+    warehouse: Warehouse, cities: Sequence[str] | None = None, max_repeats: int = MAX_REPEATS, run_id: str | None = None
 ) -> DataFrame:
     """Delete the Gold rows written while a sensor was stuck; stores and returns the number removed per city.
 
-    The features and labels of the remaining rows stay as they were written.
+    The features and labels of the remaining rows stay as they were written. Every run has its own report, so a rerun
+    erases none. One with the same ``run_id`` returns the counts that were first stored under it.
     """
     table = warehouse.gold
     rows = only_cities(table.read(), cities).select(*KEY, "aqi")
     frozen = materialize(with_run_place(rows).where(is_frozen(max_repeats)).select(*KEY))
     checked = rows.select("city").unionByName(frozen, allowMissingColumns=True)
-    report = warehouse.table(CLEANUP_REPORT)
-    report.overwrite(checked.groupBy("city").agg(F.count("ts").alias("removed")))
+    report, run_id = warehouse.table(CLEANUP_REPORT), run_id or uuid.uuid4().hex
+    report.append_new(checked.groupBy("city").agg(F.count("ts").alias("removed")).withColumn("run_id", F.lit(run_id)))
     table.delete(frozen)
-    return report.read()
+    return report.read([run_id])
 
 
 def remove_duplicate_readings(warehouse: Warehouse, cities: Sequence[str] | None = None) -> DataFrame:
@@ -38,3 +42,14 @@ def remove_duplicate_readings(warehouse: Warehouse, cities: Sequence[str] | None
     others = stored.where(F.lit(False) if cities is None else ~F.col("city").isin(list(cities)))
     table.overwrite(others.unionByName(kept.drop("removed")))
     return kept
+
+
+def reclaim_space(warehouse: Warehouse, layouts: Sequence[Layout], retention: timedelta) -> DataFrame:
+    """Delete the data that this run wrote to some tables and replaced at least ``retention`` ago.
+
+    Call it after a series of jobs or beside a stream, with a period longer than any read takes. Every table reads the
+    same afterwards. Returns the ``files`` and ``bytes`` freed per ``table``.
+    """
+    tables = map(warehouse.table, layouts)
+    freed = [(table.layout.name, *free_replaced(table.spark, table.path, retention)) for table in tables]
+    return small_frame(warehouse.spark, freed, "table string, files bigint, bytes bigint")

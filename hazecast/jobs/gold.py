@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import LOCAL_OFFSET
-from hazecast.operators.examples import in_time_order
+from hazecast.jobs.numbering import upsert_numbered
 from hazecast.operators.features import history_around, with_features_and_labels, wrong_calendars
-from hazecast.operators.labels import LABEL_REACH, matured_labels
-from hazecast.schema import CALENDAR_FEATURES, GOLD_COLUMNS, KEY, LABELS, REBUILT_GOLD, SILVER
+from hazecast.operators.history import History
+from hazecast.operators.labels import matured_labels
+from hazecast.operators.resampling import hourly_series
+from hazecast.schema import CALENDAR_FEATURES, GOLD_COLUMNS, HOURLY_SERIES, KEY, LABELS, REBUILT_GOLD, SILVER
 from hazecast.session import materialize
 from hazecast.sources.table import Table
 from hazecast.sources.warehouse import Warehouse
@@ -20,17 +22,18 @@ def build_gold(silver: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame
     return with_features_and_labels(silver, offset).select(*GOLD_COLUMNS)
 
 
-def affected_gold(silver: DataFrame, changed: DataFrame) -> DataFrame:
-    """The rows of ``build_gold`` that new or corrected readings with the keys in ``changed`` can have altered."""
-    rebuilt = with_features_and_labels(history_around(silver, changed, LABEL_REACH))
-    return rebuilt.where("is_affected").select(*GOLD_COLUMNS)
+def gold_changes(table: Table, silver: History, changed: DataFrame) -> DataFrame:
+    """The rows in which ``table`` differs from ``build_gold`` once the ``changed`` readings are new, other or gone.
 
-
-def upsert_gold(table: Table, rows: DataFrame) -> None:
-    """Merge materialized rows into Gold. A stored key keeps its ``gold_id``; a new one gets an id above all others."""
-    last_id = table.read().agg(F.max("gold_id")).first()[0] or 0
-    numbered = in_time_order(rows).numbered().withColumn("gold_id", F.col("position") + (last_id + 1))
-    table.upsert(numbered, keep=["gold_id"])
+    They are materialized, with their ``action``, "inserted" or "updated". Only days near a change are read.
+    """
+    rebuilt = with_features_and_labels(history_around(silver, changed, neighbours=True))
+    rebuilt = materialize(rebuilt.where("is_affected").select(*GOLD_COLUMNS))
+    values = F.struct(*GOLD_COLUMNS[len(KEY) :])
+    stored = table.read(table.partitions_of(rebuilt)).select(*KEY, values.alias("stored"))
+    differing = rebuilt.join(stored, list(KEY), "left").where(~values.eqNullSafe(F.col("stored")))
+    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
+    return materialize(differing.select(*GOLD_COLUMNS, action.alias("action")))
 
 
 def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Table:
@@ -43,20 +46,16 @@ def rebuild_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> Table
 def merge_gold(warehouse: Warehouse) -> DataFrame:
     """Build Gold from all of Silver and merge it into the stored table; returns the rows built."""
     built = materialize(build_gold(warehouse.read(SILVER)))
-    upsert_gold(warehouse.gold, built)
+    upsert_numbered(warehouse.gold, built)
     return built
 
 
 def repair_gold(table: Table, silver: DataFrame, late: DataFrame) -> DataFrame:
     """Bring a table of ``rebuild_gold`` up to date after the ``late`` readings joined ``silver``.
 
-    Only rows that differ are written. They are returned with their ``action``, "inserted" or "updated".
+    Only the ``gold_changes`` are written, and returned.
     """
-    values = F.struct(*GOLD_COLUMNS[len(KEY) :])
-    compared = affected_gold(silver, late).join(table.read().select(*KEY, values.alias("stored")), list(KEY), "left")
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    differing = compared.where(~values.eqNullSafe(F.col("stored")))
-    changes = materialize(differing.select(*GOLD_COLUMNS, action.alias("action")))
+    changes = gold_changes(table, History.of(silver), late)
     table.upsert(changes)
     return changes
 
@@ -75,3 +74,10 @@ def repair_calendars(warehouse: Warehouse, offset: timedelta = LOCAL_OFFSET) ->
     corrected = wrong_calendars(table.read(), offset)
     table.update(corrected, CALENDAR_FEATURES)
     return corrected
+
+
+def resample(warehouse: Warehouse) -> DataFrame:
+    """Store and return Silver on an hourly grid. ``build_gold`` accepts the result in place of Silver."""
+    table = warehouse.table(HOURLY_SERIES)
+    table.overwrite(hourly_series(warehouse.read(SILVER)))
+    return table.read()

@@ -5,13 +5,13 @@ in any batches, in any order and more than once.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.text import city_key
-from hazecast.jobs.gold import affected_gold, upsert_gold
+from hazecast.jobs.gold import gold_changes
+from hazecast.jobs.numbering import upsert_numbered
 from hazecast.operators.cleaning import (
     bronze_documents,
     clean_documents,
@@ -23,7 +23,17 @@ from hazecast.operators.cleaning import (
     unusable_responses,
 )
 from hazecast.operators.features import history_around, with_features, without_change_after_zero
-from hazecast.schema import BRONZE_QUARANTINE, KEY, POLL_ORDER, RESPONSE_QUARANTINE, STALE_POLLS, STORED_FEATURES
+from hazecast.operators.history import History
+from hazecast.operators.keyed import keep_last
+from hazecast.schema import (
+    BRONZE_QUARANTINE,
+    KEY,
+    POLL_ORDER,
+    READING_COLUMNS,
+    RESPONSE_QUARANTINE,
+    STALE_POLLS,
+    STORED_FEATURES,
+)
 from hazecast.session import materialize, run_together, spread
 from hazecast.sources.warehouse import Warehouse
 
@@ -56,10 +66,10 @@ def ingest_bronze(warehouse: Warehouse, responses: DataFrame, cities: Sequence[s
     return parsed.where(is_accepted()).select(*KEY).distinct()
 
 
-def _unlabelled_gold(silver: DataFrame, written: DataFrame) -> DataFrame:
-    featured = with_features(history_around(silver, written, reach=timedelta(0)))
-    own = featured.join(written.distinct(), list(KEY), "left_semi")
-    return without_change_after_zero(own).select(*KEY, "aqi", *STORED_FEATURES)
+def _unlabelled_gold(silver: History, written: DataFrame) -> DataFrame:
+    featured = with_features(history_around(silver, written, neighbours=False))
+    own = featured.join(written, list(KEY), "left_semi")
+    return materialize(without_change_after_zero(own).select(*KEY, "aqi", *STORED_FEATURES))
 
 
 def ingest(
@@ -68,16 +78,18 @@ def ingest(
     """Upsert responses into all three layers; returns the Gold rows written.
 
     By default each new reading gets its own Gold row, without labels, and no other row changes. With ``relabel``,
-    every row whose features or labels the readings affect is rebuilt, so Gold always equals a build from all Silver.
+    exactly the rows whose features or labels change are written, so Gold always equals a build from all Silver.
+    Either way, only the days around the readings are read.
     """
     parsed = _parse_once(clean_responses(_for_cities(responses, cities)))
-    readings = parsed.where(is_accepted() & is_clean()).withColumn("reading_id", F.col("response_id"))
+    polls = parsed.where(is_accepted() & is_clean()).select(*READING_COLUMNS, *POLL_ORDER)
 
     def store_cleaned() -> DataFrame:
-        silver = warehouse.silver
-        silver.upsert(readings, newest_by=POLL_ORDER)
-        gold = materialize((affected_gold if relabel else _unlabelled_gold)(silver.read(), readings.select(*KEY)))
-        upsert_gold(warehouse.gold, gold)
+        readings = materialize(keep_last(polls, KEY, *POLL_ORDER))
+        upsert_numbered(warehouse.silver, readings, newest_by=POLL_ORDER)
+        silver, keys = warehouse.history(warehouse.silver), readings.select(*KEY)
+        gold = gold_changes(warehouse.gold, silver, keys).drop("action") if relabel else _unlabelled_gold(silver, keys)
+        upsert_numbered(warehouse.gold, gold)
         return gold
 
     return run_together(warehouse.spark, store_cleaned, lambda: _store_raw(warehouse, parsed))[0]
@@ -90,7 +102,7 @@ def clean_bronze(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     readings = cleaned.where(is_clean())
     run_together(
         warehouse.spark,
-        lambda: warehouse.silver.upsert(readings),
+        lambda: upsert_numbered(warehouse.silver, readings),
         lambda: warehouse.table(BRONZE_QUARANTINE).upsert(rejected_documents(cleaned)),
     )
     return readings

@@ -1,9 +1,13 @@
 """Publishing what the champion forecasts."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hazecast.functions.text import city_key
 from hazecast.jobs.ingest import ingest
 from hazecast.jobs.training import fit_and_save
 from hazecast.models.store import ModelStore
@@ -17,18 +21,52 @@ from hazecast.operators.forecasts import (
     score_history,
     serving_inputs,
 )
+from hazecast.operators.keyed import newest_per_city, only_cities
+from hazecast.operators.requests import HISTORY_ROWS, class_outcomes, servable_cities
 from hazecast.schema import ALERT_OUTBOX, FORECAST_RECORDS, GOLD, RAW_FORECASTS, SCORED_HISTORY
-from hazecast.session import materialize, spread
+from hazecast.session import materialize, small_frame, spread
 from hazecast.sources.warehouse import Warehouse
 
 
-def publish_forecasts(warehouse: Warehouse) -> DataFrame:
-    """Write the champion's forecast as one JSON record per city; returns the forecasts."""
-    forecasts = materialize(city_forecasts(warehouse.read(GOLD), ModelStore(warehouse).champion()))
-    warehouse.table(FORECAST_RECORDS).overwrite(forecast_records(forecasts))
+def publish_forecasts(warehouse: Warehouse, cities: Sequence[str] | None = None) -> DataFrame:
+    """Write the champion's forecast as one JSON record per city; returns the forecasts.
+
+    With ``cities``, only their Gold rows are read, and the records of all others stay as they are.
+    """
+    forecasts = materialize(city_forecasts(only_cities(warehouse.read(GOLD), cities), ModelStore(warehouse).champion()))
+    table = warehouse.table(FORECAST_RECORDS)
+    (table.overwrite if cities is None else table.upsert)(forecast_records(forecasts))
     return forecasts
 
 
+class Answers(NamedTuple):
+    """What some cities are told: their ``series`` of readings and forecast days, and each name's ``outcomes``."""
+
+    series: DataFrame
+    outcomes: DataFrame
+
+
+def serve_cities(warehouse: Warehouse, names: Sequence[str], limit: int = HISTORY_ROWS) -> Answers:
+    """The newest readings and the forecast of a few cities, named as typed. Only their Gold rows are fetched."""
+    typed = small_frame(warehouse.spark, [(name,) for name in names], "city string")
+    asked = typed.select(city_key("city").alias("city"))
+    own = only_cities(warehouse.read(GOLD), [city for [city] in asked.collect() if city])
+    newest, champion = materialize(newest_per_city(own, limit)), ModelStore(warehouse).champion()
+    history = newest.select("city", F.lit("history").alias("series"), "position", "ts", "aqi")
+    forecast = forecast_days(city_forecasts(newest, champion)).select(
+        "city",
+        F.lit("forecast").alias("series"),
+        F.col("horizon").alias("position"),
+        F.col("as_of").alias("ts"),
+        "aqi",
+        "forecast_date",
+        "alert_level",
+    )
+    cities = servable_cities(champion, newest.select("city").distinct())
+    outcomes = class_outcomes(asked.distinct().join(cities, "city", "left"), champion)
+    return Answers(history.unionByName(forecast, allowMissingColumns=True), outcomes.drop("has_data"))
+
+
 def publish_scored_history(warehouse: Warehouse) -> DataFrame:
     """Store and return what the champion would have forecast at every Gold row."""
     table = warehouse.table(SCORED_HISTORY)

@@ -1,16 +1,19 @@
-"""Scoring stored models on today's holdout. Nothing is refitted, and all versions share one pass over the rows."""
+"""Scoring stored models on today's holdout. Nothing is refitted, and a group of versions shares each pass."""
+
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.models.portable import Model
+from hazecast.models.store import ModelStore
 from hazecast.operators.encoding import with_codes
 from hazecast.operators.keyed import join_by_city
 from hazecast.operators.metrics import average_rmse
 from hazecast.schema import HORIZONS, LABELS, MODEL_FEATURES
-from hazecast.session import spread
+from hazecast.session import materialize, spread
 
 
 def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFrame) -> DataFrame:
@@ -37,7 +40,8 @@ def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFr
                     stages = pd.DataFrame({"rounds": np.arange(len(errors)), "squared_error": errors})
                     yield stages.assign(version=version, horizon=horizon, trees=trees.count, n=len(rows))
 
-    encoded = spread(join_by_city(test_rows, codes).select("version", *MODEL_FEATURES, *LABELS))
+    own_codes = codes.where(F.col("version").isin(list(models)))
+    encoded = spread(join_by_city(test_rows, own_codes).select("version", *MODEL_FEATURES, *LABELS))
     schema = "version string, horizon int, rounds int, trees int, n bigint, squared_error double"
     return (
         encoded.mapInPandas(squared_errors, schema)
@@ -46,21 +50,25 @@ def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFr
     )
 
 
-def _codes(encoders: DataFrame, models: dict[str, Model]) -> DataFrame:
-    return with_codes(encoders.where(F.col("version").isin(list(models))), "version")
+def _errors_of_all(test_rows: DataFrame, store: ModelStore, which: Column, codes: DataFrame) -> DataFrame:
+    """``_staged_errors`` a group at a time. Each result is stored, so only one group's models are ever in memory."""
+    groups = store.in_groups(which)
+    return reduce(DataFrame.union, (materialize(_staged_errors(test_rows, models, codes)) for models in groups))
 
 
-def compare_versions(test_rows: DataFrame, models: dict[str, Model], encoders: DataFrame) -> DataFrame:
-    """Each model's RMSE per horizon on the same rows: those whose city every one of the models knows."""
-    codes = _codes(encoders, models)
-    shared = codes.groupBy("city").count().where(F.col("count") == len(models))
-    errors = _staged_errors(test_rows, models, codes.join(shared, "city", "left_semi")).where("is_whole")
+def compare_versions(test_rows: DataFrame, store: ModelStore, which: Column, encoders: DataFrame) -> DataFrame:
+    """The RMSE per horizon of each model that satisfies ``which``, on the rows whose city all of them know."""
+    versions = store.versions(which)
+    codes = with_codes(encoders.join(versions, "version", "left_semi"), "version")
+    shared = codes.groupBy("city").count().where(F.col("count") == versions.count())
+    errors = _errors_of_all(test_rows, store, which, codes.join(shared, "city", "left_semi")).where("is_whole")
     per_horizon = [F.max(F.when(F.col("horizon") == day, F.col("rmse"))).alias(f"rmse_d{day}") for day in HORIZONS]
     versions = errors.groupBy("version").agg(F.max("n_rows").alias("n_rows"), *per_horizon)
     return versions.withColumn("avg_rmse", average_rmse())
 
 
-def boosting_curves(test_rows: DataFrame, models: dict[str, Model], encoders: DataFrame) -> DataFrame:
-    """Each model's RMSE per horizon after every added tree, on the rows of the cities that it knows."""
-    errors = _staged_errors(test_rows, models, _codes(encoders, models))
+def boosting_curves(test_rows: DataFrame, store: ModelStore, which: Column, encoders: DataFrame) -> DataFrame:
+    """The RMSE per horizon after every tree of each model that satisfies ``which``, on the cities that it knows."""
+    codes = with_codes(encoders.join(store.versions(which), "version", "left_semi"), "version")
+    errors = _errors_of_all(test_rows, store, which, codes)
     return errors.where(F.col("rounds") > 0).select("version", "horizon", "rounds", "rmse")

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyspark
@@ -15,11 +16,13 @@ from hazecast.operators.encoding import with_codes
 from hazecast.operators.keyed import join_by_city
 from hazecast.operators.promotion import Gate, registered_score
 from hazecast.schema import ENCODERS, HORIZONS, MEASURES, MODEL_FEATURES, MODELS, REGISTRY
-from hazecast.session import small_frame
+from hazecast.session import materialize, small_frame
 from hazecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MODELS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -28,11 +31,18 @@ class SavedModel:
     version: str | None
     model: Model
     vocabulary: DataFrame
+    stored_encoder: DataFrame | None = None
 
     @cached_property
     def encoder(self) -> DataFrame:
+        if self.stored_encoder is not None:
+            return self.stored_encoder
         return with_codes(self.vocabulary, "version").select("city", "city_encoded")
 
+    def for_reuse(self) -> "SavedModel":
+        """The same model with its cities ranked once, for a stream that encodes batch after batch."""
+        return replace(self, stored_encoder=materialize(self.encoder))
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """The rows of known cities, with ``city_encoded``."""
         return join_by_city(rows, self.encoder)
@@ -59,9 +69,19 @@ class ModelStore:
         """The cities that a version knows. One may be listed more than once."""
         return self._warehouse.read(ENCODERS).where(F.col("version") == F.lit(version))
 
-    def models(self, which: Column) -> dict[str, Model]:
-        """The stored models that satisfy ``which``, by version. The store gains at most one per training run."""
-        return self._collect(self._warehouse.read(MODELS).where(which))
+    def versions(self, which: Column) -> DataFrame:
+        """The ``version`` of every stored model that satisfies ``which``."""
+        return self._warehouse.read(MODELS).where(which).select("version").distinct()
+
+    def in_groups(self, which: Column) -> Iterator[dict[str, Model]]:
+        """Those models by version, ``MODELS_AT_ONCE`` at a time however many there are. The last group may be empty."""
+        remaining = self.versions(which).orderBy("version")
+        while True:
+            names = [row.version for row in remaining.take(MODELS_AT_ONCE)]
+            yield self._collect(self._warehouse.read(MODELS).where(F.col("version").isin(names)))
+            if len(names) < MODELS_AT_ONCE:
+                return
+            remaining = remaining.where(F.col("version") > names[-1])
 
     def newest(self, which: Column) -> SavedModel:
         """The greatest version among the stored models that satisfy ``which``."""

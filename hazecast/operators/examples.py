@@ -79,9 +79,14 @@ def _holdout_start(order: Ranking) -> tuple[Column, Column]:
     return start, (ts >= start) & ((ts > start) | (F.col("city") >= city))
 
 
+def is_in_latest_fifth(order: Ranking) -> Column:
+    """Whether a row, of any table, comes no earlier than the first holdout row of ``in_time_order``."""
+    return _holdout_start(order)[1]
+
+
 def latest_fifth(order: Ranking) -> DataFrame:
     """The holdout rows of ``in_time_order``, by a filter that lets the scan skip older row groups."""
-    return order.rows.where(_holdout_start(order)[1])
+    return order.rows.where(is_in_latest_fifth(order))
 
 
 class Examples:

@@ -14,10 +14,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import DAY, LOCAL_OFFSET, UTC_OFFSET, calendar_fields, micros, period_number, phase, shift
-from hazecast.operators.keyed import rows_since
-from hazecast.operators.labels import with_labels
-from hazecast.operators.readings import arrival, series_of
+from hazecast.functions.clock import DAY, LOCAL_OFFSET, UTC_OFFSET, calendar_fields, micros, period_number, phase
+from hazecast.operators.history import History, any_within, day_order
+from hazecast.operators.labels import LABEL_REACH, with_labels
+from hazecast.operators.readings import series_of
 from hazecast.operators.slices import MAX_CUTS, SLICE, Slices, in_order
 from hazecast.schema import CALENDAR_FEATURES, KEY
 from hazecast.session import materialize
@@ -110,14 +110,21 @@ def without_change_after_zero(featured: DataFrame) -> DataFrame:
     return featured.withColumn("aqi_change_rate", F.when(F.col("aqi_lag_1h") != 0, F.col("aqi_change_rate")))
 
 
-def history_around(silver: DataFrame, changed: DataFrame, reach: timedelta) -> DataFrame:
-    """The readings needed to recompute each changed city from ``reach`` before its earliest change.
+def history_around(silver: History, changed: DataFrame, neighbours: bool) -> DataFrame:
+    """The readings needed to recompute the days of the ``changed`` ones. Rows of such days have ``is_affected``.
 
-    Rows from there on have ``is_affected``. Their context is the 24 hours before, and the one reading before those.
+    With ``neighbours``, so do the days on which other rows can change: labels as far back as they reach, and features
+    until 24 hours after the next reading. The context of a day is the day before it, the last day with readings
+    before that, and with ``neighbours`` the days that its labels come from.
     """
-    starts = changed.groupBy("city").agg(shift(F.min("ts"), -reach - DAY).alias("start"))
-    needed = rows_since(silver.select("reading_id", *KEY, "aqi"), starts, arrival())
-    return needed.select(*KEY, "aqi", (F.col("ts") >= shift("start", DAY)).alias("is_affected"))
+    days, reach = silver.days_around(changed).withColumn("is_affected", F.col("is_changed")), 0
+    if neighbours:
+        reach = LABEL_REACH // DAY + 1
+        days = days.withColumn("may_hold_next", F.max("is_changed").over(day_order().rowsBetween(-1, 0)))
+        days = days.withColumn("is_affected", any_within("may_hold_next", 1, 0) | any_within("is_changed", 0, reach))
+    days = days.withColumn("is_near", any_within("is_affected", reach, 1))
+    days = days.withColumn("is_needed", F.max("is_near").over(day_order().rowsBetween(0, 1)))
+    return silver.rows_of(days.where("is_needed"), "is_affected").select("reading_id", *KEY, "aqi", "is_affected")
 
 
 def wrong_calendars(gold: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:

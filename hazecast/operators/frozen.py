@@ -1,14 +1,14 @@
 """Stuck sensors. A run is a stretch of a city's consecutive readings with one AQI, whatever the time between them."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import shift
-from hazecast.operators.keyed import rows_since
+from hazecast.operators.history import History, day_order
+from hazecast.operators.keyed import keep_last
 from hazecast.operators.readings import series_of
-from hazecast.operators.slices import Slices, by_time, in_order, max_of, row_count
+from hazecast.operators.slices import SLICE, Slices, by_time, in_order
+from hazecast.schema import KEY
+from hazecast.session import materialize
 
 # A value may come back this often before its sensor counts as stuck.
 MAX_REPEATS = 6
@@ -17,25 +17,57 @@ MAX_REPEATS = 6
 def with_run_place(rows: DataFrame) -> DataFrame:
     """Add ``run_start`` and ``run_position``, counted from 1, to the series of Silver or Gold rows.
 
-    A city's first row may already have them, to continue a run that began before these rows.
+    Rows may already have them. Those stand, and their runs continue from there.
     """
     return in_order(rows, "city", by_time(), lambda part, timelines: _with_run_place(series_of(part), timelines))
 
 
 def _with_run_place(rows: DataFrame, timelines: Slices) -> DataFrame:
-    resumed = {"run_start": F.col("ts"), "run_position": F.lit(1)}
-    if "run_start" in rows.columns:
-        resumed = {name: F.coalesce(name, fresh) for name, fresh in resumed.items()}
-    numbered = timelines.preceding(timelines.assign(rows), _index=row_count(), _previous=max_of(F.struct("ts", "aqi")))
-
-    opening = F.struct(resumed["run_start"].alias("ts"), (F.col("_index") - resumed["run_position"]).alias("base"))
-    marked = numbered.withColumn("_opening", F.when(~F.col("aqi").eqNullSafe(F.col("_previous.aqi")), opening))
-    run = F.greatest("_opening", "_earlier_opening")
-    return timelines.preceding(marked, is_distributed=True, _earlier_opening=max_of(F.col("_opening"))).select(
-        *[name for name in rows.columns if name not in resumed],
-        run["ts"].alias("run_start"),
-        (F.col("_index") - run["base"]).alias("run_position"),
+    """Place every slice's rows on their own, then lengthen the runs that began in an earlier slice."""
+    if "run_start" not in rows.columns:
+        rows = rows.withColumns({"run_start": F.lit(None).cast("timestamp"), "run_position": F.lit(None).cast("long")})
+    in_slice = Window.partitionBy("city", SLICE).orderBy("ts")
+    is_placed = F.col("run_start").isNotNull()
+    indexed = timelines.distribute(timelines.assign(rows)).withColumns(
+        {"_index": F.row_number().over(in_slice), "_differs": ~F.col("aqi").eqNullSafe(F.lag("aqi").over(in_slice))}
+    )
+    opening = F.struct(
+        F.coalesce("run_start", "ts").alias("start"),
+        (F.col("_index") - F.coalesce("run_position", F.lit(1))).alias("base"),
+        ((F.col("_index") == 1) & ~is_placed).alias("may_continue"),
     )
+    opens = (F.col("_index") == 1) | F.col("_differs") | is_placed
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = indexed.withColumn("_run", F.last(F.when(opens, opening), ignorenulls=True).over(so_far)).withColumns(
+        {"run_start": F.col("_run.start"), "run_position": F.col("_index") - F.col("_run.base")}
+    )
+    if timelines.is_split:
+        earlier = F.when(F.col("_run.may_continue"), F.col("_carried"))
+        placed = placed.join(F.broadcast(_carried_runs(placed)), ["city", SLICE], "left").withColumns(
+            {
+                "run_start": F.coalesce(earlier["start"], "run_start"),
+                "run_position": F.col("run_position") + F.zeroifnull(earlier["length"]),
+            }
+        )
+    return placed.select(*rows.columns)
+
+
+def _carried_runs(placed: DataFrame) -> DataFrame:
+    """Per slice whose first row continues a run, the ``start`` of that run and its ``length`` before the slice."""
+    slices = placed.groupBy("city", SLICE).agg(
+        F.min_by("aqi", "_index").alias("first_aqi"),
+        F.max_by("_run.may_continue", "_index").alias("is_one_run"),
+        *[F.max_by(name, "_index").alias(name) for name in ("aqi", "run_start", "run_position")],
+    )
+    timeline = Window.partitionBy("city").orderBy(SLICE)
+    slices = slices.withColumns(
+        {"continues": F.col("first_aqi") == F.lag("aqi").over(timeline), "total": F.sum("run_position").over(timeline)}
+    )
+    opening = F.struct(F.col("run_start").alias("start"), (F.col("total") - F.col("run_position")).alias("base"))
+    opened = F.when(F.col("continues") & F.col("is_one_run"), None).otherwise(opening)
+    slices = slices.withColumn("last_run", F.last(opened, ignorenulls=True).over(timeline))
+    last_run = F.struct("last_run.start", (F.col("total") - F.col("last_run.base")).alias("length"))
+    return slices.select("city", SLICE, F.when(F.col("continues"), F.lag(last_run).over(timeline)).alias("_carried"))
 
 
 def is_frozen(max_repeats: int = MAX_REPEATS) -> Column:
@@ -58,13 +90,32 @@ def frozen_episodes(placed: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFr
     )
 
 
-def revised_run_places(placed: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The run places of newly ``arrived`` rows and of the already ``placed`` rows that they can affect.
+def frozen_counts(placed: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Per city, the rows of ``with_run_place`` that a cleanup would have ``removed``."""
+    return placed.groupBy("city").agg(F.count_if(is_frozen(max_repeats)).alias("removed"))
+
+
+def revised_run_places(placed: History, arrived: DataFrame) -> DataFrame:
+    """The materialized run places of newly ``arrived`` rows, and of the already ``placed`` rows whose place changes.
 
-    Each city resumes from its last row before the earliest arrival, whose place still holds.
+    A city resumes on its last day before each arrival, whose places still hold, and is followed for a few days after.
+    Only if places still change on the last of those is it followed further.
     """
-    stored = placed.withColumn("_is_new", F.lit(False))
-    known = stored.unionByName(arrived.withColumn("_is_new", F.lit(True)), allowMissingColumns=True)
-    starts = arrived.groupBy("city").agg(shift(F.min("ts"), -timedelta.resolution).alias("start"))
-    still_true = {name: F.when(F.col("ts") <= F.col("start"), F.col(name)) for name in ("run_start", "run_position")}
-    return with_run_place(rows_since(known, starts, "_is_new").withColumns(still_true).select(*placed.columns))
+    new = arrived.withColumn("_is_new", F.lit(True))
+
+    def read(days) -> DataFrame:
+        return placed.read(days).withColumn("_is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+    place, ahead = F.struct("run_start", "run_position"), 2
+    while True:
+        frames = {"is_needed": (-ahead, 1), "is_open": (-ahead, 0), "is_followed": (1 - ahead, 1)}
+        days = placed.days_around(arrived).withColumns(
+            {name: F.max("is_changed").over(day_order().rowsBetween(*frame)) for name, frame in frames.items()}
+        )
+        rows = placed._replace(read=read).rows_of(days.where("is_needed"), "is_open", "is_followed")
+        forgotten = {name: F.when(~F.col("is_open"), F.col(name)) for name in ("run_start", "run_position")}
+        rows = materialize(keep_last(rows, KEY, "_is_new").withColumns({"_before": place, **forgotten}))
+        revised = materialize(with_run_place(rows).where(place != F.col("_before")))
+        if revised.where(~F.col("is_followed")).isEmpty():
+            return revised.select(*arrived.columns, "run_start", "run_position")
+        ahead *= 4

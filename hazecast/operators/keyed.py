@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import DAY, micros
 from hazecast.operators.slices import SLICE, Slices, max_of, with_preceding
 from hazecast.session import materialize
 
@@ -53,40 +52,23 @@ def only_cities(rows: DataFrame, cities: Sequence[str] | None) -> DataFrame:
     return rows if cities is None else rows.where(F.col("city").isin(list(cities)))
 
 
-def join_by_city(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a table with a few rows per city to one with any number; ``how`` is an inner or left join type.
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table with a few rows per ``key`` to one with any number; ``how`` is an inner or left join type.
 
-    The lookup is computed once and measured. A small one is broadcast. Otherwise each busy city's rows are salted
-    over as many slices as they need, and only those cities' lookup rows are repeated.
+    The lookup is computed once and measured. A small one is broadcast. Otherwise each busy key's rows are salted
+    over as many slices as they need, and only those keys' lookup rows are repeated.
     """
     lookup = materialize(lookup)
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(lookup), "city", how)
-    salts = Slices("city", [F.xxhash64(*rows.columns)], measured=rows)
-    on = ["city", SLICE] if salts.is_split else ["city"]
+        return rows.join(F.broadcast(lookup), key, how)
+    salts = Slices(key, [F.xxhash64(*rows.columns)], measured=rows)
+    on = [key, SLICE] if salts.is_split else [key]
     return salts.assign(rows).join(salts.replicate(lookup).hint("merge"), on, how).drop(SLICE)
 
 
-def rows_since(rows: DataFrame, starts: DataFrame, revision: Column | str) -> DataFrame:
-    """For each city of ``starts``, its rows after its ``start`` and its last row at or before that, however old.
-
-    Of rows with one time, the greatest ``revision`` counts. Other cities are never shuffled, and older rows collapse
-    while they are read. The time before the earliest start is searched only if some city had been silent until then.
-    """
-
-    def collapse(candidates: DataFrame, cities: DataFrame) -> DataFrame:
-        slotted = join_by_city(candidates, cities).withColumn("_slot", F.greatest("ts", "start"))
-        return materialize(keep_last(slotted, ["city", "_slot"], "ts", revision).drop("_slot"))
-
-    starts = materialize(starts)
-    earliest = starts.select(F.min(F.unix_micros("start"))).first()[0] or 0
-    is_recent = F.col("ts") >= F.timestamp_micros(F.lit(earliest - micros(DAY)))
-    recent = collapse(rows.where(is_recent), starts)
-    if rows.where(~is_recent).isEmpty():
-        return recent
-    silent = starts.join(recent.where(F.col("ts") <= F.col("start")), "city", "left_anti")
-    return recent.unionByName(collapse(rows.where(~is_recent), silent))
+def join_by_city(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    return join_lookup(rows, lookup, "city", how)
 
 
 def join_as_of(probes: DataFrame, at: str, probe_id: Column, history: DataFrame, key: str | None) -> DataFrame:

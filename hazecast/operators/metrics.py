@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import date_at
 from hazecast.schema import CANDIDATES, HOLDOUT_METRICS, HORIZONS, LABELS, MEASURES, PREDICTIONS
+from hazecast.session import materialize
 
 CANDIDATE_KEY = ("run_id", "model_type")
+# The standard errors that a margin must exceed: the two-sided 95% point of the normal distribution.
+CLEAR_STANDARD_ERRORS = 1.96
 ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -99,6 +103,53 @@ def leaderboard(scores: DataFrame) -> DataFrame:
     )
 
 
+def margins(predictions: DataFrame) -> DataFrame:
+    """For every ``leader`` and worse ``rival`` of a run, their ``margin`` and whether it ``is_clear``.
+
+    Its ``std_error`` is the jackknife's, leaving out one of the test ``days`` at a time; null where that would empty a
+    horizon. The predictions are read once, into sums per candidate and day.
+    """
+    error = F.col("predicted") - F.col("actual")
+    squares = {horizon: F.when(F.col("horizon") == horizon, error * error) for horizon in HORIZONS}
+    tested = holdout_rows(predictions).where(F.col("horizon").isin(*HORIZONS))
+    daily = tested.groupBy(*CANDIDATE_KEY, date_at("ts").alias("day")).agg(
+        *[F.count(square).alias(f"n{horizon}") for horizon, square in squares.items()],
+        *[F.zeroifnull(F.sum(square)).alias(f"sum{horizon}") for horizon, square in squares.items()],
+    )
+
+    def score(*frames: tuple[int, int]) -> Column:
+        """Other days are added up rather than one subtracted, which would cancel digits where it dominates."""
+
+        def total(name: str) -> Column:
+            days = Window.partitionBy(*CANDIDATE_KEY).orderBy("day")
+            return sum(F.zeroifnull(F.sum(name).over(days.rowsBetween(*frame))) for frame in frames)
+
+        return sum(F.sqrt(F.try_divide(total(f"sum{day}"), total(f"n{day}"))) for day in HORIZONS) / len(HORIZONS)
+
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    scored = daily.withColumns({"avg_rmse": score((first, last)), "without": score((first, -1), (1, last))})
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "without"))).alias("without")
+    ranked = leaderboard(scored.groupBy(*CANDIDATE_KEY).agg(F.max("avg_rmse").alias("avg_rmse"), by_day))
+    candidates = materialize(ranked.select("run_id", F.struct("model_type", "position", "avg_rmse", "without")))
+
+    pairs = candidates.toDF("run_id", "leader").join(candidates.toDF("run_id", "rival"), "run_id")
+    days = F.array_union(F.map_keys("leader.without"), F.map_keys("rival.without"))
+    rows = pairs.where("leader.position < rival.position").withColumn("day", F.explode(days))
+    leader, rival = (
+        F.when(F.map_contains_key(side.without, F.col("day")), side.without[F.col("day")]).otherwise(side.avg_rmse)
+        for side in (F.col("leader"), F.col("rival"))
+    )
+    spread = F.when(F.count(rival - leader) == F.count("*"), F.stddev_pop(rival - leader) * F.sqrt(F.count("*") - 1))
+    names = [F.col(f"{side}.model_type").alias(side) for side in ("leader", "rival")]
+    result = rows.groupBy("run_id", *names).agg(
+        F.count("*").cast("int").alias("days"),
+        F.max(F.col("rival.avg_rmse") - F.col("leader.avg_rmse")).alias("margin"),
+        spread.alias("std_error"),
+    )
+    is_clear = F.col("margin") > CLEAR_STANDARD_ERRORS * F.col("std_error")
+    return result.withColumn("is_clear", F.coalesce(is_clear, F.lit(False)))
+
+
 def error_quantiles(predictions: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Sketched quantiles of the absolute error, per candidate and horizon."""
     distance = F.abs(F.col("predicted") - F.col("actual"))

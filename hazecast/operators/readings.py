@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.bands import alert_level
 from hazecast.functions.clock import DAY, HOUR, LOCAL_OFFSET, date_at, is_older, shift
-from hazecast.operators.keyed import join_by_city, keep_first, keep_last, newest_per_city
+from hazecast.operators.keyed import join_by_city, keep_first, keep_last
 from hazecast.operators.slices import max_of, with_preceding
 from hazecast.schema import KEY, READING_COLUMNS
 
@@ -17,7 +17,7 @@ CONTEXT_READINGS = 30
 
 
 def arrival() -> Column:
-    """The order in which Silver rows arrived. Rows that a job derived have no id and yield to any that has one."""
+    """The order in which Silver rows arrived. A row without an id yields to any that has one."""
     return F.coalesce("reading_id", F.lit(-(2**63)))
 
 
@@ -36,10 +36,14 @@ def first_readings(silver: DataFrame) -> DataFrame:
     return keep_first(silver, KEY, arrival(), removed=F.count("*") - 1)
 
 
-def recent_context(readings: DataFrame, limit: int = CONTEXT_READINGS) -> DataFrame:
-    """Each city's newest readings, numbered from the oldest of them."""
-    position = F.row_number().over(Window.partitionBy("city").orderBy("ts"))
-    return newest_per_city(readings, limit).select(position.alias("position"), *READING_COLUMNS)
+def recent_context(silver: DataFrame, limit: int = CONTEXT_READINGS) -> DataFrame:
+    """Each city's newest ``current_readings``, numbered from the oldest of them.
+
+    The newest times are picked before repeats are resolved, because Spark applies that limit ahead of the shuffle.
+    """
+    city = Window.partitionBy("city")
+    newest = silver.withColumn("age", F.dense_rank().over(city.orderBy(F.desc("ts")))).where(F.col("age") <= limit)
+    return current_readings(newest).select(F.row_number().over(city.orderBy("ts")).alias("position"), *READING_COLUMNS)
 
 
 def latest_conditions(silver: DataFrame, now: datetime, stale_after: timedelta = STALE_READING_AGE) -> DataFrame:

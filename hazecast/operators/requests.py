@@ -30,6 +30,11 @@ def servable_cities(saved: SavedModel, answers: DataFrame) -> DataFrame:
 
 def with_outcome(calls: DataFrame, saved: SavedModel, cities: DataFrame) -> DataFrame:
     """Add each forecast request's ``outcome`` and ``http_status``, and its row of ``servable_cities``."""
+    return class_outcomes(join_by_city(calls, cities.where(F.col("city") != ""), "left"), saved)
+
+
+def class_outcomes(joined: DataFrame, saved: SavedModel) -> DataFrame:
+    """Add ``outcome`` and ``http_status`` to cities that were left-joined to ``servable_cities``."""
     outcome = (
         F.when(F.col("city") == "", "blank")
         .when(F.lit(saved.version is None), "no_model")
@@ -37,7 +42,7 @@ def with_outcome(calls: DataFrame, saved: SavedModel, cities: DataFrame) -> Data
         .when(~F.col("has_data"), "no_data")
         .otherwise("ok")
     )
-    classed = join_by_city(calls, cities.where(F.col("city") != ""), "left").withColumn("outcome", outcome)
+    classed = joined.withColumn("outcome", outcome)
     status = F.coalesce(*[F.when(F.col("outcome") == name, code) for name, code in HTTP_STATUS.items()])
     return classed.withColumn("http_status", status)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import date_at, is_older
 from hazecast.operators.cleaning import DOCUMENT, is_accepted, open_responses, with_document
-from hazecast.operators.keyed import keep_last
+from hazecast.operators.keyed import join_lookup, keep_last
 from hazecast.operators.readings import STALE_READING_AGE
 from hazecast.schema import POLL_ORDER
 
@@ -26,9 +26,11 @@ def _status() -> Column:
 
 
 def latest_status(responses: DataFrame) -> DataFrame:
-    """Class every station by its latest response. Only that response is parsed."""
+    """Class every station by its latest response. That is picked without the bodies, and only its own is parsed."""
     polled = responses.where(F.col("station_id").isNotNull()).select("station_id", *POLL_ORDER, "body")
-    classed = with_document(keep_last(polled, ["station_id"], *POLL_ORDER), "body").withColumn("status", _status())
+    winners = keep_last(polled.drop("body"), ["station_id"], *POLL_ORDER).select("response_id")
+    latest = join_lookup(polled, winners, "response_id", "left_semi")
+    classed = with_document(latest, "body").withColumn("status", _status())
     is_active = F.col("status") == "active"
     return classed.select(
         "station_id",
@@ -37,7 +39,7 @@ def latest_status(responses: DataFrame) -> DataFrame:
         F.when(F.col("status").isin("active", "no_aqi"), _DATA["city"]["name"].string()).alias("station_name"),
         F.when(is_active, _DATA["aqi"].number()).alias("aqi"),
         F.when(is_active, _DATA["time"]["iso"].string()).alias("updated"),
-    )
+    ).distinct()
 
 
 def daily_uptime(responses: DataFrame) -> DataFrame:

@@ -71,13 +71,18 @@ def _holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 def rescore_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored model's error on the same current holdout, since registry scores cover different periods."""
-    models = ModelStore(Warehouse.scratch(spark, folder)).models(F.lit(True))
-    return compare_versions(_holdout(spark, folder), models, read_table(spark, folder, ENCODERS))
+    store = ModelStore(Warehouse.scratch(spark, folder))
+    return compare_versions(_holdout(spark, folder), store, F.lit(True), read_table(spark, folder, ENCODERS))
 
 
 def boosting_round_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout error of the stored boosted models after each tree, to see where more trees stop helping."""
     entries = read_table(spark, folder, REGISTRY)
     boosted = entries.where(F.col("model_type").isin("boosted_depthwise", "boosted_histogram")).select("version")
-    models = ModelStore(Warehouse.scratch(spark, folder)).models(F.col("version").isin(boosted))
-    return boosting_curves(_holdout(spark, folder), models, read_table(spark, folder, ENCODERS))
+    store, is_boosted = ModelStore(Warehouse.scratch(spark, folder)), F.col("version").isin(boosted)
+    return boosting_curves(_holdout(spark, folder), store, is_boosted, read_table(spark, folder, ENCODERS))
+
+
+def margin_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the margin between each two candidates of a run is real, or may be the noise of a few test days."""
+    return metrics.margins(read_table(spark, folder, BACKTESTS))

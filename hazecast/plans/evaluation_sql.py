@@ -99,3 +99,23 @@ FROM (
         sum(term) OVER (PARTITION BY gold_id, version, horizon ORDER BY tree) AS predicted
     FROM ({terms_of("FROM holdout")}) JOIN holdout USING (gold_id, version))
 WHERE tree >= 0 GROUP BY ALL"""
+
+JACKKNIFED_MARGINS = f"""
+WITH tested AS (
+    SELECT *, {wall_time("ts")}::DATE AS test_day FROM {_SCORABLE} AND fold IS NULL AND horizon IN (1, 2, 3)),
+pairs AS (
+    SELECT run_id, one.model_type AS leader, other.model_type AS rival, other.avg_rmse - one.avg_rmse AS margin
+    FROM ({LEADERBOARD}) one JOIN ({LEADERBOARD}) other USING (run_id) WHERE one.position < other.position),
+omissions AS (
+    SELECT DISTINCT pairs.*, test_day AS omitted FROM pairs JOIN tested USING (run_id)
+    WHERE model_type IN (leader, rival)),
+errors AS (
+    SELECT run_id, leader, rival, omitted, model_type, horizon, {_RMSE} AS rmse
+    FROM omissions JOIN tested USING (run_id) WHERE model_type IN (leader, rival) AND test_day != omitted GROUP BY ALL),
+recomputed AS (
+    SELECT run_id, leader, rival, omitted, sum(if(model_type = rival, rmse, -rmse)) / 3 AS other_margin
+    FROM errors GROUP BY ALL HAVING count(*) = 6)
+SELECT run_id, leader, rival, count(*)::INT AS days, margin,
+    CASE WHEN count(other_margin) = count(*) THEN stddev_pop(other_margin) * sqrt(count(*) - 1) END AS std_error,
+    coalesce(margin > 1.96 * std_error, false) AS is_clear
+FROM omissions LEFT JOIN recomputed USING (run_id, leader, rival, omitted) GROUP BY run_id, leader, rival, margin"""

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.jobs import gold
-from hazecast.jobs.backfill import backfill
+from hazecast.jobs.backfill import backfill, preview_backfill
 from hazecast.operators.coverage import BACKFILL_DAYS
 from hazecast.operators.features import with_features
 from hazecast.operators.keyed import with_merge_action
 from hazecast.operators.labels import label_sources
 from hazecast.operators.readings import current_readings, with_lateness
-from hazecast.schema import BACKFILL_REPORT, GOLD, KEY, SILVER
+from hazecast.schema import GOLD, KEY, SILVER
 from hazecast.session import materialize, scratch_folder
 from hazecast.sources.export import export_series
 from hazecast.sources.inputs import read_table
@@ -62,9 +62,7 @@ def backfill_counts(
     spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = BACKFILL_DAYS
 ) -> DataFrame:
     """Per city, how many Gold rows the backfill saves, and how many it skips for want of history or labels."""
-    warehouse = Warehouse.scratch(spark, folder)
-    backfill(warehouse, end, days)
-    return warehouse.read(BACKFILL_REPORT)
+    return preview_backfill(Warehouse.scratch(spark, folder), end, days)
 
 
 def label_maturation(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,3 +86,8 @@ def calendar_zone_repair(spark: SparkSession, folder: str) -> DataFrame:
 def layer_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export each city's Gold AQI series as text in time order; the rows exported."""
     return export_series(read_table(spark, folder, GOLD), scratch_folder(spark))
+
+
+def hourly_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return every city's series on an hourly grid, carrying a reading forward for up to six hours."""
+    return gold.resample(Warehouse.scratch(spark, folder))

@@ -5,7 +5,9 @@ from hazecast.plans.shared_sql import (
     CURRENT_SILVER,
     DAY,
     HAS_LABELS,
+    HOUR,
     MINUTE,
+    POLLUTANTS,
     calendar,
     gold_of,
     history_of,
@@ -79,3 +81,13 @@ SELECT city, row_number() OVER (PARTITION BY city ORDER BY ts) AS position,
     replace(strftime({wall_time("ts")}, '%Y-%m-%dT%H:%M:%S.%fZ'), '.000000', '') AS ts_utc,
     replace(strftime({wall_time("ts", 5)}, '%Y-%m-%dT%H:%M:%S.%f+05:00'), '.000000', '') AS ts_local, aqi
 FROM gold_features"""
+
+HOURLY_SERIES = f"""
+WITH series AS (
+    SELECT *, epoch_us(ts) AS instant, (epoch_us(ts) + {HOUR - 1}) // {HOUR} AS slot FROM ({CURRENT_SILVER})),
+slots AS (SELECT city, unnest(generate_series(min(slot), max(slot))) AS slot FROM series GROUP BY city)
+SELECT slots.city, make_timestamptz(slots.slot * {HOUR}) AS ts, source.ts AS source_ts,
+    (SELECT count(*) FROM series WHERE series.city = slots.city AND series.slot = slots.slot) AS readings,
+    aqi, {POLLUTANTS}
+FROM slots ASOF JOIN series source ON slots.city = source.city AND slots.slot * {HOUR} >= source.instant
+WHERE slots.slot * {HOUR} - source.instant <= {6 * HOUR}"""

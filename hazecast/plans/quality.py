@@ -1,15 +1,22 @@
 """The state and the quality of the readings: duplicates, stuck sensors, gaps and health bands."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazecast.functions.clock import date_at
+from hazecast.jobs import cleanup
+from hazecast.jobs.audit import audit_layers
 from hazecast.jobs.cleanup import remove_duplicate_readings, remove_frozen_rows
+from hazecast.jobs.ingest import clean_bronze
 from hazecast.operators import coverage, readings
-from hazecast.operators.frozen import frozen_episodes, with_run_place
+from hazecast.operators.frozen import frozen_counts, frozen_episodes, with_run_place
 from hazecast.plans.features import BACKFILL_END
-from hazecast.schema import GOLD, READING_COLUMNS, SILVER, STATIONS
+from hazecast.schema import BRONZE, GOLD, KEY, READING_COLUMNS, SILVER, STATIONS
+from hazecast.session import run_together
 from hazecast.sources.inputs import read_table
+from hazecast.sources.table import Table
 from hazecast.sources.warehouse import Warehouse
 
 # The moment at which the age of readings is measured, unless the caller names another.
@@ -30,7 +37,7 @@ def frozen_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 
 def frozen_cleanup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per city, how many Gold rows the cleanup of stuck sensors removes."""
-    return remove_frozen_rows(Warehouse.scratch(spark, folder))
+    return frozen_counts(with_run_place(read_table(spark, folder, GOLD)))
 
 
 def frozen_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +73,7 @@ def profile_fill(
 
 def recent_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's newest 30 readings, oldest first."""
-    return readings.recent_context(readings.current_readings(read_table(spark, folder, SILVER)))
+    return readings.recent_context(read_table(spark, folder, SILVER))
 
 
 def current_conditions(spark: SparkSession, folder: str, now: datetime = READINGS_CLOCK) -> DataFrame:
@@ -77,3 +84,30 @@ def current_conditions(spark: SparkSession, folder: str, now: datetime = READING
 def daily_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How each city's readings of a local day spread over the health bands."""
     return readings.band_counts(readings.current_readings(read_table(spark, folder, SILVER)))
+
+
+def layer_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and day, the keys of each layer and those that are repeated, missing, orphaned or in disagreement."""
+    return audit_layers(Warehouse.scratch(spark, folder))
+
+
+def _space_used(table: Table, layer: str) -> DataFrame:
+    """Per day, what reading the table gives beside the rows in all its files."""
+    files = table.spark.read.schema(table.layout.schema).parquet(f"{table.path}/data", recursiveFileLookup=True)
+    rows = table.read().select(*KEY, "aqi").unionByName(files.select("ts"), allowMissingColumns=True)
+    return rows.groupBy(F.lit(layer).alias("layer"), date_at("ts").alias("reading_date")).agg(
+        F.count("city").alias("live_rows"),
+        F.countDistinct("city").alias("cities"),
+        F.sum("aqi").alias("aqi_sum"),
+        F.count_if(F.col("city").isNull()).alias("stored_rows"),
+    )
+
+
+def reclaim_space(spark: SparkSession, folder: str) -> DataFrame:
+    """Store, reclean and clean up Silver and Gold, and free what that replaced; per day, the rows live and stored."""
+    warehouse = Warehouse.scratch(spark, folder)
+    silver, gold = warehouse.silver, warehouse.gold
+    run_together(spark, lambda: silver.overwrite(silver.read()), lambda: gold.overwrite(gold.read()))
+    run_together(spark, lambda: clean_bronze(warehouse, warehouse.read(BRONZE)), lambda: remove_frozen_rows(warehouse))
+    cleanup.reclaim_space(warehouse, [SILVER, GOLD], timedelta(0))
+    return _space_used(silver, "silver").union(_space_used(gold, "gold"))

@@ -1,5 +1,6 @@
 """The results of the ``quality`` queries as DuckDB SQL."""
 
+from hazecast.plans.feed_sql import CLEAN_READINGS, MERGED_SILVER
 from hazecast.plans.shared_sql import CURRENT_SILVER, HOUR, MINUTE, POLLUTANTS, band, history_of, runs_of, wall_time
 
 FIRST_ARRIVALS = """
@@ -74,3 +75,29 @@ FROM (
     SELECT city, {wall_time("ts", 5)}::DATE AS local_date, {band("aqi")} AS alert_level, count(*) AS readings,
         max(aqi) AS max_aqi
     FROM ({CURRENT_SILVER}) GROUP BY ALL)"""
+
+_VALUES = f"SELECT city, ts, [aqi, {POLLUTANTS}]"
+AUDIT_COUNTS = f"""
+SELECT city, {wall_time("ts")}::DATE AS reading_date,
+    count(raw_data) AS bronze_keys, count(stored) AS silver_keys, count(gold_aqi) AS gold_keys,
+    coalesce(sum(copies - 1), 0)::BIGINT AS silver_repeats,
+    count(raw_data) FILTER (cleaned IS NULL) AS rejected,
+    count(cleaned) FILTER (stored IS NULL) AS silver_missing,
+    count(cleaned) FILTER (stored IS NOT NULL AND stored IS DISTINCT FROM cleaned) AS silver_differs,
+    count(stored) FILTER (raw_data IS NULL) AS silver_orphans,
+    count(stored) FILTER (gold_aqi IS NULL) AS gold_missing,
+    count(*) FILTER (gold_aqi != stored[1]) AS gold_differs,
+    count(gold_aqi) FILTER (stored IS NULL) AS gold_orphans
+FROM (SELECT DISTINCT * FROM bronze_readings)
+    FULL JOIN (SELECT DISTINCT * FROM ({_VALUES} AS cleaned FROM ({CLEAN_READINGS}))) USING (city, ts)
+    FULL JOIN ({_VALUES} AS stored FROM ({CURRENT_SILVER})) USING (city, ts)
+    FULL JOIN (SELECT city, ts, count(*) AS copies FROM silver_readings GROUP BY ALL) USING (city, ts)
+    FULL JOIN (SELECT city, ts, aqi AS gold_aqi FROM gold_features) USING (city, ts)
+GROUP BY ALL"""
+
+ROWS_LEFT_STORED = f"""
+SELECT layer, {wall_time("ts")}::DATE AS reading_date, count(*) AS live_rows, count(DISTINCT city) AS cities,
+    sum(aqi)::BIGINT AS aqi_sum, count(*) AS stored_rows
+FROM (SELECT 'silver' AS layer, city, ts, aqi FROM ({MERGED_SILVER})
+    UNION ALL SELECT 'gold', city, ts, aqi FROM ({UNFROZEN_GOLD}))
+GROUP BY ALL"""

@@ -4,7 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.jobs.serving import bootstrap_forecasts, dispatch_alerts, publish_forecasts, publish_scored_history
+from hazecast.jobs.serving import (
+    bootstrap_forecasts,
+    dispatch_alerts,
+    publish_forecasts,
+    publish_scored_history,
+    serve_cities,
+)
 from hazecast.models.store import ModelStore, SavedModel
 from hazecast.operators import dashboard, forecasts, requests
 from hazecast.schema import GOLD, REQUESTS, RESPONSES, SILVER
@@ -90,3 +96,8 @@ def dashboard_snapshot(spark: SparkSession, folder: str, now: datetime = SERVING
 def dashboard_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every city's chart: recent history, broken at gaps, followed by its forecast."""
     return dashboard.chart_series(read_table(spark, folder, GOLD), _city_forecasts(spark, folder))
+
+
+def serve_named_city(spark: SparkSession, folder: str, city: str = " Ozmerath ") -> DataFrame:
+    """One city's three-day forecast and newest 24 readings. Case and outer white space in its name do not matter."""
+    return serve_cities(Warehouse.scratch(spark, folder), [city]).series

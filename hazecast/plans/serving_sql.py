@@ -116,3 +116,11 @@ FROM points
 UNION ALL SELECT city, 'gap', ts, NULL, NULL, NULL FROM points WHERE after_gap
 UNION ALL SELECT city, 'forecast', to_timestamp(epoch(forecast_date)), forecast_date::VARCHAR, aqi, NULL
     FROM ({FORECAST_DAYS})"""
+
+BUSIEST_CITY_SERIES = f"""
+SELECT city, 'history' AS series, row_number() OVER (ORDER BY ts DESC)::INT AS position, ts, aqi,
+    NULL::DATE AS forecast_date, NULL::VARCHAR AS alert_level
+FROM gold_features WHERE city = 'ozmerath' QUALIFY position <= 24
+UNION ALL
+SELECT city, 'forecast', horizon, as_of, aqi, forecast_date, alert_level
+FROM ({FORECAST_DAYS}) WHERE city = 'ozmerath'"""

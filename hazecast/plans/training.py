@@ -5,14 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.jobs.training import fit_and_save, train, train_per_city
+from hazecast.jobs.backfill import impute
+from hazecast.jobs.gold import merge_gold
+from hazecast.jobs.training import fit_and_save, retrain_without_imputed, train, train_per_city
 from hazecast.models.candidates import RECIPES, Contest
 from hazecast.models.linear import LINEAR_RECIPES, LinearFits
 from hazecast.models.retraining import replay_retraining
 from hazecast.models.store import ModelStore
+from hazecast.operators.coverage import BACKFILL_DAYS
 from hazecast.operators.encoding import fit_encoder, with_codes
 from hazecast.operators.examples import Examples, estimated_cutoffs, labelled, latest_fifth, readiness
 from hazecast.operators.metrics import by_horizon, error_measures
+from hazecast.plans.features import BACKFILL_END
 from hazecast.schema import GOLD, HORIZONS, KEY, LABELS, MODEL_FEATURES
 from hazecast.session import materialize, small_frame, spread
 from hazecast.sources.inputs import read_table
@@ -155,3 +159,14 @@ def per_city_ridge(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a ridge model per city; its test errors beside those of the city's mean."""
     fitted = train_per_city(Warehouse.scratch(spark, folder))
     return fitted.select("city", "horizon", "n_train", "n_test", "rmse", "naive_rmse")
+
+
+def purge_and_retrain(
+    spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = BACKFILL_DAYS
+) -> DataFrame:
+    """Impute the missing readings and purge them again; ridge's errors on real rows with and without them."""
+    warehouse = Warehouse.scratch(spark, folder)
+    impute(warehouse, end, days)
+    without_source = Warehouse(spark, warehouse.root)
+    merge_gold(without_source)
+    return retrain_without_imputed(without_source)

@@ -29,7 +29,8 @@ GOLD_COLUMNS = (*KEY, "aqi", *STORED_FEATURES, *LABELS)
 class Layout:
     """How a table is named, typed, keyed and laid out in folders.
 
-    A timestamp in ``partition_by`` partitions the table by its UTC date.
+    A timestamp in ``partition_by`` partitions the table by its UTC date. The table remembers the highest value that
+    its ``serial`` column has held.
     """
 
     name: str
@@ -37,6 +38,7 @@ class Layout:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     format: str = "parquet"
+    serial: str | None = None
 
 
 def fields(names: tuple[str, ...], sql_type: str) -> str:
@@ -71,9 +73,16 @@ SILVER = Layout(
     f"reading_id bigint, {_READING}, {fields(POLLUTANTS, 'double')}, {_LINEAGE}, is_imputed boolean",
     KEY,
     "ts",
+    serial="reading_id",
 )
-GOLD = Layout("gold_features", f"gold_id bigint, {_GOLD}", KEY, "ts")
+GOLD = Layout("gold_features", f"gold_id bigint, {_GOLD}", KEY, "ts", serial="gold_id")
 REBUILT_GOLD = Layout("rebuilt_gold", _GOLD, KEY, "ts")
+HOURLY_SERIES = Layout(
+    "hourly_readings",
+    f"city string, ts timestamp, source_ts timestamp, readings bigint, aqi int, {fields(POLLUTANTS, 'double')}",
+    KEY,
+    "ts",
+)
 
 # Models and their logs.
 RUN_LOG = Layout(
@@ -111,8 +120,9 @@ BRONZE_QUARANTINE = Layout("bronze_quarantine", "city string, ts timestamp, reas
 STALE_POLLS = Layout(
     "stale_polls", f"{_LINEAGE}, city string, ts timestamp, age_minutes bigint", ("response_id",), "fetched_at"
 )
+AUDIT_FINDINGS = Layout("audit_findings", "city string, ts timestamp, findings array<string>", KEY, "ts")
 BACKFILL_REPORT = Layout("backfill_report", "city string, saved bigint, skipped bigint", ("city",))
-CLEANUP_REPORT = Layout("cleanup_report", "city string, removed bigint", ("city",))
+CLEANUP_REPORT = Layout("cleanup_report", "run_id string, city string, removed bigint", ("run_id", "city"), "run_id")
 
 # What is served.
 FORECAST_RECORDS = Layout(

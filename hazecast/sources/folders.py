@@ -5,31 +5,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """A path's Hadoop file system, and the path as that knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -39,8 +40,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

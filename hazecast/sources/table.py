@@ -7,7 +7,7 @@ table::
     <table>/data/<write id>/part=2025-03-01/*.parquet
     <table>/index/00000002.json
 
-A stopped job leaves the table as it was, a DataFrame that was read earlier stays valid, and nothing is ever deleted.
+A stopped job leaves the table as it was, and a DataFrame that was read earlier stays valid: no write deletes anything.
 A table has one writer at a time.
 """
 
@@ -15,7 +15,8 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
-from itertools import count
+from itertools import chain, count
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +26,20 @@ from pyspark.sql.types import StructType, TimestampType
 from hazecast.functions.clock import date_at
 from hazecast.operators.keyed import keep_last
 from hazecast.schema import Layout
-from hazecast.sources import folders
+from hazecast.sources import folders, retention
 
 _PART = "part"
 _UNPARTITIONED = "all"
 
 
+class _Index(NamedTuple):
+    """The table after ``revision`` writes: the folders of every partition, and the highest serial number so far."""
+
+    revision: int
+    partitions: dict[str, list[str]]
+    highest_id: int | None = None
+
+
 class Table:
     """A table at ``path``. Until its first write it holds what ``initial`` returns; that write copies it.
 
@@ -50,11 +59,30 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
-        return self._index()[0] > 0
+        return self.revision() > 0
+
+    def revision(self) -> int:
+        """The number of writes so far. A stream writes too often for them to be listed, so this bisects."""
+
+        def is_unused(number: int) -> bool:
+            return not folders.exists(self.spark, self._index_path(number))
+
+        unused = next(2**power for power in count() if is_unused(2**power))
+        return bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+
+    def changed_since(self, revision: int) -> set[str]:
+        """The partitions that later writes have added, changed or emptied."""
+        before, now = self._index(revision).partitions, self._index().partitions
+        return {name for name in before | now if before.get(name) != now.get(name)}
+
+    def highest_id(self) -> int:
+        """No serial number that the table has ever held is above this."""
+        index = self._index()
+        return self._highest_id_in(self._rows(index, None)) if index.highest_id is None else index.highest_id
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
-        return self._rows(*self._index(), partitions)
+        return self._rows(self._index(), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to: calendar days or model versions, so few."""
@@ -64,7 +92,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._index()[0], self._write(rows))
+        self._publish(self._index(), {}, rows)
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, emptying those that it has no rows for."""
@@ -75,13 +103,13 @@ class Table:
         """Insert or replace whole rows by key.
 
         With ``newest_by``, the row that is greatest in those columns wins, be it stored or new, so ``rows`` may
-        repeat keys and batches may come in any order. A replaced row retains its stored ``keep`` columns.
+        repeat keys and batches may come in any order. A replaced row retains its ``keep`` columns unless null.
         """
 
         def merge(stored: DataFrame) -> DataFrame:
             new = self._conform(rows).withColumn("_is_new", F.lit(True))
             both = stored.withColumn("_is_new", F.lit(False)).unionByName(new)
-            retained = {name: F.min_by(name, "_is_new") for name in keep}
+            retained = {name: F.coalesce(F.min_by(name, "_is_new"), F.max(name)) for name in keep}
             return keep_last(both, self._key, *newest_by, "_is_new", **retained)
 
         self._rewrite(lambda: self.partitions_of(rows), merge)
@@ -102,27 +130,24 @@ class Table:
 
     def append_new(self, rows: DataFrame) -> None:
         """Add one row for every key that the table lacks. Stored rows are not rewritten."""
-        number, index = self._index()
-        stored = self._rows(number, index, self.partitions_of(rows) if number else None)
+        index = self._index()
+        stored = self._rows(index, self.partitions_of(rows) if index.revision else None)
         new = self._conform(rows).dropDuplicates(self._key).join(stored, self._key, "left_anti")
-        for partition, written in self._write(new if number else stored.unionByName(new)).items():
-            index.setdefault(partition, []).extend(written)
-        self._publish(number, index)
+        self._publish(index, index.partitions, new if index.revision else stored.unionByName(new))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention policy to expire while no job runs."""
-        current = {folder for held in self._index()[1].values() for folder in held}
+        current = {folder for held in self._index().partitions.values() for folder in held}
         writes = folders.names_in(self.spark, f"{self.path}/data")
         every = [folder for write in writes for folder in self._folders_of(f"data/{write}").values()]
         return [f"{self.path}/{folder}" for folder in every if folder not in current]
 
     def _rewrite(self, touched: Callable[[], Collection[str]], change: Callable[[DataFrame], DataFrame]) -> None:
-        number, index = self._index()
-        partitions = touched() if number else None
-        if number and not partitions:
-            return
-        written = self._write(change(self._rows(number, index, partitions)))
-        self._publish(number, {name: held for name, held in index.items() if name not in partitions} | written)
+        index = self._index()
+        partitions = touched() if index.revision else None
+        if partitions is None or partitions:
+            untouched = {name: held for name, held in index.partitions.items() if name not in partitions}
+            self._publish(index, untouched, change(self._rows(index, partitions)))
 
     def _partition(self) -> Column:
         column = self.layout.partition_by
@@ -141,25 +166,21 @@ class Table:
     def _index_path(self, number: int) -> str:
         return f"{self.path}/index/{number:08d}.json"
 
-    def _index(self) -> tuple[int, dict[str, list[str]]]:
-        """The number of writes so far, and the folders of every partition.
-
-        A stream writes too often for its indexes to be listed, so the last one is found by bisection.
-        """
-
-        def is_unused(number: int) -> bool:
-            return not folders.exists(self.spark, self._index_path(number))
+    def _index(self, revision: int | None = None) -> _Index:
+        revision = self.revision() if revision is None else revision
+        stored = json.loads(folders.read_text(self.spark, self._index_path(revision))) if revision else {}
+        # Release 0.1 wrote the partitions alone.
+        return _Index(revision, **stored) if "highest_id" in stored else _Index(revision, stored)
 
-        unused = next(2**power for power in count() if is_unused(2**power))
-        writes = bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
-        return writes, json.loads(folders.read_text(self.spark, self._index_path(writes))) if writes else {}
+    def _highest_id_in(self, rows: DataFrame) -> int:
+        return rows.agg(F.max(self.layout.serial)).first()[0] or 0
 
-    def _rows(self, number: int, index: dict[str, list[str]], partitions: Collection[str] | None) -> DataFrame:
-        if number == 0 and (initial := self._initial()) is not None:
+    def _rows(self, index: _Index, partitions: Collection[str] | None) -> DataFrame:
+        if index.revision == 0 and (initial := self._initial()) is not None:
             rows = self._conform(initial)
             return rows if partitions is None else rows.where(self._partition().isin(list(partitions)))
-        wanted = index if partitions is None else sorted(partitions)
-        paths = [f"{self.path}/{folder}" for partition in wanted for folder in index.get(partition, [])]
+        wanted = index.partitions if partitions is None else sorted(partitions)
+        paths = [f"{self.path}/{folder}" for partition in wanted for folder in index.partitions.get(partition, [])]
         if not paths:
             return self._conform(self.spark.range(0)).limit(0)
         return self.spark.read.schema(self._schema).format(self.layout.format).load(paths)
@@ -168,7 +189,9 @@ class Table:
         write = f"data/{uuid.uuid4().hex}"
         # Rebalancing gathers small days into few files and spreads a large day over many tasks.
         clustered = self._conform(rows).withColumn(_PART, self._partition()).hint("rebalance", *self._clustering())
-        clustered.write.partitionBy(_PART).format(self.layout.format).save(f"{self.path}/{write}")
+        # In key order, the files' statistics let a filter on one city skip nearly all of a day.
+        ordered = clustered.sortWithinPartitions(_PART, *self._key)
+        ordered.write.partitionBy(_PART).format(self.layout.format).save(f"{self.path}/{write}")
         return {partition: [folder] for partition, folder in self._folders_of(write).items()}
 
     def _clustering(self) -> list[str]:
@@ -179,5 +202,14 @@ class Table:
         names = [name for name in folders.names_in(self.spark, f"{self.path}/{write}") if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
-    def _publish(self, previous: int, index: dict[str, list[str]]) -> None:
-        folders.publish_text(self.spark, self._index_path(previous + 1), json.dumps(index, indent=1))
+    def _publish(self, previous: _Index, kept: dict[str, list[str]], rows: DataFrame) -> None:
+        """Write ``rows``, then make them and the ``kept`` folders the table."""
+        written = _Index(previous.revision + 1, self._write(rows))
+        partitions = kept | {name: kept.get(name, []) + held for name, held in written.partitions.items()}
+        highest = None
+        if self.layout.serial:
+            unseen = written._replace(partitions=partitions) if previous.highest_id is None else written
+            highest = max(self._highest_id_in(self._rows(unseen, None)), previous.highest_id or 0)
+        text = json.dumps({"partitions": partitions, "highest_id": highest}, indent=1)
+        folders.publish_text(self.spark, self._index_path(written.revision), text)
+        retention.note_write(self.path, list(chain(*written.partitions.values())), set(chain(*partitions.values())))

@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazecast.operators.history import History, city_days
 from hazecast.operators.readings import current_readings
 from hazecast.schema import BRONZE, GOLD, SILVER, Layout
 from hazecast.session import scratch_folder
@@ -38,6 +40,32 @@ class Warehouse:
     def read(self, layout: Layout) -> DataFrame:
         return self.table(layout).read()
 
+    def history(self, table: Table) -> History:
+        """A table of readings with the days on which each city has any.
+
+        Those are kept beside it, one row per city. Whichever job changed the table, only the days written since the
+        last call are read to bring them up to date.
+        """
+        layout = Layout(f"{table.layout.name}_days", "city string, days array<date>, revision bigint", ("city",))
+        directory, revision = Table(self.spark, f"{self.root}/{layout.name}", layout), table.revision()
+        if not revision:
+            return History.of(table.read())
+
+        def listed() -> DataFrame:
+            return directory.read().select("city", F.explode("days").alias("day"))
+
+        [seen] = directory.read().select("revision").first() or [0]
+        if changed := table.changed_since(seen):
+            days = listed().where(~F.col("day").cast("string").isin(changed)).union(city_days(table.read(changed)))
+            cities = days.groupBy("city").agg(F.collect_set("day").alias("days"))
+            directory.overwrite(cities.withColumn("revision", F.lit(revision)))
+        return History(listed(), table.read)
+
+    def superseded_folders(self) -> list[str]:
+        """``Table.superseded_folders`` of every table here."""
+        tables = (self.table(Layout(name, "unread int")) for name in folders.names_in(self.spark, self.root))
+        return [folder for table in tables if table.exists() for folder in table.superseded_folders()]
+
     @property
     def bronze(self) -> Table:
         return self.table(BRONZE)

@@ -56,10 +56,12 @@ def flag_frozen_rows(
     places, flags = warehouse.table(RUN_PLACES), warehouse.table(FROZEN_FLAGS)
 
     def apply(batch: DataFrame) -> None:
-        revised = materialize(revised_run_places(places.read(), batch.select("gold_id", *KEY, "aqi")))
-        places.upsert(revised)
+        revised = revised_run_places(warehouse.history(places), batch.select("gold_id", *KEY, "aqi"))
         days = places.partitions_of(revised)
-        flags.replace_partitions(days, places.read(days).where(is_frozen(max_repeats)))
+        standing = flags.read(days).join(revised, list(KEY), "left_anti")
+        # Flags come first: once the places are stored, a replay of the batch finds nothing to revise.
+        flags.replace_partitions(days, standing.unionByName(revised.where(is_frozen(max_repeats))))
+        places.upsert(revised)
 
     return start(gold, warehouse, "frozen_flags", apply, interval)
 

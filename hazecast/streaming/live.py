@@ -26,7 +26,7 @@ def track_feed_status(warehouse: Warehouse, responses: DataFrame, interval: str
 
 def refresh_forecasts(warehouse: Warehouse, gold: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep each city's forecast in step with its newest Gold row. The champion is loaded when the stream starts."""
-    champion, forecasts = ModelStore(warehouse).champion(), warehouse.table(LIVE_FORECASTS)
+    champion, forecasts = ModelStore(warehouse).champion().for_reuse(), warehouse.table(LIVE_FORECASTS)
 
     def apply(inputs: DataFrame) -> None:
         # Materializing commits the batch's state even where the join could skip reading it.

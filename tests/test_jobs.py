@@ -2,6 +2,7 @@
 
 import csv
 import json
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast import schema
-from hazecast.jobs import backfill, cleanup, gold, ingest, serving, training
+from hazecast.jobs import audit, backfill, cleanup, gold, ingest, serving, training
 from hazecast.models.linear import LINEAR_RECIPES
 from hazecast.models.portable import Model
 from hazecast.models.store import ModelStore
@@ -120,6 +121,76 @@ def test_backfill_keeps_observed_readings_and_recovers_from_a_stop(spark, wareho
     assert_same_tables(warehouse, steady, schema.SILVER, schema.GOLD, schema.BACKFILL_REPORT)
 
 
+def test_every_silver_row_has_its_own_id_after_ingest_reclean_and_backfill(spark, warehouse):
+    write_table(warehouse.source, schema.SILVER, [{"reading_id": 2, "city": "alpha", "ts": at(-100), "aqi": 5}])
+    write_table(warehouse.source, schema.BRONZE, [{"city": "gamma", "ts": at(), "raw_data": '{"aqi": 9}'}])
+    columns = ("reading_id", *schema.READING_COLUMNS)
+
+    ingest.ingest(warehouse, frame(spark, schema.RESPONSES, RESPONSES))
+    ingested = tuples(warehouse.read(schema.SILVER), *columns)
+    ingest.clean_bronze(warehouse, warehouse.read(schema.BRONZE))
+    backfill.backfill(warehouse, at(), 1, ["alpha"])
+
+    stored = tuples(warehouse.read(schema.SILVER), *columns)
+    assert [row[0] for row in stored] == list(range(2, 2 + 4 + 1 + 25))
+    assert stored[:4] == ingested
+
+
+def test_a_purge_leaves_nothing_of_the_backfill_also_after_a_stop(warehouse):
+    hours = [-400, -100, -77, -76, -28, -4, 3]
+    rows = [{"reading_id": number, "city": "a", "ts": at(hour), "aqi": 7 * number} for number, hour in enumerate(hours)]
+    write_table(warehouse.source, schema.SILVER, rows)
+    observed = warehouse.read(schema.SILVER)
+    backfill.impute(warehouse, at(), 5, ["a", "never seen"])
+    gold.merge_gold(warehouse)
+
+    with stopping_at(schema.SILVER):
+        backfill.purge_imputed(warehouse)
+    purged = backfill.purge_imputed(warehouse)
+
+    assert tuples(purged, "city", "purged") == [("a", 116), ("never seen", 121)]
+    assert_same_rows(warehouse.read(schema.SILVER), observed)
+    assert_same_rows(warehouse.read(schema.GOLD).drop("gold_id"), gold.build_gold(observed))
+    assert backfill.purge_imputed(warehouse).isEmpty()
+
+
+def test_the_audit_stores_each_faulty_key_with_its_findings(warehouse):
+    keys = [{"city": "a", "ts": at(hour), "aqi": 1, "raw_data": '{"aqi": 1}', "reading_id": hour} for hour in range(4)]
+    write_table(warehouse.source, schema.BRONZE, keys[:3])
+    write_table(warehouse.source, schema.SILVER, [*keys[:2], keys[1] | {"reading_id": 9, "aqi": 2}])
+    write_table(warehouse.source, schema.GOLD, [*keys[:2], keys[3]])
+
+    audit.audit_layers(warehouse)
+
+    assert [(row["ts"], row["findings"]) for row in records(warehouse.read(schema.AUDIT_FINDINGS), "ts")] == [
+        (at(1), ["silver_repeats", "silver_differs", "gold_differs"]),
+        (at(2), ["silver_missing"]),
+        (at(3), ["gold_orphans"]),
+    ]
+
+
+def test_an_off_grid_station_gets_labels_once_it_is_resampled(warehouse):
+    rows = [{"reading_id": step, "city": "a", "ts": at(minutes=307 * step), "aqi": step} for step in range(20)]
+    write_table(warehouse.source, schema.SILVER, rows)
+
+    assert gold.build_gold(warehouse.read(schema.SILVER)).dropna(subset="aqi_d1").isEmpty()
+    assert gold.build_gold(gold.resample(warehouse)).dropna(subset="aqi_d1").count() == 99 - 24
+
+
+def test_reclaiming_frees_only_what_this_run_wrote_and_replaced_long_enough_ago(spark, warehouse):
+    rows = [{"gold_id": day, "city": "a", "ts": at(24 * day), "aqi": 1} for day in range(2)]
+    warehouse.gold.overwrite(frame(spark, schema.GOLD, rows))
+    warehouse.gold.upsert(frame(spark, schema.GOLD, [rows[0] | {"aqi": 2}]))
+    of_another_run = Path(warehouse.gold.path, "data", "earlier", "part=2025-03-03")
+    of_another_run.mkdir(parents=True)
+
+    freed = [cleanup.reclaim_space(warehouse, [schema.GOLD], timedelta(days)).first() for days in (1, 0, 0)]
+
+    assert [(row.files, row.bytes > 0) for row in freed] == [(0, False), (1, True), (0, False)]
+    assert tuples(warehouse.read(schema.GOLD), "gold_id", "aqi") == [(0, 2), (1, 1)]
+    assert warehouse.superseded_folders() == [str(of_another_run)]
+
+
 def test_merging_gold_again_leaves_the_same_rows_and_ids(stocked):
     gold.merge_gold(stocked)
     once = stocked.read(schema.GOLD)
@@ -164,6 +235,7 @@ def test_frozen_rows_are_removed_for_the_named_cities_only(warehouse):
 
     assert tuples(first, "city", "removed") == [("a", 3), ("c", 0)]
     assert tuples(second, "city", "removed") == [("a", 0), ("c", 0)]
+    assert_same_rows(cleanup.remove_frozen_rows(warehouse, ["a", "c"], 1, run_id=first.first().run_id), first)
     assert tuples(warehouse.read(schema.GOLD).groupBy("city").count(), "city", "count") == [
         ("a", 2), ("b", 5), ("c", 5)
     ]
@@ -211,6 +283,19 @@ def test_training_promotes_the_scored_model_once_even_if_it_is_stopped(spark, st
     assert reloaded.avg_rmse == pytest.approx(entry.metrics["avg_rmse"], 1e-12)
 
 
+def test_a_better_model_of_the_same_minute_gets_the_next_free_version(stocked, warehouse):
+    warehouse.gold.overwrite(stocked.read(schema.GOLD))
+
+    for second, (name, recipe) in enumerate(LINEAR_RECIPES.items()):
+        result = training.train(warehouse, at(7, minutes=59, seconds=second), recipes={name: recipe})
+        assert tuples(result, "promoted") == [(True,)]
+
+    assert tuples(warehouse.read(schema.REGISTRY), "version", "model_type") == [
+        ("v202503030759", "naive_baseline"), ("v202503030800", "ridge")
+    ]
+    assert ModelStore(warehouse).champion().model.weights
+
+
 def test_a_worse_model_is_logged_but_not_promoted(stocked):
     result = training.train(stocked, recipes={"naive_baseline": LINEAR_RECIPES["naive_baseline"]})
 
@@ -276,6 +361,28 @@ def test_forecasts_are_published_as_one_json_record_per_city(served):
     }
 
 
+def test_forecasting_named_cities_leaves_the_records_of_others(served):
+    serving.publish_forecasts(served)
+
+    assert serving.publish_forecasts(served, ["unknown"]).isEmpty()
+    assert tuples(served.read(schema.FORECAST_RECORDS), "city") == [("d'alpha",)]
+
+
+def test_named_cities_are_answered_or_told_why_not(served):
+    answers = serving.serve_cities(served, [" D'Alpha\t", "Unknown", " "])
+
+    assert tuples(answers.outcomes, "city", "outcome") == [
+        ("", "blank"), ("d'alpha", "ok"), ("unknown", "unknown_city")
+    ]
+    assert tuples(answers.series, "city", "series", "position", "aqi") == [
+        ("d'alpha", "forecast", 1, 135),
+        ("d'alpha", "forecast", 2, 146),
+        ("d'alpha", "forecast", 3, 90),
+        ("d'alpha", "history", 1, 160),
+        ("unknown", "history", 1, 301),
+    ]
+
+
 def test_an_alert_is_sent_once_and_again_only_if_its_band_changes(spark, served):
     def dispatch_after(hour: float, aqi: int):
         served.gold.upsert(frame(spark, schema.GOLD, [{"city": "d'alpha", "ts": at(hour), "aqi": aqi}]))

@@ -6,7 +6,7 @@ import pytest
 
 from hazecast.jobs.training import fit_and_save, train_per_city
 from hazecast.operators.examples import Examples, Split, fold_splits, holdout_split
-from hazecast.plans import serving, streams_sql, training
+from hazecast.plans import quality_sql, serving, shared_sql, streams_sql, training
 from hazecast.schema import CITY_MODELS, GOLD, HORIZONS, LABELS, MODEL_FEATURES, PREDICTIONS, STORED_FEATURES
 from hazecast.sources.inputs import read_table
 from hazecast.sources.warehouse import Warehouse
@@ -125,3 +125,21 @@ def test_forecasts_from_nothing_but_the_feed(spark, awkward):
         for day in HORIZONS
     ]
     np.testing.assert_allclose([row["predicted"] for row in rows], (terms[0] + inputs @ terms[1:]).ravel(), atol=1e-7)
+
+
+def test_models_with_and_without_imputed_history_are_tested_on_the_same_real_rows(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    observed = f"SELECT city, ts, aqi FROM ({shared_sql.CURRENT_SILVER})"
+    completed = f"{observed} UNION ALL SELECT city, ts, aqi FROM ({quality_sql.IMPUTED_READINGS})"
+    mixed, real = (run_sql(folder, shared_sql.gold_of(readings)).to_pandas() for readings in (completed, observed))
+    test = brute_force.holdout(brute_force.examples(real))[1]
+
+    result = training.purge_and_retrain(spark, folder).toPandas().sort_values("horizon")
+
+    for name, built in {"mixed": mixed, "real": real}.items():
+        rows, cities = brute_force.examples(built), sorted(set(built.dropna(subset=list(LABELS)).city))
+        train = rows[[place < (test.ts.iloc[0], test.city.iloc[0]) for place in zip(rows.ts, rows.city)]]
+        errors = brute_force.mean_squared_errors("ridge", train, test.assign(city_encoded=test.city.map(cities.index)))
+        found = result[result.history == name]
+        assert set(zip(found.gold_rows, found.n_train, found.n_test)) == {(len(built), len(train), len(test))}
+        np.testing.assert_allclose(found.rmse, np.sqrt(errors), 1e-8)

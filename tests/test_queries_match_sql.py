@@ -92,6 +92,10 @@ STATED = {
     explanation.explain_sample: explanation_sql.EXPLANATION_WINDOW,
     explanation.linear_shap: explanation_sql.LINEAR_ATTRIBUTIONS,
     explanation.model_importance: explanation_sql.BUILT_IN_IMPORTANCE,
+    features.hourly_resample: features_sql.HOURLY_SERIES,
+    quality.layer_audit: quality_sql.AUDIT_COUNTS,
+    quality.reclaim_space: quality_sql.ROWS_LEFT_STORED,
+    evaluation.margin_significance: evaluation_sql.JACKKNIFED_MARGINS,
     streams.stream_ingest_layers: streams_sql.GOLD_FROM_FEED,
     streams.stream_silver_clean: streams_sql.CLEANING_COUNTS,
     streams.stream_frozen_flags: streams_sql.FROZEN_FLAGS,
@@ -176,3 +180,9 @@ def test_merged_gold_keeps_stored_ids_and_gives_new_rows_their_own(spark, awkwar
     stored = merged.where("action != 'inserted'").select("gold_id", "city", "ts")
     assert_same_rows(stored, run_sql(awkward, "SELECT gold_id, city, ts FROM gold_features"))
     assert merged.select("gold_id").dropna().distinct().count() == merged.count()
+
+
+def test_a_named_city_gets_its_readings_and_its_forecast(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+
+    assert_same_rows(serving.serve_named_city(spark, folder), run_sql(folder, serving_sql.BUSIEST_CITY_SERIES))

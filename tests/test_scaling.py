@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DAY, phase
 from hazecast.jobs.gold import build_gold
-from hazecast.models.histograms import Boosting, Stage
 from hazecast.models.kernels import Leaf, Trees
 from hazecast.operators.examples import complete, in_time_order, latest_fifth
 from hazecast.operators.features import with_features
 from hazecast.operators.keyed import BROADCAST_BYTES_SETTING, join_by_city, newest_per_city
 from hazecast.operators.slices import SLICE, SLICE_ROWS_SETTING, Slices, by_time
-from hazecast.plans import features
+from hazecast.plans import features, feed, quality
 from hazecast.schema import GOLD, SILVER
 from hazecast.session import shared_folder
 from hazecast.sources.inputs import read_table
@@ -104,6 +103,20 @@ def test_newest_rows_are_limited_before_the_shuffle(skewed, capsys):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def test_recent_readings_are_limited_before_their_only_shuffle(spark, awkward, capsys):
+    _, below_shuffle = plan_of(quality.recent_readings(spark, awkward), capsys).split("Exchange")
+
+    assert "WindowGroupLimit" in below_shuffle
+
+
+def test_sliced_runs_read_their_input_three_times_at_most(spark, awkward, as_if_huge, capsys):
+    assert plan_of(quality.frozen_runs(spark, awkward), capsys).count("FileScan") == 3
+
+
+def test_the_station_check_sorts_no_bodies(spark, awkward, capsys):
+    assert "Sort" not in plan_of(feed.station_check(spark, awkward), capsys)
+
+
 def test_the_holdout_is_a_filter_on_the_scan(spark, awkward, capsys):
     latest_fifth(in_time_order(complete(read_table(spark, awkward, GOLD)))).explain("formatted")
     plan = capsys.readouterr().out
@@ -128,12 +141,12 @@ def test_the_shared_folder_comes_from_the_session():
 
 
 def test_task_code_runs_where_the_package_is_not_installed():
-    travelling = (Trees([[Leaf(7.0, {})]], features=1), Stage(Boosting(0.1, max_depth=1), labels=1))
+    travelling = Trees([[Leaf(7.0, {})]], features=1)
     script = (
-        "import pickle, sys, numpy; sys.modules['hazecast'] = None; trees, stage = pickle.load(sys.stdin.buffer); "
-        "print(trees.outputs(numpy.ones((1, 1))).sum(), stage.is_growing)"
+        "import pickle, sys, numpy; sys.modules['hazecast'] = None; trees = pickle.load(sys.stdin.buffer); "
+        "print(trees.outputs(numpy.ones((1, 1))).sum())"
     )
 
     result = subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(travelling), capture_output=True)
 
-    assert result.stdout.split() == [b"7.0", b"True"]
+    assert result.stdout.split() == [b"7.0"]
