@@ -1,5 +1,6 @@
 """Quality rules: a document must be long enough, not repeat itself, and be distributed like prose of some language."""
 
+import string
 import unicodedata
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -24,8 +25,12 @@ _CLASS_OF_CHARACTER = {
     **dict.fromkeys(SYMBOLS, "symbol"),
 }
 _CLASS_OF_CATEGORY = {"Ll": "lower", "Lu": "upper", "Lo": "uncased", "Mn": "uncased", "Mc": "uncased", "Nd": "digit"}
+# Stands for any word without a letter or digit. It has a place in every word histogram, however rare it is.
+MARKS = ""
 _OUTER_PUNCTUATION = ".,;:!?\"'()"
 _REPEAT_WINDOW = 3
+# Roots are summed as whole numbers of this many per 1, so that the order of summing does not matter.
+_ROOT_UNITS = 10_000
 _CHUNK_BYTES = 2 * 1024 * 1024
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -53,15 +58,18 @@ class Reference(NamedTuple):
     """A language's histograms: of ``CHARACTER_CLASSES``, and of its ``common_words`` followed by all others."""
 
     lang: str | None
-    characters: list[int]
+    characters: list[float]
     common_words: list[str]
     words: list[int]
 
 
-def jensen_shannon_distance(histograms: np.ndarray, reference: Sequence[int]) -> np.ndarray:
+def _shares(histograms: np.ndarray) -> np.ndarray:
+    return histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
+
+
+def jensen_shannon_distance(histograms: np.ndarray, reference: Sequence[float]) -> np.ndarray:
     """The distance, in base 2, of each row of counts from the reference counts."""
-    own = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
-    other = np.asarray(reference) / sum(reference)
+    own, other = _shares(histograms), np.asarray(reference) / sum(reference)
 
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
@@ -110,23 +118,25 @@ def _fails_base(n_words: np.ndarray, n_repeated: np.ndarray, rules: Rules) -> np
 
 
 def _bare(words: Words) -> Words:
-    """The same words in lower case and without punctuation around them."""
-    bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _OUTER_PUNCTUATION).dictionary_encode()
+    """The same words in lower case and without punctuation around them. Those made only of marks become one word."""
+    trimmed = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _OUTER_PUNCTUATION)
+    bare = pc.if_else(pc.equal(pc.ascii_trim(trimmed, string.punctuation), ""), MARKS, trimmed).dictionary_encode()
     return Words(bare.dictionary, bare.indices.to_numpy()[words.ids], words.offsets)
 
 
 def _reference_counts(rows: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
-    """Per language, the counts of documents, words and characters among the rows that pass the base rules."""
+    """Per language, sums over the rows that pass the base rules: of documents, words, and roots of class shares."""
     words = split_words(rows["text"])
     passes = ~_fails_base(words.counts, _repeated_words(words), rules)
     characters, words = _character_histograms(rows["text"]), _bare(words)
+    roots = np.rint(_ROOT_UNITS * np.sqrt(_shares(characters))).astype(np.int64)
     langs = rows["lang"].dictionary_encode(null_encoding="encode")
     for number in np.unique(langs.indices.to_numpy()[passes]):
         is_member = passes & (langs.indices.to_numpy() == number)
         counts = np.bincount(words.ids[np.repeat(is_member, words.counts)], minlength=len(words.vocabulary))
         for kind, names, values in (
             ("total", ["documents", "words"], [is_member.sum(), counts.sum()]),
-            ("character", CHARACTER_CLASSES, characters[is_member].sum(axis=0)),
+            ("character", CHARACTER_CLASSES, roots[is_member].sum(axis=0)),
             ("word", words.vocabulary.filter(counts > 0), counts[counts > 0]),
         ):
             lang, kinds = pa.repeat(langs.dictionary[number], len(names)), pa.repeat(kind, len(names))
@@ -136,7 +146,10 @@ def _reference_counts(rows: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordB
 def learn_references(
     docs: DataFrame, rules: Rules = Rules(), common_words: int = 20, min_documents: int = 10, max_languages: int = 256
 ) -> list[Reference]:
-    """Pool the exact histograms of all documents that pass the base rules, per ``lang``. Null is a label of its own.
+    """Learn from all documents that pass the base rules, per ``lang``. Null is a label of its own.
+
+    Words are counted exactly. A character class gets the squared mean of the roots of its shares, on which the junk
+    among those documents leaves almost no trace.
 
     A label needs ``min_documents`` such documents, and the ``max_languages`` with most words get a reference, which
     bounds what is collected. Documents of other labels are still judged, like all, by the nearest reference.
@@ -149,7 +162,8 @@ def learn_references(
     rows = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty())
     counted = rows.mapInArrow(count_all, "lang string, kind string, name string, count long")
     totals = counted.groupBy("lang", "kind", "name").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("count"), "name"))
+    rank = F.row_number().over(Window.partitionBy("lang", "kind", "is_marks").orderBy(F.desc("count"), "name"))
+    totals = totals.withColumn("is_marks", F.col("name") == MARKS)
     leading = totals.withColumn("rank", rank).where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES)))
     leading = leading.where((F.col("kind") != "word") | (F.col("rank") <= common_words))
     histograms = [
@@ -160,9 +174,10 @@ def learn_references(
     usable = languages.where((F.col("total.documents") >= min_documents) & (F.col("total.words") > 0))
     references = []
     for language in usable.orderBy(F.desc("total.words"), "lang").limit(max_languages).collect():
-        names = sorted(language.word)
-        counts = [language.word[name] for name in names]
-        characters = [language.character[name] for name in CHARACTER_CLASSES]
+        names = sorted({MARKS, *language.word})
+        counts = [language.word.get(name, 0) for name in names]
+        units = _ROOT_UNITS * language.total["documents"]
+        characters = [(language.character[name] / units) ** 2 for name in CHARACTER_CLASSES]
         references.append(Reference(language.lang, characters, names, [*counts, language.total["words"] - sum(counts)]))
     return references
 

@@ -32,7 +32,7 @@ def test_a_report_equals_its_sql(spark, folder, query):
     assert_same_rows(query(spark, folder), run_sql(folder, STATED[query]))
 
 
-def test_quality_verdicts_agree_with_labels_that_they_never_saw(spark, folder):
+def test_quality_verdicts_agree_with_the_labels(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
 
     judged = queries.quality_rules(spark, folder).join(labels, "doc_id").where("NOT base_failed").collect()
