@@ -39,13 +39,20 @@ def flattened(rows: pa.Table) -> dict[str, pa.Array]:
 
 def replies_in_order(replies: pa.Table) -> dict[str, np.ndarray]:
     """A block's replies, aligned with the keys that it sent."""
-    return {name: values.to_numpy(zero_copy_only=False) for name, values in flattened(replies.sort_by("bucket")).items()}
+    arrays = flattened(replies.sort_by("bucket"))
+    return {name: values.to_numpy(zero_copy_only=False) for name, values in arrays.items()}
 
 
 class Blocks:
     """Documents stored in blocks. ``pack`` turns a chunk of their rows into arrays of the ``elements`` types."""
 
-    def __init__(self, docs: DataFrame, elements: str, pack: Callable[[pa.RecordBatch], Arrays] = lambda rows: rows):
+    def __init__(
+        self,
+        docs: DataFrame,
+        elements: str,
+        pack: Callable[[pa.RecordBatch], Arrays] = lambda rows: rows,
+        folder: str | None = None,
+    ):
         limit = min(int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(CHUNK_BYTES))), CHUNK_BYTES)
         schema = _array_schema("text_bytes long", elements)
         arrow_schema = to_arrow_schema(schema)
@@ -56,7 +63,8 @@ class Blocks:
                 columns = [lists(np.array([0, len(arrays[name])]), arrays[name]) for name in arrow_schema.names[1:]]
                 yield pa.record_batch([[pc.sum(pc.binary_length(chunk["text"])).as_py()], *columns], arrow_schema)
 
-        self.rows = stored(docs.mapInArrow(pack_all, schema).withColumn("block", F.monotonically_increasing_id()))
+        packed = docs.mapInArrow(pack_all, schema)
+        self.rows = stored(packed.withColumn("block", F.monotonically_increasing_id()), folder)
         count, text_bytes = self.rows.select(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.buckets = max(text_bytes // (BLOCKS_PER_BUCKET * limit) + 1, min(count, cores))

@@ -19,6 +19,7 @@ from hazecast.llm.frames import (
     chosen_rows,
     ids_and_texts,
     stored,
+    temporary_folder,
     text_hash,
     text_or_empty,
     write_parquet,
@@ -62,12 +63,12 @@ class DedupStream:
         """Decide on the files not seen yet and stop, or look for more at every ``interval``."""
         # A stream takes a single file only through a pattern, which matches a folder just as well.
         pattern = re.sub(r"([^/]+)$", r"{\1}", self._landing)
-        landed = self._spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        reader = self._spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", bytes_per_batch)
         # A batch's time is fixed and logged before it runs, so the first holder stays the same, also in a replay.
         holder = F.struct(F.current_timestamp().alias("arrived"), "doc_id", _locator().alias("locator"))
         # Files are keys as well: the updates of a batch then also say which files it consists of.
         keys = F.posexplode(F.array(self._digest(normalised_text()), F.col("_metadata.file_path")))
-        keyed = landed.select(holder.alias("holder"), keys.alias("is_file", "key"))
+        keyed = reader.parquet(pattern).select(holder.alias("holder"), keys.alias("is_file", "key"))
         state = keyed.groupBy("is_file", "key").agg(F.min("holder").alias("holder"))
         writer = state.writeStream.outputMode("update").foreachBatch(self._decide)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -165,6 +166,7 @@ def find_copies(spark: SparkSession, path: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    landing = scratch_folder(docs.sparkSession)
-    write_parquet(ids_and_texts(docs), landing)
-    return chosen_rows(docs, find_copies(docs.sparkSession, landing).where("kept"))
+    with temporary_folder(docs.sparkSession) as landing:
+        write_parquet(ids_and_texts(docs), landing)
+        copies = find_copies(docs.sparkSession, landing)
+    return chosen_rows(docs, copies.where("kept"))

@@ -1,10 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.session import scratch_folder, session_settings
+from hazecast.sources import folders
 
 WORD = r"[^\x20\x09-\x0D]+"
 # The largest lookup table that is broadcast, measured as JSON text.
@@ -42,10 +46,21 @@ class PerWorker[T]:
         return held["helper"]
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet in the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared space, for data as large as the corpus. It is removed at the end of the block."""
     folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, location = folders.locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet folder in the shared space, where they outlive any executor."""
+    spark = rows.sparkSession
+    folder = folder or scratch_folder(spark)
     write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -67,7 +82,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The text with null made empty, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:

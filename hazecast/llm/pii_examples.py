@@ -31,7 +31,7 @@ _ALPHABETS = {
 _EVIDENT = {
     "email": ("<w>.<w>@<w>.com", "<w>##@<w>.<w>.org", "<w> [at] <w> [dot] com", "<w>(at)<w>.de", "<w> @ <w>.net"),
     "ip": ("<n>.<n>.<n>.<n>", "2001:%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "fe80::%%%%:%%%%", "2a0#:%%%%::%%"),
-    "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "37## ###### #####", "4###.####.####.####"),
+    "card": ("4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "37## ###### #####", "4###.####.####.####"),
     "phone": (
         "+1 (###) ###-####",
         "+## ## #### ####",

@@ -29,7 +29,7 @@ WITH RECURSIVE lowered AS (
 split AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        generate_series(1, greatest(len(words) - 2, 1)), lambda at_word: array_to_string(words[at_word:at_word + 2], ' ')
+        generate_series(1, greatest(len(words) - 2, 1)), lambda place: array_to_string(words[place:place + 2], ' ')
     )) AS shingle FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 common AS (

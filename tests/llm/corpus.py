@@ -22,8 +22,8 @@ ODD_TEXTS = (
     "one",
     "One  two\n",
     " one\vtwo\f",
-    "no break     em\u0085 \n\nspace 　\n next\x1c \x00 nul",
-    "Ünï 文字 🙂 é ́ ΟΔΟΣ İ ▁ it's I'LL 12345",
+    "no\u00a0break \u00a0 \u2003 em\u0085 \n\nspace \u3000\n next\x1c \x00 nul",
+    "Ünï 文字 🙂 e\u0301 \u0301 ΟΔΟΣ İ ▁ it's I'LL 12345",
     "<|endoftext|> a<|endoftext|>b <|startoftext|><|ENDOFTEXT|>",
     "x" * 5000,
     "la " * 3000,

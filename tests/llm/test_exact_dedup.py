@@ -32,7 +32,7 @@ def land(spark, rows: list[dict], folder) -> str:
 
 def test_groups_match_brute_force_also_under_an_awkward_path(spark, tmp_path, in_many_parts):
     long_text = prose(random.Random(0), 30_000)
-    texts = ["a b", "a\t\n b", " a b", "a b ", "A b", "a b", long_text, long_text + "!", long_text, *["hot"] * 40]
+    texts = ["a b", "a\t\n b", " a b", "a b ", "A b", "a\u00a0b", long_text, long_text + "!", long_text, *["hot"] * 40]
     rows = with_odd_rows(texts)
 
     found = find_copies(spark, land(spark, rows, tmp_path / "new 100% + é"))
@@ -58,7 +58,8 @@ def test_state_survives_restarts_and_colliding_digests_lose_nothing(spark, tmp_p
 def test_a_batch_that_was_stopped_is_decided_once(spark, tmp_path):
     rows = numbered(["a", "b", "a"])
     stream = DedupStream(spark, land(spark, rows, tmp_path / "landing"), str(tmp_path / "dedup"))
-    with patch.object(folders, "publish_text", side_effect=OSError("stopped")), pytest.raises(Exception, match="stopped"):
+    failing_commit = patch.object(folders, "publish_text", side_effect=OSError("stopped"))
+    with failing_commit, pytest.raises(Exception, match="stopped"):
         stream.start().awaitTermination()
 
     stream.start().awaitTermination()

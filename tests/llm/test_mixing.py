@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.llm.mixing import Mix, mix_documents, plan_mix
-from tests.llm.corpus import documents, unordered, with_odd_rows, words_of
+from tests.llm.corpus import documents, ids_and_texts, unordered, with_odd_rows, words_of
 
 
 def sized(sizes: dict[str | None, list[int]]) -> list[dict]:
@@ -55,10 +55,12 @@ def test_a_skewed_mix_with_odd_rows_nears_its_targets_under_any_partitioning(spa
     plan = plan_mix(docs, Mix((5, 2, 1))).collect()
     mixed = mix_documents(docs.repartition(7), Mix((5, 2, 1)))
 
-    assert unordered(row[:2] for row in plan) == unordered((r.get("doc_id"), len(words_of(r.get("text")))) for r in rows)
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text in ids_and_texts(rows)]
+    assert unordered(row[:2] for row in plan) == unordered(sizes)
     assert all(row.taken == row.copies * row.size <= 3 * row.size for row in plan)
     for source in {(row.source_size, row.target) for row in plan}:
-        assert sum(row.taken for row in plan if (row.source_size, row.target) == source) == pytest.approx(source[1], 0.01)
+        taken = sum(row.taken for row in plan if (row.source_size, row.target) == source)
+        assert taken == pytest.approx(source[1], 0.01)
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(r.doc_id for r in plan for _ in range(r.copies))
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()

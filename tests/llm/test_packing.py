@@ -38,7 +38,7 @@ def test_the_search_beats_best_fit_on_its_classic_worst_case():
 
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(byte_tokenizer):
     chance = random.Random(0)
-    parts = [*" \n\t\r\x1c\x85\xa0 　 ", "  ", "a", "é", "文", "1", ".", "'s", "'", "<|endoftext|>", "🙂"]
+    parts = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\u1680", "  ", "a", "é", "文", "1", ".", "'s", "'", "<|endoftext|>", "🙂"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000)]
 
     ids, offsets = ByteLevelEncoder(byte_tokenizer).encode(pa.array(texts))

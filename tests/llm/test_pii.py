@@ -9,7 +9,13 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
-from hazecast.llm.pii import calibrated_threshold, export_trees, labelled_candidates, redact_personal_data, train_detector
+from hazecast.llm.pii import (
+    calibrated_threshold,
+    export_trees,
+    labelled_candidates,
+    redact_personal_data,
+    train_detector,
+)
 from hazecast.llm.pii_examples import planted_examples
 from hazecast.llm.pii_spans import candidate_spans, certain_spans
 from tests.llm.corpus import documents, ids_and_texts, numbered, prose, unordered, with_odd_rows

@@ -65,7 +65,10 @@ def test_tables_without_a_window(spark, rows):
     assert run(spark, rows) == brute_force(rows, 13)
 
 
-@given(st.dictionaries(st.lists(st.sampled_from(["a", "ab", "é"]), min_size=1).map(tuple), st.integers(0, 5), min_size=1))
+SUFFIXES = st.lists(st.sampled_from(["a", "ab", "é"]), min_size=1).map(tuple)
+
+
+@given(st.dictionaries(SUFFIXES, st.integers(0, 5), min_size=1))
 def test_the_tree_finds_each_suffixs_longest_match_in_an_earlier_document(leaves):
     spelled = {"".join(f"{word} " for word in words).encode(): words for words in leaves}
     ordered = [spelled[suffix] for suffix in sorted(spelled)]

@@ -25,6 +25,14 @@ def test_counts_are_the_tokenizers_own(spark, in_many_parts, rows):
     )
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    tokenizer = load_tokenizer(tokenizer_path(COUNTING_TOKENIZER))
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
+
+    assert unordered(count_tokens(docs, tokenizer)) == [(1, 5, len(tokenizer.encode("a\ufffdb")))]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark, byte_tokenizer):
     with pytest.raises(ValueError, match="white space"):
         count_tokens(documents(spark, []), byte_tokenizer)
