@@ -1,13 +1,34 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 A step is a partial aggregate and a join, never a list of a node's neighbours, so a hub of any degree is spread out.
+Before each pair of steps, every task contracts a bounded share of the edges in memory, which saves most rounds.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import stored
 
+_EDGES = pa.schema({"high": pa.int64(), "low": pa.int64()})
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by stars that connect the same nodes."""
+    edges = pa.Table.from_batches(batches, _EDGES)
+    nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    is_leaf = nodes != nodes[roots]
+    yield pa.record_batch([nodes[is_leaf], nodes[roots][is_leaf]], _EDGES)
+
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
@@ -33,11 +54,13 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("is_high = 1 AND degree > 1").count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """From two columns of linked nodes: ``node`` and ``root``, its component's lowest node, for all but the roots."""
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    edges = stored(edges.distinct())
-    while not _are_stars(edges):
-        edges = stored(_large_star(stored(_small_star(edges))).distinct())
-    return edges.toDF("node", "root")
+    edges = stored(links.toDF(*_EDGES.names))
+    while True:
+        tasks = edges.count() // edges_per_task + 1
+        edges = stored(edges.repartition(tasks).mapInArrow(_contract, "high long, low long"))
+        if tasks > 1:
+            edges = stored(_large_star(stored(_small_star(edges))).distinct())
+        if tasks == 1 or _are_stars(edges):
+            return edges.toDF("node", "root")

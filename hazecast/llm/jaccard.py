@@ -111,7 +111,8 @@ def _may_link(percent: int) -> Column:
 
 
 def _pair() -> list[Column]:
-    return [F.least("one.node", "other.node").alias("low"), F.greatest("one.node", "other.node").alias("high")]
+    ends = [F.struct(f"{side}.node", f"{side}.component") for side in ("one", "other")]
+    return [F.least(*ends).alias("low"), F.greatest(*ends).alias("high")]
 
 
 def _holder(*more: str) -> Column:
@@ -142,7 +143,7 @@ def _pivot_pairs(contested: DataFrame, percent: int) -> DataFrame:
 def _remaining_pairs(contested: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair across components that passes the filters. One of such a pair is outside the largest component."""
     tiles = F.ceil(F.col("holders") / similarity.tile_rows)
-    holders = contested.join(sets.select("node", "sketch"), "node").select(
+    holders = contested.join(broadcast_if_small(sets.select("node", "sketch")), "node").select(
         "signature",
         _holder("sketch").withField("is_minor", F.col("component") != F.col("largest.component")).alias("holder"),
         F.pmod(F.xxhash64("node"), tiles).alias("own_tile"),
@@ -163,12 +164,12 @@ def _merged(components: DataFrame, pairs: DataFrame, sets: DataFrame, percent: i
     pairs = stored(pairs.distinct())
     if pairs.isEmpty():
         return components
-    nodes = pairs.select(F.explode(F.array("low", "high")).alias("node"))
-    involved = broadcast_if_small(stored(components.join(nodes.distinct(), "node", "left_semi")))
-    wanted = sets.join(involved, "node").select("node", F.struct("component", "size", "tokens"))
-    met = pairs.join(wanted.toDF("high", "one"), "high").join(wanted.toDF("low", "other"), "low")
+    involved = broadcast_if_small(pairs.select(F.explode(F.array("low.node", "high.node")).alias("node")))
+    wanted = sets.join(involved, "node", "left_semi").select("node", F.struct("size", "tokens"))
+    met = pairs.join(wanted.toDF("one_node", "one"), F.col("high.node") == F.col("one_node"))
+    met = met.join(wanted.toDF("other_node", "other"), F.col("low.node") == F.col("other_node"))
     overlap = F.size(F.array_intersect("one.tokens", "other.tokens")).cast("long")
-    links = met.where(_is_enough(overlap, percent)).select("one.component", "other.component").toDF("one", "other")
+    links = met.where(_is_enough(overlap, percent)).select("high.component", "low.component")
     roots = connected_components(links).toDF("component", "root")
     moved = components.join(broadcast_if_small(roots), "component", "left")
     return stored(moved.select("node", F.coalesce("root", "component").alias("component")))
@@ -186,7 +187,7 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         holders, work = signatures.select(F.sum("holders"), F.sum(comparisons)).first()
         if not holders:
             return components
-        contested = postings.join(signatures, "signature")
+        contested = postings.join(broadcast_if_small(signatures), "signature")
         # Pivots are tried again as long as the remaining work is far from linear and the last ones halved it.
         if work_before and (work <= holders * similarity.tile_rows or 2 * work > work_before):
             return _merged(components, _remaining_pairs(contested, sets, similarity), sets, similarity.percent)
@@ -219,11 +220,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     carrier = F.min(F.when(F.col("sketch").isNotNull(), F.col("node")))
     nodes = stored(equal_sets.agg(carrier.alias("node"), F.min(precedence).alias("keeper")))
     sets = rows.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
-    members = nodes.join(_components(sets, similarity), "node")
+    members = nodes.join(broadcast_if_small(_components(sets, similarity)), "node")
     keepers = stored(members.groupBy("component").agg(F.min("keeper").alias("keeper")))
-    by_digest = stored(members.drop("keeper").join(keepers, "component").select("digest", "keeper"))
+    by_digest = stored(members.drop("keeper").join(broadcast_if_small(keepers), "component").select("digest", "keeper"))
     alone = rows.where(F.col("digest").isNull())
-    grouped = rows.join(by_digest, "digest").unionByName(alone, allowMissingColumns=True)
+    grouped = rows.join(broadcast_if_small(by_digest), "digest").unionByName(alone, allowMissingColumns=True)
     return grouped.select(
         "doc_id",
         F.col("size").alias("n_shingles"),

@@ -105,10 +105,11 @@ def test_frequent_tokens_are_indexed_only_in_combinations_whose_number_stays_lin
     assert frequent.keys().isdisjoint(tokens.tolist()) and len(frequent) < 6 * len(rare)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("edges_per_task", [40, 1000])
+def test_components_of_a_long_chain_and_a_hub(spark, edges_per_task):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(100, 200)), (500, 500)]
 
-    found = dict(connected_components(small_frame(spark, links, "one long, other long")).collect())
+    found = dict(connected_components(small_frame(spark, links, "one long, other long"), edges_per_task).collect())
 
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 200), 999], 100)
