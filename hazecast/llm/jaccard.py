@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.blocks import Arrays, Blocks, answer, replies_in_order
 from hazecast.llm.components import connected_components
-from hazecast.llm.frames import broadcast_if_small, chosen_rows, ids_and_texts, stored, text_hash
+from hazecast.llm.frames import broadcast_if_small, chosen_rows, ids_and_texts, stored, temporary_folder, text_hash
 from hazecast.llm.signatures import (
     SKETCH_WORDS,
     UNIQUE,
@@ -119,6 +119,12 @@ def _holder(*more: str) -> Column:
     return F.struct("node", "component", "size", "reach", *more)
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per set and signature, with every set as a component of its own."""
+    signed = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
+    return sets.select("node", "size", signed, F.col("node").alias("component"))
+
+
 def _open_signatures(postings: DataFrame) -> DataFrame:
     """The signatures that several components hold, with their ``holders``, ``largest`` component and next ``pivot``.
 
@@ -126,7 +132,9 @@ def _open_signatures(postings: DataFrame) -> DataFrame:
     the nearest to the text that a group of near copies derives from.
     """
     candidate = F.struct((F.col("size") - F.col("reach")).alias("lacking"), _holder().alias("holder"))
-    parties = postings.groupBy("signature", "component").agg(F.count("*").alias("count"), F.min(candidate).alias("best"))
+    parties = postings.groupBy("signature", "component").agg(
+        F.count("*").alias("count"), F.min(candidate).alias("best")
+    )
     signatures = parties.groupBy("signature").agg(
         F.sum("count").alias("holders"),
         F.max(F.struct("count", "component")).alias("largest"),
@@ -159,17 +167,23 @@ def _remaining_pairs(contested: DataFrame, sets: DataFrame, similarity: Similari
     return passed.select(*_pair())
 
 
-def _merged(components: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verify pairs of nodes on their whole sets, and return every node's component once the true links are added."""
-    pairs = stored(pairs.distinct())
-    if pairs.isEmpty():
-        return components
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The stored pairs whose whole sets link, with their ``jaccard`` index."""
     involved = broadcast_if_small(pairs.select(F.explode(F.array("low.node", "high.node")).alias("node")))
     wanted = sets.join(involved, "node", "left_semi").select("node", F.struct("size", "tokens"))
     met = pairs.join(wanted.toDF("one_node", "one"), F.col("high.node") == F.col("one_node"))
     met = met.join(wanted.toDF("other_node", "other"), F.col("low.node") == F.col("other_node"))
     overlap = F.size(F.array_intersect("one.tokens", "other.tokens")).cast("long")
-    links = met.where(_is_enough(overlap, percent)).select("high.component", "low.component")
+    jaccard = overlap / (F.col("one.size") + F.col("other.size") - overlap)
+    return met.where(_is_enough(overlap, percent)).select("low", "high", jaccard.alias("jaccard"))
+
+
+def _merged(components: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every node's component once the true links among some pairs are added."""
+    pairs = stored(pairs.distinct())
+    if pairs.isEmpty():
+        return components
+    links = _verified(pairs, sets, percent).select("high.component", "low.component")
     roots = connected_components(links).toDF("component", "root")
     moved = components.join(broadcast_if_small(roots), "component", "left")
     return stored(moved.select("node", F.coalesce("root", "component").alias("component")))
@@ -178,9 +192,7 @@ def _merged(components: DataFrame, pairs: DataFrame, sets: DataFrame, percent: i
 def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` of distinct signed sets."""
     components = sets.select("node", F.col("node").alias("component"))
-    signed = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
-    postings = sets.select("node", "size", signed, F.col("node").alias("component"))
-    work_before = None
+    postings, work_before = _postings(sets), None
     while True:
         signatures = _open_signatures(postings)
         comparisons = (F.col("holders") - F.col("largest.count")) * F.col("holders").cast("double")
@@ -196,6 +208,43 @@ def _components(sets: DataFrame, similarity: Similarity) -> DataFrame:
         postings, work_before = stored(rest.join(broadcast_if_small(components), "node")), work
 
 
+def _signed_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All rows; per ``digest`` of a set that may have a link, its ``node`` and first row; and those nodes' sets."""
+    if not 0 < similarity.percent <= 100:
+        raise ValueError("The similarity must be 1 to 100 percent.")
+    count, sign = partial(_count_in_block, width=similarity.shingle_words), partial(_sign_block, similarity=similarity)
+    with temporary_folder(docs.sparkSession) as folder:
+        blocks = Blocks(ids_and_texts(docs, text_hash()), "doc_id long, text string, text_hash long", folder=folder)
+        levels = answer(blocks.ask(["text"], count, "fingerprint int, documents short"), _count_in_corpus, "level byte")
+        signed = blocks.unpack(["doc_id", "text", "text_hash"], levels, sign, _SIGNED)
+        rows = stored(signed.withColumn("node", F.monotonically_increasing_id()))
+    precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_hash", "node")
+    equal_sets = rows.where(F.col("digest").isNotNull()).groupBy("digest")
+    carrier = F.min(F.when(F.col("sketch").isNotNull(), F.col("node")))
+    nodes = stored(equal_sets.agg(carrier.alias("node"), F.min(precedence).alias("keeper")))
+    return rows, nodes, rows.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The join itself: ``doc_id``, a smaller or equal ``other_id``, and their ``jaccard`` index.
+
+    Documents with equal sets are each paired with the first of them, which stands for all in every link to another
+    set. A crowd of near copies has quadratically many links; ``find_near_duplicates`` groups it without listing them.
+    Odd rows are treated as there.
+    """
+    rows, nodes, sets = _signed_sets(docs, similarity)
+    postings = _postings(sets)
+    candidates = _remaining_pairs(postings.join(_open_signatures(postings), "signature"), sets, similarity)
+    links = _verified(stored(candidates.distinct()), sets, similarity.percent)
+    for end in ("low", "high"):
+        keepers = nodes.select("node", "keeper").toDF(f"{end}_node", f"{end}_keeper")
+        links = links.join(keepers, F.col(f"{end}.node") == F.col(f"{end}_node"))
+    ids = [pick("low_keeper", "high_keeper")["doc_id"] for pick in (F.greatest, F.least)]
+    copies = rows.join(nodes.drop("node"), "digest").where("node != keeper.node")
+    copies = copies.select("doc_id", F.col("keeper.doc_id").alias("other_id"), F.lit(1.0).alias("jaccard"))
+    return copies.union(links.select(*ids, "jaccard"))
+
+
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row, with the group of documents that it is linked to, directly or through others.
 
@@ -207,19 +256,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     others. Every row is a document of its own, so repeated rows link with each other. Other columns are ignored, and
     an empty table gives no rows.
     """
-    if not 0 < similarity.percent <= 100:
-        raise ValueError("The similarity must be 1 to 100 percent.")
-    blocks = Blocks(ids_and_texts(docs, text_hash()), "doc_id long, text string, text_hash long")
-    counting = partial(_count_in_block, width=similarity.shingle_words)
-    levels = answer(blocks.ask(["text"], counting, "fingerprint int, documents short"), _count_in_corpus, "level byte")
-    signed = blocks.unpack(["doc_id", "text", "text_hash"], levels, partial(_sign_block, similarity=similarity), _SIGNED)
-    rows = stored(signed.withColumn("node", F.monotonically_increasing_id()))
-
-    precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_hash", "node")
-    equal_sets = rows.where(F.col("digest").isNotNull()).groupBy("digest")
-    carrier = F.min(F.when(F.col("sketch").isNotNull(), F.col("node")))
-    nodes = stored(equal_sets.agg(carrier.alias("node"), F.min(precedence).alias("keeper")))
-    sets = rows.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
+    rows, nodes, sets = _signed_sets(docs, similarity)
     members = nodes.join(broadcast_if_small(_components(sets, similarity)), "node")
     keepers = stored(members.groupBy("component").agg(F.min("keeper").alias("keeper")))
     by_digest = stored(members.drop("keeper").join(broadcast_if_small(keepers), "component").select("digest", "keeper"))

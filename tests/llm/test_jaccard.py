@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hazecast.llm.components import connected_components
-from hazecast.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates
+from hazecast.llm.jaccard import Similarity, drop_near_duplicates, find_near_duplicates, similar_pairs
 from hazecast.llm.signatures import parity_sketch, prefix_signatures
 from hazecast.session import small_frame
 from tests.llm.corpus import (
@@ -62,6 +62,19 @@ def test_sets_of_only_frequent_tokens_match_brute_force(spark):
     assert run(spark, rows, similarity) == brute_force(rows, similarity)
 
 
+def test_the_join_lists_every_link_between_different_sets_and_each_copy_once(spark):
+    chance = random.Random(1)
+    sets = [frozenset(chance.sample("abcdefghijkl", chance.randint(1, 11))) for _ in range(120)]
+    docs = documents(spark, [{"doc_id": doc_id, "text": " ".join(words)} for doc_id, words in enumerate(sets)])
+
+    found = similar_pairs(docs, Similarity(1, 70, (4, 64), tile_rows=8))
+
+    firsts = sorted(map(sets.index, set(sets)))
+    links = [(b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(firsts, 2)]
+    copies = [(doc_id, sets.index(words), 1.0) for doc_id, words in enumerate(sets) if doc_id not in firsts]
+    assert unordered(found) == unordered(pair for pair in links + copies if pair[2] >= 0.7)
+
+
 def test_exactly_the_threshold_links_and_one_row_of_each_group_stays(spark):
     words = [f"w{number}" for number in range(12)]
     texts = {5: words, 2: words[:11], 8: words[2:], 9: []}
@@ -92,7 +105,8 @@ def test_barely_similar_sets_share_a_signature_that_passes_the_filters(shared, p
     one, other = (prefix_signatures(tokens[own], levels[own], percent, (2, 4)) for own in members)
 
     assert max(min(one[signature], other[signature]) for signature in one.keys() & other.keys()) >= shared
-    assert np.bitwise_count((parity_sketch(tokens[members[0]]) ^ parity_sketch(tokens[members[1]])).view("u8")).sum() <= differing
+    flipped = parity_sketch(tokens[members[0]]) ^ parity_sketch(tokens[members[1]])
+    assert np.bitwise_count(flipped.view(np.uint64)).sum() <= differing
 
 
 def test_frequent_tokens_are_indexed_only_in_combinations_whose_number_stays_linear():
