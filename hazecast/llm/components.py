@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 A step is a partial aggregate and a join, never a list of a node's neighbours, so a hub of any degree is spread out.
-Before each pair of steps, every task contracts a bounded share of the edges in memory, which saves most rounds.
+Before each pair of steps, every task contracts a bounded share of the edges in memory, which saves most of them.
 """
 
 from collections.abc import Iterator

@@ -23,7 +23,6 @@ from hazecast.session import scratch_folder
 _CANDIDATES = "example long, kind string, features array<double>, label double"
 _FINDINGS = f"doc_id long, certain_spans {SPANS}, spans {SPANS}, text string"
 _CANDIDATES_AT_ONCE = 10_000
-_CANDIDATES_PER_PARTITION = 50_000
 _MARGIN_STEP = 0.02
 
 
@@ -118,10 +117,9 @@ def train_detector(
     candidates = stored(labelled_candidates(sample))
     is_held_out = F.pmod("example", F.lit(4)) == 0
     vector = array_to_vector("features").alias("features")
-    partitions = candidates.count() // _CANDIDATES_PER_PARTITION + 1
-    # Spark ML samples its split points per partition, so the layout must follow from the examples alone.
-    training = candidates.where(~is_held_out).repartition(partitions, "example").coalesce(partitions)
-    training = training.sortWithinPartitions("example", "features", "label").select(vector, "label")
+    # The sample is bounded. In one sorted partition it gives the same trees on any cluster.
+    training = candidates.where(~is_held_out).repartition(1).sortWithinPartitions("example", "features", "label")
+    training = training.select(vector, "label")
     model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0).fit(training)
 
     scored = model.transform(candidates.where(is_held_out).select("kind", vector, "label"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazecast.llm.frames import text_or_empty
+from hazecast.llm.frames import ids_and_texts
 from hazecast.llm.pii_spans import CUES, HARMLESS_CUES, Span, iban_remainder, passes_luhn
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -139,10 +139,13 @@ def _example(chance: random.Random, words: list[str]) -> dict:
 
 
 def planted_examples(docs: DataFrame, count: int = 4000, sampled_documents: int = 200, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text`` and its true ``spans``. The filler words come from ``sampled_documents`` texts."""
-    sample = docs.select(text_or_empty()).orderBy(F.xxhash64("text", F.lit(seed))).limit(sampled_documents)
+    """``count`` rows of ``text`` and its true ``spans``. Filler words come from up to ``sampled_documents`` texts."""
+    rows = ids_and_texts(docs).withColumn("lot", F.xxhash64("doc_id", "text", F.lit(seed)))
+    # Thinning first keeps what the tasks send for the limit from growing with their number.
+    thinned = rows.where(F.pmod("lot", F.lit(docs.count() // sampled_documents + 1)) == 0)
     some_words = F.slice(F.regexp_extract_all("text", F.lit(r"\p{L}{1,20}"), 0), 1, _WORDS_PER_DOCUMENT)
-    words = sorted(word for row in sample.select(some_words).collect() for word in row[0]) or ["and"]
+    sample = thinned.select("lot", some_words.alias("words")).orderBy("lot").limit(sampled_documents)
+    words = sorted(word for row in sample.collect() for word in row.words) or ["and"]
     schema = to_arrow_schema(StructType.fromDDL(EXAMPLES))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
