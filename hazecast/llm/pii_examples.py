@@ -46,14 +46,14 @@ _EVIDENT = {
         "0## #### ####",
         "0###/#######",
     ),
-    "national_id": ("###-##-####",),
+    "ssn": ("###-##-####",),
     "iban": ("DE00##################", "DE00 #### #### #### #### ##", "GB00 ^^^^ #### #### #### ##", "ES00" + "#" * 20),
     "secret": ("AKIA" + "^" * 16, "sk-" + "*" * 32, "ghp_" + "*" * 36),
 }
 # Formats that are personal data only after a word that says so.
 _AMBIGUOUS = {
     "phone": ("##########", "###-####", "### ### ###", "#### ######"),
-    "national_id": ("#########", "### ## ####"),
+    "ssn": ("#########", "### ## ####"),
     "secret": ("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 40),
 }
 # Dates, times, versions, amounts, catalogue numbers and the like.

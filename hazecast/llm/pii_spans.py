@@ -8,7 +8,7 @@ from typing import NamedTuple
 import regex
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "national_id", "iban", "secret")
+KINDS = (*CERTAIN_KINDS, "ssn", "iban", "secret")
 # No span is found in a line without one of these. The pattern suits both Python and Arrow.
 TRIGGER = r"[0-9@]|[\[({] ?(?:at|AT) ?[\])}]"
 
@@ -31,7 +31,7 @@ _LOOSE_FORMS = (
 _CERTAIN = {kind: regex.compile(form) for kind, form in _CERTAIN_FORMS.items()}
 _LOOSE = [(kind, regex.compile(form)) for kind, form in _LOOSE_FORMS]
 _NUMBER_GROUP = re.compile(r"[+(]{0,2}[0-9](?:[().\-/]{0,2}[0-9])*+\)?")
-_NUMBER_DIGITS = {"phone": range(7, 16), "card": range(13, 20), "national_id": range(9, 10)}
+_NUMBER_DIGITS = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 10)}
 _MOST_DIGITS = 19
 
 # Words that tend to come before each kind of personal data, and before numbers and codes that are none.
@@ -40,7 +40,7 @@ CUES = {
     "ip": ("ip", "host", "address", "client", "login", "server"),
     "card": ("card", "visa", "mastercard", "credit", "carte", "karte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
-    "national_id": ("ssn", "social", "taxpayer", "passport"),
+    "ssn": ("ssn", "social", "taxpayer", "passport"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
     "secret": ("token", "key", "secret", "password", "bearer", "apikey"),
 }
@@ -135,7 +135,7 @@ def _is_well_formed(kind: str, text: str) -> bool:
     forms = {
         "email": rf".*{_AT}.*{_DOT}[A-Za-z]{{2,}}",
         "phone": r"\+.*|(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}(?:[ ./-]\d{2,8}){1,4}",
-        "national_id": r"\d{3}-\d\d-\d{4}",
+        "ssn": r"\d{3}-\d\d-\d{4}",
         "secret": r"AKIA[A-Z0-9]{16}|(?:sk|pk|ghp|xox[bp])[_-].*",
     }
     return len(text) <= 256 and bool(re.fullmatch(forms[kind], text))

@@ -88,7 +88,7 @@ def test_format_and_context_decide_what_the_patterns_miss(spark, detector):
         "Write to ann [at] example [dot] org today": "Write to [EMAIL] today",
         "ring (415) 555-0134 or 415-555-0199.": "ring [PHONE] or [PHONE].",
         "phone: 4155550134": "phone: [PHONE]",
-        "né 123-45-6789, IBAN DE89 3704 0044 0532 0130 00": "né [NATIONAL_ID], IBAN [IBAN]",
+        "né 123-45-6789, IBAN DE89 3704 0044 0532 0130 00": "né [SSN], IBAN [IBAN]",
         f'token = "{"0f3a9" * 8}" ok': 'token = "[SECRET]" ok',
         "from 2001:db8:85a3:8d31:1319:8a2e:3701:7348 now": "from [IP] now",
         "at +1 (826) 555-4081 190.137.223.204 then": "at [PHONE] [IP] then",
