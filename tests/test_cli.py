@@ -20,6 +20,22 @@ def test_commands_share_a_warehouse(spark, warehouse, tmp_path, capsys):
     ]
 
 
+def test_a_stream_can_free_the_days_that_its_own_batches_replaced(spark, warehouse, tmp_path, capsys):
+    landing, where = str(tmp_path / "landing"), ["--warehouse", warehouse.root]
+    for hour in (1, 2):
+        land_responses(frame(spark, schema.RESPONSES, [response(hour, "Alpha", at(hour), at(hour), 120)]), landing)
+
+    main(["stream", *where, "--landing", landing, "--files-per-batch", "1", "--reclaim"])
+    assert "|gold_features  |1    |" in capsys.readouterr().out
+
+    main(["superseded", *where])
+    assert "/gold_features/" not in capsys.readouterr().out
+
+    main(["serve", *where, "--names", " ALPHA"])
+    shown = capsys.readouterr().out
+    assert "no_model" in shown and shown.count("|alpha|history|") == 2
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="silver_readings"):
         main(["query", "history_gaps", "--tables", str(tmp_path)])
