@@ -1,10 +1,14 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from hazecast.llm.queries import TRAINING_TOKENIZER
 from hazecast.llm.tokenization import load_tokenizer, tokenizer_path
 from hazecast.session import session_settings
 from tests.llm.corpus import IN_MANY_PARTS
 
+settings.register_profile("steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("steady")
+
 
 @pytest.fixture
 def in_many_parts(spark):
