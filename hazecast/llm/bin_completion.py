@@ -7,6 +7,8 @@ from collections.abc import Iterator, Sequence
 from itertools import compress
 
 Bin = tuple[int, ...]
+# Sums that were reachable with more items still prune safely. They are renewed once a bin costs this many steps.
+_STEPS_BEFORE_RENEWAL = 200
 
 
 def _up_to(number: int) -> int:
@@ -57,6 +59,7 @@ class _Search:
         self.counts, self.present = [0] * (capacity + 1), 0
         for size in sizes:
             self._put_back(size)
+        self._sums, self._steps_at_last_bin = 0, steps
 
     def _take(self, size: int) -> None:
         self.counts[size] -= 1
@@ -121,18 +124,23 @@ class _Search:
         """The undominated bins around the largest item, fullest first. Each counts as packed until the next is due."""
         self._take(largest := self._largest(self.capacity))
         room = self.capacity - largest
+        if self._steps_at_last_bin - self.steps > _STEPS_BEFORE_RENEWAL:
+            self._sums = 0
         if self.counts[room]:
             # An item that fills the room exactly dominates every other filling.
             totals, reachable = [room], 1
         else:
-            reachable = self._reachable_sums(room)
+            reachable = self._sums = self._sums or self._reachable_sums(self.capacity)
             least = max(room - max_waste, self._largest(room), 0)
             totals = (total for total in range(room, least - 1, -1) if reachable >> total & 1)
+        self._steps_at_last_bin = self.steps
         for total in totals:
             for filling in self._subsets(total, reachable):
                 if not self._is_dominated(filling, room - total):
                     yield largest, *filling
         self._put_back(largest)
+        # Items are coming back, so more sums may be reachable than when they were last worked out.
+        self._sums = 0
 
 
 def pack(sizes: Sequence[int], capacity: int, steps: int) -> list[Bin]:

@@ -74,7 +74,7 @@ def _placed(pieces: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
     return pa.table({"row": pieces["row"], "sequence_id": sequence_ids[order], "offset": offsets[order]})
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, lot_size: int = 20_000, steps_per_piece: int = 200) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, lot_size: int = 20_000, steps_per_piece: int = 50) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` of 1 to ``capacity``, using few sequences.
 
     Pieces are dealt by hash into lots of about ``lot_size``, so that each lot has the corpus's mix of lengths. A lot
