@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from hazecast.llm.frames import WORD, broadcast_if_small, stored, text_or_empty
 from hazecast.operators.ranking import Ranking
 
+_BAND_RESOLUTION = 4
+
 
 class Mix(NamedTuple):
     """The recipe of a mix.
@@ -107,8 +109,8 @@ def _cutoffs(measured: DataFrame, designs: DataFrame, mix: Mix) -> DataFrame:
         contenders.where((chance > 0) & (chance < 1) & (F.col("sample_size") > 0))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(mix.draws))))
         .withColumn("rank", _rank(mix.seed))
-        # Both the number of bands and the documents in the one at the cutoff grow like the root of the sample.
-        .withColumn("band", F.floor(F.col("rank") * F.sqrt("sample_size")))
+        # A sample ends near rank 0, the nearer the larger it is. Bands are narrow there and widen geometrically.
+        .withColumn("band", F.floor(_BAND_RESOLUTION * F.asinh(F.col("rank") * F.sqrt("sample_size"))))
     )
 
     def running(rows: DataFrame, step: str, documents_before: Column, words_before: Column) -> DataFrame:
