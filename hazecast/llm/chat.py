@@ -3,7 +3,8 @@
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, batched, groupby
+from functools import partial
+from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -14,9 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from hazecast.llm.frames import text_or_empty
+from hazecast.llm.frames import PerWorker, text_or_empty
+from hazecast.llm.tokenization import ByteLevelEncoder
 from hazecast.llm.words import chunks
-from hazecast.operators.slices import max_of, row_count, with_preceding
+from hazecast.operators.slices import Slices, in_order, max_of, row_count
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -58,14 +60,26 @@ def read_turns(text: str) -> list[tuple[str, str]]:
     ]
 
 
-class _Turn:
+class _Turn(NamedTuple):
     """A turn's header, body and footer, as text and as ids."""
 
-    def __init__(self, role: str, text: str, tokenizer: Tokenizer):
-        self.role = role
-        name = escape(role.replace("%", "%25").replace("\n", "%0A"))
-        self.parts = (f"{TURN_START}{name}\n", escape(text), f"{TURN_END}\n")
-        self.ids = [tokenizer.encode(part, add_special_tokens=False).ids for part in self.parts]
+    role: str
+    parts: Sequence[str]
+    ids: Sequence[list[int]]
+
+
+def _marked(role: str, text: str) -> tuple[str, str, str]:
+    name = escape(role.replace("%", "%25").replace("\n", "%0A"))
+    return f"{TURN_START}{name}\n", escape(text), f"{TURN_END}\n"
+
+
+def _tokenized(rows: list[dict], encoder: ByteLevelEncoder) -> Iterator[dict]:
+    """Rows with a ``role`` and a ``text``, each with its ``turn`` added."""
+    parts = [_marked(row["role"], row["text"]) for row in rows]
+    ids, offsets = encoder.encode(pa.array(chain(*parts), pa.string()))
+    ids_of_parts = batched((ids[start:stop].tolist() for start, stop in pairwise(offsets)), len(parts[0]))
+    for row, own_parts, own_ids in zip(rows, parts, ids_of_parts, strict=True):
+        yield row | {"turn": _Turn(row["role"], own_parts, own_ids)}
 
 
 def choose_windows(
@@ -108,11 +122,12 @@ def _render(repeated: list[_Turn], new: list[_Turn], budget: Budget) -> dict:
     }
 
 
-def _segment_windows(rows: list[dict], tokenizer: Tokenizer, budget: Budget) -> Iterator[dict]:
+def _segment_windows(rows: list[dict], encoder: ByteLevelEncoder, budget: Budget) -> Iterator[dict]:
     """The windows of one segment, whose rows may begin with history from the segment before."""
     first_own = rows[0]["segment"] * budget.segment_turns
-    carried = [] if rows[0]["system"] is None else [_Turn(SYSTEM, rows[0]["system"], tokenizer)]
-    turns = carried + [_Turn(row["role"], row["text"], tokenizer) for row in rows]
+    system = rows[0]["system"]
+    carried = [] if system is None else list(_tokenized([{"role": SYSTEM, "text": system}], encoder))
+    turns = [row["turn"] for row in carried + rows]
     start = len(carried) + first_own - rows[0]["position"]
     sizes, roles = [sum(map(len, turn.ids)) for turn in turns], [turn.role for turn in turns]
     for repeated, new in choose_windows(sizes, roles, start, budget):
@@ -120,30 +135,19 @@ def _segment_windows(rows: list[dict], tokenizer: Tokenizer, budget: Budget) ->
         yield {"conv_id": rows[0]["conv_id"], "first_turn": first_own + new.start - start, **window}
 
 
-def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """The numbered turns of each ``segment`` after the history that it needs. Its first row has the ``system`` text."""
-    rows = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conversation"),
-        F.col("turn").cast("long").alias("turn"),
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        text_or_empty(),
-    )
-    order = [
-        F.col("turn").isNull().cast("int"),
-        F.zeroifnull("turn"),
-        F.col("role"),
-        F.left("text", F.lit(_TIE_CHARACTERS)),
-        F.xxhash64("text"),
-    ]
-    system = max_of(F.when(F.col("role") == SYSTEM, F.struct(F.struct(*order), "text")))
-    numbered = with_preceding(rows, "conversation", order, position=row_count(), system=system)
+def _segments(turns: DataFrame, slices: Slices, budget: Budget) -> DataFrame:
+    """Each ``segment``'s turns in order in one task, after the history that it needs. The first has the ``system``."""
+    system = max_of(F.when(F.col("role") == SYSTEM, F.struct(slices.place, "text")))
+    numbered = slices.preceding(slices.assign(turns), position=row_count(), system=system)
     position, length = F.col("position"), budget.segment_turns
     segment = F.explode(F.sequence(F.floor(position / length), F.floor((position + budget.history_turns) / length)))
     opens_segment = position == F.col("segment") * length - budget.history_turns
-    return numbered.withColumn("segment", segment).select(
+    rows = numbered.withColumn("segment", segment).select(
         "conv_id", "segment", "position", "role", "text", F.when(opens_segment, F.col("system.text")).alias("system")
     )
+    # A conversation that was not cut into slices lies in one task already.
+    together = rows.repartition("conv_id", "segment") if slices.is_split else rows
+    return together.sortWithinPartitions("conv_id", "segment", "position")
 
 
 def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budget()) -> DataFrame:
@@ -152,9 +156,9 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget
     A window holds the system turn in force, some history since then, and as many new turns as fit. Its first
     ``n_repeated`` turns were new in an earlier window; its ``n_new`` others start at position ``first_turn`` of the
     conversation. ``loss_spans`` (code points of ``text``) and ``loss_mask`` (over ``input_ids``) cover the texts of
-    its new assistant turns, so each is a target exactly once. The turn marks become tokens of their own, and control
-    strings inside texts are escaped; ``read_turns`` undoes that. Nothing is ever cut: a turn that does not fit beside
-    the system turn gets a window to itself that is marked ``over_budget``.
+    its new assistant turns, so each is a target exactly once. The turn marks become tokens of their own in the
+    byte-level ``tokenizer``, and control strings inside texts are escaped; ``read_turns`` undoes that. Nothing is ever
+    cut: a turn that does not fit beside the system turn gets a window to itself that is marked ``over_budget``.
 
     A null text or role is empty, rows with a null ``conv_id`` form one conversation, and a null ``turn`` comes last.
     Rows that tie on ``turn``, repeated ones too, all stay, ordered by role, the start of their text, and its hash.
@@ -162,14 +166,27 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget
     """
     marking = Tokenizer.from_str(tokenizer.to_str())
     marking.add_special_tokens([TURN_START, TURN_END])
-    shared = turns.sparkSession.sparkContext.broadcast(marking)
+    encoder = PerWorker(turns.sparkSession, ByteLevelEncoder(marking))
     schema = to_arrow_schema(StructType.fromDDL(_WINDOWS))
 
     def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
+        rows = (row for chunk in chunks(batches) for row in _tokenized(chunk.to_pylist(), encoder.value))
         segments = (list(members) for _, members in groupby(rows, itemgetter("conv_id", "segment")))
-        windows = (window for segment in segments for window in _segment_windows(segment, shared.value, budget))
+        windows = (window for segment in segments for window in _segment_windows(segment, encoder.value, budget))
         yield from (pa.RecordBatch.from_pylist(some, schema) for some in batched(windows, _WINDOWS_PER_BATCH))
 
-    together = _segments(turns, budget).repartition("conv_id", "segment")
-    return together.sortWithinPartitions("conv_id", "segment", "position").mapInArrow(format_all, _WINDOWS)
+    keyed = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conversation"),
+        F.col("turn").cast("long").alias("turn"),
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        text_or_empty(),
+    )
+    order = [
+        F.col("turn").isNull().cast("int"),
+        F.zeroifnull("turn"),
+        F.col("role"),
+        F.left("text", F.lit(_TIE_CHARACTERS)),
+        F.xxhash64("text"),
+    ]
+    return in_order(keyed, "conversation", order, partial(_segments, budget=budget)).mapInArrow(format_all, _WINDOWS)
