@@ -17,6 +17,8 @@ from hazecast.llm.words import chunks, offsets_of, ranges
 
 _ID_TYPE = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+# Beyond this many tasks, each packs several lots, one after the other.
+_MOST_TASKS = 50_000
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -57,8 +59,22 @@ def cut_into_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id
     return ids_and_texts(docs).mapInArrow(cut_all, _PIECES)
 
 
-def _placed(pieces: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
-    pieces = pieces.sort_by([("length", "ascending"), ("identity", "ascending")])
+def _dealt(rows: DataFrame, lots: int) -> DataFrame:
+    """Each distinct ``row`` with the ``copies`` of it that a ``lot`` gets. Repeats go round the lots, as counts."""
+    share = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(lots))))
+    shares = rows.groupBy("row").count().withColumn("identity", F.xxhash64("row")).withColumn("share", share)
+    return shares.select(
+        "row",
+        "row.length",
+        "identity",
+        ((F.pmod("identity", F.lit(lots)) + F.col("share")) % lots).alias("lot"),
+        F.expr(f"(count - share) DIV {lots} + 1").alias("copies"),
+    )
+
+
+def _placed(shares: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
+    shares = shares.sort_by([("length", "ascending"), ("identity", "ascending")])
+    pieces = shares.take(np.repeat(np.arange(shares.num_rows), shares["copies"].to_numpy()))
     lengths = pieces["length"].to_numpy()
     if not 0 < lengths[0] <= lengths[-1] <= capacity:
         raise ValueError(f"Pieces must have 1 to {capacity} tokens.")
@@ -81,17 +97,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, lot_size: int = 20_000, steps_
     is packed by bin completion, which never does worse than best fit; ``steps_per_piece`` limits only how long it
     looks for something better. Offsets are gapless from 0, and reruns agree.
 
-    Repeated rows each get a place, and are dealt to different lots. Other columns are handed on, except that old
+    Repeated rows each get a place, dealt evenly over the lots. Other columns are handed on, except that old
     ``sequence_id`` and ``offset`` columns are replaced. An empty table stays empty.
     """
     rows = stored(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
     lots = rows.count() // lot_size + 1
-    repeats = rows.groupBy("row").count().select("row", F.explode(F.sequence(F.lit(1), "count")).alias("repeat"))
-    identity = F.xxhash64("row", "repeat")
-    dealt = repeats.select("row", "row.length", identity.alias("identity"), F.pmod(identity, F.lit(lots)).alias("lot"))
     schema = StructType([*rows.schema, *StructType.fromDDL("sequence_id long, offset long")])
     # Lots are light in bytes but heavy in work, so adaptive execution must not merge their partitions.
-    by_lot = dealt.repartition(2 * lots, "lot").groupBy("lot")
+    by_lot = _dealt(rows, lots).repartition(min(2 * lots, _MOST_TASKS), "lot").groupBy("lot")
     placed = by_lot.applyInArrow(lambda lot: _placed(lot, capacity, steps_per_piece), schema)
     return placed.select("row.*", "sequence_id", "offset")
 

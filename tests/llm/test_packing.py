@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, chain
 
 import numpy as np
@@ -70,6 +70,15 @@ def test_sequences_hold_every_piece_once_and_reruns_agree(spark, byte_tokenizer)
     assert unordered(pack_pieces(pieces.repartition(5), capacity=64, lot_size=100)) == unordered(packed)
 
 
+def test_a_much_repeated_row_is_dealt_evenly_over_the_lots(spark):
+    pieces = spark.range(1003).selectExpr("CAST(NULL AS long) AS doc_id", "2L AS length")
+
+    packed = pack_pieces(pieces, capacity=6, lot_size=100).collect()
+
+    assert len({(piece.sequence_id, piece.offset) for piece in packed}) == len(packed) == 1003
+    assert sorted(Counter(piece.sequence_id >> 32 for piece in packed).values()) == [91] * 9 + [92] * 2
+
+
 def test_columns_with_clashing_names_are_handed_on(spark):
     pieces = documents(spark, [{"length": 3}] * 4, "length long")
 
