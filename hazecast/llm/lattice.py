@@ -1,16 +1,20 @@
 """Sums over all the ways to spell words with the pieces of a vocabulary. This code runs inside tasks."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hazecast.llm.words import offsets_of, ranges, run_starts
+
 # Fills the places behind a word's end. It is no byte, so no piece matches it.
 _PADDING = 256
 _SYMBOLS = _PADDING + 1
 _BYTES_PER_LATTICE = 200_000
+_PART_BYTES = 64
 
 
 class PieceTrie:
@@ -28,6 +32,22 @@ class PieceTrie:
         self._edges = pd.Index(list(children), dtype=np.int64)
         self._piece_at = np.full(len(children), self.no_piece, np.int32)
         self._piece_at[list(ends)] = list(ends.values())
+        self._are_joined = np.zeros((_PADDING, _PADDING), bool)
+        for neighbours in {pair for spelling in spellings for pair in pairwise(spelling)}:
+            self._are_joined[neighbours] = True
+
+    def part_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The ``offsets`` of the words in ``data``, with a cut added about every ``_PART_BYTES`` of a long word.
+
+        A cut lies between two bytes that no piece holds side by side. Every spelling of the word has a border there,
+        so the word's probability is the product of those of its parts.
+        """
+        counts = np.maximum(np.diff(offsets) - _PART_BYTES, 0)
+        within = ranges(np.full(len(counts), _PART_BYTES), counts)
+        places = np.repeat(offsets[:-1], counts) + within
+        is_border = ~self._are_joined[data[places - 1], data[places]]
+        places, within = places[is_border], within[is_border]
+        return np.sort(np.append(offsets, places[run_starts(places - within % _PART_BYTES)]))
 
     def arcs(self, symbols: np.ndarray) -> np.ndarray:
         """For ``symbols[place, word]``, the piece at ``[place, length - 1, word]`` that ends there with that length."""
@@ -77,9 +97,11 @@ class Lattice:
 
 
 def lattices(trie: PieceTrie, words: pa.Array, scores: np.ndarray) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of bounded size for non-empty words, each with the indices of its words."""
-    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    lengths = pc.binary_length(words).to_numpy()
+    """Lattices for the parts of non-empty words, each with the index of the word that each of its parts is from."""
+    data = np.frombuffer(b"".join(words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
+    word_offsets = offsets_of(pc.binary_length(words).to_numpy())
+    offsets = trie.part_offsets(data, word_offsets)
+    owners, lengths = np.searchsorted(word_offsets, offsets[:-1], "right") - 1, np.diff(offsets)
     length_classes = np.floor(4 * np.log2(lengths))
     for length_class in np.unique(length_classes):
         similar = np.flatnonzero(length_classes == length_class)
@@ -87,5 +109,5 @@ def lattices(trie: PieceTrie, words: pa.Array, scores: np.ndarray) -> Iterator[t
         for members in np.split(similar, np.arange(step, len(similar), step)):
             symbols = np.full((len(members), lengths[members].max()), _PADDING)
             is_inside = np.arange(symbols.shape[1]) < lengths[members, None]
-            symbols[is_inside] = np.frombuffer(b"".join(spelled[members]), np.uint8)
-            yield members, Lattice(trie.arcs(symbols.T), lengths[members], scores)
+            symbols[is_inside] = data[ranges(offsets[members], lengths[members])]
+            yield owners[members], Lattice(trie.arcs(symbols.T), lengths[members], scores)

@@ -105,7 +105,7 @@ def score_documents(
     def value(tokens: pa.Array, counts: np.ndarray) -> Arrays:
         marginals = np.zeros(len(tokens))
         for members, lattice in lattices(trie.value, tokens, scores):
-            marginals[members] = lattice.log_marginals()
+            np.add.at(marginals, members, lattice.log_marginals())
         return {
             "n_tokens": np.ones(len(tokens), np.int64),
             "n_known": (counts > 0).astype(np.int64),

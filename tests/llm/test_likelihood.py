@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.llm.lattice import PieceTrie, lattices
+from hazecast.llm.lattice import Lattice, PieceTrie, lattices
 from hazecast.llm.likelihood import END, load_vocabulary, score_documents
 from hazecast.llm.queries import SCORING_VOCABULARY
 from hazecast.llm.tokenization import tokenizer_path
@@ -53,6 +53,20 @@ def test_marginals_and_expected_uses_equal_an_enumeration_of_all_segmentations()
     assert uses == pytest.approx([expected_uses[piece] for piece in chances])
 
 
+def test_a_long_word_is_scored_in_parts_as_if_it_were_whole(vocabulary):
+    word = "".join(random.Random(0).choices(["the", "ing", "tion", "x", "7", "+", "文", "é", "=" * 90], k=600))
+    trie, scores = PieceTrie(vocabulary.spellings), np.log(vocabulary.probabilities)
+    symbols = np.array(list(word.encode()))
+    whole = Lattice(trie.arcs(symbols[:, None]), np.array([len(symbols)]), scores)
+
+    parts = list(lattices(trie, pa.array([word]), scores))
+
+    assert sum(len(members) for members, _ in parts) > 20
+    assert sum(lattice.log_marginals().sum() for _, lattice in parts) == pytest.approx(whole.log_marginals()[0], 1e-12)
+    uses = sum(lattice.expected_uses(np.ones(len(members))) for members, lattice in parts)
+    assert np.allclose(uses, whole.expected_uses(np.ones(1)))
+
+
 def test_both_scores_match_brute_force_on_whole_texts(spark, in_many_parts, vocabulary):
     rows = with_odd_rows([prose(random.Random(length), length) for length in range(5, 200, 9)])
     tokens = [(i, [f" {word}" for word in words_of(lower_ascii(text))] + [END]) for i, text in ids_and_texts(rows)]
