@@ -36,6 +36,7 @@ class Budget(NamedTuple):
     """A window has at most ``max_tokens``. It repeats up to ``history_turns`` turns of up to ``history_tokens`` in all.
 
     A new window also starts after every ``segment_turns`` turns, so that tasks can share a conversation of any length.
+    The windows of one such segment are consecutive rows of one partition, in order.
     """
 
     max_tokens: int = 2048
