@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.llm.crowds import Crowds
 from hazecast.llm.frames import text_or_empty
 from hazecast.llm.words import Words, chunks, numbered, split_words
 
@@ -60,7 +61,7 @@ class Reference(NamedTuple):
     lang: str | None
     characters: list[float]
     common_words: list[str]
-    words: list[int]
+    words: list[float]
 
 
 def _shares(histograms: np.ndarray) -> np.ndarray:
@@ -124,23 +125,24 @@ def _bare(words: Words) -> Words:
     return Words(bare.dictionary, bare.indices.to_numpy()[words.ids], words.offsets)
 
 
-def _reference_counts(rows: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
+def _reference_counts(rows: pa.RecordBatch, rules: Rules, crowds: Crowds) -> Iterator[pa.RecordBatch]:
     """Per language, sums over the rows that pass the base rules: of documents, words, and roots of class shares."""
     words = split_words(rows["text"])
     passes = ~_fails_base(words.counts, _repeated_words(words), rules)
-    characters, words = _character_histograms(rows["text"]), _bare(words)
-    roots = np.rint(_ROOT_UNITS * np.sqrt(_shares(characters))).astype(np.int64)
+    weights, characters, words = crowds.weights(words), _character_histograms(rows["text"]), _bare(words)
+    roots = np.rint(_ROOT_UNITS * np.sqrt(_shares(characters))) * weights[:, None]
     langs = rows["lang"].dictionary_encode(null_encoding="encode")
     for number in np.unique(langs.indices.to_numpy()[passes]):
         is_member = passes & (langs.indices.to_numpy() == number)
-        counts = np.bincount(words.ids[np.repeat(is_member, words.counts)], minlength=len(words.vocabulary))
+        word_weights = np.repeat(weights[is_member], words.counts[is_member])
+        counts = np.bincount(words.ids[np.repeat(is_member, words.counts)], word_weights, len(words.vocabulary))
         for kind, names, values in (
-            ("total", ["documents", "words"], [is_member.sum(), counts.sum()]),
+            ("total", ["documents", "words"], np.array([weights[is_member].sum(), counts.sum()])),
             ("character", CHARACTER_CLASSES, roots[is_member].sum(axis=0)),
             ("word", words.vocabulary.filter(counts > 0), counts[counts > 0]),
         ):
             lang, kinds = pa.repeat(langs.dictionary[number], len(names)), pa.repeat(kind, len(names))
-            yield pa.record_batch({"lang": lang, "kind": kinds, "name": names, "count": values})
+            yield pa.record_batch({"lang": lang, "kind": kinds, "name": names, "count": values.astype(float)})
 
 
 def learn_references(
@@ -149,18 +151,20 @@ def learn_references(
     """Learn from all documents that pass the base rules, per ``lang``. Null is a label of its own.
 
     Words are counted exactly. A character class gets the squared mean of the roots of its shares, on which the junk
-    among those documents leaves almost no trace.
+    among those documents leaves almost no trace. Copies and near copies that make up over 1% of a label's documents,
+    and more than ``min_documents``, count as about one, so that a flood of spam cannot become the reference.
 
     A label needs ``min_documents`` such documents, and the ``max_languages`` with most words get a reference, which
     bounds what is collected. Documents of other labels are still judged, like all, by the nearest reference.
     """
+    rows = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty())
+    crowds = Crowds(rows, min_documents, max_languages)
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield from _reference_counts(chunk, rules)
+            yield from _reference_counts(chunk, rules, crowds)
 
-    rows = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty())
-    counted = rows.mapInArrow(count_all, "lang string, kind string, name string, count long")
+    counted = rows.mapInArrow(count_all, "lang string, kind string, name string, count double")
     totals = counted.groupBy("lang", "kind", "name").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang", "kind", "is_marks").orderBy(F.desc("count"), "name"))
     totals = totals.withColumn("is_marks", F.col("name") == MARKS)

@@ -13,7 +13,7 @@ CHUNK_BYTES = 4 * 1024 * 1024
 # What a row weighs besides its text. This keeps a chunk below 2^15 rows, however short they are.
 ROW_BYTES = 256
 # The odd number nearest to 2^64 over the golden ratio, the usual factor of multiplicative hashing.
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -56,7 +56,7 @@ def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.n
     combined = np.zeros(len(starts), np.uint64)
     for step in range(length):
         combined += hashes[step:][starts]
-        combined *= _HASH_FACTOR
+        combined *= HASH_FACTOR
         combined ^= combined >> np.uint64(32)
     return combined
 
