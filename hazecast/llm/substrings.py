@@ -3,6 +3,8 @@
 1. A sieve picks the suffixes at which a long maximal repeat can start: their first words may occur in another row, and
    not always after the same word. All other suffixes lie in subtrees without such a repeat. A picked suffix is spelled
    out until the next one takes over or it becomes unique, so the leaves stay linear in the size of the corpus.
+   The sieve also picks *anchors*, by the hash of their first words and so alike in every copy. They keep leaves short
+   and trees shallow: a very long repeat is found as a chain of overlapping ones.
 2. Prefixes are lengthened until the suffixes under each one fit a task's memory.
 3. Each task builds the subtrees of some prefixes from the words themselves. Their deep internal nodes are the repeats,
    and the documents below a node say where each occurs first.
@@ -28,6 +30,8 @@ from hazecast.llm.words import Words, lists, offsets_of, ranges, run_starts, seq
 
 # What is known of a window: it is in several rows; it follows different words. Higher bits hash the word before it.
 _SHARED, _DIVERSE, _FLAG_BITS = 1, 2, 2
+# One window in this many is an anchor, and counts as following different words.
+_ANCHOR_SPACING = 128
 _LAST_DOCUMENT = np.iinfo(np.int64).max
 _SUFFIXES_AT_ONCE = 50_000
 # What a leaf and its share of the nodes weigh besides its text.
@@ -62,7 +66,8 @@ def _describe_windows(block: Arrays, width: int) -> tuple[np.ndarray, Arrays]:
     starts, firsts, hashes = _sorted_windows(words, word_hashes, width)
     owners = words.owners[starts]
     before = np.where(starts > words.offsets[owners], word_hashes[starts - 1].astype(np.int32) << _FLAG_BITS, 0)
-    context = before[firsts] | _SHARED * _varies(owners, firsts) | _DIVERSE * _varies(before, firsts)
+    is_diverse = _varies(before, firsts) | (hashes % _ANCHOR_SPACING == 0)
+    context = before[firsts] | _SHARED * _varies(owners, firsts) | _DIVERSE * is_diverse
     return hashes, {"fingerprint": hashes.astype(np.int32), "context": context.astype(np.int32)}
 
 

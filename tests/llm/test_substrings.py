@@ -1,10 +1,12 @@
 import random
 from os.path import commonprefix
+from unittest import mock
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hazecast.llm import substrings
 from hazecast.llm.substrings import remove_repeated_passages
 from hazecast.llm.suffix_tree import SuffixTree
 from tests.llm.corpus import documents, edited, ids_and_texts, null_last, prose, unordered, with_odd_rows, words_of
@@ -52,6 +54,16 @@ def test_copies_near_copies_and_a_common_passage_match_brute_force(spark, in_man
     assert run(spark, rows, group_bytes=3000) == brute_force(rows, 13)
 
 
+def test_snapshots_of_a_growing_text_do_not_take_a_step_each(spark):
+    words = words_of(prose(random.Random(0), 6000))
+    rows = [{"doc_id": number, "text": " ".join(words[: 100 * number])} for number in range(1, 61)]
+
+    with mock.patch.object(substrings, "stored", wraps=substrings.stored) as steps:
+        found = run(spark, rows, group_bytes=40_000)
+
+    assert found == brute_force(rows, 13) and steps.call_count <= 10
+
+
 @pytest.mark.parametrize("width", [1, 7])
 def test_texts_of_two_words_in_tiny_groups_match_brute_force(spark, width):
     chance = random.Random(width)
