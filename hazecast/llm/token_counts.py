@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from hazecast.llm.frames import PerWorker, ids_and_texts
 from hazecast.llm.frequencies import TermFrequencies
-from hazecast.llm.tokenization import Memo
+from hazecast.llm.tokenization import Memo, is_plain_byte_level, spaced_words
 from hazecast.llm.words import Words, numbered, split_words
 
 # Stands for any special token. No real pre-token is empty.
@@ -18,7 +18,7 @@ _SPECIAL = ""
 
 
 class PieceCounter:
-    """The two halves of a tokenizer that drops white space: text to pre-tokens, and pre-token to pieces."""
+    """The two halves of a tokenizer: text to pre-tokens, and pre-token to pieces."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._normalizer, self._splitter, self._model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
@@ -26,10 +26,15 @@ class PieceCounter:
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._memo = Memo(pa.list_(pa.string()))
-        if any(token.normalized or token.single_word or len(token.content.split()) != 1 for token in added):
+        are_normalised = self._normalizer is not None and any(token.normalized for token in added)
+        if are_normalised or any(token.single_word or len(token.content.split()) != 1 for token in added):
             raise ValueError("Added tokens must be plain strings without white space.")
-        if not self._splitter or self._pre_tokens("a  b\n") != self._pre_tokens("a") + self._pre_tokens("b"):
-            raise ValueError("Expected a tokenizer that splits at white space and drops it.")
+        if is_plain_byte_level(tokenizer):
+            self._words = spaced_words
+        elif self._splitter and self._pre_tokens("a  b\n") == self._pre_tokens("a") + self._pre_tokens("b"):
+            self._words = split_words
+        else:
+            raise ValueError("Expected a plain byte-level tokenizer, or one that splits at white space and drops it.")
 
     def _pre_tokens(self, word: str) -> list[str]:
         parts = self._special.split(word)
@@ -44,7 +49,7 @@ class PieceCounter:
 
     def split(self, texts: pa.Array) -> Words:
         """The pre-tokens of each text."""
-        words = split_words(texts)
+        words = self._words(texts)
         pre_tokens = numbered(self._memo.results(words.vocabulary, self._split_words))
         return Words(pre_tokens.vocabulary, *words.expanded(pre_tokens.offsets, pre_tokens.ids))
 
@@ -59,7 +64,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     The count is that of ``tokenizer.encode(text, add_special_tokens=False)``, so a special string inside a text is one
     token. Each distinct pre-token of the corpus is cut into pieces once; the numbers of pieces are joined to the
-    documents' pre-token frequencies and summed.
+    documents' pre-token frequencies and summed. The tokenizer either drops white space or is a plain byte-level one,
+    such as those that packing takes.
 
     A null or empty text has no bytes and no tokens. A null ``doc_id`` is handed on, repeated rows are each counted,
     other columns are ignored, and an empty table gives no rows.

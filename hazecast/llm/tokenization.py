@@ -50,7 +50,16 @@ class Memo:
         return results.take(places)
 
 
-def _spaced_words(texts: pa.Array) -> Words:
+def is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer is byte-level and neither normalises text nor adds or strips spaces."""
+    splitter = tokenizer.pre_tokenizer
+    is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    added = tokenizer.get_added_tokens_decoder().values()
+    eats_space = any(token.lstrip or token.rstrip or len(token.content.split()) != 1 for token in added)
+    return is_plain and tokenizer.normalizer is None and not eats_space
+
+
+def spaced_words(texts: pa.Array) -> Words:
     """Cut texts wherever white space follows a character that is surely none. No byte-level token spans such a cut."""
     text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
     joined = pc.binary_join(lists(np.array([0, len(texts)]), texts), "")[0].as_buffer()
@@ -69,12 +78,9 @@ class ByteLevelEncoder:
     """The ids that a byte-level tokenizer gives whole texts, without added special tokens, assembled word by word."""
 
     def __init__(self, tokenizer: Tokenizer):
-        splitter = tokenizer.pre_tokenizer
-        is_plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-        added = tokenizer.get_added_tokens_decoder()
-        eats_space = any(token.lstrip or token.rstrip or len(token.content.split()) != 1 for token in added.values())
-        if not is_plain or splitter.add_prefix_space or tokenizer.normalizer or eats_space:
+        if not is_plain_byte_level(tokenizer):
             raise ValueError("Expected a byte-level tokenizer that neither normalises text nor adds or strips spaces.")
+        added = tokenizer.get_added_tokens_decoder()
         self._tokenizer = tokenizer
         self._token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
         for token, number in tokenizer.get_vocab().items():
@@ -90,6 +96,6 @@ class ByteLevelEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after the other, and the offset of each text among them."""
-        words = _spaced_words(texts)
+        words = spaced_words(texts)
         encoded = self._memo.results(words.vocabulary, self._encode_words)
         return words.expanded(encoded.offsets.to_numpy(), encoded.values.to_numpy())

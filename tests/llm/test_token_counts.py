@@ -3,20 +3,27 @@ import random
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from tokenizers import pre_tokenizers
 
 from hazecast.llm import tokenization
-from hazecast.llm.queries import COUNTING_TOKENIZER
-from hazecast.llm.token_counts import count_tokens
+from hazecast.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
+from hazecast.llm.token_counts import PieceCounter, count_tokens
 from hazecast.llm.tokenization import Memo, load_tokenizer, tokenizer_path
 from tests.llm.corpus import documents, ids_and_texts, prose, unordered, with_odd_rows
 
 ROWS = with_odd_rows([prose(random.Random(length), length) for length in (*range(0, 400, 13), 20_000)])
+FRAGMENTS = (*"aB7.'é文 \n\t\r\x1c\x85\xa0\u2003\u3000", "  ", "'s", "the", "<|endoftext|>")
 
 
-@pytest.mark.parametrize("rows", [ROWS, [], [{}]], ids=["odd", "empty", "null"])
-def test_counts_are_the_tokenizers_own(spark, in_many_parts, rows):
-    tokenizer = load_tokenizer(tokenizer_path(COUNTING_TOKENIZER))
+@pytest.fixture(scope="module", params=[COUNTING_TOKENIZER, TRAINING_TOKENIZER])
+def tokenizer(request):
+    return load_tokenizer(tokenizer_path(request.param))
+
 
+@pytest.mark.parametrize("rows", [ROWS, [], [{}]], ids=["odd", "empty", "null"])
+def test_counts_are_the_tokenizers_own(spark, in_many_parts, tokenizer, rows):
     found = count_tokens(documents(spark, rows), tokenizer)
 
     assert unordered(found) == unordered(
@@ -25,6 +32,16 @@ def test_counts_are_the_tokenizers_own(spark, in_many_parts, rows):
     )
 
 
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=8))
+def test_pieces_of_pre_tokens_add_up_in_any_mix_of_spaces_and_marks(tokenizer, texts):
+    counter = PieceCounter(tokenizer)
+
+    pre_tokens = counter.split(pa.array(texts, pa.string()))
+
+    totals = pre_tokens.total_per_text(counter.pieces(pre_tokens.vocabulary)[pre_tokens.ids])
+    assert totals.tolist() == [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     tokenizer = load_tokenizer(tokenizer_path(COUNTING_TOKENIZER))
     # Deliberately corrupted text, made up for the test.
@@ -33,9 +50,13 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     assert unordered(count_tokens(docs, tokenizer)) == [(1, 5, len(tokenizer.encode("a\ufffdb")))]
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused(spark, byte_tokenizer):
+@pytest.mark.parametrize("splitter", [None, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+def test_a_tokenizer_whose_pieces_may_span_words_is_refused(spark, splitter):
+    spanning = load_tokenizer(tokenizer_path(TRAINING_TOKENIZER))
+    spanning.pre_tokenizer = splitter
+
     with pytest.raises(ValueError, match="white space"):
-        count_tokens(documents(spark, []), byte_tokenizer)
+        count_tokens(documents(spark, []), spanning)
 
 
 @pytest.mark.parametrize(("memo_bytes", "computed"), [(1000, ["a", "b", "c"]), (0, ["a", "b", "c", "b"])])
