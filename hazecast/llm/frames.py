@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
@@ -47,6 +47,11 @@ class PerWorker[T]:
         return held["helper"]
 
 
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, location = folders.locate(spark, folder)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared space, for data as large as the corpus. It is removed at the end of the block."""
@@ -54,8 +59,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = folders.locate(spark, folder)
-        file_system.delete(location, True)
+        _remove_scratch(spark, folder)
 
 
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -66,6 +70,18 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stored result of the one before. A result is removed once the next one is stored."""
+    spark, previous = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark)
+        rows = stored(step(rows), folder)
+        if previous:
+            _remove_scratch(spark, previous)
+        previous = folder
+    return rows
+
+
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Write a new folder, splitting skewed joins on the way and freeing the shuffle files afterwards."""
     with session_settings(rows.sparkSession, _WHILE_STORING):

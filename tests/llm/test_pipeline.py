@@ -1,7 +1,8 @@
 import random
 
 import corpus_pipeline
-from hazecast.llm.frames import stored
+from hazecast.llm.frames import stored, stored_in_turn
+from hazecast.sources import folders
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 
 
@@ -32,6 +33,19 @@ def test_every_stage_takes_effect_and_hands_on_all_columns(spark):
     assert ids["sequence_packing"] == ids["source_mixing"]
 
 
+def test_only_the_input_and_the_last_result_of_a_chain_stay_on_disk(spark):
+    inputs = []
+
+    def doubled(rows):
+        inputs.append(rows.inputFiles()[0])
+        return rows.selectExpr("2 * id AS id")
+
+    result = stored_in_turn(stored(spark.range(3)), [doubled] * 3)
+
+    assert sorted(row.id for row in result.collect()) == [0, 8, 16]
+    assert [folders.exists(spark, file) for file in inputs] == [True, False, False]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
 
