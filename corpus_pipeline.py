@@ -6,10 +6,12 @@ stage drops null, empty and short texts, the second leaves one of repeated rows,
 its own, and an empty table passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.llm.exact_dedup import drop_copies
-from hazecast.llm.frames import stored
+from hazecast.llm.frames import stored_in_turn
 from hazecast.llm.jaccard import Similarity, drop_near_duplicates
 from hazecast.llm.mixing import mix_documents
 from hazecast.llm.quality import keep_good_documents
@@ -51,8 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read again.
+
+    The shared folder holds the results of at most two stages at a time.
+    """
+    return stored_in_turn(read_documents(spark, sf_dir), [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
