@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class PerWorker[T]:
     """A helper of bounded size, such as a tokenizer, that each Python worker loads once and keeps between its tasks."""
@@ -70,6 +73,14 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Store]:
+    """``stored`` for the steps on the way to a result. All that it wrote is removed at the end of the block."""
+    steps = count()
+    with temporary_folder(spark) as folder:
+        yield lambda rows: stored(rows, f"{folder}/step-{next(steps)}")
+
+
 def stored_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply each step to the stored result of the one before. A result is removed once the next one is stored."""
     spark, previous = rows.sparkSession, None
