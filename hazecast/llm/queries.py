@@ -1,8 +1,9 @@
-"""Ready-made reports: each applies one corpus operator, with production settings, to a whole table in a folder."""
+"""Ready-made reports: each applies one corpus operator, with production settings, to a whole table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.byte_repeats import remove_repeated_bytes
 from hazecast.llm.exact_dedup import find_copies
 from hazecast.llm.jaccard import Similarity, find_near_duplicates
 from hazecast.llm.likelihood import load_vocabulary, score_documents
@@ -15,6 +16,8 @@ from hazecast.llm.quality import assess_quality
 from hazecast.llm.substrings import remove_repeated_passages
 from hazecast.llm.token_counts import count_tokens
 from hazecast.llm.tokenization import load_tokenizer, tokenizer_path
+from hazecast.llm.trie import build_trie, with_end_digests
+from hazecast.llm.whitening import fit_whitening, identity_error, usable_rows, whiten
 from hazecast.session import spread
 
 SEQUENCE_TOKENS = 2048
@@ -23,6 +26,7 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 SCORING_VOCABULARY = "piece_bpe_32k.model"
 TRAINING_MIX = Mix(weights=(5, 2, 1))
+WHITENED_COMPONENTS = 32
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +103,45 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words that the training mix takes of it."""
     return plan_mix(read_documents(spark, folder), TRAINING_MIX)
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the bytes lost to 400-byte strings that occur twice, and the SHA-256 of those that stay."""
+    return remove_repeated_bytes(read_documents(spark, folder), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Per ``vec_id`` of an ``embedding`` of whole numbers and per component: its whitened value and the fit's quality.
+
+    ``deviation`` is the vector's squared distance from the mean times ``n`` squared, a whole number by which the
+    centring can be checked exactly. It is null where it exceeds a long.
+    """
+    fit = fit_whitening(vectors, components=WHITENED_COMPONENTS)
+    entries = usable_rows(vectors, "embedding", len(fit.origin)).select(F.posexplode("embedding"))
+    sums = F.array(*[F.lit(total) for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())])
+    n, zero = F.lit(fit.count).cast("long"), F.lit(0).cast("long")
+    gaps = F.zip_with("embedding", sums.cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, zero, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = whiten(vectors, fit).select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(identity_error(vectors, fit)).alias("identity_error"),
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Per distinct opening of the conversations: who shares it, how it branches, and what sharing it saves."""
+    return with_end_digests(build_trie(turns, conversations)).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )
