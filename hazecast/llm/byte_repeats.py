@@ -92,10 +92,10 @@ def _shared_stretches(texts: DataFrame, length: int, gram: int, store: Store) ->
         find = partial(_find_stretches, length=length, gram=gram)
         stretches = step(_in_chunks(texts, find, "id long, start long, end long, bucket long, hits long"))
         shared = step(stretches.groupBy("bucket").agg(F.sum("hits").alias("hits")).where("hits > 1").select("bucket"))
-        wanted = stretches.join(broadcast_if_small(shared), "bucket", "left_semi")
+        wanted = stretches.join(shared, "bucket", "left_semi")
         per_text = step(wanted.groupBy("id").agg(F.collect_list(F.struct("start", "end", "bucket")).alias("wanted")))
         schema = "id long, copies long, origin long, bucket long, digest binary, text binary"
-        return store(_in_chunks(texts.join(broadcast_if_small(per_text), "id"), _cut_out_stretches, schema))
+        return store(_in_chunks(texts.join(per_text, "id"), _cut_out_stretches, schema))
 
 
 def _merged_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -182,5 +182,5 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, group_bytes: in
         found = _repeated_spans(texts, min_bytes, _gram_lengths(min_bytes), group_bytes, store)
         spans = stored(found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     schema = "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
-    cut = _in_chunks(rows.join(broadcast_if_small(spans), "id", "left"), _cut_spans, schema)
+    cut = _in_chunks(rows.join(spans, "id", "left"), _cut_spans, schema)
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
