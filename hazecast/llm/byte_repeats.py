@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -115,6 +115,14 @@ def _search_buckets(stretches: pa.Table, length: int) -> pa.Table:
     return pa.table({"digest": stretches["digest"].take(owners), "start": starts, "end": ends})
 
 
+def _united(spans: DataFrame) -> DataFrame:
+    """One span for each chain of them in a stretch, so that its many copies do not each get a span per window."""
+    in_order = Window.partitionBy("id").orderBy("start")
+    marked = spans.withColumn("opens", F.col("start") > F.lag("end").over(in_order))
+    chains = marked.withColumn("chain", F.count_if("opens").over(in_order)).groupBy("id", "chain")
+    return chains.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("chain")
+
+
 def _total_bytes() -> Column:
     return F.zeroifnull(F.sum(F.octet_length("text"))).alias("bytes")
 
@@ -135,7 +143,7 @@ def _repeated_spans(texts: DataFrame, length: int, grams: list[int], group_bytes
     if not oversized.isEmpty():
         crowded = store(distinct.join(oversized, "bucket", "left_semi").hint("rebalance"))
         deeper = _repeated_spans(crowded.select("id", "text", "copies"), length, grams[1:], group_bytes, store)
-        found = found.unionByName(deeper.join(crowded.select("id", "digest"), "id").drop("id"))
+        found = found.unionByName(_united(deeper).join(crowded.select("id", "digest"), "id").drop("id"))
     moved = [(F.col("origin") + F.col(side)).alias(side) for side in ("start", "end")]
     return places.join(store(found), "digest").select("id", *moved)
 
