@@ -11,7 +11,7 @@ import numpy as np
 
 from hazecast.llm.words import HASH_FACTOR, run_starts
 
-# This many windows are looked at together, which also bounds the length of a stretch.
+# This many windows are looked at together, so that their arrays stay in the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -54,17 +54,23 @@ class Minimizers:
         return (sums[self._gram :] - sums[: -self._gram]) * self._inverse_powers[: len(sums) - self._gram]
 
     def stretches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Stretches]:
-        """Cover every window of the texts ``data[offsets[i]:offsets[i + 1]]`` exactly once."""
+        """Cover every window of the texts ``data[offsets[i]:offsets[i + 1]]`` exactly once.
+
+        Periodic text keeps one minimizer throughout. It is cut where that moves on, into stretches of at most twice
+        as many windows as a window has q-grams, so those in its middle are equal.
+        """
+        grams = self._length - self._gram + 1
         stops = np.maximum(offsets[1:] - self._length + 1, offsets[:-1])
         borders = np.union1d(offsets, stops)
         for base in range(0, len(data) - self._length + 1, _WINDOWS_AT_ONCE):
             hashes = self._hashes(data[base : base + _WINDOWS_AT_ONCE + self._length - 1])
             tagged = hashes & ~self._place_bits | self._places[: len(hashes)]
-            least = _sliding_minimum(tagged, self._length - self._gram + 1)
+            least = _sliding_minimum(tagged, grams)
             near = borders[slice(*np.searchsorted(borders, [base, base + len(least)]))] - base
             changes = np.union1d(run_starts(least), near)
             buckets = hashes[least[changes] & self._place_bits].view(np.int64)
-            firsts = np.union1d(run_starts(buckets), np.searchsorted(changes, near))
+            cuts = [run_starts(buckets), run_starts(changes // grams), np.searchsorted(changes, near)]
+            firsts = np.unique(np.concatenate(cuts))
 
             starts = base + changes[firsts]
             texts = np.searchsorted(offsets, starts, "right") - 1

@@ -72,6 +72,7 @@ def test_stretches_hold_every_window_once_and_equal_windows_share_a_bucket(texts
 
     hits, places, buckets = Counter(), [], {}
     for text, start, windows, bucket, own_hits in (stretch for part in parts for stretch in zip(*part)):
+        assert windows <= 2 * (slack + 1)
         hits[bucket] += own_hits
         for place in range(start, start + windows):
             places.append((text, place))
@@ -102,10 +103,10 @@ def test_copies_near_copies_overlaps_and_long_texts_match_brute_force(spark, in_
     assert run(spark, rows) == brute_force(rows, 400)
 
 
-def test_a_passage_in_every_text_is_split_down_to_single_windows(spark):
+def test_passages_in_most_texts_are_split_down_to_single_windows(spark):
     chance = random.Random(1)
-    passage = prose(chance, 100)
-    rows = numbered([chance.randbytes(30).hex() + passage + chance.randbytes(30).hex() for _ in range(150)])
+    passages = [prose(chance, 100)] * 150 + ["tick tock " * chance.randrange(30, 300) for _ in range(50)]
+    rows = numbered([chance.randbytes(30).hex() + passage + chance.randbytes(30).hex() for passage in passages])
 
     with mock.patch.object(byte_repeats, "_shared_stretches", wraps=byte_repeats._shared_stretches) as steps:
         found = run(spark, rows, group_bytes=3000)
