@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators.slices import SLICE, Slices, max_of, with_preceding
-from hazecast.session import materialize
+from hazecast.session import materialize_observing
 
 # The largest lookup table that is broadcast, measured as JSON text.
 BROADCAST_BYTES_SETTING = "spark.hazecast.broadcastBytes"
@@ -52,19 +52,30 @@ def only_cities(rows: DataFrame, cities: Sequence[str] | None) -> DataFrame:
     return rows if cities is None else rows.where(F.col("city").isin(list(cities)))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table with a few rows per ``key`` to one with any number; ``how`` is an inner or left join type.
+class Lookup:
+    """A table with a few ``rows`` per key, computed once and measured on the way."""
 
-    The lookup is computed once and measured. A small one is broadcast. Otherwise each busy key's rows are salted
-    over as many slices as they need, and only those keys' lookup rows are repeated.
-    """
-    lookup = materialize(lookup)
-    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(lookup), key, how)
-    salts = Slices(key, [F.xxhash64(*rows.columns)], measured=rows)
-    on = [key, SLICE] if salts.is_split else [key]
-    return salts.assign(rows).join(salts.replicate(lookup).hint("merge"), on, how).drop(SLICE)
+    def __init__(self, rows: DataFrame):
+        size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
+        self.rows, measured = materialize_observing(rows, size=size)
+        limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._is_small = measured["size"] <= limit
+
+    def join_to(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join it to a table with any number of rows per ``key``; ``how`` is an inner or left join type.
+
+        A small lookup is broadcast. Otherwise each busy key's rows are salted over as many slices as they need, and
+        only those keys' lookup rows are repeated.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), key, how)
+        salts = Slices(key, [F.xxhash64(*rows.columns)], measured=rows)
+        on = [key, SLICE] if salts.is_split else [key]
+        return salts.assign(rows).join(salts.replicate(self.rows).hint("merge"), on, how).drop(SLICE)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    return Lookup(lookup).join_to(rows, key, how)
 
 
 def join_by_city(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

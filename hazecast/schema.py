@@ -76,6 +76,7 @@ SILVER = Layout(
     serial="reading_id",
 )
 GOLD = Layout("gold_features", f"gold_id bigint, {_GOLD}", KEY, "ts", serial="gold_id")
+LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 REBUILT_GOLD = Layout("rebuilt_gold", _GOLD, KEY, "ts")
 HOURLY_SERIES = Layout(
     "hourly_readings",
@@ -83,6 +84,12 @@ HOURLY_SERIES = Layout(
     KEY,
     "ts",
 )
+LEAD_LABELS = Layout(
+    "lead_labels",
+    "city string, ts timestamp, lead_minutes int, label double, offset_minutes int",
+    (*KEY, "lead_minutes"),
+    "ts",
+)
 
 # Models and their logs.
 RUN_LOG = Layout(
@@ -96,12 +103,14 @@ REGISTRY = Layout(
     "feature_columns array<string>, lib_versions string, run_id string",
     ("version",),
 )
+# A model is either spelled out here, or saved by Spark ML in the folder ``pipelines``. One with a ``zone`` takes its
+# calendar features from that zone's wall clock instead of from the stored rows.
 MODELS = Layout(
     "model_store",
     "version string, intercepts array<double>, "
     "weights array<struct<horizon:int, feature:string, weight:double>>, "
     "nodes array<struct<horizon:int, tree:int, node:int, feature:string, threshold:double, "
-    "left_node:int, right_node:int, leaf_value:double, cover:bigint, gain:double>>",
+    "left_node:int, right_node:int, leaf_value:double, cover:bigint, gain:double>>, pipelines string, zone string",
     ("version",),
     "version",
 )
@@ -120,6 +129,12 @@ BRONZE_QUARANTINE = Layout("bronze_quarantine", "city string, ts timestamp, reas
 STALE_POLLS = Layout(
     "stale_polls", f"{_LINEAGE}, city string, ts timestamp, age_minutes bigint", ("response_id",), "fetched_at"
 )
+INGEST_RUNS = Layout(
+    "ingest_runs",
+    "run_at timestamp, layer string, inserted bigint, replaced bigint, skipped bigint, live_keys bigint",
+    ("run_at", "layer"),
+    "run_at",
+)
 AUDIT_FINDINGS = Layout("audit_findings", "city string, ts timestamp, findings array<string>", KEY, "ts")
 BACKFILL_REPORT = Layout("backfill_report", "city string, saved bigint, skipped bigint", ("city",))
 CLEANUP_REPORT = Layout("cleanup_report", "run_id string, city string, removed bigint", ("run_id", "city"), "run_id")
@@ -143,6 +158,12 @@ SCORED_HISTORY = Layout(
     KEY,
     "ts",
 )
+LOCAL_PREDICTIONS = Layout(
+    "local_predictions",
+    f"city string, ts timestamp, ts_local string, {fields(CALENDAR_FEATURES, 'int')}, {fields(PREDICTIONS, 'double')}",
+    KEY,
+    "ts",
+)
 ALERT_OUTBOX = Layout(
     "alert_outbox",
     "alert_id string, city string, kind string, alert_date date, aqi int, alert_level string, colour string, "

@@ -1,15 +1,17 @@
 """The Spark session, its shared scratch space, and running independent Spark actions side by side."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A streaming batch runs more distinct plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Of a JSON object's repeated members the last one counts. Parsing turns this on in any other session too.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -78,6 +82,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and a way to ask for some aggregates of them once they are written, without another job.
+
+    Let no shuffle follow: only in a job's last stage does Spark count a task that runs twice just once.
+    """
+    observation = Observation()
+    values = F.to_json(F.struct(*[value.alias(name) for name, value in aggregates.items()])).alias("values")
+    return rows.observe(observation, values), lambda: dict.fromkeys(aggregates) | json.loads(observation.get["values"])
+
+
+def materialize_observing(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates that are taken on the way."""
+    watched, values = observed(rows, **aggregates)
+    return materialize(watched), values()
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Give rows from a few small files to all cores ahead of costly per-row work. Larger input is not shuffled."""
     spark = rows.sparkSession
@@ -96,8 +116,13 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions concurrently and return their results. Any failure is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int = MAX_CONCURRENT_ACTIONS) -> list:
+    """Run independent Spark actions concurrently, starting them in order, and return their results.
+
+    Any failure is raised once the running actions have ended; those still waiting are not started.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        wait(futures, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
         return [future.result() for future in futures]
