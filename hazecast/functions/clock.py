@@ -1,6 +1,8 @@
-"""Time arithmetic on exact microseconds and fixed UTC offsets."""
+"""Time arithmetic on exact microseconds, and wall clocks in any zone. Nothing here depends on the session's zone."""
 
-from datetime import timedelta
+import re
+from datetime import UTC, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# A fixed offset from UTC, or a named zone with its clock changes.
+Zone = timedelta | ZoneInfo
+
 UTC_OFFSET = timedelta(0)
 # The offset of the calendar features that models are served with, and of displayed times.
 LOCAL_OFFSET = timedelta(hours=5)
@@ -18,6 +23,21 @@ def micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
+def instant_micros(moment: datetime) -> int:
+    """Microseconds since the epoch. As in Spark, a time without a zone is in the machine's."""
+    return micros(moment.astimezone(UTC) - datetime.fromtimestamp(0, UTC))
+
+
+def parse_zone(name: str) -> Zone:
+    """A zone by its IANA name, such as "America/New_York", or a fixed offset such as "+05:00"."""
+    if re.fullmatch(r"[+-](0\d|1[0-7]):[0-5]\d", name):
+        return datetime.strptime(name, "%z").utcoffset()
+    try:
+        return ZoneInfo(name)
+    except (KeyError, ValueError, OSError) as error:
+        raise ValueError(f"{name!r} is neither a known time zone nor an offset such as +05:00.") from error
+
+
 def shift(ts: Column | str, duration: timedelta) -> Column:
     """``ts`` moved by an exact duration. Interval arithmetic would follow the session's daylight saving."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(duration))
@@ -52,30 +72,45 @@ def period_start(ts: Column | str, period: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) - phase(ts, period))
 
 
-def date_at(ts: Column | str, offset: timedelta = UTC_OFFSET) -> Column:
-    return F.date_from_unix_date(period_number(shift(ts, offset), DAY).cast("int"))
+def _local(ts: Column | str, zone: Zone) -> Column:
+    """The instant at which UTC shows what the zone's clocks show at ``ts``."""
+    return shift(ts, zone) if isinstance(zone, timedelta) else F.from_utc_timestamp(ts, zone.key)
 
 
-def calendar_fields(ts: Column | str, offset: timedelta) -> dict[str, Column]:
-    """Hour, weekday (Monday is 0) and month of ``ts`` at a fixed offset."""
-    date = date_at(ts, offset)
+def date_at(ts: Column | str, zone: Zone = UTC_OFFSET) -> Column:
+    return F.date_from_unix_date(period_number(_local(ts, zone), DAY).cast("int"))
+
+
+def calendar_fields(ts: Column | str, zone: Zone) -> dict[str, Column]:
+    """Hour, weekday (Monday is 0) and month of ``ts`` on the zone's wall clock."""
+    date = date_at(ts, zone)
     return {
-        "hour": whole(phase(shift(ts, offset), DAY), HOUR).cast("int"),
+        "hour": whole(phase(_local(ts, zone), DAY), HOUR).cast("int"),
         "day_of_week": F.weekday(date),
         "month": F.month(date),
     }
 
 
-def wall_clock(ts: Column | str, offset: timedelta) -> Column:
-    """``ts`` at a fixed offset as ``yyyy-MM-dd HH:mm:ss``."""
-    seconds = period_number(shift(ts, offset), timedelta(seconds=1))
+def wall_clock(ts: Column | str, zone: Zone) -> Column:
+    """``ts`` in a zone as ``yyyy-MM-dd HH:mm:ss``."""
+    seconds = period_number(_local(ts, zone), timedelta(seconds=1))
     return (F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds * F.expr("INTERVAL 1 SECOND")).cast("string")
 
 
-def iso_text(ts: Column | str, offset: timedelta = UTC_OFFSET) -> Column:
-    """Lossless ISO 8601 text, with six fractional digits only where the fraction is not zero."""
-    hours, minutes = divmod(abs(offset) // MINUTE, 60)
-    zone = f"{'-' if offset < UTC_OFFSET else '+'}{hours:02d}:{minutes:02d}" if offset else "Z"
+def _offset_text(ts: Column | str, zone: Zone) -> Column:
+    """The offset in force at ``ts`` as ``+HH:mm``, with seconds only where a historical one has any."""
+    if zone == UTC_OFFSET:
+        return F.lit("Z")
+    offset = F.lit(micros(zone)) if isinstance(zone, timedelta) else elapsed(ts, _local(ts, zone))
+    size = F.right(wall_clock(F.timestamp_micros(F.abs(offset)), UTC_OFFSET), F.lit(len("HH:mm:ss")))
+    return F.concat(F.when(offset < 0, "-").otherwise("+"), F.regexp_replace(size, ":00$", ""))
+
+
+def iso_text(ts: Column | str, zone: Zone = UTC_OFFSET) -> Column:
+    """Lossless ISO 8601 text, with six fractional digits only where the fraction is not zero.
+
+    It ends in the offset then in force, which tells apart the two times that a clock shows alike when it is set back.
+    """
     fraction = phase(ts, timedelta(seconds=1))
     digits = F.when(fraction != 0, F.lpad(fraction.cast("string"), 6, "0"))
-    return F.concat(F.concat_ws(".", F.overlay(wall_clock(ts, offset), F.lit("T"), 11), digits), F.lit(zone))
+    return F.concat(F.concat_ws(".", F.overlay(wall_clock(ts, zone), F.lit("T"), 11), digits), _offset_text(ts, zone))

@@ -1,11 +1,9 @@
 """Building the Gold layer and keeping it in step with Silver."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import LOCAL_OFFSET
+from hazecast.functions.clock import LOCAL_OFFSET, Zone
 from hazecast.jobs.numbering import upsert_numbered
 from hazecast.operators.features import history_around, with_features_and_labels, wrong_calendars
 from hazecast.operators.history import History
@@ -17,9 +15,9 @@ from hazecast.sources.table import Table
 from hazecast.sources.warehouse import Warehouse
 
 
-def build_gold(silver: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+def build_gold(silver: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
     """Features and labels for a whole Silver history, which may repeat keys."""
-    return with_features_and_labels(silver, offset).select(*GOLD_COLUMNS)
+    return with_features_and_labels(silver, zone).select(*GOLD_COLUMNS)
 
 
 def gold_changes(table: Table, silver: History, changed: DataFrame) -> DataFrame:
@@ -68,10 +66,10 @@ def mature_labels(warehouse: Warehouse) -> DataFrame:
     return gained
 
 
-def repair_calendars(warehouse: Warehouse, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
-    """Set all calendar features to the offset that serving uses; returns the rows corrected."""
+def repair_calendars(warehouse: Warehouse, zone: Zone = LOCAL_OFFSET) -> DataFrame:
+    """Set all calendar features to the zone that serving uses; returns the rows corrected."""
     table = warehouse.gold
-    corrected = wrong_calendars(table.read(), offset)
+    corrected = wrong_calendars(table.read(), zone)
     table.update(corrected, CALENDAR_FEATURES)
     return corrected
 

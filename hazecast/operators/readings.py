@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.bands import alert_level
-from hazecast.functions.clock import DAY, HOUR, LOCAL_OFFSET, date_at, is_older, shift
+from hazecast.functions.clock import DAY, HOUR, LOCAL_OFFSET, Zone, date_at, is_older, shift
 from hazecast.operators.keyed import join_by_city, keep_first, keep_last
 from hazecast.operators.slices import max_of, with_preceding
 from hazecast.schema import KEY, READING_COLUMNS
@@ -78,10 +78,10 @@ def current_alerts(silver: DataFrame) -> DataFrame:
     return newest.withColumn("alert_level", alert_level(F.col("aqi")))
 
 
-def band_counts(readings: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+def band_counts(readings: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
     """How each city's readings of a local day spread over the health bands."""
     bands = readings.groupBy(
-        "city", date_at("ts", offset).alias("local_date"), alert_level(F.col("aqi")).alias("alert_level")
+        "city", date_at("ts", zone).alias("local_date"), alert_level(F.col("aqi")).alias("alert_level")
     ).agg(F.count("*").alias("readings"), F.max("aqi").alias("max_aqi"))
     whole_day = F.sum("readings").over(Window.partitionBy("city", "local_date"))
     return bands.withColumn("share", F.col("readings") / whole_day)

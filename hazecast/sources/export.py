@@ -1,12 +1,11 @@
 """Exporting a layer as text for tools outside Spark."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import LOCAL_OFFSET, iso_text
+from hazecast.functions.clock import LOCAL_OFFSET, Zone, iso_text
 from hazecast.operators.keyed import only_cities
 from hazecast.operators.slices import by_time, row_count, with_preceding
 from hazecast.session import materialize
@@ -24,7 +23,7 @@ def export_series(
     columns: Sequence[str] = ("aqi",),
     cities: Sequence[str] | None = None,
     text_format: str = "csv",
-    offset: timedelta = LOCAL_OFFSET,
+    zone: Zone = LOCAL_OFFSET,
 ) -> DataFrame:
     """Write ``columns`` of a layer to the new ``folder``, with times as UTC and local text; returns the rows written.
 
@@ -35,7 +34,7 @@ def export_series(
         "city",
         (F.col("position") + 1).alias("position"),
         iso_text("ts").alias("ts_utc"),
-        iso_text("ts", offset).alias("ts_local"),
+        iso_text("ts", zone).alias("ts_local"),
         *columns,
     )
     exported = materialize(series)
