@@ -3,13 +3,16 @@
 A label comes from the reading exactly 30 minutes before the target time, else exactly at it, else exactly 30 minutes
 after. So two readings matter to each other only if their distance is a multiple of 30 minutes. Grouping by city and
 time modulo 30 minutes gives groups of at most 48 rows a day however densely a city reports, and one window finds all
-labels without a join.
+labels without a join. ``labels_at_leads`` takes any other lead times and offsets, at the price of one.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import DAY, MINUTE, elapsed, micros, phase, whole
+from hazecast.functions.clock import DAY, MINUTE, elapsed, micros, phase, shift, whole
 from hazecast.operators.readings import arrival
 from hazecast.schema import HORIZONS, KEY, LABELS
 
@@ -54,6 +57,37 @@ def label_sources(readings: DataFrame) -> DataFrame:
     )
 
 
+def distinct_minutes(durations: Sequence[timedelta]) -> list[int]:
+    """Some durations in minutes, in their order and without repeats."""
+    if not durations or any(duration % MINUTE for duration in durations):
+        raise ValueError("Expected one or more durations of whole minutes.")
+    return list(dict.fromkeys(duration // MINUTE for duration in durations))
+
+
+def labels_at_leads(readings: DataFrame, leads: Sequence[timedelta], offsets: Sequence[timedelta]) -> DataFrame:
+    """Readings that are unique on city and time, once per ``lead_minutes``, with ``label`` and ``offset_minutes``.
+
+    The label is the city's AQI exactly at the reading's time plus the lead plus an offset, for the first of ``offsets``
+    at which there is one: their order counts, not their size. Without any, both columns are null.
+
+    Each reading is offered for the target times that it could label, and the best offer per target is joined to the
+    targets wanted. So rows multiply by leads plus offsets, not by their product, and a busy city has no busy key.
+    """
+    leads_by_minutes, ranked = distinct_minutes(leads), distinct_minutes(offsets)
+    if min(leads_by_minutes) + min(ranked) <= 0:
+        raise ValueError("Every lead plus every offset must lie in the future, or a label would be known already.")
+    targets = F.posexplode(F.array(*[shift("ts", -minutes * MINUTE) for minutes in ranked])).alias("rank", "_target")
+    offers = readings.select("city", "aqi", targets).groupBy("city", "_target")
+    best = offers.agg(
+        F.min_by("aqi", "rank").cast("double").alias("label"), F.lit(ranked)[F.min("rank")].alias("offset_minutes")
+    )
+    wanted = [
+        F.struct(F.lit(minutes).alias("lead_minutes"), shift("ts", minutes * MINUTE).alias("_target"))
+        for minutes in leads_by_minutes
+    ]
+    return readings.select("*", F.inline(F.array(*wanted))).join(best, ["city", "_target"], "left").drop("_target")
+
+
 def matured_labels(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """The Gold rows that gain a label from the readings now known. Silver overrules Gold; stored labels stay."""
     stored = ("gold_id", *LABELS)
