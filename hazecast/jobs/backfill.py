@@ -1,12 +1,13 @@
 """Completing a period of hourly history, so that new or patchy cities have examples to train on."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import UTC_OFFSET
+from hazecast.functions.clock import UTC_OFFSET, Zone
 from hazecast.jobs.gold import gold_changes
 from hazecast.jobs.numbering import upsert_numbered
 from hazecast.operators.coverage import BACKFILL_DAYS, Period, impute_missing_hours
@@ -15,10 +16,18 @@ from hazecast.operators.features import with_features_and_labels
 from hazecast.operators.history import History
 from hazecast.operators.keyed import only_cities
 from hazecast.schema import BACKFILL_REPORT, GOLD_COLUMNS, KEY, LABELS, SILVER, STATIONS
-from hazecast.session import materialize, run_together, small_frame
+from hazecast.session import materialize, materialize_observing, run_together, small_frame
 from hazecast.sources.warehouse import Warehouse
 
 
+class Backfilled(NamedTuple):
+    """The Gold ``rows`` that a backfill stored, with the totals ``saved`` and ``skipped`` over all its cities."""
+
+    rows: DataFrame
+    saved: int
+    skipped: int
+
+
 def _is_imputed() -> Column:
     return F.coalesce("is_imputed", F.lit(False)).alias("is_imputed")
 
@@ -57,23 +66,25 @@ def backfill(
     end: datetime,
     days: int = BACKFILL_DAYS,
     cities: Sequence[str] | None = None,
-    offset: timedelta = UTC_OFFSET,
-) -> DataFrame:
+    zone: Zone = UTC_OFFSET,
+) -> Backfilled:
     """Impute the hours that Silver lacks, then store and return the fully labelled Gold rows of the result.
 
     Without ``cities``, all that have a station or a reading are completed. An observed reading is never replaced,
-    and only observed ones set the level of the imputed ones. Calendar features are computed at ``offset``.
+    and only observed ones set the level of the imputed ones. Calendar features are computed in ``zone``.
     """
     impute(warehouse, end, days, cities)
     completed = only_cities(warehouse.silver.read(), cities).select(*KEY, "aqi", _is_imputed())
-    built = materialize(with_features_and_labels(completed, offset))
+    built, totals = materialize_observing(
+        with_features_and_labels(completed, zone), saved=F.count_if(_is_saved()), skipped=F.count_if(~_is_saved())
+    )
     saved = built.where(_is_saved()).select(*GOLD_COLUMNS, "is_imputed")
     run_together(
         warehouse.spark,
         lambda: upsert_numbered(warehouse.gold, saved),
         lambda: warehouse.table(BACKFILL_REPORT).overwrite(_report(built)),
     )
-    return saved
+    return Backfilled(saved, **totals)
 
 
 def purge_imputed(warehouse: Warehouse) -> DataFrame:

@@ -1,18 +1,21 @@
-"""Taking rows that would mislead training out of the stored layers."""
+"""Taking rows that would mislead training out of the stored layers, and expiring the data that writes replace."""
 
 import uuid
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import shift
 from hazecast.operators.frozen import MAX_REPEATS, is_frozen, with_run_place
 from hazecast.operators.keyed import only_cities
 from hazecast.operators.readings import first_readings
 from hazecast.schema import CLEANUP_REPORT, KEY, SILVER, Layout
 from hazecast.session import materialize, small_frame
-from hazecast.sources.retention import free_replaced
+from hazecast.sources.retention import REPLACED_DATA, free_replaced, replaced_data
+from hazecast.sources.table import Table
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -44,12 +47,35 @@ def remove_duplicate_readings(warehouse: Warehouse, cities: Sequence[str] | None
     return kept
 
 
-def reclaim_space(warehouse: Warehouse, layouts: Sequence[Layout], retention: timedelta) -> DataFrame:
-    """Delete the data that this run wrote to some tables and replaced at least ``retention`` ago.
+def _tables(warehouse: Warehouse, layouts: Sequence[Layout] | None) -> list[Table]:
+    return warehouse.stored_tables() if layouts is None else list(map(warehouse.table, layouts))
+
+
+def expired_data(
+    warehouse: Warehouse, layouts: Sequence[Layout] | None, retention: timedelta, now: datetime | None = None
+) -> DataFrame:
+    """List what any run replaced in some tables, or in all, at least ``retention`` before ``now``. Nothing is deleted.
+
+    One row per folder that is still there: its ``table``, ``location``, ``replaced_at``, ``files`` and ``bytes``. No
+    table reads such a folder or ever will again, so it may be removed at any time.
+    """
+    listed = [
+        replaced_data(table.spark, table.path).select(F.lit(table.layout.name).alias("table"), "*")
+        for table in _tables(warehouse, layouts)
+        if table.exists()
+    ]
+    every = reduce(DataFrame.union, listed, small_frame(warehouse.spark, [], f"table string, {REPLACED_DATA}"))
+    return every.where(shift("replaced_at", retention) <= F.lit(warehouse.at(now).clock))
+
+
+def reclaim_space(
+    warehouse: Warehouse, layouts: Sequence[Layout] | None, retention: timedelta, now: datetime | None = None
+) -> DataFrame:
+    """Delete the part of the ``expired_data`` that this very process wrote.
 
     Call it after a series of jobs or beside a stream, with a period longer than any read takes. Every table reads the
     same afterwards. Returns the ``files`` and ``bytes`` freed per ``table``.
     """
-    tables = map(warehouse.table, layouts)
-    freed = [(table.layout.name, *free_replaced(table.spark, table.path, retention)) for table in tables]
+    tables, deadline = _tables(warehouse, layouts), warehouse.at(now).clock - retention
+    freed = [(table.layout.name, *free_replaced(table.spark, table.path, deadline)) for table in tables]
     return small_frame(warehouse.spark, freed, "table string, files bigint, bytes bigint")

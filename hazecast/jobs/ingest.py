@@ -5,6 +5,7 @@ in any batches, in any order and more than once.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from hazecast.operators.cleaning import (
     clean_responses,
     is_accepted,
     is_clean,
+    is_stale,
     poll_ages,
     rejected_documents,
     unusable_responses,
@@ -34,7 +36,8 @@ from hazecast.schema import (
     STALE_POLLS,
     STORED_FEATURES,
 )
-from hazecast.session import materialize, run_together, spread
+from hazecast.session import materialize, materialize_observing, run_together, spread
+from hazecast.sources.day_index import DayIndex, city_shard
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -43,27 +46,48 @@ def _for_cities(responses: DataFrame, cities: Sequence[str] | None) -> DataFrame
     return spread(responses.where(wanted))
 
 
-def _store_raw(warehouse: Warehouse, parsed: DataFrame) -> None:
+class _Batch(NamedTuple):
+    """Materialized ``parsed`` responses, with the partitions that they touch in each table."""
+
+    parsed: DataFrame
+    bronze_days: list[str]
+    silver_days: list[str]
+    unusable_days: list[str]
+    stale_days: list[str]
+    shards: list[str]
+
+
+def _parse_once(warehouse: Warehouse, parsed: DataFrame) -> _Batch:
+    """Only the responses bound for the quarantine need their body any longer."""
+    is_usable = is_accepted() & is_clean()
+    rows, touched = materialize_observing(
+        parsed.withColumn("body", F.when(~is_usable, F.col("body"))),
+        bronze_days=F.collect_set(F.when(is_accepted(), warehouse.bronze.partition())),
+        silver_days=F.collect_set(F.when(is_usable, warehouse.silver.partition())),
+        unusable_days=F.collect_set(F.when(~is_usable, warehouse.table(RESPONSE_QUARANTINE).partition())),
+        stale_days=F.collect_set(F.when(is_accepted() & is_stale(), warehouse.table(STALE_POLLS).partition())),
+        shards=F.collect_set(F.when(is_usable, city_shard())),
+    )
+    return _Batch(rows, **touched)
+
+
+def _store_raw(warehouse: Warehouse, batch: _Batch) -> None:
     """Write Bronze, the quarantine and the report of stale polls."""
+    parsed, quarantine, is_refused = batch.parsed, warehouse.table(RESPONSE_QUARANTINE), F.col("stage") == "refused"
     run_together(
         warehouse.spark,
-        lambda: warehouse.bronze.upsert(parsed.where(is_accepted()), newest_by=POLL_ORDER),
-        lambda: warehouse.table(RESPONSE_QUARANTINE).append_new(unusable_responses(parsed)),
-        lambda: warehouse.table(STALE_POLLS).append_new(poll_ages(parsed).where("is_stale")),
+        lambda: warehouse.bronze.upsert(parsed.where(is_accepted()), POLL_ORDER, partitions=batch.bronze_days),
+        lambda: quarantine.upsert(unusable_responses(parsed), partitions=batch.unusable_days, refused=is_refused),
+        lambda: warehouse.table(STALE_POLLS).append_new(poll_ages(parsed).where("is_stale"), batch.stale_days),
     )
 
 
-def _parse_once(parsed: DataFrame) -> DataFrame:
-    """Materialize parsed responses. Only those bound for the quarantine need their body any longer."""
-    return materialize(parsed.withColumn("body", F.when(~(is_accepted() & is_clean()), F.col("body"))))
-
-
 def ingest_bronze(warehouse: Warehouse, responses: DataFrame, cities: Sequence[str] | None = None) -> DataFrame:
     """Store responses in Bronze without cleaning them; returns the keys written."""
     opened = bronze_documents(_for_cities(responses, cities))
-    parsed = _parse_once(opened.withColumn("rejection", F.lit(None).cast("string")))
-    _store_raw(warehouse, parsed)
-    return parsed.where(is_accepted()).select(*KEY).distinct()
+    batch = _parse_once(warehouse, opened.withColumn("rejection", F.lit(None).cast("string")))
+    _store_raw(warehouse, batch)
+    return batch.parsed.where(is_accepted()).select(*KEY).distinct()
 
 
 def _unlabelled_gold(silver: History, written: DataFrame) -> DataFrame:
@@ -81,18 +105,24 @@ def ingest(
     exactly the rows whose features or labels change are written, so Gold always equals a build from all Silver.
     Either way, only the days around the readings are read.
     """
-    parsed = _parse_once(clean_responses(_for_cities(responses, cities)))
-    polls = parsed.where(is_accepted() & is_clean()).select(*READING_COLUMNS, *POLL_ORDER)
+    spark, silver, gold = warehouse.spark, warehouse.silver, warehouse.gold
+    batch = _parse_once(warehouse, clean_responses(_for_cities(responses, cities)))
+    polls = batch.parsed.where(is_accepted() & is_clean()).select(*READING_COLUMNS, *POLL_ORDER)
+
+    def store_gold(history: History, keys: DataFrame) -> DataFrame:
+        rows = gold_changes(gold, history, keys).drop("action") if relabel else _unlabelled_gold(history, keys)
+        index = DayIndex(gold, batch.shards)
+        upsert_numbered(gold, rows, days=None if relabel else batch.silver_days)
+        index.update(rows)
+        return rows
 
     def store_cleaned() -> DataFrame:
-        readings = materialize(keep_last(polls, KEY, *POLL_ORDER))
-        upsert_numbered(warehouse.silver, readings, newest_by=POLL_ORDER)
-        silver, keys = warehouse.history(warehouse.silver), readings.select(*KEY)
-        gold = gold_changes(warehouse.gold, silver, keys).drop("action") if relabel else _unlabelled_gold(silver, keys)
-        upsert_numbered(warehouse.gold, gold)
-        return gold
-
-    return run_together(warehouse.spark, store_cleaned, lambda: _store_raw(warehouse, parsed))[0]
+        readings, index = materialize(keep_last(polls, KEY, *POLL_ORDER)), DayIndex(silver, batch.shards)
+        upsert_numbered(silver, readings, POLL_ORDER, batch.silver_days)
+        history, keys = index.history(), readings.select(*KEY)
+        return run_together(spark, lambda: store_gold(history, keys), lambda: index.update(keys))[0]
+
+    return run_together(spark, store_cleaned, lambda: _store_raw(warehouse, batch))[0]
 
 
 def clean_bronze(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:

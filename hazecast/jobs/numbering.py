@@ -1,6 +1,6 @@
 """Giving the rows of a layer their ids."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from hazecast.operators.examples import in_time_order
 from hazecast.sources.table import Table
 
 
-def upsert_numbered(table: Table, rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
+def upsert_numbered(
+    table: Table, rows: DataFrame, newest_by: Sequence[str] = (), days: Collection[str] | None = None
+) -> None:
     """Merge materialized rows, one per city and time. A stored key keeps its id; a new key gets a higher one."""
     serial = table.layout.serial
     numbered = in_time_order(rows).numbered().withColumn(serial, F.col("position") + (table.highest_id() + 1))
-    table.upsert(numbered, newest_by, keep=[serial])
+    table.upsert(numbered, newest_by, keep=[serial], partitions=days)

@@ -109,6 +109,11 @@ def is_clean() -> Column:
     return F.col("rejection").isNull()
 
 
+def is_stale(stale_after: timedelta = STALE_READING_AGE) -> Column:
+    """Whether a response's reading was too old when it was fetched."""
+    return is_older("ts", "fetched_at", stale_after)
+
+
 def rejected_documents(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(~is_clean()).select(*KEY, F.col("rejection").alias("reason"), "raw_data")
 
@@ -131,7 +136,7 @@ def poll_ages(opened: DataFrame, stale_after: timedelta = STALE_READING_AGE) ->
     return polls.withColumns(
         {
             "age_minutes": whole(elapsed("ts", "fetched_at"), MINUTE),
-            "is_stale": is_older("ts", "fetched_at", stale_after),
+            "is_stale": is_stale(stale_after),
         }
     )
 

@@ -9,12 +9,11 @@ row per day, so the same window expressions serve whole and cut cities.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import DAY, LOCAL_OFFSET, UTC_OFFSET, calendar_fields, micros, period_number, phase
+from hazecast.functions.clock import DAY, LOCAL_OFFSET, UTC_OFFSET, Zone, calendar_fields, micros, period_number, phase
 from hazecast.operators.history import History, any_within, day_order
 from hazecast.operators.labels import LABEL_REACH, with_labels
 from hazecast.operators.readings import series_of
@@ -90,19 +89,19 @@ def _per_series(rows: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> Da
     return in_order(rows, "city", [phase("ts", DAY)], lambda part, lanes: finish(_with_history(series_of(part), lanes)))
 
 
-def with_features(rows: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
-    """Add the seven stored features to the series of Silver rows, with calendar fields at ``offset``.
+def with_features(rows: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
+    """Add the seven stored features to the series of Silver rows, with calendar fields in ``zone``.
 
     ``aqi_lag_1h`` is the previous reading however old it is, and ``aqi_lag_24h`` the newest at or before 24 hours
     ago; ``previous_ts`` and ``lag_24h_ts`` say when those were. The mean covers the ``readings`` of the 24 hours
     that end with the row. A city's first reading has calendar features only.
     """
-    return _per_series(rows, lambda history: history.withColumns(calendar_fields("ts", offset)))
+    return _per_series(rows, lambda history: history.withColumns(calendar_fields("ts", zone)))
 
 
-def with_features_and_labels(rows: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
+def with_features_and_labels(rows: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
     """``with_features`` plus the three labels. A city that fits a task needs one shuffle for all of it."""
-    return _per_series(rows, lambda history: with_labels(history).withColumns(calendar_fields("ts", offset)))
+    return _per_series(rows, lambda history: with_labels(history).withColumns(calendar_fields("ts", zone)))
 
 
 def without_change_after_zero(featured: DataFrame) -> DataFrame:
@@ -117,9 +116,9 @@ def history_around(silver: History, changed: DataFrame, neighbours: bool) -> Dat
     until 24 hours after the next reading. The context of a day is the day before it, the last day with readings
     before that, and with ``neighbours`` the days that its labels come from.
     """
-    days, reach = silver.days_around(changed).withColumn("is_affected", F.col("is_changed")), 0
+    reach = LABEL_REACH // DAY + 1 if neighbours else 0
+    days = silver.days_around(changed, margin=reach + 2).withColumn("is_affected", F.col("is_changed"))
     if neighbours:
-        reach = LABEL_REACH // DAY + 1
         days = days.withColumn("may_hold_next", F.max("is_changed").over(day_order().rowsBetween(-1, 0)))
         days = days.withColumn("is_affected", any_within("may_hold_next", 1, 0) | any_within("is_changed", 0, reach))
     days = days.withColumn("is_near", any_within("is_affected", reach, 1))
@@ -127,10 +126,10 @@ def history_around(silver: History, changed: DataFrame, neighbours: bool) -> Dat
     return silver.rows_of(days.where("is_needed"), "is_affected").select("reading_id", *KEY, "aqi", "is_affected")
 
 
-def wrong_calendars(gold: DataFrame, offset: timedelta = LOCAL_OFFSET) -> DataFrame:
-    """The Gold rows whose calendar fields are not those at ``offset``, with the right values and the ``cause``."""
+def wrong_calendars(gold: DataFrame, zone: Zone = LOCAL_OFFSET) -> DataFrame:
+    """The Gold rows whose calendar fields are not those in ``zone``, with the right values and the ``cause``."""
     stored = F.array(*CALENDAR_FEATURES)
-    correct = calendar_fields("ts", offset)
+    correct = calendar_fields("ts", zone)
     cause = (
         F.when(F.col("hour").isNull() | F.col("day_of_week").isNull() | F.col("month").isNull(), "missing")
         .when(stored == F.array(*calendar_fields("ts", UTC_OFFSET).values()), "utc")

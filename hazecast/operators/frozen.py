@@ -109,7 +109,7 @@ def revised_run_places(placed: History, arrived: DataFrame) -> DataFrame:
     place, ahead = F.struct("run_start", "run_position"), 2
     while True:
         frames = {"is_needed": (-ahead, 1), "is_open": (-ahead, 0), "is_followed": (1 - ahead, 1)}
-        days = placed.days_around(arrived).withColumns(
+        days = placed.days_around(arrived, margin=ahead).withColumns(
             {name: F.max("is_changed").over(day_order().rowsBetween(*frame)) for name, frame in frames.items()}
         )
         rows = placed._replace(read=read).rows_of(days.where("is_needed"), "is_open", "is_followed")

@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import date_at
-from hazecast.operators.keyed import join_by_city
-from hazecast.session import materialize
+from hazecast.operators.keyed import Lookup
 
 
 def city_days(rows: DataFrame) -> DataFrame:
-    """The ``city`` and UTC ``day`` of every row."""
-    return rows.select("city", date_at("ts").alias("day"))
+    """The ``city`` of every row, and its UTC day as the only one of its ``days``."""
+    return rows.select("city", F.array(date_at("ts")).alias("days"))
+
+
+def all_days(lists: str = "days") -> Column:
+    """The distinct days in a group's lists, ascending."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)
 
 
 def day_order() -> WindowSpec:
@@ -31,7 +35,7 @@ def any_within(flag: str, before: int, after: int) -> Column:
 
 
 class History(NamedTuple):
-    """A layer: the ``city_days`` on which it has rows, repeated or not, and a way to ``read`` some days."""
+    """A layer: one or more lists of the ``days`` on which a ``city`` has rows, and a way to ``read`` some days."""
 
     days: DataFrame
     read: Callable[[Collection[str]], DataFrame]
@@ -41,23 +45,25 @@ class History(NamedTuple):
         """The history of rows that are not stored by day, at the price of a scan."""
         return cls(city_days(rows), lambda days: rows.where(date_at("ts").cast("string").isin(list(days))))
 
-    def days_around(self, changed: DataFrame) -> DataFrame:
-        """One row per day of the cities with ``changed`` rows, which says whether the day ``is_changed``."""
-        known = self.days.withColumn("is_changed", F.lit(False))
-        both = known.unionByName(city_days(changed).withColumn("is_changed", F.lit(True)))
-        cities = both.groupBy("city").agg(
-            F.collect_set("day").alias("days"),
-            F.collect_set(F.when(F.col("is_changed"), F.col("day"))).alias("changed"),
-        )
-        days = cities.where(F.size("changed") > 0).select("city", "changed", F.explode("days").alias("day"))
+    def days_around(self, changed: DataFrame, margin: int) -> DataFrame:
+        """One row per day of the cities with ``changed`` rows, which says whether the day ``is_changed``.
+
+        Of a city's days before its first change and after its last, only the nearest ``margin`` are listed.
+        """
+        new = city_days(changed).withColumn("changed", F.col("days"))
+        both = self.days.unionByName(new, allowMissingColumns=True)
+        cities = both.groupBy("city").agg(all_days(), all_days("changed")).where(F.size("changed") > 0)
+        first = F.greatest(F.array_position("days", F.array_min("changed")) - margin, F.lit(1))
+        last = F.array_position("days", F.array_max("changed")) + margin
+        days = cities.select("city", "changed", F.explode(F.slice("days", first, last - first + 1)).alias("day"))
         is_changed = F.array_contains("changed", F.col("day")).alias("is_changed")
         return days.select("city", "day", F.unix_date("day").alias("day_number"), is_changed)
 
     def rows_of(self, wanted: DataFrame, *flags: str) -> DataFrame:
         """The rows of the ``wanted`` cities and days, with those days' ``flags``."""
         days = F.map_from_entries(F.collect_list(F.struct("day", F.struct(*flags)))).alias("_days")
-        cities = materialize(wanted.groupBy("city").agg(days))
-        names = [day.isoformat() for [day] in cities.select(F.explode(F.map_keys("_days"))).distinct().collect()]
+        cities = Lookup(wanted.groupBy("city").agg(days))
+        names = [day.isoformat() for [day] in cities.rows.select(F.explode(F.map_keys("_days"))).distinct().collect()]
         rows = self.read(names)
-        flagged = join_by_city(rows, cities).withColumn("_flags", F.try_element_at("_days", date_at("ts")))
+        flagged = cities.join_to(rows, "city").withColumn("_flags", F.try_element_at("_days", date_at("ts")))
         return flagged.where(F.col("_flags").isNotNull()).select(*rows.columns, "_flags.*")

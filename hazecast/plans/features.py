@@ -55,7 +55,7 @@ def backfill_history(
     spark: SparkSession, folder: str, end: datetime = BACKFILL_END, days: int = BACKFILL_DAYS
 ) -> DataFrame:
     """Complete every city's hourly history; the fully labelled Gold rows that this stores."""
-    return backfill(Warehouse.scratch(spark, folder), end, days)
+    return backfill(Warehouse.scratch(spark, folder), end, days).rows
 
 
 def backfill_counts(

@@ -1,32 +1,48 @@
-"""Freeing the folders that this run has written to a table and then replaced.
+"""The data that writes to a table have replaced.
 
-Nothing else is ever deleted. What earlier runs left behind is only listed, by ``Table.superseded_folders``.
+Every write stores its time and the folders that it retired, so any later process can list what has expired. Only the
+process that wrote a folder ever deletes it; the rest is left to whoever looks after the storage.
 """
 
-import time
 from collections import defaultdict
-from collections.abc import Collection
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazecast.functions.clock import instant_micros
 from hazecast.sources import folders
 
+REPLACED_DATA = "location string, replaced_at timestamp, files bigint, bytes bigint"
+
 # Per table, the folders that this process wrote: None while the table uses them, then the moment when it stopped.
-_own_folders: dict[str, dict[str, float | None]] = defaultdict(dict)
+_own_folders: dict[str, dict[str, int | None]] = defaultdict(dict)
+
+
+def replaced_data(spark: SparkSession, table: str) -> DataFrame:
+    """The ``REPLACED_DATA`` of a stored table: one row per retired folder that still has files. None is opened."""
+    reader = spark.read.schema("written_at bigint, retired array<string>")
+    writes = reader.json(f"{table}/index", multiLine=True, pathGlobFilter="*.json")
+    retired = writes.select(F.explode("retired").alias("folder"), F.timestamp_micros("written_at").alias("replaced_at"))
+    files = spark.read.load(f"{table}/data", "binaryFile", recursiveFileLookup=True)
+    sizes = files.groupBy(F.regexp_extract("path", "(data/[^/]+/[^/]+)/[^/]+$", 1).alias("folder")).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes")
+    )
+    location = F.concat(F.lit(f"{table}/"), "folder").alias("location")
+    return retired.join(sizes, "folder").select(location, "replaced_at", "files", "bytes")
 
 
-def note_write(table: str, written: Collection[str], current: Collection[str]) -> None:
+def note_write(table: str, written: Iterable[str], retired: Iterable[str], written_at: int) -> None:
     own = _own_folders[table]
-    own |= {folder: time.monotonic() for folder, since in own.items() if since is None and folder not in current}
-    own |= dict.fromkeys(written)
+    own |= dict.fromkeys(own.keys() & retired, written_at) | dict.fromkeys(written)
 
 
-def free_replaced(spark: SparkSession, table: str, retention: timedelta) -> tuple[int, int]:
-    """Delete those that were replaced at least ``retention`` ago; returns the number of files and of bytes freed."""
-    own, deadline = _own_folders[table], time.monotonic() - retention.total_seconds()
+def free_replaced(spark: SparkSession, table: str, deadline: datetime) -> tuple[int, int]:
+    """Delete what this process wrote and had replaced by ``deadline``; returns the number of files and bytes freed."""
+    own, latest = _own_folders[table], instant_micros(deadline)
     files = size = 0
-    for folder in [folder for folder, since in own.items() if since is not None and since <= deadline]:
+    for folder in [folder for folder, since in own.items() if since is not None and since <= latest]:
         file_system, location = folders.locate(spark, f"{table}/{folder}")
         if file_system.exists(location):
             content = file_system.getContentSummary(location)

@@ -8,14 +8,16 @@ table::
     <table>/index/00000002.json
 
 A stopped job leaves the table as it was, and a DataFrame that was read earlier stays valid: no write deletes anything.
-A table has one writer at a time.
+The index also says when it was written, which folders it retired and what it counted, so a later process knows. A table
+has one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Sequence
-from itertools import chain, count
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import UTC, datetime
+from itertools import chain, count, takewhile
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -23,9 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from hazecast.functions.clock import date_at
+from hazecast.functions.clock import date_at, instant_micros
 from hazecast.operators.keyed import keep_last
 from hazecast.schema import Layout
+from hazecast.session import observed
 from hazecast.sources import folders, retention
 
 _PART = "part"
@@ -33,26 +36,39 @@ _UNPARTITIONED = "all"
 
 
 class _Index(NamedTuple):
-    """The table after ``revision`` writes: the folders of every partition, and the highest serial number so far."""
+    """The table after ``revision`` writes: the folders of every partition, and the highest serial number so far.
+
+    The last write was ``written_at`` that many microseconds after the epoch, and ``retired`` some folders. If it was
+    an upsert, it has ``counts``.
+    """
 
     revision: int
     partitions: dict[str, list[str]]
     highest_id: int | None = None
+    written_at: int = 0
+    retired: Sequence[str] = ()
+    counts: dict[str, int] | None = None
 
 
 class Table:
     """A table at ``path``. Until its first write it holds what ``initial`` returns; that write copies it.
 
-    Changes read their argument twice, first for the partitions it touches, so materialize a costly one. Columns that
-    it lacks are stored as null.
+    Unless told its ``partitions``, a change reads its argument twice, first to find them, so materialize a costly one.
+    Columns that it lacks are stored as null. Writes are dated by ``clock``, or else by the current time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, initial: Callable[[], DataFrame | None] = lambda: None
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        initial: Callable[[], DataFrame | None] = lambda: None,
+        clock: datetime | None = None,
     ):
         self.spark = spark
         self.path = path
         self.layout = layout
+        self.clock = clock
         self._schema = StructType.fromDDL(layout.schema)
         self._key = list(layout.key)
         self._initial = initial
@@ -80,6 +96,25 @@ class Table:
         index = self._index()
         return self._highest_id_in(self._rows(index, None)) if index.highest_id is None else index.highest_id
 
+    def key_count(self) -> int:
+        """The number of distinct keys. Upserts keep it up to date, so only another kind of write makes this a job."""
+        index = self._index()
+        return index.counts["keys"] if index.counts else self._count_keys(index)
+
+    def counts_at(self, moment: datetime) -> dict[str, int]:
+        """What the first upsert of that date counted, be it in this process or in one that stopped; else nothing."""
+        date, newest_first = instant_micros(moment), map(self._index, range(self.revision(), 0, -1))
+        since = takewhile(lambda index: index.written_at >= date, newest_first)
+        return [{}, *(index.counts for index in since if index.counts and index.written_at == date)][-1]
+
+    def partition(self) -> Column:
+        """The partition that a row belongs to."""
+        column = self.layout.partition_by
+        if column is None:
+            return F.lit(_UNPARTITIONED)
+        is_time = isinstance(self._schema[column].dataType, TimestampType)
+        return (date_at(column) if is_time else F.col(column)).cast("string")
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions."""
         return self._rows(self._index(), partitions)
@@ -88,7 +123,7 @@ class Table:
         """The partitions that ``rows`` belong to: calendar days or model versions, so few."""
         if self.layout.partition_by is None:
             return {_UNPARTITIONED}
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -96,23 +131,36 @@ class Table:
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``partitions``, emptying those that it has no rows for."""
-        others = ~self._partition().isin(list(partitions))
+        others = ~self.partition().isin(list(partitions))
         self._rewrite(lambda: partitions, lambda stored: stored.where(others).unionByName(self._conform(rows)))
 
-    def upsert(self, rows: DataFrame, newest_by: Sequence[str] = (), keep: Sequence[str] = ()) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        newest_by: Sequence[str] = (),
+        keep: Sequence[str] = (),
+        partitions: Collection[str] | None = None,
+        **tallies: Column,
+    ) -> None:
         """Insert or replace whole rows by key.
 
         With ``newest_by``, the row that is greatest in those columns wins, be it stored or new, so ``rows`` may
         repeat keys and batches may come in any order. A replaced row retains its ``keep`` columns unless null.
+
+        The write counts the distinct keys of ``rows`` that were ``inserted`` and ``replaced``, and those that satisfy
+        each of the ``tallies``. ``counts_at`` returns them, with the table's ``keys``.
         """
 
         def merge(stored: DataFrame) -> DataFrame:
             new = self._conform(rows).withColumn("_is_new", F.lit(True))
             both = stored.withColumn("_is_new", F.lit(False)).unionByName(new)
             retained = {name: F.coalesce(F.min_by(name, "_is_new"), F.max(name)) for name in keep}
-            return keep_last(both, self._key, *newest_by, "_is_new", **retained)
+            sides = {"_is_given": F.max("_is_new"), "_is_inserted": F.min("_is_new")}
+            return keep_last(both, self._key, *newest_by, "_is_new", **retained, **sides)
 
-        self._rewrite(lambda: self.partitions_of(rows), merge)
+        tallies |= {"inserted": F.col("_is_inserted"), "replaced": ~F.col("_is_inserted")}
+        counted = {name: F.col("_is_given") & condition for name, condition in tallies.items()}
+        self._rewrite(lambda: self.partitions_of(rows) if partitions is None else partitions, merge, counted)
 
     def update(self, changes: DataFrame, columns: Sequence[str]) -> None:
         """Set ``columns`` of the stored rows that ``changes`` names by key."""
@@ -128,10 +176,12 @@ class Table:
         """Leave out the stored rows that ``rows`` names by key."""
         self._rewrite(lambda: self.partitions_of(rows), lambda stored: stored.join(rows, self._key, "left_anti"))
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Add one row for every key that the table lacks. Stored rows are not rewritten."""
         index = self._index()
-        stored = self._rows(index, self.partitions_of(rows) if index.revision else None)
+        if index.revision and not (partitions := self.partitions_of(rows) if partitions is None else partitions):
+            return
+        stored = self._rows(index, partitions if index.revision else None)
         new = self._conform(rows).dropDuplicates(self._key).join(stored, self._key, "left_anti")
         self._publish(index, index.partitions, new if index.revision else stored.unionByName(new))
 
@@ -142,26 +192,23 @@ class Table:
         every = [folder for write in writes for folder in self._folders_of(f"data/{write}").values()]
         return [f"{self.path}/{folder}" for folder in every if folder not in current]
 
-    def _rewrite(self, touched: Callable[[], Collection[str]], change: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(
+        self,
+        touched: Callable[[], Collection[str]],
+        change: Callable[[DataFrame], DataFrame],
+        counted: Mapping[str, Column] | None = None,
+    ) -> None:
         index = self._index()
         partitions = touched() if index.revision else None
         if partitions is None or partitions:
             untouched = {name: held for name, held in index.partitions.items() if name not in partitions}
-            self._publish(index, untouched, change(self._rows(index, partitions)))
-
-    def _partition(self) -> Column:
-        column = self.layout.partition_by
-        if column is None:
-            return F.lit(_UNPARTITIONED)
-        is_time = isinstance(self._schema[column].dataType, TimestampType)
-        return (date_at(column) if is_time else F.col(column)).cast("string")
+            self._publish(index, untouched, change(self._rows(index, partitions)), counted)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def _conform(self, rows: DataFrame, *more: str) -> DataFrame:
         given = set(rows.columns)
         types = {field.name: field.dataType.simpleString() for field in self._schema}
-        return rows.selectExpr(
-            *[f"CAST({name if name in given else 'NULL'} AS {sql_type}) AS {name}" for name, sql_type in types.items()]
-        )
+        columns = [f"CAST({name if name in given else 'NULL'} AS {kind}) AS {name}" for name, kind in types.items()]
+        return rows.selectExpr(*columns, *more)
 
     def _index_path(self, number: int) -> str:
         return f"{self.path}/index/{number:08d}.json"
@@ -175,24 +222,34 @@ class Table:
     def _highest_id_in(self, rows: DataFrame) -> int:
         return rows.agg(F.max(self.layout.serial)).first()[0] or 0
 
+    def _count_keys(self, index: _Index) -> int:
+        return self._rows(index, None).select(*self._key).distinct().count()
+
     def _rows(self, index: _Index, partitions: Collection[str] | None) -> DataFrame:
         if index.revision == 0 and (initial := self._initial()) is not None:
             rows = self._conform(initial)
-            return rows if partitions is None else rows.where(self._partition().isin(list(partitions)))
+            return rows if partitions is None else rows.where(self.partition().isin(list(partitions)))
         wanted = index.partitions if partitions is None else sorted(partitions)
         paths = [f"{self.path}/{folder}" for partition in wanted for folder in index.partitions.get(partition, [])]
         if not paths:
             return self._conform(self.spark.range(0)).limit(0)
         return self.spark.read.schema(self._schema).format(self.layout.format).load(paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        write = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, counted: Mapping[str, Column]) -> tuple[dict[str, str], dict[str, int]]:
+        """Each partition's new folder; and of what was written, the ``rows``, the ``highest`` id and the counts."""
+        write, flags = f"data/{uuid.uuid4().hex}", {f"_counts_{name}": flag for name, flag in counted.items()}
+        placed = self._conform(rows.withColumns(flags), *flags).withColumn(_PART, self.partition())
         # Rebalancing gathers small days into few files and spreads a large day over many tasks.
-        clustered = self._conform(rows).withColumn(_PART, self._partition()).hint("rebalance", *self._clustering())
+        clustered, measures = observed(
+            placed.hint("rebalance", *self._clustering()),
+            rows=F.count(F.lit(1)),
+            highest=F.zeroifnull(F.max(self.layout.serial or F.lit(0))),
+            **{name: F.count_if(flag) for name, flag in zip(counted, flags, strict=True)},
+        )
         # In key order, the files' statistics let a filter on one city skip nearly all of a day.
-        ordered = clustered.sortWithinPartitions(_PART, *self._key)
+        ordered = clustered.drop(*flags).sortWithinPartitions(_PART, *self._key)
         ordered.write.partitionBy(_PART).format(self.layout.format).save(f"{self.path}/{write}")
-        return {partition: [folder] for partition, folder in self._folders_of(write).items()}
+        return self._folders_of(write), measures()
 
     def _clustering(self) -> list[str]:
         return [_PART] if self.layout.partition_by else self._key
@@ -202,14 +259,24 @@ class Table:
         names = [name for name in folders.names_in(self.spark, f"{self.path}/{write}") if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
-    def _publish(self, previous: _Index, kept: dict[str, list[str]], rows: DataFrame) -> None:
+    def _publish(
+        self, previous: _Index, kept: dict[str, list[str]], rows: DataFrame, counted: Mapping[str, Column] | None = None
+    ) -> None:
         """Write ``rows``, then make them and the ``kept`` folders the table."""
-        written = _Index(previous.revision + 1, self._write(rows))
-        partitions = kept | {name: kept.get(name, []) + held for name, held in written.partitions.items()}
-        highest = None
-        if self.layout.serial:
-            unseen = written._replace(partitions=partitions) if previous.highest_id is None else written
-            highest = max(self._highest_id_in(self._rows(unseen, None)), previous.highest_id or 0)
-        text = json.dumps({"partitions": partitions, "highest_id": highest}, indent=1)
-        folders.publish_text(self.spark, self._index_path(written.revision), text)
-        retention.note_write(self.path, list(chain(*written.partitions.values())), set(chain(*partitions.values())))
+        written, counts = self._write(rows, counted or {})
+        rest, row_count, highest = previous._replace(partitions=kept), counts.pop("rows"), counts.pop("highest")
+        if self.layout.serial and previous.highest_id is None and kept:
+            highest = max(highest, self._highest_id_in(self._rows(rest, None)))
+        if counted and previous.counts:
+            counts["keys"] = previous.counts["keys"] + counts["inserted"]
+        elif counted:
+            counts["keys"] = row_count + (self._count_keys(rest) if kept else 0)
+        index = {
+            "partitions": kept | {name: [*kept.get(name, []), folder] for name, folder in written.items()},
+            "highest_id": max(highest, previous.highest_id or 0) if self.layout.serial else None,
+            "written_at": instant_micros(self.clock or datetime.now(UTC)),
+            "retired": sorted(set(chain(*previous.partitions.values())) - set(chain(*kept.values()))),
+            "counts": counts or None,
+        }
+        folders.publish_text(self.spark, self._index_path(previous.revision + 1), json.dumps(index, indent=1))
+        retention.note_write(self.path, written.values(), index["retired"], index["written_at"])

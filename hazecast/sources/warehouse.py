@@ -1,11 +1,10 @@
 """The folder of tables that the jobs maintain."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hazecast.operators.history import History, city_days
 from hazecast.operators.readings import current_readings
 from hazecast.schema import BRONZE, GOLD, SILVER, Layout
 from hazecast.session import scratch_folder
@@ -16,11 +15,15 @@ from hazecast.sources.table import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables under ``root``. One that was never written starts from its namesake in ``source``, which is only read."""
+    """Tables under ``root``. One that was never written starts from its namesake in ``source``, which is only read.
+
+    Writes are dated by ``clock``, or else by the current time.
+    """
 
     spark: SparkSession
     root: str
     source: str | None = None
+    clock: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.source and not folders.exists(self.spark, self.source):
@@ -31,40 +34,32 @@ class Warehouse:
         """A new warehouse in the session's shared folder, to run a job without changing its input."""
         return cls(spark, scratch_folder(spark), source)
 
+    def at(self, now: datetime | None) -> "Warehouse":
+        """The same tables for a run with the clock ``now``, which defaults to this one's and then to the present."""
+        return replace(self, clock=now or self.clock or datetime.now(UTC))
+
+    def locate(self, name: str) -> str:
+        """Where to read a folder that a stored row names: here, or in the source that the row came from."""
+        own = f"{self.root}/{name}"
+        return own if self.source is None or folders.exists(self.spark, own) else f"{self.source}/{name}"
+
     def _initial(self, layout: Layout) -> DataFrame | None:
         return find_table(self.spark, self.source, layout) if self.source else None
 
     def table(self, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.root}/{layout.name}", layout, lambda: self._initial(layout))
+        return Table(self.spark, f"{self.root}/{layout.name}", layout, lambda: self._initial(layout), self.clock)
 
     def read(self, layout: Layout) -> DataFrame:
         return self.table(layout).read()
 
-    def history(self, table: Table) -> History:
-        """A table of readings with the days on which each city has any.
-
-        Those are kept beside it, one row per city. Whichever job changed the table, only the days written since the
-        last call are read to bring them up to date.
-        """
-        layout = Layout(f"{table.layout.name}_days", "city string, days array<date>, revision bigint", ("city",))
-        directory, revision = Table(self.spark, f"{self.root}/{layout.name}", layout), table.revision()
-        if not revision:
-            return History.of(table.read())
-
-        def listed() -> DataFrame:
-            return directory.read().select("city", F.explode("days").alias("day"))
-
-        [seen] = directory.read().select("revision").first() or [0]
-        if changed := table.changed_since(seen):
-            days = listed().where(~F.col("day").cast("string").isin(changed)).union(city_days(table.read(changed)))
-            cities = days.groupBy("city").agg(F.collect_set("day").alias("days"))
-            directory.overwrite(cities.withColumn("revision", F.lit(revision)))
-        return History(listed(), table.read)
+    def stored_tables(self) -> list[Table]:
+        """Every table that was ever written here, for looking after its folders. Its rows cannot be read this way."""
+        tables = (self.table(Layout(name, "unread int")) for name in folders.names_in(self.spark, self.root))
+        return [table for table in tables if table.exists()]
 
     def superseded_folders(self) -> list[str]:
         """``Table.superseded_folders`` of every table here."""
-        tables = (self.table(Layout(name, "unread int")) for name in folders.names_in(self.spark, self.root))
-        return [folder for table in tables if table.exists() for folder in table.superseded_folders()]
+        return [folder for table in self.stored_tables() for folder in table.superseded_folders()]
 
     @property
     def bronze(self) -> Table:
@@ -78,7 +73,7 @@ class Warehouse:
             initial = self._initial(SILVER)
             return None if initial is None else current_readings(initial)
 
-        return Table(self.spark, f"{self.root}/{SILVER.name}", SILVER, unique)
+        return Table(self.spark, f"{self.root}/{SILVER.name}", SILVER, unique, self.clock)
 
     @property
     def gold(self) -> Table:

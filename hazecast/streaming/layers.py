@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions.clock import date_at
+from hazecast.jobs.cleanup import reclaim_space
 from hazecast.jobs.ingest import clean_bronze, ingest
 from hazecast.operators.examples import labelled
 from hazecast.operators.frozen import MAX_REPEATS, is_frozen, revised_run_places
@@ -21,13 +22,25 @@ from hazecast.schema import (
     RUN_PLACES,
 )
 from hazecast.session import materialize
+from hazecast.sources.day_index import DayIndex, shards_of
 from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.runner import start
 
 
-def ingest_continuously(warehouse: Warehouse, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep Bronze, Silver and labelled Gold current. A late or revised reading corrects its neighbours too."""
-    return start(responses, warehouse, "ingest", lambda batch: ingest(warehouse, batch, relabel=True), interval)
+def ingest_continuously(
+    warehouse: Warehouse, responses: DataFrame, interval: str | None = None, retention: timedelta | None = None
+) -> StreamingQuery:
+    """Keep Bronze, Silver and labelled Gold current. A late or revised reading corrects its neighbours too.
+
+    With a ``retention`` period, each batch first frees what the stream has itself written and replaced that long ago.
+    """
+
+    def apply(batch: DataFrame) -> None:
+        if retention is not None:
+            reclaim_space(warehouse, None, retention)
+        ingest(warehouse, batch, relabel=True)
+
+    return start(responses, warehouse, "ingest", apply, interval)
 
 
 def clean_continuously(warehouse: Warehouse, bronze: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -56,12 +69,14 @@ def flag_frozen_rows(
     places, flags = warehouse.table(RUN_PLACES), warehouse.table(FROZEN_FLAGS)
 
     def apply(batch: DataFrame) -> None:
-        revised = revised_run_places(warehouse.history(places), batch.select("gold_id", *KEY, "aqi"))
+        index = DayIndex(places, shards_of(batch))
+        revised = revised_run_places(index.history(), batch.select("gold_id", *KEY, "aqi"))
         days = places.partitions_of(revised)
         standing = flags.read(days).join(revised, list(KEY), "left_anti")
         # Flags come first: once the places are stored, a replay of the batch finds nothing to revise.
         flags.replace_partitions(days, standing.unionByName(revised.where(is_frozen(max_repeats))))
-        places.upsert(revised)
+        places.upsert(revised, partitions=days)
+        index.update(revised)
 
     return start(gold, warehouse, "frozen_flags", apply, interval)
 

@@ -102,7 +102,7 @@ def test_backfill_keeps_observed_readings_and_recovers_from_a_stop(spark, wareho
     write_table(warehouse.source, schema.SILVER, [observed, observed | {"reading_id": 2, "city": "other"}])
     steady, arguments = Warehouse.scratch(spark, warehouse.source), (at(), 5, ["alpha", "new"])
 
-    backfill.backfill(steady, *arguments)
+    done = backfill.backfill(steady, *arguments)
     with stopping_at(schema.GOLD):
         backfill.backfill(warehouse, *arguments)
     backfill.backfill(warehouse, *arguments)
@@ -117,7 +117,7 @@ def test_backfill_keeps_observed_readings_and_recovers_from_a_stop(spark, wareho
     assert tuples(steady.read(schema.BACKFILL_REPORT), "city", "saved", "skipped") == [
         ("alpha", 48, 73), ("new", 48, 73)
     ]
-    assert steady.read(schema.GOLD).count() == 96
+    assert steady.read(schema.GOLD).count() == 96 and (done.saved, done.skipped) == (96, 146)
     assert_same_tables(warehouse, steady, schema.SILVER, schema.GOLD, schema.BACKFILL_REPORT)
 
 

@@ -1,6 +1,8 @@
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazecast.schema import Layout
 from hazecast.sources import folders
@@ -111,3 +113,21 @@ def test_a_second_writer_is_refused_rather_than_lost(spark, table):
         folders.publish_text(spark, f"{table.path}/index/00000001.json", "{}")
 
     assert len(content(table)) == 3
+
+
+def test_upserts_count_their_keys_and_find_the_highest_id_while_they_write(spark, tmp_path, rows, monkeypatch):
+    def at_hour(hour: int) -> Table:
+        return Table(spark, str(tmp_path), replace(LAYOUT, serial="revision"), clock=at(hour))
+
+    at_hour(1).upsert(rows((1, 10, 5), (2, 20, 8), (30, 30, 6)))
+    with monkeypatch.context() as without_scans:
+        for scan in ("_highest_id_in", "_count_keys"):
+            without_scans.delattr(Table, scan)
+        at_hour(2).upsert(rows((2, 20, 1), (3, 99, 2), (3, 98, 3), (4, 1, 4)), ["revision"], high=F.col("aqi") > 5)
+
+        assert at_hour(9).counts_at(at(2)) == {"inserted": 2, "replaced": 1, "high": 2, "keys": 5}
+        assert (at_hour(9).key_count(), at_hour(9).highest_id(), at_hour(9).counts_at(at(3))) == (5, 8, {})
+
+    at_hour(3).delete(rows((1, 0, 0)))
+    at_hour(4).upsert(rows((31, 0, 0)))
+    assert at_hour(9).counts_at(at(4))["keys"] == 5 and at_hour(9).counts_at(at(1))["inserted"] == 3
