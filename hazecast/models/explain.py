@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.models.kernels import TreeShapley
+from hazecast.models.pipelines import Pipelines
 from hazecast.models.portable import Model
 from hazecast.models.store import SavedModel
 from hazecast.operators.examples import MIN_EXPLAIN_ROWS, explanation_window, has_all, in_time_order, latest_fifth
@@ -54,8 +55,45 @@ def _linear_attributions(model: Model, horizon: int, means: dict[str, Column | f
     }
 
 
-def with_attributions(rows: DataFrame, model: Model, means: dict[str, Column | float], horizon: int) -> DataFrame:
-    """For any kind of model: its trees' Shapley values plus each weight times the distance from ``means``."""
+def _with_path_attributions(
+    rows: DataFrame, model: Pipelines, means: dict[str, Column | float], horizon: int
+) -> DataFrame:
+    """What each feature adds to the prediction when the features are moved, one by one, from ``means`` to the row.
+
+    Averaged over one order and its reverse, the parts add up to the whole move. They are its exact Shapley values
+    unless three or more features interact.
+    """
+    count = len(MODEL_FEATURES)
+    moved = [MODEL_FEATURES[:size] for size in range(count + 1)] + [MODEL_FEATURES[size:] for size in range(1, count)]
+    names = {features: f"_worth_{number}" for number, features in enumerate(moved)}
+    scored = rows.withColumns({f"_mean_{feature}": F.lit(mean) for feature, mean in means.items()})
+    for features, name in names.items():
+        inputs = [F.col(feature if feature in features else f"_mean_{feature}") for feature in MODEL_FEATURES]
+        scored = model.predict(scored, horizon, name, inputs)
+
+    def gain(before: tuple[str, ...], after: tuple[str, ...]) -> Column:
+        return F.col(names[after]) - F.col(names[before])
+
+    parts = [
+        (gain(MODEL_FEATURES[:at], MODEL_FEATURES[: at + 1]) + gain(MODEL_FEATURES[at + 1 :], MODEL_FEATURES[at:])) / 2
+        for at in range(count)
+    ]
+    return scored.select(*rows.columns, *[part.alias(name) for part, name in zip(parts, ATTRIBUTIONS, strict=True)])
+
+
+def _needs_means(model: Model | Pipelines) -> bool:
+    return isinstance(model, Pipelines) or bool(model.weights)
+
+
+def with_attributions(
+    rows: DataFrame, model: Model | Pipelines, means: dict[str, Column | float], horizon: int
+) -> DataFrame:
+    """For a built-in model: its trees' Shapley values plus each weight times the distance from ``means``.
+
+    A caller's own model is explained from its predictions alone.
+    """
+    if isinstance(model, Pipelines):
+        return _with_path_attributions(rows, model, means, horizon)
     linear = _linear_attributions(model, horizon, means)
     trees = with_tree_attributions(rows, model, horizon).drop("base_value")
     return trees.withColumns({name: F.col(name) + part for name, part in linear.items()})
@@ -94,7 +132,7 @@ def holdout_importance(gold: DataFrame, saved: SavedModel, horizon: int = NEXT_D
     """Rank the features by mean absolute attribution over the latest fifth of the rows labelled for ``horizon``."""
     order = in_time_order(explainable(gold.where(F.col(f"aqi_d{horizon}").isNotNull()), saved))
     rows = latest_fifth(order)
-    means = _feature_means(rows) if saved.model.weights else dict.fromkeys(MODEL_FEATURES, 0.0)
+    means = _feature_means(rows) if _needs_means(saved.model) else dict.fromkeys(MODEL_FEATURES, 0.0)
     explained = with_attributions(spread(rows), saved.model, means, horizon)
     summary = explained.agg(F.count("*").alias("n_rows"), *_mean_magnitudes()).where(F.col("n_rows") > 0)
     return summary.select(_ranked({feature: F.col(feature) for feature in MODEL_FEATURES}), "n_rows")
@@ -127,9 +165,9 @@ def city_importance(gold: DataFrame, saved: SavedModel, models: DataFrame, horiz
     own = built_in_importance(models.where(F.col("version") == F.lit(saved.version)))
     fallback = dict(own.select("feature", "importance").collect())
 
-    recent = spread(explanation_window(gold).join(saved.encoder, "city"), "city")
+    recent = spread(saved.with_calendar(explanation_window(gold)).join(saved.encoder, "city"), "city")
     city_means = {feature: F.avg(feature).over(Window.partitionBy("city")) for feature in MODEL_FEATURES}
-    means = city_means if saved.model.weights else dict.fromkeys(MODEL_FEATURES, 0.0)
+    means = city_means if _needs_means(saved.model) else dict.fromkeys(MODEL_FEATURES, 0.0)
     explained = with_attributions(recent, saved.model, means, horizon)
     sampled = explained.groupBy("city").agg(F.count("*").alias("sample_rows"), *_mean_magnitudes())
 

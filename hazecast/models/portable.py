@@ -1,4 +1,4 @@
-"""One form for every kind of model: per horizon an intercept, optional weights and optional trees, all added up.
+"""One form for all built-in models: per horizon an intercept, optional weights and optional trees, all added up.
 
 A model's size follows from its settings, not from the data. The largest candidate has 300 trees of 127 nodes.
 """

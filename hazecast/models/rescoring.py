@@ -1,5 +1,6 @@
 """Scoring stored models on today's holdout. Nothing is refitted, and a group of versions shares each pass."""
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -8,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.models.portable import Model
-from hazecast.models.store import ModelStore
+from hazecast.models.store import ModelStore, SavedModel
 from hazecast.operators.encoding import with_codes
 from hazecast.operators.keyed import join_by_city
-from hazecast.operators.metrics import average_rmse
+from hazecast.operators.metrics import average_rmse, by_horizon, error_measures
 from hazecast.schema import HORIZONS, LABELS, MODEL_FEATURES
-from hazecast.session import materialize, spread
+from hazecast.session import materialize, small_frame, spread
+
+_ERRORS = "version string, horizon int, rounds int, is_whole boolean, n_rows bigint, rmse double"
 
 
 def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFrame) -> DataFrame:
@@ -50,10 +53,27 @@ def _staged_errors(test_rows: DataFrame, models: dict[str, Model], codes: DataFr
     )
 
 
+def _whole_errors(test_rows: DataFrame, saved: SavedModel, codes: DataFrame) -> DataFrame:
+    """``_staged_errors`` of a model that cannot be taken apart: one row per horizon."""
+    scored = saved.model.transform(join_by_city(test_rows, codes.where(F.col("version") == saved.version)))
+    stage = (F.lit(0).alias("rounds"), F.lit(True).alias("is_whole"))
+    errors = by_horizon(scored, "version").groupBy("version", "horizon").agg(*error_measures("n", "rmse"))
+    return errors.select("version", "horizon", *stage, F.col("n").alias("n_rows"), "rmse")
+
+
+def _errors_of_group(test_rows: DataFrame, group: list[SavedModel], codes: DataFrame) -> Iterator[DataFrame]:
+    """Built-in models of one time zone share a pass."""
+    for zone, example in {saved.zone: saved for saved in group}.items():
+        rows, members = example.with_calendar(test_rows), [saved for saved in group if saved.zone == zone]
+        if built_in := {saved.version: saved.model for saved in members if isinstance(saved.model, Model)}:
+            yield _staged_errors(rows, built_in, codes)
+        yield from (_whole_errors(rows, saved, codes) for saved in members if saved.version not in built_in)
+
+
 def _errors_of_all(test_rows: DataFrame, store: ModelStore, which: Column, codes: DataFrame) -> DataFrame:
     """``_staged_errors`` a group at a time. Each result is stored, so only one group's models are ever in memory."""
-    groups = store.in_groups(which)
-    return reduce(DataFrame.union, (materialize(_staged_errors(test_rows, models, codes)) for models in groups))
+    parts = (errors for group in store.in_groups(which) for errors in _errors_of_group(test_rows, group, codes))
+    return reduce(DataFrame.union, map(materialize, parts), small_frame(test_rows.sparkSession, [], _ERRORS))
 
 
 def compare_versions(test_rows: DataFrame, store: ModelStore, which: Column, encoders: DataFrame) -> DataFrame:

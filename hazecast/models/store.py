@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast import __version__
+from hazecast.functions.clock import calendar_fields, parse_zone
+from hazecast.models.pipelines import Pipelines
 from hazecast.models.portable import NO_MODEL, Model
 from hazecast.operators.encoding import with_codes
 from hazecast.operators.keyed import join_by_city
@@ -22,15 +25,20 @@ from hazecast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 MODELS_AT_ONCE = 8
+_PIPELINE_FOLDER = "model_pipelines"
 
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A stored model and the cities that it knows. Where there is none, ``version`` is None and no city is known."""
+    """A stored model and the cities that it knows. Where there is none, ``version`` is None and no city is known.
+
+    ``zone`` names the time zone of the calendar features that it learnt from, unless it took them as they were stored.
+    """
 
     version: str | None
-    model: Model
+    model: Model | Pipelines
     vocabulary: DataFrame
+    zone: str | None = None
     stored_encoder: DataFrame | None = None
 
     @cached_property
@@ -43,9 +51,13 @@ class SavedModel:
         """The same model with its cities ranked once, for a stream that encodes batch after batch."""
         return replace(self, stored_encoder=materialize(self.encoder))
 
+    def with_calendar(self, rows: DataFrame, ts: str = "ts") -> DataFrame:
+        """The rows with their calendar features in the model's own zone, in whichever they were written."""
+        return rows if self.zone is None else rows.withColumns(calendar_fields(ts, parse_zone(self.zone)))
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """The rows of known cities, with ``city_encoded``."""
-        return join_by_city(rows, self.encoder)
+        """The rows of known cities as the model expects them: ``with_calendar``, and with ``city_encoded``."""
+        return join_by_city(self.with_calendar(rows), self.encoder)
 
 
 class ModelStore:
@@ -54,10 +66,15 @@ class ModelStore:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def save(self, version: str, model: Model, cities: DataFrame) -> None:
-        """Store the encoder and then the model, so that a stored model is always complete."""
+    def save(self, version: str, model: Model | Pipelines, cities: DataFrame, zone: str | None = None) -> None:
+        """Store a model of any kind. Its row is written after its encoder and files, so a listed model is complete."""
         self.save_encoder(version, cities)
-        row = (version, model.intercepts, model.weights, model.nodes)
+        if isinstance(model, Pipelines):
+            folder = f"{_PIPELINE_FOLDER}/{uuid.uuid4().hex}"
+            model.save(self._warehouse.spark, f"{self._warehouse.root}/{folder}")
+            row = (version, [], [], [], folder, zone)
+        else:
+            row = (version, model.intercepts, model.weights, model.nodes, None, zone)
         stored = small_frame(self._warehouse.spark, [row], MODELS.schema)
         self._warehouse.table(MODELS).replace_partitions([version], stored)
 
@@ -73,8 +90,8 @@ class ModelStore:
         """The ``version`` of every stored model that satisfies ``which``."""
         return self._warehouse.read(MODELS).where(which).select("version").distinct()
 
-    def in_groups(self, which: Column) -> Iterator[dict[str, Model]]:
-        """Those models by version, ``MODELS_AT_ONCE`` at a time however many there are. The last group may be empty."""
+    def in_groups(self, which: Column) -> Iterator[list[SavedModel]]:
+        """Those models, ``MODELS_AT_ONCE`` at a time however many there are. The last group may be empty."""
         remaining = self.versions(which).orderBy("version")
         while True:
             names = [row.version for row in remaining.take(MODELS_AT_ONCE)]
@@ -86,8 +103,7 @@ class ModelStore:
     def newest(self, which: Column) -> SavedModel:
         """The greatest version among the stored models that satisfy ``which``."""
         found = self._collect(self._warehouse.read(MODELS).where(which).orderBy(F.desc("version")).limit(1))
-        version, model = next(iter(found.items()), (None, NO_MODEL))
-        return SavedModel(version, model, self.vocabulary(version))
+        return found[0] if found else SavedModel(None, NO_MODEL, self.vocabulary(None))
 
     def load(self, version: str | None) -> SavedModel:
         return self.newest(F.col("version") == F.lit(version))
@@ -140,8 +156,11 @@ class ModelStore:
         entries = self._warehouse.read(REGISTRY).select("version", "model_type", "trained_at")
         return entries.orderBy(F.desc("trained_at"), F.desc("version"), F.desc("model_type")).limit(1)
 
-    @staticmethod
-    def _collect(stored: DataFrame) -> dict[str, Model]:
+    def _collect(self, stored: DataFrame) -> list[SavedModel]:
         # As JSON, tens of thousands of nodes reach Python several times faster than as nested rows.
-        rows = stored.select("version", F.to_json(F.struct("intercepts", "weights", "nodes"))).collect()
-        return {version: Model(**json.loads(parts)) for version, parts in rows}
+        rows = stored.select("version", F.to_json(F.struct("intercepts", "weights", "nodes")), "pipelines", "zone")
+        warehouse, found = self._warehouse, {}
+        for version, parts, folder, zone in rows.collect():
+            model = Pipelines.load(warehouse.spark, warehouse.locate(folder)) if folder else Model(**json.loads(parts))
+            found[version] = SavedModel(version, model, self.vocabulary(version), zone)
+        return list(found.values())

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.bands import alert_level, forecast_aqi
-from hazecast.functions.clock import DAY, date_at, elapsed, iso_text, micros
+from hazecast.functions.clock import DAY, date_at, elapsed, iso_text, micros, parse_zone
 from hazecast.models.store import SavedModel
 from hazecast.operators.examples import labelled
 from hazecast.operators.keyed import join_by_city, keep_last
@@ -39,7 +39,7 @@ def with_outlook(scored: DataFrame) -> DataFrame:
 
 def forecast_inputs(inputs: DataFrame, saved: SavedModel) -> DataFrame:
     """Score ``serving_inputs``. Cities that the model does not know are passed over."""
-    scored = saved.model.transform(inputs.join(saved.encoder, "city"))
+    scored = saved.model.transform(saved.with_calendar(inputs, "as_of").join(saved.encoder, "city"))
     return with_outlook(scored).withColumn("version", F.lit(saved.version).cast("string"))
 
 
@@ -85,6 +85,17 @@ def score_history(gold: DataFrame, saved: SavedModel) -> DataFrame:
     return scored.withColumn("used_defaults", F.col("defaults_used") > 0)
 
 
+def local_predictions(gold: DataFrame, saved: SavedModel) -> DataFrame:
+    """Every Gold row with ``ts_local``, calendar features and raw predictions in the zone saved with the model.
+
+    The predictions are null for a city that the model does not know.
+    """
+    rows = join_by_city(saved.with_calendar(with_defaults(gold)), saved.encoder, "left")
+    scored = saved.model.transform(rows.withColumn("is_known", F.isnotnull("city_encoded")).fillna({"city_encoded": 0}))
+    predictions = {name: F.when(F.col("is_known"), F.col(name)) for name in PREDICTIONS}
+    return scored.withColumns({"ts_local": iso_text("ts", parse_zone(saved.zone)), **predictions}).drop("is_known")
+
+
 def level_confusion(gold: DataFrame, saved: SavedModel) -> DataFrame:
     """How often each forecast alert level met each level that really followed, over all labelled rows."""
     rows = labelled(gold).withColumn("actual_level", alert_level(F.greatest(*LABELS)))

@@ -1,5 +1,7 @@
 """Forecast accuracy from predictions in long form: one ``actual`` and ``predicted`` value per example and horizon."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,17 +62,18 @@ def average_rmse() -> Column:
     return sum(F.col(f"rmse_d{horizon}") for horizon in HORIZONS) / len(HORIZONS)
 
 
-def merit() -> list[Column]:
-    """The order of candidates, best first: by score, then as listed in ``CANDIDATES``, then by name."""
-    listed = F.array_position(F.lit(list(CANDIDATES)), F.col("model_type"))
-    return [F.col("avg_rmse"), F.when(listed > 0, listed).otherwise(len(CANDIDATES) + 1), F.col("model_type")]
+def merit(tie_order: Sequence[str] = CANDIDATES) -> list[Column]:
+    """The order of candidates, best first: by score, then as listed in ``tie_order``, then by name."""
+    listed = F.array_position(F.lit(list(tie_order)), F.col("model_type"))
+    return [F.col("avg_rmse"), F.when(listed > 0, listed).otherwise(len(tie_order) + 1), F.col("model_type")]
 
 
 def candidate_scores(predictions: DataFrame) -> DataFrame:
     """Every score of each run's candidates in one pass; null where a candidate has no rows for it.
 
     Rows without a ``fold`` give the nine holdout metrics and ``avg_rmse``. The others give each fold an RMSE pooled
-    over horizons, summarised as ``cv_rmse_mean`` and the population deviation ``cv_rmse_std``.
+    over horizons, summarised as ``cv_rmse_mean`` and the population deviation ``cv_rmse_std``. ``n`` counts the
+    predictions that could be scored.
     """
     horizons = predictions.groupBy(*CANDIDATE_KEY, "fold", "horizon").agg(
         F.max("scored_at").alias("scored_at"), *error_measures("n", "squared_error", *MEASURES)
@@ -78,6 +81,7 @@ def candidate_scores(predictions: DataFrame) -> DataFrame:
     in_holdout = F.col("fold").isNull()
     folds = horizons.groupBy(*CANDIDATE_KEY, "fold").agg(
         F.max("scored_at").alias("scored_at"),
+        F.sum("n").alias("n"),
         F.when(~in_holdout, F.sqrt(F.try_divide(F.sum("squared_error"), F.sum("n")))).alias("fold_rmse"),
         *[
             F.max(F.when(in_holdout & (F.col("horizon") == horizon), F.col(measure))).alias(f"{measure}_d{horizon}")
@@ -87,6 +91,7 @@ def candidate_scores(predictions: DataFrame) -> DataFrame:
     )
     candidates = folds.groupBy(*CANDIDATE_KEY).agg(
         *[F.max(name).alias(name) for name in ("scored_at", *HOLDOUT_METRICS)],
+        F.sum("n").alias("n"),
         F.count("fold_rmse").cast("int").alias("folds"),
         F.avg("fold_rmse").alias("cv_rmse_mean"),
         F.stddev_pop("fold_rmse").alias("cv_rmse_std"),
@@ -94,12 +99,13 @@ def candidate_scores(predictions: DataFrame) -> DataFrame:
     return candidates.withColumn("avg_rmse", average_rmse())
 
 
-def leaderboard(scores: DataFrame) -> DataFrame:
+def leaderboard(scores: DataFrame, tie_order: Sequence[str] = CANDIDATES) -> DataFrame:
     """Each run's fully scored candidates with their ``position`` and their ``skill`` over the naive baseline."""
     run = Window.partitionBy("run_id")
     baseline = F.max(F.when(F.col("model_type") == "naive_baseline", F.col("avg_rmse"))).over(run)
+    position = F.row_number().over(run.orderBy(*merit(tie_order)))
     return scores.where(F.col("avg_rmse").isNotNull()).withColumns(
-        {"skill": 1 - F.try_divide("avg_rmse", baseline), "position": F.row_number().over(run.orderBy(*merit()))}
+        {"skill": 1 - F.try_divide("avg_rmse", baseline), "position": position}
     )
 
 

@@ -1,5 +1,6 @@
 """Choosing a run's best candidate, and deciding whether it replaces the champion."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import UTC_OFFSET, shift, wall_clock
 from hazecast.operators.keyed import join_as_of, keep_first
 from hazecast.operators.metrics import CANDIDATE_KEY, average_rmse, leaderboard, merit
-from hazecast.schema import HOLDOUT_METRICS
+from hazecast.schema import CANDIDATES, HOLDOUT_METRICS
 
 # The score of a registered model whose metrics lack one, so that any sane model replaces it.
 UNSCORED_RMSE = 999.0
@@ -43,10 +44,10 @@ def run_log_rows(scores: DataFrame) -> DataFrame:
     return scored.select(*CANDIDATE_KEY, F.col("scored_at").alias("ts"), *HOLDOUT_METRICS)
 
 
-def contenders(scores: DataFrame) -> DataFrame:
+def contenders(scores: DataFrame, tie_order: Sequence[str] = CANDIDATES) -> DataFrame:
     """Each run's best candidate, with the run's end as ``trained_at`` and the ``version`` that it would get."""
     timed = scores.withColumn("trained_at", F.max("scored_at").over(Window.partitionBy("run_id")))
-    return leaderboard(timed).where(F.col("position") == 1).withColumn("version", version_at("trained_at"))
+    return leaderboard(timed, tie_order).where(F.col("position") == 1).withColumn("version", version_at("trained_at"))
 
 
 def logged_winners(run_log: DataFrame) -> DataFrame:

@@ -1,20 +1,26 @@
 """Preparing examples, and fitting and backtesting the candidates."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import HOUR, MINUTE
 from hazecast.jobs.backfill import impute
 from hazecast.jobs.gold import merge_gold
-from hazecast.jobs.training import fit_and_save, retrain_without_imputed, train, train_per_city
+from hazecast.jobs.training import compare_lead_times, fit_and_save, retrain_without_imputed, train, train_per_city
 from hazecast.models.candidates import RECIPES, Contest
 from hazecast.models.linear import LINEAR_RECIPES, LinearFits
+from hazecast.models.pipelines import Ridge
 from hazecast.models.retraining import replay_retraining
 from hazecast.models.store import ModelStore
 from hazecast.operators.coverage import BACKFILL_DAYS
 from hazecast.operators.encoding import fit_encoder, with_codes
 from hazecast.operators.examples import Examples, estimated_cutoffs, labelled, latest_fifth, readiness
+from hazecast.operators.forecasts import city_forecasts, forecast_days
 from hazecast.operators.metrics import by_horizon, error_measures
 from hazecast.plans.features import BACKFILL_END
 from hazecast.schema import GOLD, HORIZONS, KEY, LABELS, MODEL_FEATURES
@@ -148,6 +154,43 @@ def train_and_promote(spark: SparkSession, folder: str) -> DataFrame:
     return train(Warehouse.scratch(spark, folder))
 
 
+def _median_ridge() -> Pipeline:
+    """Ridge with a ninth feature that one spike cannot move: the median of the two lags and the 24-hour mean."""
+    median = "array_sort(array(aqi_lag_1h, aqi_lag_24h, aqi_roll_mean_24h))[1]"
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=f"SELECT *, {median} AS median FROM __THIS__"),
+            VectorAssembler(inputCols=[*MODEL_FEATURES, "median"], outputCol="with_median"),
+            Ridge(features="with_median"),
+        ]
+    )
+
+
+def train_own_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    """Let a Spark ML pipeline compete with the linear candidates for an empty registry, then serve the winner.
+
+    One row per city and horizon, with the reloaded champion's raw forecast, its scores and that of the runner-up.
+    """
+    warehouse, gold = Warehouse.scratch(spark), read_table(spark, folder, GOLD)
+    scores = train(warehouse, recipes=LINEAR_RECIPES | {"median_ridge": _median_ridge}, gold=gold)
+    winner = scores.where("is_best").select(F.struct("model_type", "avg_rmse", "cv_rmse_mean", "cv_rmse_std"))
+    runner_up = scores.where("NOT is_best").select(F.min("avg_rmse"))
+    days = forecast_days(city_forecasts(gold, ModelStore(warehouse).champion())).withColumn("winner", winner.scalar())
+    return days.select("city", "horizon", "as_of", "predicted", "winner.*", runner_up.scalar().alias("runner_up_rmse"))
+
+
+def lead_time_skill(
+    spark: SparkSession,
+    folder: str,
+    lead_hours: Sequence[int] = (6, 24, 48, 72, 168),
+    offset_minutes: Sequence[int] = (0, -20, 45, 60, -30),
+) -> DataFrame:
+    """Label the history at several lead times; per lead, its labels, and ridge's test error beside the naive one."""
+    leads, offsets = [hours * HOUR for hours in lead_hours], [minutes * MINUTE for minutes in offset_minutes]
+    skill = compare_lead_times(Warehouse.scratch(spark, folder), leads, offsets)
+    return skill.select((F.col("lead_minutes") / (HOUR // MINUTE)).cast("int").alias("lead_hours"), *skill.columns[1:])
+
+
 def daily_retrain_replay(
     spark: SparkSession, folder: str, first: datetime = FIRST_REPLAYED_RUN, last: datetime = LAST_REPLAYED_RUN
 ) -> DataFrame:

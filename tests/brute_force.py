@@ -9,11 +9,18 @@ import pandas as pd
 from hazecast.schema import LABELS, MODEL_FEATURES, STORED_FEATURES
 
 
+def encoded(gold: pd.DataFrame) -> pd.DataFrame:
+    """All rows, with a code for the cities that have a labelled one."""
+    codes = {city: code for code, city in enumerate(sorted(set(gold.dropna(subset=list(LABELS)).city)))}
+    return gold.assign(city_encoded=gold.city.map(codes))
+
+
 def examples(gold: pd.DataFrame) -> pd.DataFrame:
-    labelled = gold.dropna(subset=list(LABELS))
-    codes = {city: code for code, city in enumerate(sorted(set(labelled.city)))}
-    encoded = labelled.assign(city_encoded=labelled.city.map(codes))
-    return encoded.dropna(subset=list(STORED_FEATURES)).sort_values(["ts", "city"])
+    return encoded(gold).dropna(subset=[*STORED_FEATURES, *LABELS]).sort_values(["ts", "city"])
+
+
+def as_served(gold: pd.DataFrame) -> pd.DataFrame:
+    return encoded(gold).fillna(dict.fromkeys(STORED_FEATURES, 0) | {"month": 1}).sort_values(["city", "ts"])
 
 
 def holdout(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -38,8 +45,12 @@ def ridge(train: pd.DataFrame, features=MODEL_FEATURES) -> np.ndarray:
     return np.linalg.lstsq(design, targets)[0]
 
 
+def ridge_predictions(train: pd.DataFrame, rows: pd.DataFrame, features=MODEL_FEATURES) -> np.ndarray:
+    return _design(rows, features) @ ridge(train, features)
+
+
 def mean_squared_errors(name: str, train: pd.DataFrame, test: pd.DataFrame, features=MODEL_FEATURES) -> np.ndarray:
-    predicted = _design(test, features) @ ridge(train, features) if name == "ridge" else train[list(LABELS)].mean()
+    predicted = ridge_predictions(train, test, features) if name == "ridge" else train[list(LABELS)].mean()
     return ((test[list(LABELS)] - predicted) ** 2).mean().to_numpy()
 
 
