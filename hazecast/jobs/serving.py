@@ -1,13 +1,16 @@
 """Publishing what the champion forecasts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import parse_zone
 from hazecast.functions.text import city_key
+from hazecast.jobs.gold import build_gold
 from hazecast.jobs.ingest import ingest
 from hazecast.jobs.training import fit_and_save
 from hazecast.models.store import ModelStore
@@ -18,13 +21,23 @@ from hazecast.operators.forecasts import (
     forecast_days,
     forecast_inputs,
     forecast_records,
+    local_predictions,
     score_history,
     serving_inputs,
 )
-from hazecast.operators.keyed import newest_per_city, only_cities
+from hazecast.operators.keyed import only_cities
 from hazecast.operators.requests import HISTORY_ROWS, class_outcomes, servable_cities
-from hazecast.schema import ALERT_OUTBOX, FORECAST_RECORDS, GOLD, RAW_FORECASTS, SCORED_HISTORY
+from hazecast.schema import (
+    ALERT_OUTBOX,
+    FORECAST_RECORDS,
+    GOLD,
+    LOCAL_PREDICTIONS,
+    RAW_FORECASTS,
+    SCORED_HISTORY,
+    SILVER,
+)
 from hazecast.session import materialize, small_frame, spread
+from hazecast.sources.day_index import newest_rows
 from hazecast.sources.warehouse import Warehouse
 
 
@@ -47,11 +60,11 @@ class Answers(NamedTuple):
 
 
 def serve_cities(warehouse: Warehouse, names: Sequence[str], limit: int = HISTORY_ROWS) -> Answers:
-    """The newest readings and the forecast of a few cities, named as typed. Only their Gold rows are fetched."""
+    """The newest readings and the forecast of a few cities, named as typed. Only their newest days are read."""
     typed = small_frame(warehouse.spark, [(name,) for name in names], "city string")
     asked = typed.select(city_key("city").alias("city"))
-    own = only_cities(warehouse.read(GOLD), [city for [city] in asked.collect() if city])
-    newest, champion = materialize(newest_per_city(own, limit)), ModelStore(warehouse).champion()
+    newest = materialize(newest_rows(warehouse.gold, [city for [city] in asked.collect() if city], limit))
+    champion = ModelStore(warehouse).champion()
     history = newest.select("city", F.lit("history").alias("series"), "position", "ts", "aqi")
     forecast = forecast_days(city_forecasts(newest, champion)).select(
         "city",
@@ -74,6 +87,24 @@ def publish_scored_history(warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def score_in_zone(warehouse: Warehouse, zone: str, version: str = "local") -> DataFrame:
+    """Run the forecaster on the wall clock of a named time zone; stores and returns its ``local_predictions``.
+
+    Traffic and heating follow the clock also when it is changed, so hour, weekday and month do. Lags, means and labels
+    stay in elapsed time. Ridge is fitted on Gold built that way, saved with its zone as ``version``, and reloaded to
+    score. With too few examples to fit it, all predictions are null. An unknown zone fails before any work is done.
+    """
+    gold = materialize(build_gold(warehouse.read(SILVER), parse_zone(zone)))
+    examples = Examples(gold)
+    if examples.holdout.n_train and examples.has_enough_labels():
+        saved = fit_and_save(warehouse, examples, "ridge", version, zone)
+    else:
+        saved = replace(ModelStore(warehouse).load(None), zone=zone)
+    table = warehouse.table(LOCAL_PREDICTIONS)
+    table.overwrite(local_predictions(gold, saved))
+    return table.read()
+
+
 def dispatch_alerts(warehouse: Warehouse, now: datetime, above: int = ALERT_ABOVE_AQI) -> DataFrame:
     """Add the alerts that are due to the outbox, each only once; returns the new ones."""
     inputs = materialize(serving_inputs(warehouse.read(GOLD)))

@@ -9,6 +9,7 @@ from hazecast.jobs.serving import (
     dispatch_alerts,
     publish_forecasts,
     publish_scored_history,
+    score_in_zone,
     serve_cities,
 )
 from hazecast.models.store import ModelStore, SavedModel
@@ -100,4 +101,10 @@ def dashboard_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_named_city(spark: SparkSession, folder: str, city: str = " Ozmerath ") -> DataFrame:
     """One city's three-day forecast and newest 24 readings. Case and outer white space in its name do not matter."""
-    return serve_cities(Warehouse.scratch(spark, folder), [city]).series
+    # Serving writes nothing, so a warehouse in ``folder`` is read where it lies, day by day.
+    return serve_cities(Warehouse(spark, folder, folder), [city]).series
+
+
+def named_zone_scoring(spark: SparkSession, folder: str, zone: str = "America/New_York") -> DataFrame:
+    """Build features, train and save ridge in a time zone with clock changes; every reading scored in local time."""
+    return score_in_zone(Warehouse.scratch(spark, folder), zone)

@@ -1,10 +1,12 @@
-"""The work of an hourly batch follows the batch, however long history is."""
+"""The work of an hourly batch follows the batch, and that of a lookup its answer, however long history is."""
 
 import random
 import re
 from contextlib import contextmanager
 from unittest.mock import patch
 
+import pyarrow.dataset as ds
+import pytest
 from pyspark.sql import DataFrameReader
 
 from hazecast import schema
@@ -12,8 +14,13 @@ from hazecast.jobs.gold import build_gold
 from hazecast.jobs.ingest import ingest
 from hazecast.operators.frozen import revised_run_places, with_run_place
 from hazecast.operators.history import History
+from hazecast.operators.keyed import newest_per_city, only_cities
+from hazecast.plans.serving import serve_named_city
 from hazecast.session import materialize
-from tests.support import assert_same_rows, at, frame, records, response
+from hazecast.sources.day_index import SHARDS, DayIndex, newest_rows
+from hazecast.sources.table import Table
+from hazecast.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, at, frame, records, response, tuples
 
 SERIES = "city string, ts timestamp, aqi int"
 
@@ -73,3 +80,95 @@ def test_run_places_are_revised_as_far_as_a_run_reaches_and_no_further(spark, an
     after = with_run_place(frame(spark, SERIES, stored + arrived))
     assert_same_rows(revised, after.subtract(before))
     assert asked.isdisjoint(day(number) for number in (*range(5), *range(30, 84)))
+
+
+@contextmanager
+def rows_moved():
+    """Count the rows in all folders, of any table, that are opened and written inside."""
+    moved, load, write = {"read": 0, "written": 0}, DataFrameReader.load, Table._write
+    opened, created = [], []
+
+    def watched_load(reader, paths):
+        opened.extend(paths)
+        return load(reader, paths)
+
+    def watched_write(table, *arguments):
+        written, counts = write(table, *arguments)
+        created.extend(f"{table.path}/{folder}" for folder in written.values())
+        return written, counts
+
+    with patch.object(DataFrameReader, "load", watched_load), patch.object(Table, "_write", watched_write):
+        yield moved
+    moved["read"], moved["written"] = (sum(ds.dataset(path).count_rows() for path in own) for own in (opened, created))
+
+
+def test_one_response_moves_as_many_rows_however_many_older_days_other_cities_have(spark):
+    def moved_after(older_days: int) -> dict:
+        places = [(f"city {city}", 24 * (50 - age)) for city in range(40) for age in range(older_days)]
+        history = [response(number, city, at(2000), at(hour), 5) for number, (city, hour) in enumerate(places)]
+        warehouse = Warehouse.scratch(spark)
+        ingest(warehouse, frame(spark, schema.RESPONSES, history))
+        with rows_moved() as moved:
+            ingest(warehouse, frame(spark, schema.RESPONSES, [response(-1, "city 7", at(24 * 51), at(24 * 51), 9)]))
+        return moved
+
+    short, long = moved_after(3), moved_after(30)
+
+    # One row in each layer, and in each of two indexes the city's shard.
+    assert short == long and 5 <= long["written"] < 3 + 2 * 10
+
+
+@pytest.fixture
+def gold(spark, warehouse) -> Table:
+    """A busy city, one that reports every few days, and one that stopped long ago."""
+    hours = {"busy": range(0, 24 * 30, 2), "sparse": range(5, 24 * 30, 24 * 4), "retired": range(24, 24 * 4)}
+    rows = [{"city": city, "ts": at(hour), "aqi": hour} for city, own in hours.items() for hour in own]
+    warehouse.gold.overwrite(frame(spark, schema.GOLD, rows))
+    return warehouse.gold
+
+
+def whole_index(table: Table) -> DayIndex:
+    return DayIndex(table, list(map(str, range(SHARDS))))
+
+
+def test_the_index_is_right_after_writes_that_passed_it_by(spark, gold):
+    def assert_right() -> None:
+        listed = whole_index(gold).history().days.selectExpr("city", "explode(days) AS day").distinct()
+        assert set(tuples(listed, "city", "day")) == {(row["city"], row["ts"].date()) for row in records(gold.read())}
+
+    late = frame(spark, schema.GOLD, [{"city": "retired", "ts": at(24 * 20)}, {"city": "new", "ts": at(24 * 40)}])
+    whole_index(gold).update(gold.read())
+    gold.delete(gold.read([day(2), day(4)]).where("city != 'busy'"))
+    assert_right()
+
+    index = whole_index(gold)
+    gold.upsert(late)
+    index.update(late)
+    assert_right()
+
+    index, revision = whole_index(gold), index.entries.revision()
+    gold.upsert(late)
+    index.update(late)
+    assert index.entries.revision() == revision and index.possible_days(["new"]) == {"new": [day(40)]}
+
+
+def test_serving_a_city_opens_only_the_days_that_hold_its_rows(spark, warehouse, gold):
+    with days_read() as days:
+        served = serve_named_city(spark, warehouse.root, " Busy ")
+
+    assert days == {day(28), day(29)}
+    assert tuples(served, "position", "aqi") == [(place, 24 * 30 - 2 * place) for place in range(1, 25)]
+
+
+@pytest.mark.parametrize("is_indexed", [False, True])
+def test_a_lookup_of_several_cities_equals_a_scan_and_reads_just_their_days(gold, is_indexed):
+    cities, holding = ["sparse", "retired", "unknown"], {day(number) for number in (3, 20, 24, 28)}
+    if is_indexed:
+        whole_index(gold).update(gold.read())
+
+    with days_read() as days:
+        found = newest_rows(gold, cities, 3)
+
+    assert_same_rows(found, newest_per_city(only_cities(gold.read(), cities), 3))
+    assert set(re.findall(r"part=([\d-]+)", " ".join(found.inputFiles()))) == holding
+    assert (days == holding) == is_indexed
