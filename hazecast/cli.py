@@ -2,13 +2,16 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast import schema
-from hazecast.jobs import audit, backfill, cleanup, gold, ingest, serving, training
+from hazecast.functions.clock import DAY, HOUR, LOCAL_OFFSET, MINUTE, parse_zone
+from hazecast.jobs import audit, backfill, cleanup, gold, ingest, ingest_runs, serving, training
+from hazecast.models.candidates import RECIPES, Recipe
 from hazecast.operators.coverage import BACKFILL_DAYS
 from hazecast.operators.dashboard import ALERT_ABOVE_AQI
 from hazecast.operators.frozen import MAX_REPEATS
@@ -21,7 +24,6 @@ from hazecast.sources.warehouse import Warehouse
 from hazecast.streaming.layers import ingest_continuously
 from hazecast.streaming.runner import landed_responses
 
-LAYERS = {"bronze": schema.BRONZE, "silver": schema.SILVER, "gold": schema.GOLD}
 SHOWN_ROWS = 50
 
 
@@ -30,7 +32,35 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _zone(name: str) -> str:
+    parse_zone(name)
+    return name
+
+
+def _candidate(text: str) -> tuple[str, Recipe]:
+    name, _, factory = text.partition("=")
+    if not factory and name not in RECIPES:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(RECIPES)}, or NAME=MODULE:FUNCTION")
+    return name, pkgutil.resolve_name(factory) if factory else RECIPES[name]
+
+
+def _days(text: str) -> timedelta:
+    if not float(text) >= 0:
+        raise argparse.ArgumentTypeError("expected 0 or more days")
+    return float(text) * DAY
+
+
 _OPTIONS = {
+    "reclaim": {"action": "store_true", "help": "free what this run wrote and replaced, once past its retention"},
+    "retention": {"type": _days, "metavar": "DAYS", "help": "how long replaced data is kept"},
+    "zone": {"type": _zone, "help": "a time zone such as America/New_York, or an offset such as +05:00"},
+    "candidates": {
+        "type": _candidate,
+        "nargs": "+",
+        "help": "built-in names, or NAME=MODULE:FUNCTION for a function that returns a Spark ML regressor",
+    },
+    "lead_hours": {"type": float, "nargs": "+", "default": [24, 48, 72], "help": "how far ahead to forecast"},
+    "offset_minutes": {"type": int, "nargs": "+", "default": [-30, 0, 30], "help": "where to seek a label, best first"},
     "landing": {"required": True, "help": "folder of responses as JSON lines"},
     "cities": {"nargs": "+", "help": "only these cities"},
     "relabel": {"action": "store_true", "help": "also rebuild the features and labels of affected rows"},
@@ -43,22 +73,38 @@ _OPTIONS = {
     "run_id": {"help": "eight characters; give the same id again to resume a run"},
     "above": {"type": int, "default": ALERT_ABOVE_AQI, "help": "alert above this AQI"},
     "names": {"nargs": "+", "required": True, "help": "cities, in any case"},
-    "layer": {"choices": LAYERS, "default": "gold"},
+    "layer": {"choices": schema.LAYERS, "default": "gold"},
     "columns": {"nargs": "+", "default": ["aqi"]},
     "text_format": {"choices": FORMATS, "default": "csv"},
     "output": {"required": True, "help": "a new folder"},
 }
 
 
-def _ingest(warehouse: Warehouse, landing: str, cities: list[str] | None, relabel: bool) -> DataFrame:
-    """Upsert landed responses into Bronze, Silver and Gold."""
-    return ingest.ingest(warehouse, read_landed_responses(warehouse.spark, landing), cities, relabel)
+def _ingest(
+    warehouse: Warehouse, landing: str, cities: list[str] | None, relabel: bool, now: datetime | None
+) -> DataFrame:
+    """Upsert landed responses into Bronze, Silver and Gold, and record the run."""
+    return ingest_runs.run_ingest(warehouse, read_landed_responses(warehouse.spark, landing), now, cities, relabel)
+
+
+def _ingest_history(warehouse: Warehouse, now: datetime | None, retention: timedelta | None) -> DataFrame:
+    """Show what each ingest run did to each layer, and whether the data that it replaced has expired."""
+    history = ingest_runs.run_history(warehouse, now, ingest_runs.RETENTION if retention is None else retention)
+    return history.orderBy(history.run_at.desc(), "layer")
 
 
-def _stream(warehouse: Warehouse, landing: str, interval: str | None, files_per_batch: int | None) -> None:
+def _stream(
+    warehouse: Warehouse,
+    landing: str,
+    interval: str | None,
+    files_per_batch: int | None,
+    reclaim: bool,
+    retention: timedelta | None,
+) -> None:
     """Ingest responses as they land, resuming where the last run stopped."""
     responses = landed_responses(warehouse.spark, landing, files_per_batch)
-    ingest_continuously(warehouse, responses, interval).awaitTermination()
+    keep_for = (retention or timedelta(0)) if reclaim else None
+    ingest_continuously(warehouse, responses, interval, keep_for).awaitTermination()
 
 
 def _reclean(warehouse: Warehouse) -> DataFrame:
@@ -68,10 +114,32 @@ def _reclean(warehouse: Warehouse) -> DataFrame:
 
 def _backfill(warehouse: Warehouse, end: datetime | None, days: int, cities: list[str] | None) -> DataFrame:
     """Impute missing hours and build labelled Gold rows."""
-    backfill.backfill(warehouse, end or datetime.now(UTC).replace(minute=0, second=0, microsecond=0), days, cities)
+    end = end or datetime.now(UTC).replace(minute=0, second=0, microsecond=0)
+    done = backfill.backfill(warehouse, end, days, cities)
+    print(f"Gold rows saved: {done.saved}, skipped: {done.skipped}")
     return warehouse.read(schema.BACKFILL_REPORT)
 
 
+def _train(
+    warehouse: Warehouse, now: datetime | None, run_id: str | None, candidates: list[tuple] | None, zone: str | None
+) -> DataFrame:
+    """Score and backtest the candidates, log them, and promote the best if it beats the champion."""
+    if candidates and len(dict(candidates)) < len(candidates):
+        raise ValueError("Every candidate needs a name of its own.")
+    return training.train(warehouse, now, run_id, dict(candidates or RECIPES), zone)
+
+
+def _lead_skill(warehouse: Warehouse, lead_hours: list[float], offset_minutes: list[int]) -> DataFrame:
+    """Label the history at some lead times, and score a ridge model and the naive one for each."""
+    leads, offsets = [hours * HOUR for hours in lead_hours], [minutes * MINUTE for minutes in offset_minutes]
+    return training.compare_lead_times(warehouse, leads, offsets)
+
+
+def _score_in_zone(warehouse: Warehouse, zone: str | None) -> DataFrame:
+    """Train ridge on the wall clock of a time zone, by default UTC, and score every reading with it."""
+    return serving.score_in_zone(warehouse, zone or "UTC")
+
+
 def _forecast(warehouse: Warehouse, cities: list[str] | None) -> DataFrame:
     """Publish the champion's three-day forecasts."""
     serving.publish_forecasts(warehouse, cities)
@@ -85,10 +153,14 @@ def _serve(warehouse: Warehouse, names: list[str]) -> DataFrame:
     return answers.series.orderBy("city", "series", "position")
 
 
-def _superseded(warehouse: Warehouse) -> None:
-    """List the folders that no table uses any longer, for a retention policy to expire."""
-    for folder in warehouse.superseded_folders():
-        print(folder)
+def _superseded(warehouse: Warehouse, now: datetime | None, retention: timedelta | None) -> None:
+    """List the folders that no table uses any longer; with a retention period, those past it and their bytes."""
+    if retention is None:
+        for folder in warehouse.superseded_folders():
+            print(folder)
+        return
+    for folder in cleanup.expired_data(warehouse, None, retention, now).toLocalIterator():
+        print(folder.location, folder.bytes, sep="\t")
 
 
 def _alerts(warehouse: Warehouse, now: datetime | None, above: int) -> DataFrame:
@@ -97,15 +169,23 @@ def _alerts(warehouse: Warehouse, now: datetime | None, above: int) -> DataFrame
 
 
 def _export(
-    warehouse: Warehouse, layer: str, output: str, columns: list[str], cities: list[str] | None, text_format: str
+    warehouse: Warehouse,
+    layer: str,
+    output: str,
+    columns: list[str],
+    cities: list[str] | None,
+    text_format: str,
+    zone: str | None,
 ) -> DataFrame:
     """Write a layer as text, each city in time order."""
-    return export_series(warehouse.read(LAYERS[layer]), output, columns, cities, text_format)
+    local = LOCAL_OFFSET if zone is None else parse_zone(zone)
+    return export_series(warehouse.read(schema.LAYERS[layer]), output, columns, cities, text_format, local)
 
 
 _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
-    "ingest": (_ingest, ["landing", "cities", "relabel"]),
-    "stream": (_stream, ["landing", "interval", "files_per_batch"]),
+    "ingest": (_ingest, ["landing", "cities", "relabel", "now"]),
+    "ingest-history": (_ingest_history, ["now", "retention"]),
+    "stream": (_stream, ["landing", "interval", "files_per_batch", "reclaim", "retention"]),
     "reclean": (_reclean, []),
     "backfill": (_backfill, ["end", "days", "cities"]),
     "purge-imputed": (training.retrain_without_imputed, []),
@@ -116,14 +196,16 @@ _JOBS: dict[str, tuple[Callable[..., DataFrame | None], list[str]]] = {
     "repair-calendars": (gold.repair_calendars, []),
     "remove-frozen": (cleanup.remove_frozen_rows, ["cities", "max_repeats", "run_id"]),
     "remove-duplicates": (cleanup.remove_duplicate_readings, ["cities"]),
-    "train": (training.train, ["now", "run_id"]),
+    "train": (_train, ["now", "run_id", "candidates", "zone"]),
+    "lead-skill": (_lead_skill, ["lead_hours", "offset_minutes"]),
     "train-per-city": (training.train_per_city, []),
     "forecast": (_forecast, ["cities"]),
     "serve": (_serve, ["names"]),
     "score-history": (serving.publish_scored_history, []),
+    "score-in-zone": (_score_in_zone, ["zone"]),
     "alerts": (_alerts, ["now", "above"]),
-    "export": (_export, ["layer", "output", "columns", "cities", "text_format"]),
-    "superseded": (_superseded, []),
+    "export": (_export, ["layer", "output", "columns", "cities", "text_format", "zone"]),
+    "superseded": (_superseded, ["now", "retention"]),
 }
 
 
@@ -134,14 +216,14 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
         command.add_argument("--warehouse", required=True, help="folder of the tables that the job maintains")
         command.add_argument("--source", help="folder of tables to start from; it is only read")
-        command.add_argument("--reclaim", action="store_true", help="at the end, free what this run wrote and replaced")
-        for option in options:
+        for option in dict.fromkeys([*options, "reclaim", "retention"]):
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
 
     query = commands.add_parser("query", help="Run a ready-made query without changing any table.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="a warehouse, or a folder of <table>.parquet")
     query.add_argument("--now", **_OPTIONS["now"])
+    query.add_argument("--zone", **_OPTIONS["zone"])
     query.add_argument("--end", type=_instant, help="last hourly slot of a backfill period")
     query.add_argument("--days", type=int, help="length of a backfill period")
     query.add_argument("--first", type=_instant, help="first training run to replay")
@@ -177,4 +259,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     warehouse = Warehouse(spark, options.warehouse, options.source)
     _show(job(warehouse, **{name: getattr(options, name) for name in names}))
     if options.reclaim:
-        _show(cleanup.reclaim_space(warehouse, list(LAYERS.values()), timedelta(0)))
+        _show(cleanup.reclaim_space(warehouse, list(schema.LAYERS.values()), options.retention or timedelta(0)))

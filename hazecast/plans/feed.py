@@ -1,8 +1,14 @@
 """Ingesting the feed, cleaning its documents, and watching its stations."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.jobs.ingest import clean_bronze, ingest, ingest_bronze
+from hazecast.jobs.ingest_runs import run_history, run_ingest
 from hazecast.operators import cleaning, stations
 from hazecast.operators.keyed import with_merge_action
 from hazecast.schema import (
@@ -15,16 +21,34 @@ from hazecast.schema import (
     RESPONSES,
     STATIONS,
 )
-from hazecast.session import scratch_folder, spread
+from hazecast.session import run_together, scratch_folder, spread
 from hazecast.sources.inputs import land_responses, read_landed_responses, read_table
 from hazecast.sources.warehouse import Warehouse
 
+# The clocks of the scheduled runs that are replayed, unless the caller names others.
+SCHEDULED_RUNS = tuple(datetime(2025, 4, day, tzinfo=UTC) for day in (5, 10, 15, 20))
+
 
 def ingest_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Run the hourly ingest against the stored layers; one unlabelled Gold row per reading written."""
     return ingest(Warehouse.scratch(spark, folder), read_table(spark, folder, RESPONSES))
 
 
+def ingest_run_history(spark: SparkSession, folder: str, clocks: Sequence[datetime] = SCHEDULED_RUNS) -> DataFrame:
+    """Ingest the responses in separate runs; per run and layer, its counts and whether what it replaced has expired.
+
+    Each run takes the responses fetched before its clock that are left, and the last takes all the rest.
+    """
+    warehouse, responses = Warehouse.scratch(spark, folder).at(clocks[0]), read_table(spark, folder, RESPONSES)
+    layers = (warehouse.bronze, warehouse.silver, warehouse.gold)
+    run_together(spark, *[partial(layer.overwrite, layer.read()) for layer in layers])
+    for clock in clocks:
+        is_due = F.lit(True) if clock == clocks[-1] else F.col("fetched_at") < F.lit(clock)
+        run_ingest(Warehouse(spark, warehouse.root), responses.where(is_due), clock)
+        responses = responses.where(~is_due)
+    return run_history(warehouse, clocks[-1]).drop("expired_bytes")
+
+
 def feed_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Build Bronze from the responses as JSON lines; one row per city and reading time, from its last poll."""
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark)

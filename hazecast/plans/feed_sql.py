@@ -66,6 +66,30 @@ SELECT * EXCLUDE (aqi_d1, aqi_d2, aqi_d3)
     REPLACE (CASE WHEN aqi_lag_1h != 0 THEN aqi_change_rate END AS aqi_change_rate)
 FROM ({gold_of(merge_of(CURRENT_SILVER, "FROM written"))}) SEMI JOIN written USING (city, ts)"""
 
+INGEST_RUN_COUNTS = f"""
+WITH runs AS (
+    SELECT run, make_timestamptz(2025, 4, 5 * run, 0, 0, 0, 'UTC') AS run_at FROM range(1, 5) AS numbers(run)),
+layers AS (SELECT unnest(['bronze', 'silver', 'gold']) AS layer),
+offered AS MATERIALIZED (
+    SELECT coalesce((SELECT min(run) FROM runs WHERE fetched_at < run_at), 4) AS run, layer, response_id, city, ts,
+        is_accepted AND (layer = 'bronze' OR reason IS NULL) AS qualifies
+    FROM ({cleaned(OPENED_RESPONSES)}), layers),
+writes AS (
+    SELECT *, run = min(run) OVER (PARTITION BY layer, city, ts) AS is_first FROM (
+        SELECT run, layer, city, ts FROM offered WHERE qualifies
+        UNION SELECT 0, 'bronze', city, ts FROM bronze_readings
+        UNION SELECT 0, 'silver', city, ts FROM silver_readings
+        UNION SELECT 0, 'gold', city, ts FROM gold_features))
+SELECT run_at, layer,
+    (SELECT count(*) FROM writes w WHERE w.layer = l.layer AND w.run = r.run AND is_first) AS inserted,
+    (SELECT count(*) FROM writes w WHERE w.layer = l.layer AND w.run = r.run AND NOT is_first) AS replaced,
+    (SELECT count(DISTINCT response_id) FROM offered o WHERE o.layer = l.layer AND o.run = r.run AND NOT qualifies)
+        AS skipped,
+    (SELECT count(*) FROM writes w WHERE w.layer = l.layer AND w.run <= r.run AND is_first) AS live_keys,
+    5 * (4 - run) >= 7 AND EXISTS (FROM writes w WHERE w.layer = l.layer AND w.run = r.run AND NOT is_first)
+        AS is_expired
+FROM runs r, layers l"""
+
 MERGED_BRONZE = f"""
 SELECT city, ts, action, response_id, raw_data FROM ({merge_of("FROM bronze_readings", BRONZE_FROM_FEED)})"""
 

@@ -25,6 +25,7 @@ from hazecast.plans import (
     training,
     training_sql,
 )
+from hazecast.schema import LAYERS
 from tests.made_up import CHAMPION
 from tests.support import AS_IF_HUGE, assert_same_rows, copy_tables, run_sql, settings
 
@@ -92,6 +93,7 @@ STATED = {
     explanation.explain_sample: explanation_sql.EXPLANATION_WINDOW,
     explanation.linear_shap: explanation_sql.LINEAR_ATTRIBUTIONS,
     explanation.model_importance: explanation_sql.BUILT_IN_IMPORTANCE,
+    feed.ingest_run_history: feed_sql.INGEST_RUN_COUNTS,
     features.hourly_resample: features_sql.HOURLY_SERIES,
     quality.layer_audit: quality_sql.AUDIT_COUNTS,
     quality.reclaim_space: quality_sql.ROWS_LEFT_STORED,
@@ -149,7 +151,16 @@ class TestEmptyTables:
     @each(all_queries().values())
     def test_query(self, outcomes, query):
         nothing = {"version": None, "model_type": None, "trained_at": None, "known_cities": 0, "model_loaded": False}
-        assert outcomes[query].result().to_pylist() == ([nothing] if query is serving.champion_health else [])
+        idle = {"inserted": 0, "replaced": 0, "skipped": 0, "live_keys": 0, "is_expired": False}
+        runs = [{"run_at": clock, "layer": layer} for clock in feed.SCHEDULED_RUNS for layer in LAYERS]
+        unlabelled = {"labelled": 0, "off_target": 0, "n_train": 0, "n_test": 0, "rmse": None, "naive_rmse": None}
+        expected = {
+            serving.champion_health: [nothing],
+            feed.ingest_run_history: [run | idle for run in runs],
+            training.lead_time_skill: [{"lead_hours": hours} | unlabelled for hours in (6, 24, 48, 72, 168)],
+        }.get(query, [])
+        found = outcomes[query].result().to_pylist()
+        assert len(found) == len(expected) and all(row in found for row in expected)
 
 
 class TestChampionWithoutStoredModel:
