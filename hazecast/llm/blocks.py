@@ -2,11 +2,18 @@
 
 A join with one row per key and document would shuffle many times the corpus. Here documents are stored in *blocks* of
 a few megabytes, one row of array columns each. A block sends each of its distinct keys once, to the *bucket* that owns
-the key's hash range, and gets the replies back in the same order, so no key needs a return address. However common a
-key is, its bucket sees it once per block.
+the key's hash range, and gets the replies back in the same order, so no key needs a return address.
+
+No sender writes to more than ``fan_out`` receivers. Where there are more buckets, keys travel in hops: a *relay* takes
+one range of keys from a team of senders, combines equal keys, and sends them on in finer ranges. So the rows per hop
+grow only in proportion to the corpus, and no receiver's grow at all, even for a key that every block has.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +21,46 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegralType, LongType, StructField, StructType
 
 from hazecast.llm.frames import stored
-from hazecast.llm.words import CHUNK_BYTES, chunks, lists, offsets_of, run_starts
+from hazecast.llm.words import CHUNK_BYTES, HASH_FACTOR, chunks, lists, offsets_of, run_starts
 
 # Lowers the bytes of text per block, for executors with little memory.
 BLOCK_BYTES_SETTING = "spark.hazecast.blockBytes"
 BLOCKS_PER_BUCKET = 2
+FAN_OUT_SETTING = "spark.hazecast.fanOut"
+DEFAULT_FAN_OUT = 128
+_ADDRESS = "block long, bucket long"
+# The leading bits of a key's hash, which travel with it as long as a relay lies ahead.
+_ROUTE, _ROUTE_BITS = "route", 32
 
 Arrays = Mapping[str, pa.Array | np.ndarray]
+# Gets arrays, an order that brings their equal keys together, and where each key starts in it. Returns, for every
+# array but that of the keys, one element per key that stands for all of that key's.
+Combine = Callable[[Arrays, np.ndarray, np.ndarray], Arrays]
 
 
 def _array_schema(keys: str, elements: str) -> StructType:
-    arrays = [StructField(field.name, ArrayType(field.dataType)) for field in StructType.fromDDL(elements)]
+    """Binary elements must hold no space. They travel joined by spaces, which takes a third of an array's bytes."""
+    arrays = [
+        field if field.dataType == BinaryType() else StructField(field.name, ArrayType(field.dataType))
+        for field in StructType.fromDDL(elements)
+    ]
     return StructType([*StructType.fromDDL(keys), *arrays])
 
 
+def _packed(offsets: np.ndarray, arrays: Arrays, fields: list[pa.Field]) -> Iterator[pa.Array]:
+    for field in fields:
+        parts = lists(offsets, arrays[field.name])
+        yield pc.binary_join(parts, " ").cast(field.type) if field.type == pa.binary() else parts
+
+
 def flattened(rows: pa.Table) -> dict[str, pa.Array]:
     """The elements of each array column, row after row."""
-    names = [field.name for field in rows.schema if pa.types.is_list(field.type)]
-    return {name: rows[name].combine_chunks().flatten() for name in names}
+    columns = (pc.split_pattern(column, " ") if column.type == pa.binary() else column for column in rows.columns)
+    named = zip(rows.column_names, columns, strict=True)
+    return {name: column.combine_chunks().flatten() for name, column in named if pa.types.is_list(column.type)}
 
 
 def replies_in_order(replies: pa.Table) -> dict[str, np.ndarray]:
@@ -43,6 +69,79 @@ def replies_in_order(replies: pa.Table) -> dict[str, np.ndarray]:
     return {name: values.to_numpy(zero_copy_only=False) for name, values in arrays.items()}
 
 
+def summing(name: str) -> Combine:
+    return lambda asked, order, firsts: {name: np.add.reduceat(asked[name].to_numpy()[order], firsts, dtype=np.int64)}
+
+
+class _Hop(NamedTuple):
+    """A hop has one receiver for each of the ``ranges`` of hashes and each of the senders' ``teams``."""
+
+    ranges: int
+    teams: int
+    schema: StructType
+
+    def messages(self, sender: int, routes: np.ndarray, arrays: Arrays) -> pa.RecordBatch:
+        """One row per receiver, for keys with ascending ``routes``."""
+        # The high bits of a block's number are its task's.
+        team = ((sender >> 33) * int(HASH_FACTOR) + sender) % self.teams
+        receivers, schema = (routes * self.ranges >> _ROUTE_BITS) * self.teams + team, to_arrow_schema(self.schema)
+        starts = run_starts(receivers)
+        sent = _packed(np.append(starts, len(routes)), {**arrays, _ROUTE: routes}, list(schema)[2:])
+        return pa.record_batch([np.full(len(starts), sender), receivers[starts], *sent], schema)
+
+
+def _by_key(asked: pa.Table) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray]:
+    """What a relay got, as a ``Combine`` takes it. Rows in the same order give the keys in the same order."""
+    arrays = flattened(asked)
+    keys = arrays[_ROUTE].to_numpy() << 31 | arrays[asked.column_names[2]].dictionary_encode().indices.to_numpy()
+    order = np.argsort(keys)
+    return arrays, order, run_starts(keys[order])
+
+
+def _send_on(asked: pa.Table, hop: _Hop, combine: Combine) -> pa.Table:
+    arrays, order, firsts = _by_key(asked.sort_by("block"))
+    key, routes = asked.column_names[2], arrays[_ROUTE].to_numpy()[order[firsts]]
+    combined = {key: arrays[key].take(order[firsts]), **combine(arrays, order, firsts)}
+    return pa.table(hop.messages(asked["bucket"][0].as_py(), routes, combined))
+
+
+def _replies(asked: pa.Table, arrays: Arrays, schema: pa.Schema) -> pa.Table:
+    offsets = offsets_of(pc.list_value_length(asked.columns[2]).to_numpy())
+    return pa.table([asked["block"], asked["bucket"], *_packed(offsets, arrays, list(schema)[2:])], schema)
+
+
+def _hand_back(asked: pa.Table, received: pa.Table, schema: pa.Schema) -> pa.Table:
+    asked = asked.sort_by("block")
+    _, order, firsts = _by_key(asked)
+    numbers = np.empty_like(order)
+    numbers[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+    return _replies(asked, {name: values[numbers] for name, values in replies_in_order(received).items()}, schema)
+
+
+def _per_receiver(messages: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    return messages.groupBy("bucket").applyInArrow(lambda asked: work(asked), schema)
+
+
+class Questions(NamedTuple):
+    """The messages of all ``hops``, each from a ``block`` or relay to a relay or, in the last hop, to a ``bucket``."""
+
+    hops: list[DataFrame]
+
+    def per_bucket(self, work: Callable[[Arrays], pa.Table], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of all that reached one bucket."""
+        return _per_receiver(self.hops[-1], lambda asked: work(flattened(asked)), schema)
+
+    def answer(self, reply: Callable[[Arrays], Arrays], elements: str) -> DataFrame:
+        """The blocks' stored replies. ``reply`` gets all that reached one bucket and returns arrays of that length."""
+        schema = _array_schema(_ADDRESS, elements)
+        layout = to_arrow_schema(schema)
+        replies = _per_receiver(self.hops[-1], lambda asked: _replies(asked, reply(flattened(asked)), layout), schema)
+        for messages in reversed(self.hops[:-1]):
+            relays = messages.groupBy("bucket").cogroup(stored(replies).groupBy("block"))
+            replies = relays.applyInArrow(lambda asked, received: _hand_back(asked, received, layout), schema)
+        return stored(replies)
+
+
 class Blocks:
     """Documents stored in blocks. ``pack`` turns a chunk of their rows into arrays of the ``elements`` types."""
 
@@ -53,7 +152,8 @@ class Blocks:
         pack: Callable[[pa.RecordBatch], Arrays] = lambda rows: rows,
         folder: str | None = None,
     ):
-        limit = min(int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(CHUNK_BYTES))), CHUNK_BYTES)
+        spark = docs.sparkSession
+        limit = min(int(spark.conf.get(BLOCK_BYTES_SETTING, str(CHUNK_BYTES))), CHUNK_BYTES)
         schema = _array_schema("text_bytes long", elements)
         arrow_schema = to_arrow_schema(schema)
 
@@ -65,27 +165,41 @@ class Blocks:
 
         packed = docs.mapInArrow(pack_all, schema)
         self.rows = stored(packed.withColumn("block", F.monotonically_increasing_id()), folder)
-        count, text_bytes = self.rows.select(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
-        cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.buckets = max(text_bytes // (BLOCKS_PER_BUCKET * limit) + 1, min(count, cores))
-
-    def ask(self, columns: list[str], question: Callable[[Arrays], tuple], elements: str) -> DataFrame:
-        """Rows of ``block``, ``bucket`` and arrays of the ``elements`` types.
+        blocks, text_bytes = self.rows.select(F.count("*"), F.zeroifnull(F.sum("text_bytes"))).first()
+        self._fan_out = max(int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))), 2)
+        for_all_cores = min(blocks, spark.sparkContext.defaultParallelism, self._fan_out)
+        self._buckets = max(text_bytes // (BLOCKS_PER_BUCKET * limit) + 1, blocks // self._fan_out, for_all_cores)
+
+    def _hops(self, elements: str) -> Iterator[_Hop]:
+        hops = next(number for number in count(1) if self._fan_out**number >= self._buckets)
+        radix = min(math.ceil(self._buckets ** (1 / hops)), self._fan_out)
+        key, *values = StructType.fromDDL(elements)
+        # What relays have combined may outgrow the types that suffice for one block.
+        wide = [StructField(one.name, LongType()) if isinstance(one.dataType, IntegralType) else one for one in values]
+        for hop in range(1, hops + 1):
+            fields = [key, *(values if hop == 1 else wide), *([StructField(_ROUTE, LongType())] if hop < hops else [])]
+            yield _Hop(radix**hop, radix ** (hops - hop), _array_schema(_ADDRESS, StructType(fields).toDDL()))
+
+    def ask(
+        self, columns: list[str], question: Callable[[Arrays], tuple], elements: str, combine: Combine
+    ) -> Questions:
+        """Send arrays of the ``elements`` types, of which the first holds the keys, to the keys' buckets.
 
         ``question`` gets a block's ``columns``. It returns its keys' ascending 64-bit hashes and the arrays to send.
         """
-        schema = _array_schema("block long, bucket long", elements)
-        arrow_schema, buckets = to_arrow_schema(schema), self.buckets
+        first, *later = self._hops(elements)
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (batch[index : index + 1] for batch in batches for index in range(batch.num_rows)):
                 hashes, arrays = question(flattened(pa.table(row)))
-                owners = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
-                starts = run_starts(owners)
-                sent = [lists(np.append(starts, len(owners)), arrays[name]) for name in arrow_schema.names[2:]]
-                yield pa.record_batch([pa.repeat(row["block"][0], len(starts)), owners[starts], *sent], arrow_schema)
+                routes = (hashes >> np.uint64(64 - _ROUTE_BITS)).astype(np.int64)
+                yield first.messages(row["block"][0].as_py(), routes, arrays)
 
-        return self.rows.select("block", *columns).mapInArrow(ask_all, schema)
+        sent, messages = [], self.rows.select("block", *columns).mapInArrow(ask_all, first.schema)
+        for hop in later:
+            sent.append(stored(messages))
+            messages = _per_receiver(sent[-1], partial(_send_on, hop=hop, combine=combine), hop.schema)
+        return Questions([*sent, messages])
 
     def unpack(
         self, columns: list[str], mail: DataFrame, work: Callable[[Arrays, pa.Table], Arrays], schema: str
@@ -98,17 +212,3 @@ class Blocks:
 
         blocks = self.rows.select("block", *columns).groupBy("block")
         return blocks.cogroup(mail.groupBy("block")).applyInArrow(unpack_one, schema)
-
-
-def answer(questions: DataFrame, reply: Callable[[Arrays], Arrays], elements: str) -> DataFrame:
-    """The stored replies. ``reply`` gets all that was sent to one bucket and returns arrays of the same length."""
-    schema = _array_schema("block long, bucket long", elements)
-    arrow_schema = to_arrow_schema(schema)
-
-    def answer_bucket(asked: pa.Table) -> pa.Table:
-        arrays = reply(flattened(asked))
-        offsets = offsets_of(pc.list_value_length(asked.columns[-1]).to_numpy())
-        replies = [lists(offsets, arrays[name]) for name in arrow_schema.names[2:]]
-        return pa.table([asked["block"], asked["bucket"], *replies], arrow_schema)
-
-    return stored(questions.groupBy("bucket").applyInArrow(answer_bucket, schema))

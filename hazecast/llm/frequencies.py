@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from hazecast.llm.blocks import Arrays, Blocks, answer, flattened, replies_in_order
+from hazecast.llm.blocks import Arrays, Blocks, replies_in_order, summing
 from hazecast.llm.words import Words, run_starts, string_hashes
 
 # Per term, in hash order: its spelling, its count and its number of postings. Per posting: a document and a frequency.
@@ -58,13 +58,15 @@ class TermFrequencies:
 
         self._blocks = Blocks(docs, f"{self._carried.toDDL()}, {_INDEX}", index)
         self._questions = self._blocks.ask(
-            ["term", "count"], lambda block: (string_hashes(block["term"]), block), "term string, count int"
+            ["term", "count"],
+            lambda block: (string_hashes(block["term"]), block),
+            "term string, count int",
+            summing("count"),
         )
 
     def over_vocabulary(self, work: Callable[[pa.Array, np.ndarray], pa.Table], schema: str) -> DataFrame:
         """The rows that ``work`` makes of the corpus's distinct terms and their counts, a bucket at a time."""
-        buckets = self._questions.groupBy("bucket")
-        return buckets.applyInArrow(lambda asked: work(*_distinct_terms(flattened(asked))[:2]), schema)
+        return self._questions.per_bucket(lambda asked: work(*_distinct_terms(asked)[:2]), schema)
 
     def sums(self, value: Callable[[pa.Array, np.ndarray], Arrays], schema: str) -> DataFrame:
         """Each document's columns and, for each field of ``schema``, the sum of that value over its terms.
@@ -85,6 +87,6 @@ class TermFrequencies:
                 np.add.at(result[name], document, np.repeat(values[name], postings) * frequency)
             return result
 
-        replies = answer(self._questions, reply, schema)
+        replies = self._questions.answer(reply, schema)
         columns = [*carried, "postings", "document", "frequency"]
         return self._blocks.unpack(columns, replies, add_up, f"{self._carried.toDDL()}, {schema}")

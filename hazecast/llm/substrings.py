@@ -9,8 +9,8 @@
 3. Each task builds the subtrees of some prefixes from the words themselves. Their deep internal nodes are the repeats,
    and the documents below a node say where each occurs first.
 
-The sieve compares fingerprints, but removes nothing: a word goes only if a tree shows that it is repeated. A repeat can
-be missed only where two different words that precede it agree in a 30-bit hash.
+The sieve compares fingerprints, but removes nothing: a word goes only if a tree shows its repeat. Nor does it hide
+one. Windows whose fingerprints collide only pass it more easily, and the words before them are compared as they are.
 """
 
 from collections.abc import Iterator
@@ -23,13 +23,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.blocks import Arrays, Blocks, answer, replies_in_order
+from hazecast.llm.blocks import Arrays, Blocks, replies_in_order
 from hazecast.llm.frames import broadcast_if_small, ids_and_texts, stored
 from hazecast.llm.suffix_tree import SuffixTree
 from hazecast.llm.words import Words, lists, offsets_of, ranges, run_starts, sequence_hashes, split_words
 
-# What is known of a window: it is in several rows; it follows different words. Higher bits hash the word before it.
-_SHARED, _DIVERSE, _FLAG_BITS = 1, 2, 2
+# What is known of a window: it is in several rows; it follows different words.
+_SHARED, _DIVERSE = 1, 2
 # One window in this many is an anchor, and counts as following different words.
 _ANCHOR_SPACING = 128
 _LAST_DOCUMENT = np.iinfo(np.int64).max
@@ -65,21 +65,30 @@ def _describe_windows(block: Arrays, width: int) -> tuple[np.ndarray, Arrays]:
     word_hashes = words.hashes()
     starts, firsts, hashes = _sorted_windows(words, word_hashes, width)
     owners = words.owners[starts]
-    before = np.where(starts > words.offsets[owners], word_hashes[starts - 1].astype(np.int32) << _FLAG_BITS, 0)
-    is_diverse = _varies(before, firsts) | (hashes % _ANCHOR_SPACING == 0)
-    context = before[firsts] | _SHARED * _varies(owners, firsts) | _DIVERSE * is_diverse
-    return hashes, {"fingerprint": hashes.astype(np.int32), "context": context.astype(np.int32)}
+    # The first word of a text follows the empty word.
+    spellings = pa.concat_arrays([words.vocabulary, pa.array([""])])
+    before = np.where(starts > words.offsets[owners], words.ids[starts - 1], len(words.vocabulary))
+    flags = _SHARED * _varies(owners, firsts) | _DIVERSE * (_varies(before, firsts) | (hashes % _ANCHOR_SPACING == 0))
+    return hashes, {
+        "fingerprint": hashes.astype(np.int32),
+        "flags": flags.astype(np.int8),
+        "before": spellings.take(before[firsts]),
+    }
+
 
+def _merge_descriptions(asked: Arrays, order: np.ndarray, firsts: np.ndarray) -> Arrays:
+    senders = np.diff(firsts, append=len(order))
+    flags = np.bitwise_or.reduceat(asked["flags"].to_numpy()[order], firsts) | _SHARED * (senders > 1)
+    before = asked["before"].take(order[np.repeat(senders > 1, senders)]).dictionary_encode().indices.to_numpy()
+    flags[senders > 1] |= _DIVERSE * _varies(before, offsets_of(senders[senders > 1])[:-1])
+    return {"flags": flags, "before": asked["before"].take(order[firsts]).view(pa.string())}
 
-def _merge_descriptions(asked: Arrays) -> Arrays:
+
+def _corpus_flags(asked: Arrays) -> Arrays:
     fingerprints = asked["fingerprint"].to_numpy()
     order = np.argsort(fingerprints)
-    context, firsts = asked["context"].to_numpy()[order], run_starts(fingerprints[order])
-    senders = np.diff(firsts, append=len(order))
-    merged = np.bitwise_or.reduceat(context, firsts) & (_SHARED | _DIVERSE)
-    merged |= _SHARED * (senders > 1) | _DIVERSE * _varies(context >> _FLAG_BITS, firsts)
-    flags = np.empty(len(order), np.int8)
-    flags[order] = np.repeat(merged, senders)
+    firsts, flags = run_starts(fingerprints[order]), np.empty(len(order), np.int8)
+    flags[order] = np.repeat(_merge_descriptions(asked, order, firsts)["flags"], np.diff(firsts, append=len(order)))
     return {"flags": flags}
 
 
@@ -203,13 +212,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 13, group_bytes:
 
     A null text has no words. A null ``doc_id`` comes after all others. Rows with one ``doc_id``, repeated rows among
     them, take nothing from each other, and neither does a text from itself. Other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. A very long text is searched whole; it has to fit in memory.
     """
     blocks = Blocks(ids_and_texts(docs), "doc_id long, text string")
-    windows = blocks.ask(["text"], partial(_describe_windows, width=min_words), "fingerprint int, context int")
+    describe = partial(_describe_windows, width=min_words)
+    windows = blocks.ask(["text"], describe, "fingerprint int, flags byte, before binary", _merge_descriptions)
     picked = blocks.unpack(
         ["doc_id", "text"],
-        answer(windows, _merge_descriptions, "flags byte"),
+        windows.answer(_corpus_flags, "flags byte"),
         partial(_pick_suffixes, width=min_words),
         "block long, suffix string, length long, document long, starts array<long>",
     )

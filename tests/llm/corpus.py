@@ -6,12 +6,17 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.blocks import BLOCK_BYTES_SETTING
+from hazecast.llm.blocks import BLOCK_BYTES_SETTING, FAN_OUT_SETTING
 from tests.support import AS_IF_HUGE, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-# Many blocks and buckets, sliced groups, and no broadcasts.
-IN_MANY_PARTS = {**AS_IF_HUGE, BLOCK_BYTES_SETTING: "6000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Many blocks, relays and buckets, sliced groups, and no broadcasts.
+IN_MANY_PARTS = {
+    **AS_IF_HUGE,
+    BLOCK_BYTES_SETTING: "6000",
+    FAN_OUT_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 # Names that the operators use for columns of their own.
 CLASHING = ("row", "size", "block", "count", "kept", "identity", "digest", "text_hash", "copies", "position", "a.b")
 

@@ -6,10 +6,11 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from hazecast.llm.blocks import Blocks
+from hazecast.llm.blocks import Blocks, Questions, summing
 from hazecast.llm.frames import ids_and_texts, stored, temporary_folder
-from hazecast.llm.words import ROW_BYTES, chunks, split_words, string_hashes
+from hazecast.llm.words import ROW_BYTES, chunks, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, words_of
 
 
@@ -31,19 +32,38 @@ def test_only_ascii_white_space_parts_words():
     assert rejoined == [" ".join(words_of(text)) for text in texts]
 
 
-def test_a_word_that_is_half_of_the_corpus_loads_no_bucket(spark, in_many_parts):
-    docs = documents(spark, numbered([prose(random.Random(seed), 100) + " hot" * 100 for seed in range(100)]))
+def ask_for_word_counts(spark, count: int) -> tuple[Blocks, Questions]:
+    docs = documents(spark, numbered([prose(random.Random(seed), 100) + " hot" * 100 for seed in range(count)]))
 
     def distinct_words(block) -> tuple:
-        hashes = np.sort(string_hashes(split_words(block["text"]).vocabulary))
-        return hashes, {"word": hashes.view(np.int64)}
+        hashes, uses = np.unique(split_words(block["text"]).hashes(), return_counts=True)
+        return hashes, {"word": hashes.view(np.int64), "uses": uses.astype(np.int16)}
+
+    blocks = Blocks(ids_and_texts(docs), "text string")
+    return blocks, blocks.ask(["text"], distinct_words, "word long, uses short", summing("uses"))
 
-    asked = Blocks(ids_and_texts(docs), "text string").ask(["text"], distinct_words, "word long")
+
+def test_a_word_that_is_half_of_the_corpus_loads_no_bucket(spark, in_many_parts):
+    asked = ask_for_word_counts(spark, 100)[1].hops[-1]
 
     loads = [load for _, load in asked.selectExpr("bucket", "size(word) AS n").groupBy("bucket").sum("n").collect()]
     assert len(loads) >= 8 and max(loads) < 1.5 * np.mean(loads)
 
 
+def test_messages_grow_with_the_corpus_and_no_receiver_gets_more_of_them(spark, in_many_parts):
+    def busiest_hop_and_receiver(questions: Questions) -> np.ndarray:
+        received = [[rows for _, rows in hop.groupBy("bucket").count().collect()] for hop in questions.hops]
+        return np.array([max(map(sum, received)), max(map(max, received))])
+
+    (_, few), (blocks, many) = ask_for_word_counts(spark, 80), ask_for_word_counts(spark, 720)
+    totals = many.answer(lambda asked: {"uses": pa.repeat(asked["uses"].sum(), len(asked["word"]))}, "uses long")
+
+    rows, most = busiest_hop_and_receiver(many) / busiest_hop_and_receiver(few)
+    assert (len(few.hops), len(many.hops)) == (2, 4) and rows <= 9 and most < 1.5
+    hot = totals.groupBy("block").agg(F.max(F.array_max("uses")).alias("uses")).where("uses >= 72000")
+    assert hot.count() == blocks.rows.count()
+
+
 def test_storing_leaves_the_session_as_it_was_and_a_temporary_folder_goes(spark):
     before = spark.conf.getAll
 

@@ -7,8 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from hazecast.llm import substrings
+from hazecast.llm.blocks import BLOCK_BYTES_SETTING
 from hazecast.llm.substrings import remove_repeated_passages
 from hazecast.llm.suffix_tree import SuffixTree
+from hazecast.session import session_settings
 from tests.llm.corpus import documents, edited, ids_and_texts, null_last, prose, unordered, with_odd_rows, words_of
 
 
@@ -54,6 +56,17 @@ def test_copies_near_copies_and_a_common_passage_match_brute_force(spark, in_man
     assert run(spark, rows, group_bytes=3000) == brute_force(rows, 13)
 
 
+@pytest.mark.parametrize("block_bytes", [1, 10_000], ids=["in four blocks", "in one block"])
+def test_a_repeat_is_found_after_two_words_whose_hashes_nearly_agree(spark, block_bytes):
+    passage = " ".join(f"p{number}" for number in range(13))
+    rows = [{"doc_id": number, "text": f"{('w18676', 'w34583')[number // 2]} {passage}"} for number in range(4)]
+
+    with session_settings(spark, {BLOCK_BYTES_SETTING: str(block_bytes)}):
+        found = remove_repeated_passages(documents(spark, rows).coalesce(1))
+
+    assert unordered(found.select("doc_id", "n_removed")) == [(0, 0), (1, 14), (2, 13), (3, 14)]
+
+
 def test_snapshots_of_a_growing_text_do_not_take_a_step_each(spark):
     words = words_of(prose(random.Random(0), 6000))
     rows = [{"doc_id": number, "text": " ".join(words[: 100 * number])} for number in range(1, 61)]
