@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.llm.frames import (
     broadcast_if_small,
-    chosen_rows,
     ids_and_texts,
+    kept_rows,
     stored,
     temporary_folder,
     text_hash,
@@ -157,7 +157,7 @@ def find_copies(spark: SparkSession, path: str) -> DataFrame:
     ``digest`` of its normalised text, and a ``text_hash`` that tells apart rows with one ``doc_id``.
 
     A null text is empty. A null ``doc_id`` comes after all others. Of repeated rows exactly one can be kept. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is hashed and compared whole.
     """
     stream = DedupStream(spark, path, scratch_folder(spark))
     stream.start().awaitTermination()
@@ -169,4 +169,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     with temporary_folder(docs.sparkSession) as landing:
         write_parquet(ids_and_texts(docs), landing)
         copies = find_copies(docs.sparkSession, landing)
-    return chosen_rows(docs, copies.where("kept"))
+    return kept_rows(docs, copies)

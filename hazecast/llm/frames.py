@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from itertools import batched, count
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from hazecast.llm.words import chunks
 from hazecast.session import scratch_folder, session_settings
 from hazecast.sources import folders
 
@@ -31,6 +35,7 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+_ROWS_PER_BATCH = 256
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -109,6 +114,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= limit else lookup.hint("merge")
 
 
+def map_rows(rows: DataFrame, work: Callable[[Iterator[list[dict]]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each task's rows through ``work``, in their order and in lists of a few megabytes of ``text`` at most."""
+    arrow_schema, has_text = to_arrow_schema(StructType.fromDDL(schema)), "text" in rows.columns
+
+    def map_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(part.to_pylist() for part in (chunks(batches) if has_text else batches))
+        return (pa.RecordBatch.from_pylist(some, arrow_schema) for some in batched(results, _ROWS_PER_BATCH))
+
+    return rows.mapInArrow(map_all, schema)
+
+
 def text_or_empty() -> Column:
     """The text with null made empty, and with U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
@@ -124,11 +140,20 @@ def text_hash() -> Column:
     return F.xxhash64(text_or_empty()).alias("text_hash")
 
 
-def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` and ``text_hash`` in ``chosen``."""
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The whole rows of ``docs`` that stay, given each one's ``doc_id``, ``text_hash`` and whether it is ``kept``.
+
+    Of rows that agree in both, one stays at most. Only the exceptions are joined to the documents, and only such
+    twins are ranked, so while the exceptions are few, no other text is shuffled.
+    """
+    outcomes = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("identity"))
+    exceptions = stored(outcomes.agg(F.max("kept").alias("has_twins"), F.min("kept").alias("kept")).where("NOT kept"))
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    wanted = chosen.select(F.struct("doc_id", "text_hash").alias("identity"))
-    # Spark applies this limit before the shuffle as well, so a much repeated row is shipped once per task.
-    place = F.expr("row_number() OVER (PARTITION BY identity ORDER BY xxhash64(CAST(row AS string)))")
-    return rows.withColumn("place", place).where("place = 1").join(wanted, "identity", "left_semi").select("row.*")
+    kept = rows.join(broadcast_if_small(exceptions.select("identity")), "identity", "left_anti")
+    if not exceptions.where("has_twins").isEmpty():
+        twins = rows.join(broadcast_if_small(exceptions.where("has_twins")), "identity", "left_semi")
+        # Spark applies this limit before the shuffle as well, so a much repeated row is shipped once per task.
+        place = F.expr("row_number() OVER (PARTITION BY identity ORDER BY xxhash64(CAST(row AS string)))")
+        kept = kept.union(twins.withColumn("place", place).where("place = 1").drop("place"))
+    return kept.select("row.*")

@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.blocks import Arrays, Blocks, answer, replies_in_order
+from hazecast.llm.blocks import Arrays, Blocks, replies_in_order, summing
 from hazecast.llm.components import connected_components
-from hazecast.llm.frames import broadcast_if_small, chosen_rows, ids_and_texts, stored, temporary_folder, text_hash
+from hazecast.llm.frames import broadcast_if_small, ids_and_texts, kept_rows, stored, temporary_folder, text_hash
 from hazecast.llm.signatures import (
     SKETCH_WORDS,
     UNIQUE,
@@ -215,7 +215,8 @@ def _signed_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     count, sign = partial(_count_in_block, width=similarity.shingle_words), partial(_sign_block, similarity=similarity)
     with temporary_folder(docs.sparkSession) as folder:
         blocks = Blocks(ids_and_texts(docs, text_hash()), "doc_id long, text string, text_hash long", folder=folder)
-        levels = answer(blocks.ask(["text"], count, "fingerprint int, documents short"), _count_in_corpus, "level byte")
+        counts = blocks.ask(["text"], count, "fingerprint int, documents short", summing("documents"))
+        levels = counts.answer(_count_in_corpus, "level byte")
         signed = blocks.unpack(["doc_id", "text", "text_hash"], levels, sign, _SIGNED)
         rows = stored(signed.withColumn("node", F.monotonically_increasing_id()))
     precedence = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "text_hash", "node")
@@ -254,7 +255,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     A null text, like one without words, has no shingles and links with nothing. A null ``doc_id`` comes after all
     others. Every row is a document of its own, so repeated rows link with each other. Other columns are ignored, and
-    an empty table gives no rows.
+    an empty table gives no rows. A very long text is compared on all its shingles, which have to fit in memory.
     """
     rows, nodes, sets = _signed_sets(docs, similarity)
     members = nodes.join(broadcast_if_small(_components(sets, similarity)), "node")
@@ -273,4 +274,4 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns. A repeated row stays once at most."""
-    return chosen_rows(docs, find_near_duplicates(docs, similarity).where("kept"))
+    return kept_rows(docs, find_near_duplicates(docs, similarity))

@@ -6,25 +6,22 @@ conversation. Unlike a chain of hashes, sums carry across the slices of a conver
 
 import hashlib
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.frames import Store, stored, temporary_store
+from hazecast.llm.frames import Store, map_rows, stored, temporary_store
 from hazecast.llm.rollup import subtree_totals
 from hazecast.llm.turns import conversation_keys, in_turn_order
-from hazecast.llm.words import chunks
 from hazecast.operators.slices import Slices, row_count
 
 # A turn's hash is summed in these parts of 32 bits, which cannot overflow a long.
 _LANES = ("lane_0", "lane_1", "lane_2", "lane_3")
 # Ids that differ only in this many low bits are spelled out in one row.
 _ID_RANGE_BITS = 12
-_ROWS_PER_BATCH = 4096
 
 
 class Trie(NamedTuple):
@@ -111,16 +108,12 @@ def build_trie(
         return Trie(stored(_nodes(paths, band_height, store)), stored(ends))
 
 
-def _digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def digests() -> Iterator[dict]:
-        rows = (row for chunk in chunks(batches) for row in chunk.to_pylist())
-        for node, parts in groupby(rows, itemgetter("node")):
-            digest = hashlib.sha256(next(parts)["text"].encode())
-            for part in parts:
-                digest.update(f",{part['text']}".encode())
-            yield {"node": node, "ends_sha256": digest.hexdigest()}
-
-    return (pa.RecordBatch.from_pylist(some) for some in batched(digests(), _ROWS_PER_BATCH))
+def _digest_lists(chunked: Iterator[list[dict]]) -> Iterator[dict]:
+    for node, parts in groupby(chain.from_iterable(chunked), itemgetter("node")):
+        digest = hashlib.sha256(next(parts)["text"].encode())
+        for part in parts:
+            digest.update(f",{part['text']}".encode())
+        yield {"node": node, "ends_sha256": digest.hexdigest()}
 
 
 def with_end_digests(trie: Trie) -> DataFrame:
@@ -133,5 +126,5 @@ def with_end_digests(trie: Trie) -> DataFrame:
     spelled = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("text")
     parts = named.groupBy("node", F.shiftright("conv_id", _ID_RANGE_BITS).alias("range")).agg(spelled)
     ordered = parts.repartition("node").sortWithinPartitions("node", "range")
-    digests = ordered.mapInArrow(_digest_lists, "node binary, ends_sha256 string")
+    digests = map_rows(ordered, _digest_lists, "node binary, ends_sha256 string")
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
