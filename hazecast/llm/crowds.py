@@ -7,19 +7,20 @@ of them, so a key that many documents share marks a crowd. No document is remove
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.frames import Store, broadcast_if_small
 from hazecast.llm.words import HASH_FACTOR, Words, chunks, offsets_of, sequence_hashes, split_words
 
 _SHINGLE_WORDS = 5
 _KEYS_PER_TEXT = 4
 _NO_KEY = 0
-# A crowd holds more than one in this many documents of a language, so a language has a bounded number of them.
-_ONE_IN = 100
-_MOST_KEYS = _ONE_IN * _KEYS_PER_TEXT
+# No crowd weighs more than this share of its label's documents.
+_HEAVIEST_SHARE = 0.01
+# Weights are multiples of this, so the order in which weighted counts are summed adds no rounding of its own.
+_WEIGHT_UNIT = 2.0**-20
 
 
 def _keys(words: Words) -> np.ndarray:
@@ -35,38 +36,25 @@ def _keys(words: Words) -> np.ndarray:
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every document's keys, and a null one that all documents share."""
     for chunk in chunks(batches):
-        for keys in [*_keys(split_words(chunk["text"])), pa.nulls(chunk.num_rows, pa.int64())]:
-            yield pa.record_batch({"lang": chunk["lang"], "key": keys})
+        for keys in _keys(split_words(chunk["text"])):
+            yield pa.record_batch({"label": chunk["label"], "identity": chunk["identity"], "key": keys})
 
 
-class Crowds:
-    """The crowds of more than ``min_documents`` among rows of ``lang`` and ``text``, which is never null.
+def with_weights(rows: DataFrame, store: Store) -> DataFrame:
+    """Add a ``weight`` to rows of ``label`` and ``text``, which are never null.
 
-    Only the keys of crowds are collected, at most as many as ``max_languages`` languages can have, largest first.
+    The members of a small crowd weigh 1, like all other texts. Once it is 1% of its label, the weight of the whole
+    crowd falls again as it grows, without a jump, until it is that of one text.
     """
-
-    def __init__(self, rows: DataFrame, min_documents: int, max_languages: int):
-        counts = rows.mapInArrow(_keyed, "lang string, key long").groupBy("lang", "key").count()
-        common = counts.where((F.col("count") > min_documents) & ~F.col("key").eqNullSafe(_NO_KEY))
-        by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "key")
-        leading = common.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= _MOST_KEYS + 1)
-        crowded = leading.withColumn("documents", F.first("count").over(by_count)).where(
-            F.col("key").isNotNull() & (F.col("count") * _ONE_IN > F.col("documents"))
-        )
-        sizes = crowded.groupBy("key").agg(F.max("count").alias("size")).orderBy(F.desc("size"), "key")
-        found = dict(sizes.limit(_MOST_KEYS * max_languages).collect())
-        self._keys = pd.Index(list(found), dtype=np.int64)
-        # The last entry serves all keys that are not listed.
-        self._sizes = np.array([*found.values(), 1])
-
-    def weights(self, words: Words) -> np.ndarray:
-        """1 for a text outside the crowds. The texts of a crowd together weigh as much as one or two others.
-
-        Weights are powers of two, so the order in which weighted counts are summed adds no rounding of its own.
-        """
-        if self._keys.empty:
-            return np.ones(len(words.counts))
-        sizes = np.max([self._sizes[self._keys.get_indexer(keys)] for keys in _keys(words)], axis=0)
-        return 0.5 ** np.floor(np.log2(sizes))
+    rows = rows.withColumn("identity", F.xxhash64("label", "text"))
+    keys = store(rows.mapInArrow(_keyed, "label string, identity long, key long"))
+    labels = keys.groupBy("label").agg((F.count("*") / _KEYS_PER_TEXT * _HEAVIEST_SHARE).alias("heaviest"))
+    sizes = keys.where(F.col("key") != _NO_KEY).groupBy("label", "key").count().where("count > 1")
+    weight = F.ceil(F.greatest((F.col("heaviest") / F.col("count")) ** 2, 1 / F.col("count")) / _WEIGHT_UNIT)
+    crowds = store(sizes.join(labels, "label").withColumn("weight", weight * _WEIGHT_UNIT).where("weight < 1"))
+    if crowds.isEmpty():
+        return rows.select("label", "text", F.lit(1.0).alias("weight"))
+    members = keys.join(broadcast_if_small(crowds), ["label", "key"]).groupBy("identity")
+    weighted = rows.join(broadcast_if_small(store(members.agg(F.min("weight").alias("weight")))), "identity", "left")
+    return weighted.select("label", "text", F.coalesce("weight", F.lit(1.0)).alias("weight"))

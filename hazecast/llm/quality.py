@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.crowds import Crowds
-from hazecast.llm.frames import text_or_empty
+from hazecast.llm.crowds import with_weights
+from hazecast.llm.frames import broadcast_if_small, stored, temporary_store, text_or_empty
 from hazecast.llm.words import Words, chunks, numbered, split_words
 
 SYMBOLS = "#*$%&|<>"
@@ -32,6 +32,8 @@ _OUTER_PUNCTUATION = ".,;:!?\"'()"
 _REPEAT_WINDOW = 3
 # Roots are summed as whole numbers of this many per 1, so that the order of summing does not matter.
 _ROOT_UNITS = 10_000
+# What a language may vouch for under other labels fades to nothing as its share of the corpus falls to this.
+_SILENT_SHARE = 0.002
 _CHUNK_BYTES = 2 * 1024 * 1024
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -45,6 +47,9 @@ class Rules(NamedTuple):
     Otherwise its Jensen-Shannon distances (0 to 1) to one language's reference must both be within their limits.
     Histograms of few counts stray by chance, so a limit is widened by ``noise_allowance`` times the divergence that
     chance alone is expected to give, and common words are judged only from ``min_words_for_word_test`` words on.
+
+    A reference of ``n`` documents is trusted to ``n / (n + prior_documents)``. For the rest it is replaced by what
+    all languages have in common, so a few documents can neither condemn each other nor make junk a language.
     """
 
     min_words: int = 50
@@ -53,24 +58,42 @@ class Rules(NamedTuple):
     max_word_distance: float = 0.3
     noise_allowance: float = 2.0
     min_words_for_word_test: int = 50
+    prior_documents: float = 50
+
+
+class _References(NamedTuple):
+    """Rows of ``learn_references`` as matrices, with all ``common_words`` in one array."""
 
+    lang: pa.Array
+    documents: np.ndarray
+    characters: np.ndarray
+    common_words: pa.Array
+    words: np.ndarray
 
-class Reference(NamedTuple):
-    """A language's histograms: of ``CHARACTER_CLASSES``, and of its ``common_words`` followed by all others."""
+    @classmethod
+    def of(cls, rows: pa.StructArray) -> "_References":
+        lang, documents, characters, common_words, words = rows.flatten()
+        characters, words = (_shares(own.flatten().to_numpy().reshape(len(rows), -1)) for own in (characters, words))
+        return cls(lang, documents.to_numpy(), characters, common_words.flatten(), words)
 
-    lang: str | None
-    characters: list[float]
-    common_words: list[str]
-    words: list[float]
+
+class _Corpus(NamedTuple):
+    """The mean histograms of all languages, with words by rank, and the languages that may vouch for other labels."""
+
+    documents: float
+    characters: np.ndarray
+    words: np.ndarray
+    vouchers: list[_References]
 
 
 def _shares(histograms: np.ndarray) -> np.ndarray:
-    return histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
+    totals = histograms.sum(axis=1, keepdims=True)
+    return histograms / np.where(totals > 0, totals, 1)
 
 
-def jensen_shannon_distance(histograms: np.ndarray, reference: Sequence[float]) -> np.ndarray:
-    """The distance, in base 2, of each row of counts from the reference counts."""
-    own, other = _shares(histograms), np.asarray(reference) / sum(reference)
+def jensen_shannon_distance(histograms: np.ndarray, reference: Sequence[float] | np.ndarray) -> np.ndarray:
+    """The distance, in base 2, of each row of counts from the reference counts, or from its own row of them."""
+    own, other = _shares(histograms), np.asarray(reference) / np.sum(reference, axis=-1, keepdims=True)
 
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
@@ -125,13 +148,13 @@ def _bare(words: Words) -> Words:
     return Words(bare.dictionary, bare.indices.to_numpy()[words.ids], words.offsets)
 
 
-def _reference_counts(rows: pa.RecordBatch, rules: Rules, crowds: Crowds) -> Iterator[pa.RecordBatch]:
+def _reference_counts(rows: pa.RecordBatch, rules: Rules) -> Iterator[pa.RecordBatch]:
     """Per language, sums over the rows that pass the base rules: of documents, words, and roots of class shares."""
     words = split_words(rows["text"])
     passes = ~_fails_base(words.counts, _repeated_words(words), rules)
-    weights, characters, words = crowds.weights(words), _character_histograms(rows["text"]), _bare(words)
+    weights, characters, words = rows["weight"].to_numpy(), _character_histograms(rows["text"]), _bare(words)
     roots = np.rint(_ROOT_UNITS * np.sqrt(_shares(characters))) * weights[:, None]
-    langs = rows["lang"].dictionary_encode(null_encoding="encode")
+    langs = rows["label"].dictionary_encode()
     for number in np.unique(langs.indices.to_numpy()[passes]):
         is_member = passes & (langs.indices.to_numpy() == number)
         word_weights = np.repeat(weights[is_member], words.counts[is_member])
@@ -142,54 +165,82 @@ def _reference_counts(rows: pa.RecordBatch, rules: Rules, crowds: Crowds) -> Ite
             ("word", words.vocabulary.filter(counts > 0), counts[counts > 0]),
         ):
             lang, kinds = pa.repeat(langs.dictionary[number], len(names)), pa.repeat(kind, len(names))
-            yield pa.record_batch({"lang": lang, "kind": kinds, "name": names, "count": values.astype(float)})
+            yield pa.record_batch({"label": lang, "kind": kinds, "name": names, "count": values.astype(float)})
+
 
+def _label() -> Column:
+    """``lang`` as a key that is never null."""
+    return F.to_json(F.array(F.make_valid_utf8(F.col("lang").cast("string")))).alias("label")
 
-def learn_references(
-    docs: DataFrame, rules: Rules = Rules(), common_words: int = 20, min_documents: int = 10, max_languages: int = 256
-) -> list[Reference]:
-    """Learn from all documents that pass the base rules, per ``lang``. Null is a label of its own.
 
-    Words are counted exactly. A character class gets the squared mean of the roots of its shares, on which the junk
-    among those documents leaves almost no trace. Copies and near copies that make up over 1% of a label's documents,
-    and more than ``min_documents``, count as about one, so that a flood of spam cannot become the reference.
+def learn_references(docs: DataFrame, rules: Rules = Rules(), common_words: int = 20) -> DataFrame:
+    """One stored row per ``lang``, however many there are, from all its ``documents`` that pass the base rules.
 
-    A label needs ``min_documents`` such documents, and the ``max_languages`` with most words get a reference, which
-    bounds what is collected. Documents of other labels are still judged, like all, by the nearest reference.
+    ``characters`` has, for each of the ``CHARACTER_CLASSES``, the squared mean of the roots of its shares, on which the
+    junk among those documents leaves almost no trace. ``words`` has the exact counts of the ``common_words``, which are
+    ``MARKS`` and then the commonest by rank, followed by that of all others. Null is a label of its own. A flood of
+    copies or near copies counts as about one document (see ``crowds``), so that spam cannot become the reference.
     """
-    rows = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty())
-    crowds = Crowds(rows, min_documents, max_languages)
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield from _reference_counts(chunk, rules, crowds)
-
-    counted = rows.mapInArrow(count_all, "lang string, kind string, name string, count double")
-    totals = counted.groupBy("lang", "kind", "name").agg(F.sum("count").alias("count"))
-    rank = F.row_number().over(Window.partitionBy("lang", "kind", "is_marks").orderBy(F.desc("count"), "name"))
-    totals = totals.withColumn("is_marks", F.col("name") == MARKS)
-    leading = totals.withColumn("rank", rank).where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES)))
-    leading = leading.where((F.col("kind") != "word") | (F.col("rank") <= common_words))
-    histograms = [
-        F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct("name", "count")))).alias(kind)
-        for kind in ("total", "character", "word")
-    ]
-    languages = leading.groupBy("lang").agg(*histograms)
-    usable = languages.where((F.col("total.documents") >= min_documents) & (F.col("total.words") > 0))
-    references = []
-    for language in usable.orderBy(F.desc("total.words"), "lang").limit(max_languages).collect():
-        names = sorted({MARKS, *language.word})
-        counts = [language.word.get(name, 0) for name in names]
-        units = _ROOT_UNITS * language.total["documents"]
-        characters = [(language.character[name] / units) ** 2 for name in CHARACTER_CLASSES]
-        references.append(Reference(language.lang, characters, names, [*counts, language.total["words"] - sum(counts)]))
-    return references
-
-
-def _word_histograms(words: Words, owners: np.ndarray, common_words: list[str]) -> np.ndarray:
-    width = len(common_words) + 1
-    bins = pc.index_in(words.vocabulary, pa.array(common_words, pa.string())).fill_null(width - 1).to_numpy()
-    return np.bincount(owners * width + bins[words.ids], minlength=len(words.counts) * width).reshape(-1, width)
+            yield from _reference_counts(chunk, rules)
+
+    def count_of(kind: str, condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when((F.col("kind") == kind) & condition, F.col("count"))))
+
+    documents, words = (count_of("total", F.col("name") == name) for name in ("documents", "words"))
+    roots = [count_of("character", F.col("name") == name) / (_ROOT_UNITS * documents) for name in CHARACTER_CLASSES]
+    ranks = [F.col("rank") == rank for rank in range(common_words + 1)]
+    spellings = [F.max(F.when((F.col("kind") == "word") & rank, F.col("name"))) for rank in ranks[1:]]
+    others = words - count_of("word", F.col("rank") <= common_words)
+    by_count = Window.partitionBy("label", "kind", "is_marks").orderBy(F.desc("count"), "name")
+    with temporary_store(docs.sparkSession) as store:
+        rows = with_weights(docs.select(_label(), text_or_empty()), store)
+        counted = rows.mapInArrow(count_all, "label string, kind string, name string, count double")
+        totals = counted.groupBy("label", "kind", "name").agg(F.sum("count").alias("count"))
+        ranked = totals.withColumn("is_marks", F.col("name") == MARKS).withColumn("rank", F.row_number().over(by_count))
+        leading = ranked.where(F.col("rank") <= max(common_words, len(CHARACTER_CLASSES)))
+        languages = leading.withColumn("rank", F.when(F.col("is_marks"), 0).otherwise(F.col("rank"))).groupBy("label")
+        references = languages.agg(
+            F.from_json("label", "array<string>")[0].alias("lang"),
+            documents.alias("documents"),
+            F.array(*[root**2 for root in roots]).alias("characters"),
+            F.array(F.lit(MARKS), *spellings).alias("common_words"),
+            F.array(*[count_of("word", rank) for rank in ranks], others).alias("words"),
+        )
+        return stored(references.where(F.array_max("words") > 0).drop("label"))
+
+
+def _summarised(references: DataFrame) -> _Corpus:
+    """Two histograms are collected, and the references of the few languages above the silent share."""
+
+    def cells(name: str) -> DataFrame:
+        weight = F.col("documents") / F.aggregate(name, F.lit(0.0), lambda total, count: total + count)
+        return references.select(F.lit(name), "documents", weight, F.posexplode(name))
+
+    both = cells("characters").union(cells("words")).toDF("name", "documents", "weight", "bin", "count")
+    sums = sorted(both.groupBy("name", "bin").agg(F.expr("sum(weight * count)"), F.sum("documents")).collect())
+    documents = sums[0][3] if sums else 0.0
+    means = np.array([total / documents for _, _, total, _ in sums])
+    large = references.where(F.col("documents") > _SILENT_SHARE * documents).select(*_References._fields).toArrow()
+    rows = large.sort_by("lang").combine_chunks().to_batches(max_chunksize=1)
+    vouchers = [_References.of(row.to_struct_array()) for row in rows if row.num_rows]
+    return _Corpus(documents, *np.split(means, [len(CHARACTER_CLASSES)]), vouchers)
+
+
+def _blended(own: _References, corpus: _Corpus, rules: Rules) -> tuple[np.ndarray, _References]:
+    """The trust in each reference, and the references with the corpus's histograms making up the rest.
+
+    Even one document shows which words are common and whether its script has cases, so those remain a label's own.
+    """
+    trust = own.documents / (own.documents + rules.prior_documents)
+    uncased, (lower, upper, caseless) = _shares(own.characters[:, :3])[:, 2:], corpus.characters[:3]
+    usual = np.tile(corpus.characters, (len(trust), 1))
+    usual[:, :3] = (1 - uncased) * [lower + caseless, upper, 0] + uncased * [0, 0, lower + upper + caseless]
+    characters = trust[:, None] * own.characters + (1 - trust[:, None]) * usual
+    words = trust[:, None] * own.words + (1 - trust[:, None]) * corpus.words
+    return trust, own._replace(characters=characters, words=words)
 
 
 def _limit(distance: float, histograms: np.ndarray, rules: Rules) -> np.ndarray:
@@ -198,22 +249,50 @@ def _limit(distance: float, histograms: np.ndarray, rules: Rules) -> np.ndarray:
     return np.sqrt(distance**2 + rules.noise_allowance * by_chance)
 
 
-def _judge(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa.StructArray:
+class _Histograms:
+    """Some texts' counts of character classes, and of the words that any of some references has as common."""
+
+    def __init__(self, characters: np.ndarray, words: Words, references: list[_References]):
+        self._characters, self._counts, self._vocabulary = characters, words.counts, words.vocabulary
+        common = pa.chunked_array([own.common_words for own in references], pa.string()).combine_chunks()
+        is_common = pc.is_in(words.vocabulary, common).to_numpy(zero_copy_only=False)[words.ids]
+        self._cells = np.sort(words.owners[is_common] << 32 | words.ids[is_common])
+
+    def compare(self, rows: np.ndarray, references: _References, rules: Rules) -> np.ndarray:
+        """Of texts held to one reference or to one each: the larger distance over its limit, and both distances."""
+        ids = pc.index_in(references.common_words, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
+        wanted = rows[:, None] << 32 | ids.reshape(len(references.lang), -1)
+        common = np.searchsorted(self._cells, wanted, "right") - np.searchsorted(self._cells, wanted)
+        characters, words = self._characters[rows], np.column_stack([common, self._counts[rows] - common.sum(axis=1)])
+        by_character = jensen_shannon_distance(characters, references.characters)
+        by_word = jensen_shannon_distance(words, references.words)
+        word_strain = by_word / _limit(rules.max_word_distance, words, rules)
+        word_strain[self._counts[rows] < rules.min_words_for_word_test] = 0
+        strain = np.maximum(by_character / _limit(rules.max_character_distance, characters, rules), word_strain)
+        return np.array([strain, by_character, by_word])
+
+
+def _judge(texts: pa.Array, references: pa.StructArray, corpus: _Corpus, rules: Rules) -> pa.StructArray:
     words, characters = split_words(texts), _character_histograms(texts)
-    n_repeated, bare, owners = _repeated_words(words), _bare(words), words.owners
+    n_repeated = _repeated_words(words)
     base_failed = _fails_base(words.counts, n_repeated, rules)
-    # Per text: the larger of its two distances as a share of its limit, the reference's number, and the distances.
-    nearest = np.tile([[np.inf], [0], [0], [0]], len(texts))
-    for number, reference in enumerate(references):
-        histograms = _word_histograms(bare, owners, reference.common_words)
-        by_character = jensen_shannon_distance(characters, reference.characters)
-        by_word = jensen_shannon_distance(histograms, reference.words)
-        word_strain = by_word / _limit(rules.max_word_distance, histograms, rules)
-        word_strain[words.counts < rules.min_words_for_word_test] = 0
-        strain = np.maximum(by_character / _limit(rules.max_character_distance, characters, rules), word_strain)
-        nearest = np.where(strain < nearest[0], [strain, np.full(len(texts), number), by_character, by_word], nearest)
-    is_unjudged = base_failed | (not references)
-    langs = pa.array([reference.lang for reference in references], pa.string())
+    labelled = np.flatnonzero(references.is_valid().to_numpy(zero_copy_only=False) & ~base_failed)
+    own = [_References.of(references.take(labelled))] if len(labelled) else []
+    histograms = _Histograms(characters, _bare(words), own + corpus.vouchers)
+
+    best, langs = np.full((3, len(texts)), np.inf), np.full(len(texts), None)
+    if own:
+        best[:, labelled] = histograms.compare(labelled, _blended(own[0], corpus, rules)[1], rules)
+        langs[labelled] = own[0].lang.to_pylist()
+    for voucher in corpus.vouchers:
+        [trust], reference = _blended(voucher, corpus, rules)
+        doubted = np.flatnonzero((best[0] > 1) & ~base_failed)
+        found = histograms.compare(doubted, reference, rules)
+        found[0] /= trust * (1 - _SILENT_SHARE * corpus.documents / voucher.documents[0])
+        is_nearer = found[0] < best[0, doubted]
+        best[:, doubted[is_nearer]], langs[doubted[is_nearer]] = found[:, is_nearer], voucher.lang[0].as_py()
+
+    is_unjudged = np.isinf(best[1])
     verdicts = {
         "n_words": words.counts,
         "word_chars": characters.sum(axis=1) - characters[:, CHARACTER_CLASSES.index("space")],
@@ -221,42 +300,46 @@ def _judge(texts: pa.Array, references: Sequence[Reference], rules: Rules) -> pa
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": n_repeated,
         "base_failed": base_failed,
-        "kept": ~base_failed & (is_unjudged | (nearest[0] <= 1)),
-        "reference_lang": langs.take(pa.array(nearest[1].astype(int), mask=is_unjudged)),
-        "character_distance": pa.array(nearest[2], mask=is_unjudged),
-        "word_distance": pa.array(nearest[3], mask=is_unjudged),
+        "kept": ~base_failed & (is_unjudged | (best[0] <= 1)),
+        "reference_lang": pa.array(langs, pa.string()),
+        "character_distance": pa.array(best[1], mask=is_unjudged),
+        "word_distance": pa.array(best[2], mask=is_unjudged),
     }
     return pa.record_batch(verdicts).to_struct_array()
 
 
-def _verdict(docs: DataFrame, references: Sequence[Reference] | None, rules: Rules) -> Column:
-    known = learn_references(docs, rules) if references is None else references
+def _judged(docs: DataFrame, references: DataFrame | None, rules: Rules) -> DataFrame:
+    """Every ``row`` with its ``verdict``."""
+    references = learn_references(docs, rules) if references is None else references
+    corpus = _summarised(references)
 
     @F.arrow_udf(_VERDICT)
-    def judge(texts: pa.Array) -> pa.Array:
-        parts = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
-        return pa.concat_arrays([_judge(part["text"], known, rules) for part in parts])
+    def judge(texts: pa.Array, own: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts, "own": own})], _CHUNK_BYTES)
+        return pa.concat_arrays([_judge(part["text"], part["own"], corpus, rules) for part in parts])
 
-    return judge(text_or_empty())
+    by_label = broadcast_if_small(references.select(_label(), F.struct(*_References._fields).alias("own")))
+    rows = docs.select(_label(), F.struct("*").alias("row")).join(by_label, "label", "left")
+    return rows.withColumn("text", F.col("row.text")).select("row", judge(text_or_empty(), "own").alias("verdict"))
 
 
-def assess_quality(docs: DataFrame, references: Sequence[Reference] | None = None, rules: Rules = Rules()) -> DataFrame:
+def assess_quality(docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()) -> DataFrame:
     """One row per input row: ``doc_id``, the measures behind the verdict, and ``kept``.
 
     The measures are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of ``SYMBOLS``),
     ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words`` (words in three-word windows that
-    occur twice or more) and ``base_failed``. A document that passes the base rules also has the ``reference_lang``
-    that it fits best, whatever its own label, with its ``character_distance`` and ``word_distance`` to that.
-
-    References are learnt from ``docs`` unless given. If there are none, the base rules alone decide. Of equally near
-    references the first counts. A null text is empty and fails. A null ``doc_id`` is handed on, repeated rows are
-    each judged, other columns are ignored, and an empty table gives no rows.
+    occur twice or more) and ``base_failed``. A document that passes the base rules is held to the reference of its own
+    ``lang``. If it is too far from that, it may be mislabelled, so other languages may vouch for it, within limits that
+    shrink with the trust in them and with their share of the corpus. It gets the ``reference_lang`` that passed it or
+    came nearest to it, with its ``character_distance`` and ``word_distance`` to that.
+
+    References are learnt from ``docs`` unless given. Where none applies, the base rules alone decide. A null text is
+    empty and fails, and a very long one is measured whole. A null ``doc_id`` is handed on, repeated rows are each
+    judged, other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", _verdict(docs, references, rules).alias("verdict")).select("doc_id", "verdict.*")
+    return _judged(docs.select("doc_id", "lang", "text"), references, rules).select("row.doc_id", "verdict.*")
 
 
-def keep_good_documents(
-    docs: DataFrame, references: Sequence[Reference] | None = None, rules: Rules = Rules()
-) -> DataFrame:
-    """The rows that ``assess_quality`` keeps, with all their columns. No text is shuffled."""
-    return docs.where(_verdict(docs, references, rules)["kept"])
+def keep_good_documents(docs: DataFrame, references: DataFrame | None = None, rules: Rules = Rules()) -> DataFrame:
+    """The rows that ``assess_quality`` keeps, with all their columns."""
+    return _judged(docs, references, rules).where("verdict.kept").select("row.*")
