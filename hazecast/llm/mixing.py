@@ -1,14 +1,19 @@
 """Mixing sources to target weights by Pareto order sampling (Rosén, 1997), in DataFrame operations alone.
 
 A source's target buys whole copies of all its documents first. The rest of it is a sample in which a document's
-inclusion probability is proportional to its size; those that reach 1 are certain. The others are ranked by the odds
-of a uniform random number divided by their inclusion odds, and a fixed number of them, the sum of their
-probabilities, is taken from the top.
+inclusion probability is proportional to its size; those that reach 1 are certain. The others are drawn once: they are
+ranked by the odds of a uniform random number divided by their inclusion odds, and a fixed number is taken from the top.
+
+A fixed number of documents of any size could hold any number of words. So each *size class*, from one power of two to
+the next, has a sample of its own, whose size is the sum of its probabilities, rounded at random. Classes are settled
+from the largest down, and the words by which one misses are spread over the smaller ones. A source therefore ends
+within half a document of its target. Inclusion frequencies are those of the design, except in a source of so few
+documents that one of them would overshoot the target, or is needed to reach it.
 
 No step sorts or collects a source's documents: windows run over histograms, or over one narrow band of ranks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.frames import WORD, broadcast_if_small, stored, text_or_empty
 from hazecast.operators.ranking import Ranking
 
-_BAND_RESOLUTION = 4
+_BAND_RESOLUTION = 64
 
 
 class Mix(NamedTuple):
@@ -26,15 +31,11 @@ class Mix(NamedTuple):
     ``weights`` is a weight per source name, where others get 0, or a cycle of weights that is dealt to the sources in
     code-point order, null last. The sources share ``budget`` times the corpus's words by weight. None gets more than
     ``max_copies`` times its own words; what it cannot take is shared among the others.
-
-    The words in a fixed number of documents vary, so each source takes the one of ``draws`` independent samples that
-    comes nearest to its target. With one draw, this is plain Pareto sampling.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_copies: int = 3
-    draws: int = 16
     seed: int = 0
 
 
@@ -75,7 +76,7 @@ def _inclusion_probability() -> Column:
 
 
 def _designs(targets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per source: ``whole`` copies, ``chance_per_word``, and the ``sample_size`` and ``sample_words`` of its sample."""
+    """Per source: ``whole`` copies, ``chance_per_word``, and the documents expected in its samples, ``sample_size``."""
     whole = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     rows = sizes.join(targets.withColumn("whole", whole), "source_key")
     source = Window.partitionBy("source_key")
@@ -88,50 +89,98 @@ def _designs(targets: DataFrame, sizes: DataFrame) -> DataFrame:
     rows = rows.withColumn("chance_per_word", F.greatest(F.max("supposed").over(source), F.lit(0.0)))
     expected = F.when(_inclusion_probability() < 1, _inclusion_probability() * F.col("count")).otherwise(0)
     return rows.groupBy("source_key", "source_size", "target", "whole", "chance_per_word").agg(
-        F.round(F.sum(expected)).cast("long").alias("sample_size"),
-        F.sum(expected * F.col("size")).alias("sample_words"),
+        F.round(F.sum(expected)).cast("long").alias("sample_size")
     )
 
 
+def _size_class() -> Column:
+    return F.length(F.bin("size"))
+
+
+def _uniform(seed: int, *names: str) -> Column:
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *names), 12) + 0.5) / 2.0**52
+
+
 def _rank(seed: int) -> Column:
-    """The logarithm of a document's random odds over its inclusion odds in the sample numbered ``draw``."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "draw", "identity"), 12) + 0.5) / 2.0**52
-    chance = _inclusion_probability()
+    """The logarithm of a document's random odds over its inclusion odds."""
+    uniform, chance = _uniform(seed, "identity"), _inclusion_probability()
     return F.log(uniform / (1 - uniform)) - F.log(F.try_divide(chance, 1 - chance))
 
 
-def _cutoffs(measured: DataFrame, designs: DataFrame, mix: Mix) -> DataFrame:
-    """Per source with a sample: the chosen ``draw``, and the ``cutoff``, the rank of that sample's last document."""
-    sample = ["source_key", "draw"]
+def _given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out only once."""
+    return F.transform(F.array(value), result)[0]
+
+
+def _converted(bands: Column, amount: Column, of: str, to: str) -> Column:
+    """From the top of a class's ranking: the words of so many "documents", or the documents of so many "words"."""
+
+    def part(band: Column, wanted: Column) -> Column:
+        return band[to] * F.greatest(F.lit(0.0), F.least(F.lit(1.0), (wanted - band[f"{of}_before"]) / band[of]))
+
+    return _given(amount, lambda wanted: F.aggregate(bands, F.lit(0.0), lambda total, band: total + part(band, wanted)))
+
+
+def _sample_size(own: Column, left: Column) -> Column:
+    """A class's share of the words ``left``, in documents: not more than fit, nor fewer than smaller classes need."""
+    fair = F.floor(own.expected_documents * left / own.expected_words + own.rounding)
+    most = F.floor(_converted(own.bands, left, "words", "documents"))
+    fewest = F.ceil(_converted(own.bands, left - own.smaller_words, "words", "documents"))
+    shortfall = left - own.smaller_words - _converted(own.bands, most, "documents", "words")
+    excess = _converted(own.bands, fewest, "documents", "words") - left
+    nearest = F.when(excess < shortfall, fewest).otherwise(most)
+    return F.when(fewest <= most, F.least(F.greatest(fair, fewest), most)).otherwise(nearest)
+
+
+def _last_bands(ranked: DataFrame, seed: int) -> DataFrame:
+    """Per source and ``size_class`` with a sample: the ``band`` where that fills up, and the documents ``missing``."""
     chance = _inclusion_probability()
-    contenders = measured.join(broadcast_if_small(designs), "source_key")
+    sums = {"documents": F.lit(1), "words": F.col("size"), "chances": chance, "likely": chance * F.col("size")}
+    bands = ranked.groupBy("source_key", "size_class", "band").agg(*[F.sum(sums[name]).alias(name) for name in sums])
+    in_class = Window.partitionBy("source_key", "size_class").orderBy("band")
+    before = {f"{name}_before": F.sum(name).over(in_class) - F.col(name) for name in ("documents", "words")}
+    classes = bands.withColumns(before).groupBy("source_key", "size_class")
+    upward = Window.partitionBy("source_key").orderBy("size_class")
+    described = classes.agg(
+        F.sort_array(F.collect_list(F.struct("band", "documents", "words", *before))).alias("bands"),
+        F.sum("chances").alias("expected_documents"),
+        F.sum(F.sum("likely")).over(upward).alias("expected_words"),
+        (F.sum(F.sum("words")).over(upward) - F.sum("words")).alias("smaller_words"),
+        _uniform(seed, "source_key", "size_class").alias("rounding"),
+    )
+    largest_first = F.sort_array(F.collect_list(F.struct(*described.columns[1:])), asc=False).alias("classes")
+
+    def settle(state: Column, own: Column) -> Column:
+        def after(size: Column) -> Column:
+            last = F.filter(own.bands, lambda band: (size - band.documents_before).between(1, band.documents))
+            ends = F.transform(last, lambda band: F.array(own.size_class, band.band, size - band.documents_before))
+            left = state.left - _converted(own.bands, size, "documents", "words")
+            return F.struct(left.alias("left"), F.concat(state.ends, ends).alias("ends"))
+
+        return _given(_sample_size(own, state.left), after)
+
+    wanted = F.round(F.col("classes")[0].expected_words, 3)
+    start = F.struct(wanted.alias("left"), F.array().cast("array<array<long>>").alias("ends"))
+    end = F.explode(F.aggregate("classes", start, settle).ends).alias("end")
+    ends = described.groupBy("source_key").agg(largest_first).select("source_key", end)
+    return ends.selectExpr("source_key", "int(end[0]) AS size_class", "end[1] AS band", "end[2] AS missing")
+
+
+def _cutoffs(measured: DataFrame, designs: DataFrame, mix: Mix) -> DataFrame:
+    """Per source, the ``cutoffs``: for each size class with a sample, the rank of that sample's last document."""
+    sample, chance = ["source_key", "size_class"], _inclusion_probability()
     ranked = (
-        contenders.where((chance > 0) & (chance < 1) & (F.col("sample_size") > 0))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(mix.draws))))
-        .withColumn("rank", _rank(mix.seed))
+        measured.join(broadcast_if_small(designs), "source_key")
+        .where((chance > 0) & (chance < 1))
+        .withColumns({"size_class": _size_class(), "rank": _rank(mix.seed)})
         # A sample ends near rank 0, the nearer the larger it is. Bands are narrow there and widen geometrically.
-        .withColumn("band", F.floor(_BAND_RESOLUTION * F.asinh(F.col("rank") * F.sqrt("sample_size"))))
+        .withColumn("band", F.floor(_BAND_RESOLUTION * F.asinh(F.col("rank") * F.sqrt(F.col("sample_size") + 1))))
     )
-
-    def running(rows: DataFrame, step: str, documents_before: Column, words_before: Column) -> DataFrame:
-        """Of each sample's totals per ``step``, the row at which it fills up, with the totals before that row."""
-        earlier = Window.partitionBy(*sample).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
-        before = {
-            "documents_before": documents_before + F.zeroifnull(F.sum("documents").over(earlier)),
-            "words_before": words_before + F.zeroifnull(F.sum("words").over(earlier)),
-        }
-        missing = F.col("sample_size") - F.col("documents_before")
-        return rows.withColumns(before).where(missing.between(1, F.col("documents")))
-
-    totals = (F.count("*").alias("documents"), F.sum("size").alias("words"))
-    bands = running(ranked.groupBy(*sample, "sample_size", "band").agg(*totals), "band", F.lit(0), F.lit(0))
-    last_bands = stored(bands.select(*sample, "band", "documents_before", "words_before"))
-    nearby = ranked.join(broadcast_if_small(last_bands), [*sample, "band"])
-    ranks = nearby.groupBy(*sample, "sample_size", "sample_words", "documents_before", "words_before", "rank")
-    last_ranks = running(ranks.agg(*totals), "rank", F.col("documents_before"), F.col("words_before"))
-    miss = F.abs(F.col("words_before") + F.col("words") - F.round("sample_words"))
-    best = F.min(F.struct(miss, "draw", F.col("rank").alias("cutoff"))).alias("best")
-    return last_ranks.groupBy("source_key").agg(best).select("source_key", "best.draw", "best.cutoff")
+    nearby = ranked.join(broadcast_if_small(stored(_last_bands(ranked, mix.seed))), [*sample, "band"])
+    ranks = nearby.groupBy(*sample, "missing", "rank").count()
+    filled = ranks.withColumn("so_far", F.sum("count").over(Window.partitionBy(*sample).orderBy("rank")))
+    last = filled.where("so_far >= missing AND so_far - count < missing").groupBy("source_key")
+    return last.agg(F.map_from_entries(F.collect_list(F.struct("size_class", "rank"))).alias("cutoffs"))
 
 
 def _with_copies(rows: DataFrame, measured: DataFrame, mix: Mix) -> DataFrame:
@@ -140,7 +189,7 @@ def _with_copies(rows: DataFrame, measured: DataFrame, mix: Mix) -> DataFrame:
     sources = stored(sizes.groupBy("source_key").agg(F.sum(F.col("size") * F.col("count")).alias("source_size")))
     designs = stored(_designs(_targets(stored(_weighted(sources, mix.weights)), mix), sizes))
     plan = stored(designs.join(_cutoffs(measured, designs, mix), "source_key", "left"))
-    is_sampled = (_inclusion_probability() >= 1) | (_rank(mix.seed) <= F.col("cutoff"))
+    is_sampled = (_inclusion_probability() >= 1) | (_rank(mix.seed) <= F.try_element_at("cutoffs", _size_class()))
     copies = F.when(F.col("size") == 0, 0).when(is_sampled, F.col("whole") + 1).otherwise(F.col("whole"))
     return rows.join(broadcast_if_small(plan), "source_key").withColumn("copies", copies.cast("int"))
 
@@ -153,7 +202,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A null text has size 0, and a document without words is never taken. Null is a source of its own. Rows with equal
     ``doc_id``, null included, and equal text each count but tie, so they are taken together or not at all. Other
-    columns are ignored, and an empty table gives no rows.
+    columns are ignored, and an empty table gives no rows. A very long text is counted and taken whole, never cut.
     """
     measured = stored(docs.select("doc_id", *_measures()))
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from itertools import accumulate
+from operator import eq, lt
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,27 +27,64 @@ def test_weights_cycle_in_code_point_order_and_full_sources_pass_on_their_excess
     assert taken == pytest.approx({"Z": 30, "a": 150, "b": 102.5, "é": 512.5, None: 205}, abs=5)
 
 
-def test_one_draw_is_the_textbook_pareto_sample(spark, in_many_parts):
+def designed_chances(sizes: list[int], words: float) -> list[float]:
+    """Chances in proportion to size, but at most 1, under which a sample is expected to hold ``words``."""
+    low, high = 0.0, 1.0
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(min(1, middle * size) * size for size in sizes) < words else (low, middle)
+    return [min(1, high * size) for size in sizes]
+
+
+def uniforms(rows, *names: str) -> dict:
+    return {key: bits % 2**64 / 2**64 for key, bits in rows.select(rows[0], F.xxhash64(F.lit(0), *names)).collect()}
+
+
+def test_every_size_class_is_a_textbook_pareto_sample(spark, in_many_parts):
     chance = random.Random(0)
     sizes = [int(chance.lognormvariate(3, 1.2)) + 1 for _ in range(400)]
     docs = documents(spark, sized({"web": sizes, "unwanted": [7]}))
-    bits = dict(docs.select("doc_id", F.xxhash64(F.lit(0), F.lit(1), F.xxhash64("doc_id", "text"))).collect())
+    uniform = uniforms(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("identity")), "identity")
+    rounding = uniforms(spark.range(20).selectExpr("int(id) AS bits", "'0web' AS source"), "source", "bits")
 
-    found = dict(plan_mix(docs, Mix({"web": 1}, budget=1.6, draws=1)).select("doc_id", "copies").collect())
+    found = dict(plan_mix(docs, Mix({"web": 1}, budget=1.6)).select("doc_id", "copies").collect())
 
-    low, high = 0.0, 1.0
-    for _ in range(80):
-        middle = (low + high) / 2
-        is_short = sum(min(1, middle * size) * size for size in sizes) < 1.6 * (sum(sizes) + 7) - sum(sizes)
-        low, high = (middle, high) if is_short else (low, middle)
-    chances = {doc_id: low * size for doc_id, size in enumerate(sizes) if low * size < 1}
-    uniform = {doc_id: bits[doc_id] % 2**64 / 2**64 for doc_id in chances}
+    designed = designed_chances(sizes, 1.6 * (sum(sizes) + 7) - sum(sizes))
+    chances = {doc_id: own for doc_id, own in enumerate(designed) if own < 1}
     ranked = sorted(chances, key=lambda i: uniform[i] / (1 - uniform[i]) / (chances[i] / (1 - chances[i])))
-    left_out = set(ranked[round(sum(chances.values())) :])
-    assert len(chances) < len(sizes)
+    left, left_out = sum(chances[i] * sizes[i] for i in chances), set()
+    for bits in sorted({sizes[i].bit_length() for i in chances}, reverse=True):
+        own, smaller = ([i for i in ranked if test(sizes[i].bit_length(), bits)] for test in (eq, lt))
+        share = left / sum(chances[i] * sizes[i] for i in own + smaller)
+        fair, spare = int(share * sum(map(chances.get, own)) + rounding[bits]), sum(sizes[i] for i in smaller)
+        after = [left - words for words in accumulate((sizes[i] for i in own), initial=0)]
+        count = min(range(len(after)), key=lambda n: (max(-after[n], after[n] - spare, 0), abs(n - fair)))
+        left, left_out = after[count], left_out | set(own[count:])
+    assert len(chances) < len(sizes) and abs(left) < 1
     assert found == {doc_id: 1 if doc_id in left_out else 2 for doc_id in range(400)} | {400: 0}
 
 
+def test_inclusion_frequencies_are_those_of_the_design(spark):
+    sizes, sources = [4, 5, 7, 8, 11, 15, 16, 22, 31, 32, 45, 63] * 8, 400
+    rows = sized({f"source {number}": sizes for number in range(sources)})
+
+    plan = plan_mix(documents(spark, rows), Mix((1,), budget=0.4)).toPandas()
+
+    frequencies = plan.groupby("size").copies.mean().tolist()
+    assert frequencies == pytest.approx(designed_chances(sizes, 0.4 * sum(sizes))[:12], abs=0.025)
+    misses = (plan.groupby(plan.doc_id // len(sizes)).taken.sum() - plan.target[0]).abs()
+    assert misses.max() < max(sizes) / 2 and misses.mean() < min(sizes) / 2
+
+
+def test_a_source_of_few_documents_passes_over_one_that_would_overshoot(spark):
+    sizes, sources = [2065, 665, 400, 250, 122, 60, 30], 50
+    rows = sized({f"source {number}": sizes for number in range(sources)})
+
+    plan = plan_mix(documents(spark, rows), Mix((1,), budget=1437 / sum(sizes))).toPandas()
+
+    assert plan.groupby(plan.doc_id // len(sizes)).taken.sum().tolist() == [1437] * sources
+
+
 def test_a_skewed_mix_with_odd_rows_nears_its_targets_under_any_partitioning(spark):
     chance = random.Random(0)
     rows = with_odd_rows(["w " * int(chance.lognormvariate(3, 1)) for _ in range(1500)])
