@@ -2,47 +2,45 @@
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import accumulate, batched, chain, groupby, pairwise
+from itertools import accumulate, batched, chain, groupby, pairwise, takewhile
 from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from hazecast.llm.frames import PerWorker, text_or_empty
+from hazecast.llm.frames import PerWorker, broadcast_if_small, map_rows, stored
 from hazecast.llm.tokenization import ByteLevelEncoder
-from hazecast.llm.words import chunks
-from hazecast.operators.slices import Slices, in_order, max_of, row_count
+from hazecast.llm.turns import in_turn_order
+from hazecast.operators.slices import Slices, max_of, row_count
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT = "system", "assistant"
 
 _TURN = re.compile(rf"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 _WINDOWS = (
-    "conv_id long, first_turn long, n_repeated long, n_new long, n_tokens long, over_budget boolean, text string, "
-    "loss_spans array<struct<start: long, end: long>>, input_ids array<int>, loss_mask array<boolean>"
+    "conv_id long, first_turn long, n_repeated long, n_new long, is_last boolean, n_tokens long, over_budget boolean, "
+    "text string, loss_spans array<struct<start: long, end: long>>, input_ids array<int>, loss_mask array<boolean>"
 )
-_WINDOWS_PER_BATCH = 256
-_TIE_CHARACTERS = 64
+_TURNS_AT_ONCE = 1024
+# Even an empty turn has its two marks and two line feeds.
+_FEWEST_TURN_TOKENS = 4
 
 
 class Budget(NamedTuple):
     """A window has at most ``max_tokens``. It repeats up to ``history_turns`` turns of up to ``history_tokens`` in all.
 
-    A new window also starts after every ``segment_turns`` turns, so that tasks can share a conversation of any length.
-    The windows of one such segment are consecutive rows of one partition, in order.
+    Tasks share a conversation that is too long for one in segments of ``segment_turns``, which changes no window.
     """
 
     max_tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    segment_turns: int = 1024
+    segment_turns: int = 16_384
 
 
 def escape(text: str) -> str:
@@ -83,22 +81,38 @@ def _tokenized(rows: list[dict], encoder: ByteLevelEncoder) -> Iterator[dict]:
         yield row | {"turn": _Turn(row["role"], own_parts, own_ids)}
 
 
-def choose_windows(
-    sizes: Sequence[int], roles: Sequence[str], start: int, budget: Budget
-) -> Iterator[tuple[list[int], range]]:
-    """Cover the turns from ``start`` on: for each window, the turns that it repeats and its new ones."""
+def _window_rule(sizes: Sequence[int], roles: Sequence[str], budget: Budget) -> Callable[[int], tuple]:
+    """For a window whose first new turn is given: the turns that it repeats, and its new ones."""
     before = [0, *accumulate(sizes)]
     systems = [index for index, role in enumerate(roles) if role == SYSTEM]
-    while start < len(sizes):
-        in_force = systems[: bisect_right(systems, start)][-1:]
+
+    def window_at(start: int) -> tuple[list[int], range]:
+        passed = bisect_right(systems, start)
+        in_force = systems[max(passed - 1, 0) : passed]
         retained = [index for index in in_force if index < start]
         room = budget.max_tokens - sum(sizes[index] for index in retained)
         history_tokens = max(min(budget.history_tokens, room - sizes[start]), 0)
         oldest = max(start - budget.history_turns, bisect_left(before, before[start] - history_tokens))
         oldest = min(max([oldest, *(index + 1 for index in in_force)]), start)
         stop = max(bisect_right(before, before[oldest] + room) - 1, start + 1)
-        yield [*retained, *range(oldest, start)], range(start, stop)
-        start = stop
+        return [*retained, *range(oldest, start)], range(start, stop)
+
+    return window_at
+
+
+def choose_windows(
+    sizes: Sequence[int], roles: Sequence[str], start: int, budget: Budget
+) -> Iterator[tuple[list[int], range]]:
+    """Cover the turns from ``start`` on: for each window, the turns that it repeats and its new ones."""
+    window_at = _window_rule(sizes, roles, budget)
+    while start < len(sizes):
+        repeated, new = window_at(start)
+        yield repeated, new
+        start = new.stop
+
+
+def _sizes_and_roles(turns: Sequence[_Turn]) -> tuple[list[int], list[str]]:
+    return [sum(map(len, turn.ids)) for turn in turns], [turn.role for turn in turns]
 
 
 def _render(repeated: list[_Turn], new: list[_Turn], budget: Budget) -> dict:
@@ -123,32 +137,98 @@ def _render(repeated: list[_Turn], new: list[_Turn], budget: Budget) -> dict:
     }
 
 
-def _segment_windows(rows: list[dict], encoder: ByteLevelEncoder, budget: Budget) -> Iterator[dict]:
-    """The windows of one segment, whose rows may begin with history from the segment before."""
-    first_own = rows[0]["segment"] * budget.segment_turns
-    system = rows[0]["system"]
-    carried = [] if system is None else list(_tokenized([{"role": SYSTEM, "text": system}], encoder))
-    turns = [row["turn"] for row in carried + rows]
-    start = len(carried) + first_own - rows[0]["position"]
-    sizes, roles = [sum(map(len, turn.ids)) for turn in turns], [turn.role for turn in turns]
-    for repeated, new in choose_windows(sizes, roles, start, budget):
-        window = _render([turns[index] for index in repeated], turns[new.start : new.stop], budget)
-        yield {"conv_id": rows[0]["conv_id"], "first_turn": first_own + new.start - start, **window}
-
-
-def _segments(turns: DataFrame, slices: Slices, budget: Budget) -> DataFrame:
-    """Each ``segment``'s turns in order in one task, after the history that it needs. The first has the ``system``."""
-    system = max_of(F.when(F.col("role") == SYSTEM, F.struct(slices.place, "text")))
-    numbered = slices.preceding(slices.assign(turns), position=row_count(), system=system)
-    position, length = F.col("position"), budget.segment_turns
-    segment = F.explode(F.sequence(F.floor(position / length), F.floor((position + budget.history_turns) / length)))
-    opens_segment = position == F.col("segment") * length - budget.history_turns
-    rows = numbered.withColumn("segment", segment).select(
-        "conv_id", "segment", "position", "role", "text", F.when(opens_segment, F.col("system.text")).alias("system")
-    )
-    # A conversation that was not cut into slices lies in one task already.
-    together = rows.repartition("conv_id", "segment") if slices.is_split else rows
-    return together.sortWithinPartitions("conv_id", "segment", "position")
+def _per_segment(
+    segments: DataFrame, work: Callable[[dict, int, Iterator[_Turn]], Iterable[dict]], schema: str, encoder: PerWorker
+) -> DataFrame:
+    """``work`` gets a segment's first row, the position of its first turn, and a stream of its turns.
+
+    The system turn in force there counts as standing right before the others.
+    """
+
+    def work_on_all(chunked: Iterator[list[dict]]) -> Iterator[dict]:
+        rows = (row for chunk in chunked for row in _tokenized(chunk, encoder.value))
+        for _, own in groupby(rows, itemgetter("conv_id", "segment")):
+            first = next(own)
+            system = [] if first["system"] is None else [{"role": SYSTEM, "text": first["system"]}]
+            turns = chain(system and _tokenized(system, encoder.value), [first], own)
+            yield from work(first, first["position"] - len(system), map(itemgetter("turn"), turns))
+
+    return map_rows(segments.sortWithinPartitions("conv_id", "segment", "position"), work_on_all, schema)
+
+
+def _windows_from(start: int, turns: Iterator[_Turn], budget: Budget) -> Iterator[tuple[list, list, bool]]:
+    """Each window's repeated and new turns, and whether it is the last. Only the open window is held between reads."""
+    repeated, new = [], []
+    for more in batched(turns, _TURNS_AT_ONCE + start):
+        held = [*repeated, *new, *more]
+        for number, (indices, span) in enumerate(choose_windows(*_sizes_and_roles(held), start, budget)):
+            if number:
+                yield repeated, new, False
+            repeated, new = [held[index] for index in indices], held[span.start : span.stop]
+        start = len(repeated)
+    if new:
+        yield repeated, new, True
+
+
+def _format_segment(first: dict, origin: int, turns: Iterator[_Turn], budget: Budget) -> Iterator[dict]:
+    """The windows from the segment's ``entry`` on that start before its ``end``."""
+    position = first["entry"]
+    for repeated, new, is_last in _windows_from(position - origin, turns, budget):
+        if position >= first["end"]:
+            return
+        yield {"conv_id": first["conv_id"], "first_turn": position, "is_last": is_last} | _render(repeated, new, budget)
+        position += len(new)
+
+
+def _find_exits(first: dict, origin: int, stream: Iterator[_Turn], budget: Budget) -> Iterator[dict]:
+    """For each turn at which the segment's first window could start, where the next segment's then would."""
+    sizes, roles = _sizes_and_roles(list(stream))
+    begin = first["segment"] * budget.segment_turns - origin
+    window_at, own, exits = _window_rule(sizes, roles, budget), range(begin, len(sizes))[: budget.segment_turns], {}
+    for start in reversed(own):
+        stop = window_at(start)[1].stop
+        exits[start] = exits.get(stop, origin + stop)
+    skipped_tokens = takewhile(lambda tokens: tokens <= budget.max_tokens, accumulate(sizes[begin:], initial=0))
+    reachable = [exits[start] for start, _ in zip(own, skipped_tokens, strict=False)]
+    yield {"conversation": first["conversation"], "segment": first["segment"], "exits": reachable}
+
+
+def _follow_exits(chunked: Iterator[list[dict]], segment_turns: int) -> Iterator[dict]:
+    for _, segments in groupby(chain.from_iterable(chunked), itemgetter("conversation")):
+        entry = 0
+        for segment in segments:
+            yield segment | {"entry": entry}
+            skipped = entry - segment["segment"] * segment_turns
+            entry = segment["exits"][skipped] if 0 <= skipped < len(segment["exits"]) else entry
+
+
+def _format(turns: DataFrame, slices: Slices, encoder: PerWorker, budget: Budget) -> DataFrame:
+    """A conversation that fits a task is one segment. A longer one is cut into overlapping segments.
+
+    Where a segment's first window starts depends on all turns before it. So each segment first works out where it
+    would be left for every way of entering it. Only those few numbers are then followed from segment to segment.
+    """
+    format_segment = partial(_format_segment, budget=budget)
+    if not slices.is_split:
+        numbered = slices.preceding(slices.assign(turns), position=row_count())
+        whole = {"segment": F.lit(0), "system": F.lit(None).cast("string"), "entry": F.lit(0), "end": F.lit(2**63 - 1)}
+        rows = numbered.select("conv_id", "position", "role", "text").withColumns(whole)
+        return _per_segment(rows, format_segment, _WINDOWS, encoder)
+
+    in_force = max_of(F.when(F.col("role") == SYSTEM, F.struct(slices.place, "text")))
+    numbered = slices.preceding(slices.assign(turns), position=row_count(), system=in_force)
+    position, length, key = F.col("position"), budget.segment_turns, ["conversation", "segment"]
+    earliest = F.greatest(position - budget.max_tokens // _FEWEST_TURN_TOKENS - 1, F.lit(0))
+    segment = F.explode(F.sequence(F.floor(earliest / length), F.floor((position + budget.history_turns) / length)))
+    system = F.when(position == F.col("segment") * length - budget.history_turns, F.col("system.text")).alias("system")
+    rows = stored(numbered.withColumn("segment", segment).select(*key, "conv_id", "position", "role", "text", system))
+
+    schema = "conversation string, segment long, exits array<long>"
+    exits = _per_segment(rows.repartition(*key), partial(_find_exits, budget=budget), schema, encoder)
+    ordered, follow = exits.repartition(key[0]).sortWithinPartitions(*key), partial(_follow_exits, segment_turns=length)
+    entries = stored(map_rows(ordered, follow, "conversation string, segment long, entry long"))
+    entered = rows.join(broadcast_if_small(entries), key).withColumn("end", (F.col("segment") + 1) * length)
+    return _per_segment(entered.repartition(*key), format_segment, _WINDOWS, encoder)
 
 
 def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget = Budget()) -> DataFrame:
@@ -162,32 +242,10 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget
     cut: a turn that does not fit beside the system turn gets a window to itself that is marked ``over_budget``.
 
     A null text or role is empty, rows with a null ``conv_id`` form one conversation, and a null ``turn`` comes last.
-    Rows that tie on ``turn``, repeated ones too, all stay, ordered by role, the start of their text, and its hash.
-    Other columns are ignored, and an empty table gives no windows.
+    Rows that tie on ``turn``, repeated ones too, all stay, ordered by role and text. Other columns are ignored, and an
+    empty table gives no windows. A conversation's final window says that it ``is_last``.
     """
     marking = Tokenizer.from_str(tokenizer.to_str())
     marking.add_special_tokens([TURN_START, TURN_END])
     encoder = PerWorker(turns.sparkSession, ByteLevelEncoder(marking))
-    schema = to_arrow_schema(StructType.fromDDL(_WINDOWS))
-
-    def format_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for chunk in chunks(batches) for row in _tokenized(chunk.to_pylist(), encoder.value))
-        segments = (list(members) for _, members in groupby(rows, itemgetter("conv_id", "segment")))
-        windows = (window for segment in segments for window in _segment_windows(segment, encoder.value, budget))
-        yield from (pa.RecordBatch.from_pylist(some, schema) for some in batched(windows, _WINDOWS_PER_BATCH))
-
-    keyed = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conversation"),
-        F.col("turn").cast("long").alias("turn"),
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        text_or_empty(),
-    )
-    order = [
-        F.col("turn").isNull().cast("int"),
-        F.zeroifnull("turn"),
-        F.col("role"),
-        F.left("text", F.lit(_TIE_CHARACTERS)),
-        F.xxhash64("text"),
-    ]
-    return in_order(keyed, "conversation", order, partial(_segments, budget=budget)).mapInArrow(format_all, _WINDOWS)
+    return in_turn_order(turns, ["role", "text"], partial(_format, encoder=encoder, budget=budget), nulls_first=False)

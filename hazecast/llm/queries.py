@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm.byte_repeats import remove_repeated_bytes
+from hazecast.llm.chat import Budget, format_conversations
+from hazecast.llm.chat_audit import read_back
 from hazecast.llm.exact_dedup import find_copies
 from hazecast.llm.jaccard import Similarity, find_near_duplicates
 from hazecast.llm.likelihood import load_vocabulary, score_documents
@@ -93,6 +95,12 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def chat_report(turns: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Per conversation, digests of the turns and the training targets that can be read back from its windows."""
+    tokenizer = load_tokenizer(tokenizer_path(TRAINING_TOKENIZER, tokenizers))
+    return read_back(format_conversations(turns, tokenizer, Budget(max_tokens=SEQUENCE_TOKENS)))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Per document, its bytes and tokens, and whether it exceeds a sequence."""
     tokenizer = load_tokenizer(tokenizer_path(COUNTING_TOKENIZER, tokenizers))
