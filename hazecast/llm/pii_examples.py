@@ -20,12 +20,14 @@ from hazecast.llm.pii_spans import CUES, HARMLESS_CUES, Span, iban_remainder, pa
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 EXAMPLES = f"text string, spans {SPANS}"
 
-# In a format, these marks stand for a random character, and <n> for a number up to 255, <w> for a word.
+# In a format, these marks stand for a random character, <n> for a number up to 255, and <w> or <W> for a word.
 _ALPHABETS = {
     "#": string.digits,
     "%": "0123456789abcdef",
     "^": string.ascii_uppercase + string.digits,
     "*": string.ascii_letters + string.digits,
+    "~": string.ascii_letters,
+    "!": "!#$%&*?@^",
 }
 # Formats that are personal data wherever they stand.
 _EVIDENT = {
@@ -88,8 +90,13 @@ _HARMLESS = (
 )
 _CUE_FRAMES = (("{} ", ""), ("{}: ", ""), ('{} = "', '"'), ("{}=", ""), ("{} is ", "."), ("{} no. ", ","))
 _PLAIN_FRAMES = (("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'))
-_ITEMS_PER_EXAMPLE = 4
-_WORDS_PER_DOCUMENT = 20
+# Passwords and keys have no format. Their names give them away, unless what follows is a stand-in or plain prose.
+_SECRET_NAMES = ("password", "Password", "passwd", "pwd", "DB_PASSWORD", "<w>_secret", "secret", "api_key", "authToken")
+_PASSWORDS = ("<w>#<w>", "<w>##", "<W><W><W>", "<W>##!", "<W>!<w>#", "*" * 9 + "#", "~" * 12, "~" * 28, "*!***!**#*")
+_PLAIN_PASSWORDS = ("<w><w>", "<w>-<w>-<w>", "<w>_<w>", "######", "########")
+_STAND_INS = ("null", "None", "required", "true", "string", "${<w>}", "$<W>", "{{<w>}}", "<w>()", "xxxxxxxx", "####")
+_ASSIGNMENTS = (("{}: ", ""), ("{}=", ""), ("{} = ", ";"), ('{} = "', '"'), ('"{}": "', '",'), ("{} => '", "'"))
+_ITEMS_PER_EXAMPLE = 5
 
 
 def _fill(form: str, chance: random.Random) -> str:
@@ -98,9 +105,9 @@ def _fill(form: str, chance: random.Random) -> str:
             return str(chance.randrange(256))
         if mark[0] == "<w>":
             return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9)))
-        return chance.choice(_ALPHABETS[mark[0]])
+        return _fill("<w>", chance).title() if mark[0] == "<W>" else chance.choice(_ALPHABETS[mark[0]])
 
-    return re.sub(r"<[nw]>|[#%^*]", replace, form)
+    return re.sub(r"<[nwW]>|[#%^*~!]", replace, form)
 
 
 def _with_check_digits(kind: str, value: str) -> str:
@@ -126,24 +133,54 @@ def _item(chance: random.Random) -> tuple[str | None, str | None, str]:
     return None, chance.choice([None, chance.choice(HARMLESS_CUES)]), _fill(form, chance)
 
 
+def _framed_item(chance: random.Random) -> tuple[str | None, str, str, str]:
+    """A kind, or None for a look-alike; what comes before the value; the value; and what comes after it."""
+    kind, cue, value = _item(chance)
+    opening, closing = chance.choice(_CUE_FRAMES if cue else _PLAIN_FRAMES)
+    return kind, opening.format(cue), value, closing
+
+
+def _framed_password(chance: random.Random) -> tuple[str | None, str, str, str]:
+    """Like ``_framed_item``, for what may follow the name of a secret."""
+    assignment, sentence = chance.choice(_ASSIGNMENTS), (chance.choice(["{} is ", "{} "]), chance.choice(["", "."]))
+    kind, forms, (opening, closing) = chance.choice(
+        [
+            *[("secret", _PASSWORDS + _PLAIN_PASSWORDS, assignment)] * 3,
+            ("secret", _PASSWORDS + _PLAIN_PASSWORDS, ("<w>://<w>:", chance.choice(["@<w>/<w>", "@<w>:####"]))),
+            ("secret", ("<w> <w> <w> <w>", *_PASSWORDS), ('{}: "', '"')),
+            ("secret", _PASSWORDS, sentence),
+            (None, _STAND_INS, assignment),
+            *[(None, ("<w>", "<w><w>", "<W>", "<w>-<w>", "####"), sentence)] * 2,
+        ]
+    )
+    opening = opening.format(chance.choice(_SECRET_NAMES))
+    return kind, *(_fill(form, chance) for form in (opening, chance.choice(forms), closing))
+
+
 def _example(chance: random.Random, words: list[str]) -> dict:
     text, spans = "", []
     for _ in range(_ITEMS_PER_EXAMPLE):
-        kind, cue, value = _item(chance)
-        opening, closing = chance.choice(_CUE_FRAMES if cue else _PLAIN_FRAMES)
-        text += "".join(f"{word} " for word in chance.choices(words, k=chance.randrange(8))) + opening.format(cue)
+        kind, opening, value, closing = (_framed_password if chance.random() < 0.2 else _framed_item)(chance)
+        text += "".join(f"{word} " for word in chance.choices(words, k=chance.randrange(8))) + opening
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value))._asdict())
         text += value + closing + chance.choice("    \n")
     return {"text": text, "spans": spans}
 
 
-def planted_examples(docs: DataFrame, count: int = 4000, sampled_documents: int = 200, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text`` and its true ``spans``. Filler words come from up to ``sampled_documents`` texts."""
+def planted_examples(
+    docs: DataFrame, count: int = 4000, sampled_documents: int = 200, sampled_words: int = 20, seed: int = 0
+) -> DataFrame:
+    """``count`` rows of ``text`` and its true ``spans``.
+
+    The filler is ``sampled_words`` words drawn from anywhere in each of up to ``sampled_documents`` texts.
+    """
     rows = ids_and_texts(docs).withColumn("lot", F.xxhash64("doc_id", "text", F.lit(seed)))
     # Thinning first keeps what the tasks send for the limit from growing with their number.
     thinned = rows.where(F.pmod("lot", F.lit(docs.count() // sampled_documents + 1)) == 0)
-    some_words = F.slice(F.regexp_extract_all("text", F.lit(r"\p{L}{1,20}"), 0), 1, _WORDS_PER_DOCUMENT)
+    every_word = F.regexp_extract_all("text", F.lit(r"\p{L}{1,20}"), 0)
+    drawn = F.transform(every_word, lambda word, place: F.struct(F.xxhash64("lot", place), word.alias("word")))
+    some_words = F.slice(F.sort_array(drawn), 1, sampled_words)["word"]
     sample = thinned.select("lot", some_words.alias("words")).orderBy("lot").limit(sampled_documents)
     words = sorted(word for row in sample.collect() for word in row.words) or ["and"]
     schema = to_arrow_schema(StructType.fromDDL(EXAMPLES))

@@ -9,8 +9,13 @@ import regex
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*CERTAIN_KINDS, "ssn", "iban", "secret")
+# What the name of a secret holds, in prose, settings and code.
+_SECRET_NAME = (
+    r"(?i:pass(?:w(?:or)?[dt]|phrase|code)|_pass|pwd|mot de passe|contraseña|secret|token|bearer|credential"
+    r"|(?:api|access|account|auth|encryption|license|master|private|signing)[ _-]?key)"
+)
 # No span is found in a line without one of these. The pattern suits both Python and Arrow.
-TRIGGER = r"[0-9@]|[\[({] ?(?:at|AT) ?[\])}]"
+TRIGGER = r"[0-9@]|[\[({] ?(?:at|AT) ?[\])}]|" + _SECRET_NAME
 
 # The forms that are always redacted. A look-behind keeps a search from starting again inside a run that has failed.
 _CERTAIN_FORMS = {
@@ -28,6 +33,20 @@ _LOOSE_FORMS = (
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     ("secret", r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+=*"),
 )
+# Whatever follows such a name or stands among a URL's credentials is proposed, however it is spelled.
+_NAMED = rf"""{_SECRET_NAME}[\w.-]{{0,24}}+["'\]]{{0,2}}"""
+_ASSIGNED = regex.compile(rf"""{_NAMED}[ \t]*+(?:=>|:=|[=:>])[ \t]*+["']?\Z""")
+_URL_USER = r"://[^\s:/@]{0,64}+:"
+_QUOTED_OR_BARE = r"""(?|"([^"]{3,}+)"|'([^']{3,}+)'|([^\s"',;<]{2,511}[^\s"',;<.])\.?(?![^\s"',;<]))"""
+_SECRET_VALUES = (
+    regex.compile(rf"{_NAMED}(?>[ \t]*(?:=>|:=|[=:>])[ \t]*| (?:is|was|to):? | )(?={_QUOTED_OR_BARE})"),
+    regex.compile(rf"{_URL_USER}([^\s/]+)@"),
+)
+# Values that only stand in for a secret: variables, calls, masks and the words of a schema.
+_STAND_IN = re.compile(
+    r"[$%{\[].*|[\w.]+[(\[].*|(.)\1+|(?:self|this|env|config|settings)\..*|[0-9]{1,5}"
+    r"|(?i:null|none|nil|true|false|required|optional|string|str|redacted|hidden|expired|invalid)"
+)
 _CERTAIN = {kind: regex.compile(form) for kind, form in _CERTAIN_FORMS.items()}
 _LOOSE = [(kind, regex.compile(form)) for kind, form in _LOOSE_FORMS]
 _NUMBER_GROUP = re.compile(r"[+(]{0,2}[0-9](?:[().\-/]{0,2}[0-9])*+\)?")
@@ -47,6 +66,8 @@ CUES = {
 HARMLESS_CUES = ("order", "invoice", "isbn", "part", "serial", "version", "build", "commit", "checksum", "ref", "total")
 _CONTEXT_CHARACTERS = 40
 _NO_CUE = 9
+# A number may go on after a space, but not with an IP address.
+_MORE_DIGITS = re.compile(r" (?![0-9]{1,3}(?:\.[0-9]{1,3}){3})[0-9]")
 _DATE = re.compile(r"(?:19|20)\d\d[-./][01]\d[-./][0-3]\d|[0-3]?\d[-./][0-3]?\d[-./](?:19|20)\d\d(?!\d)")
 
 
@@ -118,6 +139,8 @@ def candidate_spans(text: str) -> Iterator[Span]:
     for offset, line in _marked_lines(text):
         for kind, form in _LOOSE:
             yield from (Span(kind, offset + match.start(), offset + match.end()) for match in form.finditer(line))
+        for match in (match for form in _SECRET_VALUES for match in form.finditer(line)):
+            yield Span("secret", offset + match.start(1), offset + match.end(1))
         yield from (Span(kind, offset + start, offset + end) for kind, start, end in _number_candidates(line))
 
 
@@ -163,10 +186,15 @@ def span_features(text: str, span: Span) -> list[float]:
         max(groups),
         sum(map(str.isupper, own)),
         *(own.count(mark) for mark in " .-+(:"),
+        sum(bool(re.search(kind, own[1:])) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w ]")),
+        bool(_STAND_IN.fullmatch(own)),
+        bool(_ASSIGNED.search(before)),
+        bool(re.search(rf"{_URL_USER}\Z", before)),
+        after[:1] in "\"',;<@. \t\r\n",
         bool(re.search(r"\w[.:/-]?\Z", before)),
         bool(re.match(r"[.:/-]?\w", after)),
         bool(re.search(r"[0-9)] \Z", before)),
-        bool(re.match(r" [0-9]", after)),
+        bool(_MORE_DIGITS.match(text, span.end)),
         bool(re.search(r"""[=:] ?["']?\Z""", before)),
         _cue_distance(words, CUES[span.kind]),
         _cue_distance(words, HARMLESS_CUES),

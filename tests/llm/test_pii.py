@@ -63,7 +63,7 @@ def test_certain_spans_equal_the_plain_patterns():
         assert sorted(certain_spans(text)) == sorted(brute_force(text)), text
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a.", "a@", "+1(", "(", "a:"])
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a.", "a@", "+1(", "(", "a:", "token=", "pwd", "://a:"])
 def test_long_runs_take_linear_time(unit):
     text, started = f"@ {unit * 60_000}", time.process_time()
 
@@ -102,6 +102,61 @@ def test_format_and_context_decide_what_the_patterns_miss(spark, detector):
     assert [row.text for row in found] == list(expected.values())
 
 
+# Written by hand, in forms and settings that the planted examples do not have. The secret stands between « and ».
+SECRETS = """
+password: «hunter2secret»
+password = "«CorrectHorseBatteryStaple»"
+api_key=«abcdEFGHijklMNOPqrstUVWX»
+postgres://admin:«s3cretpw»@localhost/db
+export MYSQL_ROOT_PASSWORD=«Tr0ub4dor&3»
+spring.datasource.password=«letmein»
+{"client_secret":"«qwertyuiopasdfgh»","scope":"read"}
+<password>«Sommer!Regen»</password>
+Passwort: «geheimnisvoll»
+Mot de passe : «soleil1984»
+My wifi password is «Blue.Moon77», come by any time.
+mysql --user=root --password=«toor» shop
+redis://:«p4ssw0rd-cache»@cache:6379/0
+amqp://guest:«guest»@rabbit/vhost
+config['SECRET_KEY'] = '«django-insecure-zzkpwqe»'
+Authorization: Bearer «eyJhbGciOiJIUzI1NiJ9.e30.ZRrHA1JJJW8opsbCGfG»
+passphrase: "«open sesame seed bun»"
+SMTP_PASS=«mailmailmail»
+aws_secret_access_key = «wJalrXUtnFEMI/KMDENG/bPxRfiCYEXAMPLEKEY»
+Server=db;Uid=sa;Pwd=«Adm1n!»;
+token := "«glpat-AbCdEfGhIjKlMnOpQrSt»"
+I changed the password to «xK#vv9qL» yesterday.
+X-Api-Key: «zyxwvutsrqponmlk»
+password\t=\t«iloveyou»
+""".strip().split("\n")
+NO_SECRETS = """
+Your password must have eight characters.
+The password is incorrect.
+It is no secret that prices rose.
+Each token carries a position.
+password: ${DB_PASSWORD}
+password = getpass()
+api_key = os.environ["KEY"]
+token: null
+Password: ********
+max_tokens=2048
+The bearer of this letter is a friend.
+See https://example.org:8080/docs for the secret recipe.
+""".strip().split("\n")
+
+
+def test_hand_written_secrets_are_redacted_and_talk_of_secrets_is_not(spark, detector):
+    texts = [re.sub("[«»]", "", text) for text in SECRETS] + NO_SECRETS
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+
+    found = [row.text for row in redact_personal_data(documents(spark, rows), detector).orderBy("doc_id").collect()]
+
+    missed = [text for text, redacted in zip(SECRETS, found) if redacted != re.sub("«.*»", "[SECRET]", text)]
+    print(f"{len(missed)} of {len(SECRETS)} missed: {missed}")
+    assert len(missed) <= 0.1 * len(SECRETS) and set(missed).isdisjoint(SECRETS[:4])
+    assert found[len(SECRETS) :] == NO_SECRETS
+
+
 def test_precision_and_recall_on_unseen_examples(spark, corpus, detector):
     examples = planted_examples(corpus, count=800, seed=1).collect()
     docs = documents(spark, [{"doc_id": number, "text": example.text} for number, example in enumerate(examples)])

@@ -1,5 +1,6 @@
 """The ready-made reports on the sample tables."""
 
+import hashlib
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from hazecast.llm import queries, queries_sql
 from hazecast.llm.tokenization import load_tokenizer, tokenizer_path
+from tests.llm import test_pii
 from tests.support import assert_same_rows, run_sql
 
 STATED = {
@@ -50,9 +52,14 @@ def test_held_out_prose_is_likelier_than_held_out_junk(spark, folder):
     assert junk < prose < 0
 
 
-def test_only_documents_with_digits_or_addresses_have_personal_data(spark, folder, texts):
-    found = [row for row in queries.personal_data(spark, folder).collect() if row.spans]
+def test_certain_spans_match_brute_force_and_others_hold_digits_or_addresses(spark, folder, texts):
+    rows = queries.personal_data(spark, folder).collect()
 
+    for row in rows:
+        spans = test_pii.brute_force(texts[row.doc_id])
+        digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
+        assert row[1:6] == (*(sum(span[0] == kind for span in spans) for kind in test_pii.PLAIN_FORMS), digest)
+    found = [row for row in rows if row.spans]
     assert {row.doc_id for row in found if row.n_email} == {doc_id for doc_id, text in texts.items() if "@" in text}
     for row in found:
         for kind, start, end in (span.split(":") for span in row.spans.split(",")):
@@ -79,8 +86,10 @@ def test_packed_pieces_have_the_tokenizers_ids_and_waste_almost_nothing(spark, f
     assert len({row.sequence_id for row in pieces}) <= total // 2048 + 2
 
 
-def test_every_source_comes_near_its_target(spark, folder):
-    sources = queries.source_mixing(spark, folder).groupBy("source_size", "target").sum("taken").collect()
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_every_source_comes_near_its_target(spark, data_root, scale):
+    plan = queries.source_mixing(spark, f"{data_root}/{scale}")
 
+    sources = plan.groupBy("source_size", "target").sum("taken").collect()
     assert [taken for _, _, taken in sources] == pytest.approx([source.target for source in sources], rel=0.1)
     assert sum(source.target for source in sources) == pytest.approx(sum(source.source_size for source in sources))
