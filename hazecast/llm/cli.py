@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.llm.byte_repeats import remove_repeated_bytes
 from hazecast.llm.chat import Budget, format_conversations
 from hazecast.llm.exact_dedup import DedupStream, drop_copies
 from hazecast.llm.frames import write_parquet
@@ -21,6 +22,8 @@ from hazecast.llm.queries import SEQUENCE_TOKENS, TRAINING_MIX
 from hazecast.llm.substrings import remove_repeated_passages
 from hazecast.llm.token_counts import count_tokens
 from hazecast.llm.tokenization import load_tokenizer
+from hazecast.llm.trie import build_trie
+from hazecast.llm.whitening import fit_whitening, whiten
 from hazecast.session import build_session, spread
 from hazecast.sources import folders
 
@@ -56,6 +59,11 @@ def _cut_repeats(spark: SparkSession, table: str, min_words: int) -> DataFrame:
     return remove_repeated_passages(_read(spark, table), min_words)
 
 
+def _cut_bytes(spark: SparkSession, table: str, min_bytes: int) -> DataFrame:
+    """Write each text without the long byte strings that occur twice anywhere."""
+    return remove_repeated_bytes(_read(spark, table), min_bytes).drop("kept")
+
+
 def _redact(spark: SparkSession, table: str, examples: str | None) -> DataFrame:
     """Write each text with placeholders for its personal data."""
     docs = _read(spark, table)
@@ -88,6 +96,17 @@ def _chat(spark: SparkSession, table: str, tokenizer: str, max_tokens: int) -> D
     return format_conversations(_read(spark, table), load_tokenizer(tokenizer), Budget(max_tokens))
 
 
+def _trie(spark: SparkSession, table: str) -> DataFrame:
+    """Write the nodes of the prefix trie of a table of conversation turns."""
+    return build_trie(_read(spark, table)).nodes
+
+
+def _whiten(spark: SparkSession, table: str, column: str, components: int | None) -> DataFrame:
+    """Write a table of embeddings with their whitened vectors."""
+    rows = _read(spark, table)
+    return whiten(rows, fit_whitening(rows, column, components), column)
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError("expected 1 or more")
@@ -107,12 +126,15 @@ _COMMANDS = {
     "track-copies": _track_copies,
     "near-dedup": _near_dedup,
     "cut-repeats": _cut_repeats,
+    "cut-bytes": _cut_bytes,
     "redact": _redact,
     "score": _score,
     "count": _count,
     "mix": _mix,
     "pack": _pack,
     "chat": _chat,
+    "trie": _trie,
+    "whiten": _whiten,
 }
 # A command has the options that its function names as parameters.
 _OPTIONS = {
@@ -120,6 +142,9 @@ _OPTIONS = {
     "shingle_words": {"type": _positive, "default": Similarity().shingle_words, "help": "words per shingle"},
     "percent": {"type": _positive, "default": Similarity().percent, "help": "least similarity of linked texts"},
     "min_words": {"type": _positive, "default": 13, "help": "length of the shortest passage that is removed"},
+    "min_bytes": {"type": _positive, "default": 400, "help": "length of the shortest byte string that is removed"},
+    "column": {"default": "embedding", "help": "the column of vectors"},
+    "components": {"type": _positive, "help": "how many of the strongest directions to keep; all by default"},
     "examples": {"help": "a Parquet table of text and true spans to learn from; made-up ones by default"},
     "vocabulary": {"required": True, "help": "a SentencePiece model file"},
     "tokenizer": {"required": True, "help": "a JSON file of the tokenizers library"},

@@ -92,6 +92,7 @@ def score_documents(
 
     A null text is empty and so has one token. Where ``held_out`` is null, the row trains. Repeated rows each count,
     other columns are ignored, and an empty table gives no rows. Without training rows the vocabulary alone scores.
+    A very long text or word is scored whole, and in log space nothing underflows.
     """
     if not 0 <= corpus_weight < 1:
         raise ValueError("corpus_weight must be at least 0 and below 1.")

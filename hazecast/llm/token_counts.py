@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     such as those that packing takes.
 
     A null or empty text has no bytes and no tokens. A null ``doc_id`` is handed on, repeated rows are each counted,
-    other columns are ignored, and an empty table gives no rows.
+    other columns are ignored, and an empty table gives no rows. A very long text is counted whole, without truncation.
     """
     counter = PerWorker(docs.sparkSession, PieceCounter(tokenizer))
     rows = ids_and_texts(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))

@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.lattice import Lattice, PieceTrie, lattices
 from hazecast.llm.likelihood import END, load_vocabulary, score_documents
-from hazecast.llm.queries import SCORING_VOCABULARY
+from hazecast.llm.queries import SCORING_VOCABULARY, lattice_likelihood
 from hazecast.llm.tokenization import tokenizer_path
 from tests.llm.corpus import documents, ids_and_texts, lower_ascii, numbered, prose, unordered, with_odd_rows, words_of
 
@@ -92,6 +93,28 @@ def test_both_scores_match_brute_force_on_whole_texts(spark, in_many_parts, voca
     ]
 
 
+def test_the_report_holds_out_by_checksum_and_blends_in_the_expected_piece_counts(spark, vocabulary, tmp_path):
+    chance, words = random.Random(0), ["the", "Then", "of", "often", "né", "a", "train", "rain", "42"]
+    rows = numbered([" ".join(chance.choices(words, k=chance.randrange(12))) for _ in range(40)])
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    prior, uses = dict(zip(vocabulary.spellings, vocabulary.probabilities)), Counter()
+    tokens = {i: [f" {word}" for word in words_of(lower_ascii(text))] + [END] for i, text in ids_and_texts(rows)}
+    held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 7 == 2}
+    for token, count in Counter(token.encode() for i in tokens.keys() - held_out for token in tokens[i]).items():
+        ways = segmentations(token, [piece for piece in prior if piece in token])
+        chances = [math.prod(map(prior.get, way)) for way in ways]
+        for way, own in zip(ways, chances):
+            uses.update({piece: way.count(piece) * count * own / sum(chances) for piece in way})
+    total = uses.total()
+    scores = {piece: math.log((prior[piece] + uses[piece] / total) / 2) for piece in prior}
+
+    found = lattice_likelihood(spark, str(tmp_path)).collect()
+
+    assert {row.doc_id for row in found if row.held_out} == held_out != set()
+    expected = {doc_id: forward("".join(own).encode(), scores) for doc_id, own in tokens.items()}
+    assert {row.doc_id: row.score for row in found} == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_corpus_makes_held_out_documents_more_likely(spark, vocabulary):
     docs = documents(spark, numbered([prose(random.Random(seed), 100) for seed in range(30)]))
 
