@@ -3,7 +3,8 @@
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last return
 documents with the columns that they were given. Odd rows are treated as each stage's operator describes: the first
 stage drops null, empty and short texts, the second leaves one of repeated rows, null ids come last, null is a source of
-its own, and an empty table passes through every stage.
+its own, and an empty table passes through every stage. A very long text stays whole until the last stage, which cuts it
+into pieces of a sequence's length.
 """
 
 from functools import partial
