@@ -1,7 +1,10 @@
 """DataFrame steps that several corpus operators share."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial, wraps
 from itertools import batched, count
 
 import pyarrow as pa
@@ -36,6 +39,8 @@ _PARQUET_OPTIONS = {
     "parquet.enable.dictionary": "false",
 }
 _ROWS_PER_BATCH = 256
+# While an operator works toward a stored result: the temporary folder that takes its steps.
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -70,10 +75,14 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         _remove_scratch(spark, folder)
 
 
+def _new_folder(spark: SparkSession) -> str:
+    return f"{_steps_folder.get()}/{uuid.uuid4().hex}" if _steps_folder.get() else scratch_folder(spark)
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new Parquet folder in the shared space, where they outlive any executor."""
     spark = rows.sparkSession
-    folder = folder or scratch_folder(spark)
+    folder = folder or _new_folder(spark)
     write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -86,12 +95,32 @@ def temporary_store(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: stored(rows, f"{folder}/step-{next(steps)}")
 
 
+def _stored_alone(spark: SparkSession, steps: Callable[[], DataFrame], folder: str) -> DataFrame:
+    with temporary_folder(spark) as scratch:
+        outer = _steps_folder.set(scratch)
+        try:
+            return stored(steps(), folder)
+        finally:
+            _steps_folder.reset(outer)
+
+
+def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For an operator on documents with a narrow result: store that, and remove all that was ``stored`` on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        spark = docs.sparkSession
+        return _stored_alone(spark, partial(operator, docs, *arguments, **options), _new_folder(spark))
+
+    return run
+
+
 def stored_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """Apply each step to the stored result of the one before. A result is removed once the next one is stored."""
+    """Apply each step to the stored result of the one before. Only the last result stays on disk."""
     spark, previous = rows.sparkSession, None
     for step in steps:
         folder = scratch_folder(spark)
-        rows = stored(step(rows), folder)
+        rows = _stored_alone(spark, partial(step, rows), folder)
         if previous:
             _remove_scratch(spark, previous)
         previous = folder

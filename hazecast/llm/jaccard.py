@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.blocks import Arrays, Blocks, replies_in_order, summing
 from hazecast.llm.components import connected_components
-from hazecast.llm.frames import broadcast_if_small, ids_and_texts, kept_rows, stored, temporary_folder, text_hash
+from hazecast.llm.frames import (
+    broadcast_if_small,
+    frees_its_steps,
+    ids_and_texts,
+    kept_rows,
+    stored,
+    temporary_folder,
+    text_hash,
+)
 from hazecast.llm.signatures import (
     SKETCH_WORDS,
     UNIQUE,
@@ -226,6 +234,7 @@ def _signed_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     return rows, nodes, rows.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
 
 
+@frees_its_steps
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The join itself: ``doc_id``, a smaller or equal ``other_id``, and their ``jaccard`` index.
 
@@ -246,6 +255,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     return copies.union(links.select(*ids, "jaccard"))
 
 
+@frees_its_steps
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row, with the group of documents that it is linked to, directly or through others.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.blocks import Arrays
-from hazecast.llm.frames import PerWorker, ids_and_texts
+from hazecast.llm.frames import PerWorker, frees_its_steps, ids_and_texts
 from hazecast.llm.frequencies import TermFrequencies
 from hazecast.llm.lattice import PieceTrie, lattices
 from hazecast.llm.words import Words, split_words
@@ -76,6 +76,7 @@ def _training_totals(frequencies: TermFrequencies, trie: PerWorker, scores: np.n
     return int(totals[-2]), int(totals[-1]), totals[:pieces]
 
 
+@frees_its_steps
 def score_documents(
     docs: DataFrame, vocabulary: Vocabulary, held_out: Column | None = None, corpus_weight: float = 0.5
 ) -> DataFrame:

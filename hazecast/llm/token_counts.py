@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hazecast.llm.frames import PerWorker, ids_and_texts
+from hazecast.llm.frames import PerWorker, frees_its_steps, ids_and_texts
 from hazecast.llm.frequencies import TermFrequencies
 from hazecast.llm.tokenization import Memo, is_plain_byte_level, spaced_words
 from hazecast.llm.words import Words, numbered, split_words
@@ -59,6 +59,7 @@ class PieceCounter:
         return np.fromiter((1 if one == _SPECIAL else len(self._model.tokenize(one)) for one in spelled), np.int64)
 
 
+@frees_its_steps
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hazecast.llm.blocks import Blocks, Questions, summing
-from hazecast.llm.frames import ids_and_texts, stored, temporary_folder
+from hazecast.llm.frames import frees_its_steps, ids_and_texts, stored, temporary_folder
 from hazecast.llm.words import ROW_BYTES, chunks, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, words_of
 
@@ -72,3 +72,19 @@ def test_storing_leaves_the_session_as_it_was_and_a_temporary_folder_goes(spark)
 
     assert spark.conf.getAll == before
     assert folder.startswith(spark.sparkContext.getCheckpointDir()) and not Path(urlparse(folder).path).exists()
+
+
+def test_an_operator_leaves_its_input_and_its_result_but_none_of_its_steps(spark):
+    steps = []
+
+    @frees_its_steps
+    def doubled(docs, times: int):
+        steps.append(stored(docs.selectExpr("2 * id AS id")))
+        return doubled(steps[-1], times - 1) if times > 1 else steps[-1]
+
+    given = stored(spark.range(3))
+    result = doubled(given, times=2)
+
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8]
+    on_disk = [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (given, *steps, result)]
+    assert on_disk == [True, False, False, True]
