@@ -76,7 +76,8 @@ def test_data_expires_exactly_one_period_after_the_clock_of_the_run_that_replace
         assert [file.stat().st_size for file in Path(row["location"]).glob("*.parquet")] == [row["bytes"]]
         assert row["location"] in ingested.superseded_folders()
     flagged = run_history(ingested, CLOCKS[1] + WEEK).where("is_expired")
-    assert tuples(flagged, "run_at", "expired_bytes") == sorted((CLOCKS[1], row["bytes"]) for row in expired)
+    sizes = [sum(row["bytes"] for row in expired if row["table"] == name) for name in days]
+    assert tuples(flagged, "run_at", "expired_bytes") == [(CLOCKS[1], size) for size in sorted(sizes)]
 
 
 def test_a_new_process_lists_what_has_expired_and_only_the_writer_frees_it(ingested):
