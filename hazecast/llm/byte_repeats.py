@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from hazecast.llm.frames import Store, broadcast_if_small, ids_and_texts, stored, temporary_store
 from hazecast.llm.minimizers import Minimizers, Stretches
 from hazecast.llm.suffix_array import SuffixArray
-from hazecast.llm.words import chunks, lists, offsets_of, run_starts
+from hazecast.llm.words import chunks, lists, offsets_of
 
 # From one q-gram length to the next, what a window has beyond its q-gram shrinks by this factor.
 _NARROWING = 20
