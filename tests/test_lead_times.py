@@ -12,7 +12,7 @@ from hazecast.plans import features_sql
 from hazecast.sources.inputs import read_table
 from hazecast.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, at, frame, run_sql, tuples
+from tests.support import assert_same_rows, at, frame, run_sql
 
 SERIES = "city string, ts timestamp, aqi int"
 
