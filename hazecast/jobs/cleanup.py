@@ -57,7 +57,8 @@ def expired_data(
     """List what any run replaced in some tables, or in all, at least ``retention`` before ``now``. Nothing is deleted.
 
     One row per folder that is still there: its ``table``, ``location``, ``replaced_at``, ``files`` and ``bytes``. No
-    table reads such a folder or ever will again, so it may be removed at any time.
+    table reads such a folder or ever will again, so it may be removed at any time. What a stopped job had written but
+    not yet published counts as replaced by the table's next write.
     """
     listed = [
         replaced_data(table.spark, table.path).select(F.lit(table.layout.name).alias("table"), "*")

@@ -2,13 +2,17 @@
 
 Every write stores its time and the folders that it retired, so any later process can list what has expired. Only the
 process that wrote a folder ever deletes it; the rest is left to whoever looks after the storage.
+
+A job that stops between writing and publishing abandons its folders. They are named after the revision that they were
+meant to be, and count as replaced by the write that takes this revision instead, since from then on they can never be
+published. Until then they cannot be told from a write in progress, and are left alone.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import instant_micros
@@ -16,26 +20,38 @@ from hazecast.sources import folders
 
 REPLACED_DATA = "location string, replaced_at timestamp, files bigint, bytes bigint"
 
-# Per table, the folders that this process wrote: None while the table uses them, then the moment when it stopped.
+# Per table, the folders that this process wrote: None while the table may use them, then when they were replaced.
 _own_folders: dict[str, dict[str, int | None]] = defaultdict(dict)
 
 
+def _revision_of(folder: str) -> Column:
+    return F.substring_index(folder, "-", 1)
+
+
 def replaced_data(spark: SparkSession, table: str) -> DataFrame:
-    """The ``REPLACED_DATA`` of a stored table: one row per retired folder that still has files. None is opened."""
-    reader = spark.read.schema("written_at bigint, retired array<string>")
-    writes = reader.json(f"{table}/index", multiLine=True, pathGlobFilter="*.json")
-    retired = writes.select(F.explode("retired").alias("folder"), F.timestamp_micros("written_at").alias("replaced_at"))
+    """A stored table's ``REPLACED_DATA``: one row per retired or abandoned folder with files. None is opened."""
+    reader = spark.read.schema("written_at bigint, retired array<string>, write string")
+    indexes = reader.json(f"{table}/index", multiLine=True, pathGlobFilter="*.json")
+    writes = indexes.withColumn("replaced_at", F.timestamp_micros("written_at"))
     files = spark.read.load(f"{table}/data", "binaryFile", recursiveFileLookup=True)
     sizes = files.groupBy(F.regexp_extract("path", "(data/[^/]+/[^/]+)/[^/]+$", 1).alias("folder")).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
-    location = F.concat(F.lit(f"{table}/"), "folder").alias("location")
-    return retired.join(sizes, "folder").select(location, "replaced_at", "files", "bytes")
+    retired = writes.select(F.explode("retired").alias("folder"), "replaced_at").join(sizes, "folder")
+    attempts = sizes.join(writes, _revision_of("folder") == _revision_of("write"))
+    abandoned = attempts.where(~F.startswith("folder", "write"))
+    columns = [F.concat(F.lit(f"{table}/"), "folder").alias("location"), "replaced_at", "files", "bytes"]
+    return retired.select(columns).union(abandoned.select(columns))
+
+
+def note_written(table: str, written: Iterable[str]) -> None:
+    _own_folders[table] |= dict.fromkeys(written)
 
 
-def note_write(table: str, written: Iterable[str], retired: Iterable[str], written_at: int) -> None:
-    own = _own_folders[table]
-    own |= dict.fromkeys(own.keys() & retired, written_at) | dict.fromkeys(written)
+def note_published(table: str, write: str, retired: Iterable[str], written_at: int) -> None:
+    own, revision = _own_folders[table], write.partition("-")[0]
+    abandoned = {folder for folder in list(own) if folder.startswith(f"{revision}-") and not folder.startswith(write)}
+    own |= dict.fromkeys(own.keys() & retired | abandoned, written_at)
 
 
 def free_replaced(spark: SparkSession, table: str, deadline: datetime) -> tuple[int, int]:

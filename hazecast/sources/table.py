@@ -4,7 +4,7 @@ Parquet has no ``MERGE``, and overwriting a partition in place loses its rows if
 writes the partitions it touches to a new folder, then publishes a small index of the folders that now make up the
 table::
 
-    <table>/data/<write id>/part=2025-03-01/*.parquet
+    <table>/data/00000002-<random id>/part=2025-03-01/*.parquet
     <table>/index/00000002.json
 
 A stopped job leaves the table as it was, and a DataFrame that was read earlier stays valid: no write deletes anything.
@@ -39,7 +39,7 @@ class _Index(NamedTuple):
     """The table after ``revision`` writes: the folders of every partition, and the highest serial number so far.
 
     The last write was ``written_at`` that many microseconds after the epoch, and ``retired`` some folders. If it was
-    an upsert, it has ``counts``.
+    an upsert, it has ``counts``. Of all attempts at this revision, it is the one whose data lies under ``write``.
     """
 
     revision: int
@@ -48,6 +48,7 @@ class _Index(NamedTuple):
     written_at: int = 0
     retired: Sequence[str] = ()
     counts: dict[str, int] | None = None
+    write: str | None = None
 
 
 class Table:
@@ -235,9 +236,11 @@ class Table:
             return self._conform(self.spark.range(0)).limit(0)
         return self.spark.read.schema(self._schema).format(self.layout.format).load(paths)
 
-    def _write(self, rows: DataFrame, counted: Mapping[str, Column]) -> tuple[dict[str, str], dict[str, int]]:
+    def _write(
+        self, write: str, rows: DataFrame, counted: Mapping[str, Column]
+    ) -> tuple[dict[str, str], dict[str, int]]:
         """Each partition's new folder; and of what was written, the ``rows``, the ``highest`` id and the counts."""
-        write, flags = f"data/{uuid.uuid4().hex}", {f"_counts_{name}": flag for name, flag in counted.items()}
+        flags = {f"_counts_{name}": flag for name, flag in counted.items()}
         placed = self._conform(rows.withColumns(flags), *flags).withColumn(_PART, self.partition())
         # Rebalancing gathers small days into few files and spreads a large day over many tasks.
         clustered, measures = observed(
@@ -263,7 +266,9 @@ class Table:
         self, previous: _Index, kept: dict[str, list[str]], rows: DataFrame, counted: Mapping[str, Column] | None = None
     ) -> None:
         """Write ``rows``, then make them and the ``kept`` folders the table."""
-        written, counts = self._write(rows, counted or {})
+        write = f"data/{previous.revision + 1:08d}-{uuid.uuid4().hex}"
+        written, counts = self._write(write, rows, counted or {})
+        retention.note_written(self.path, written.values())
         rest, row_count, highest = previous._replace(partitions=kept), counts.pop("rows"), counts.pop("highest")
         if self.layout.serial and previous.highest_id is None and kept:
             highest = max(highest, self._highest_id_in(self._rows(rest, None)))
@@ -277,6 +282,7 @@ class Table:
             "written_at": instant_micros(self.clock or datetime.now(UTC)),
             "retired": sorted(set(chain(*previous.partitions.values())) - set(chain(*kept.values()))),
             "counts": counts or None,
+            "write": write,
         }
         folders.publish_text(self.spark, self._index_path(previous.revision + 1), json.dumps(index, indent=1))
-        retention.note_write(self.path, written.values(), index["retired"], index["written_at"])
+        retention.note_published(self.path, write, index["retired"], index["written_at"])
