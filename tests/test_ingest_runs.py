@@ -67,8 +67,9 @@ def test_data_expires_exactly_one_period_after_the_clock_of_the_run_that_replace
     expired = listed(CLOCKS[1] + WEEK)
 
     assert listed(CLOCKS[1] + WEEK - timedelta.resolution) == []
-    # The second attempt of that run also replaced the two days that its first had written to Bronze and Silver.
-    days = {"bronze_readings": (3, 3, 4), "gold_features": (3,), "silver_readings": (3, 3, 4)}
+    # The second attempt of that run also replaced the two days that its first had written to Bronze and Silver,
+    # and the two that it had written for Gold but not published.
+    days = {"bronze_readings": (3, 3, 4), "gold_features": (3, 3, 4), "silver_readings": (3, 3, 4)}
     assert sorted((row["table"], Path(row["location"]).name, row["replaced_at"]) for row in expired) == [
         (name, f"part=2025-03-0{day}", CLOCKS[1]) for name, own in days.items() for day in own
     ]
