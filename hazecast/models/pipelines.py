@@ -2,7 +2,7 @@
 
 It is fitted once per horizon, on rows with the eight model features both as columns and as the vector ``features``,
 and with that horizon's ``label``. Its model adds ``prediction``. Those are Spark ML's default names, so a stock
-regressor needs no settings. To be promoted, the model must be one that Spark ML can save.
+regressor needs no settings. To be promoted, the model must be one that Spark ML can save and load unchanged.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,8 @@ from hazecast.session import run_together
 
 # An estimator, or a function that makes one.
 OwnRecipe = Estimator | Callable[[], Estimator]
+# Predictions that differ by less than this share of their size differ only by the order of a sum.
+_ROUNDING = 1e-9
 
 
 def new_estimator(recipe: OwnRecipe) -> Estimator:
@@ -80,6 +82,16 @@ class Pipelines:
             rows = self.predict(rows.drop(name), horizon, name)
         return rows
 
+    def disagreements(self, other: "Pipelines", rows: DataFrame) -> int:
+        """How many of the predictions for ``rows`` are not those of ``other``."""
+        agrees = F.abs(F.col("own") - F.col("other")) <= _ROUNDING * (1 + F.abs("own"))
+
+        def count(horizon: int) -> int:
+            both = other.predict(self.predict(rows.select(*MODEL_FEATURES), horizon, "own"), horizon, "other")
+            return both.select(F.count_if(~agrees.eqNullSafe(True))).first()[0]
+
+        return sum(run_together(rows.sparkSession, *[partial(count, horizon) for horizon in HORIZONS]))
+
 
 class Ridge(Estimator):
     """The ridge candidate as the last stage of a pipeline, for use on other ``features``.

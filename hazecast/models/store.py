@@ -66,15 +66,24 @@ class ModelStore:
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
 
-    def save(self, version: str, model: Model | Pipelines, cities: DataFrame, zone: str | None = None) -> None:
-        """Store a model of any kind. Its row is written after its encoder and files, so a listed model is complete."""
-        self.save_encoder(version, cities)
+    def save(
+        self,
+        version: str,
+        model: Model | Pipelines,
+        cities: DataFrame,
+        zone: str | None = None,
+        scored_on: DataFrame | None = None,
+    ) -> None:
+        """Store a model of any kind. Its row is written after its encoder and files, so a listed model is complete.
+
+        A caller's stage may lose what it has learnt when it is saved. So such a model is listed only if, loaded again,
+        it predicts the same for all the rows that it was ``scored_on``.
+        """
         if isinstance(model, Pipelines):
-            folder = f"{_PIPELINE_FOLDER}/{uuid.uuid4().hex}"
-            model.save(self._warehouse.spark, f"{self._warehouse.root}/{folder}")
-            row = (version, [], [], [], folder, zone)
+            row = (version, [], [], [], self._save_pipelines(model, scored_on), zone)
         else:
             row = (version, model.intercepts, model.weights, model.nodes, None, zone)
+        self.save_encoder(version, cities)
         stored = small_frame(self._warehouse.spark, [row], MODELS.schema)
         self._warehouse.table(MODELS).replace_partitions([version], stored)
 
@@ -128,7 +137,7 @@ class ModelStore:
         return (
             entry.agg(*[F.max(name).alias(name) for name in entry.columns])
             .withColumn("known_cities", cities.agg(F.count("*")).scalar())
-            .withColumn("model_loaded", stored.exists() & (F.col("known_cities") > 0))
+            .withColumn("model_loaded", stored.exists() & (F.col("known_cities") > 0) & self._pipelines_load(stored))
         )
 
     def gate(self, runs: DataFrame) -> Gate:
@@ -152,6 +161,24 @@ class ModelStore:
         )
         self._warehouse.table(REGISTRY).append_new(entries)
 
+    def _save_pipelines(self, model: Pipelines, scored_on: DataFrame | None) -> str:
+        folder = f"{_PIPELINE_FOLDER}/{uuid.uuid4().hex}"
+        spark, path = self._warehouse.spark, f"{self._warehouse.root}/{folder}"
+        model.save(spark, path)
+        if scored_on is not None and (changed := model.disagreements(Pipelines.load(spark, path), scored_on)):
+            raise ValueError(f"Saving changed {changed} predictions. A stage must save all that it learns.")
+        return folder
+
+    def _pipelines_load(self, stored: DataFrame) -> bool:
+        """Loading runs the caller's own code, which may be missing here or fail in any way."""
+        for [folder] in stored.select("pipelines").dropna().collect():
+            try:
+                Pipelines.load(self._warehouse.spark, self._warehouse.locate(folder))
+            except Exception:
+                log.exception("The model in %s cannot be loaded.", folder)
+                return False
+        return True
+
     def _champion_entry(self) -> DataFrame:
         entries = self._warehouse.read(REGISTRY).select("version", "model_type", "trained_at")
         return entries.orderBy(F.desc("trained_at"), F.desc("version"), F.desc("model_type")).limit(1)

@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.param import Param, Params
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import functions as F
 
 from hazecast import schema
@@ -40,6 +42,31 @@ class Unsaveable(Estimator, Transformer):
         return dataset.withColumn("prediction", F.lit(1.0))
 
 
+class Pessimist(Estimator, Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Predicts twice the worst label. It keeps that in a parameter, which Spark ML saves."""
+
+    level = Param(Params._dummy(), "level", "what it predicts")
+
+    def _fit(self, dataset):
+        return Pessimist()._set(level=2 * dataset.select(F.max("label")).first()[0])
+
+    def _transform(self, dataset):
+        return dataset.withColumn("prediction", F.lit(self.getOrDefault("level")))
+
+
+class Forgetful(Estimator, Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Predicts the mean label. It keeps that in a plain attribute, which Spark ML drops without a word."""
+
+    level = 0.0
+
+    def _fit(self, dataset):
+        self.level = dataset.select(F.avg("label")).first()[0]
+        return self
+
+    def _transform(self, dataset):
+        return dataset.withColumn("prediction", F.lit(self.level))
+
+
 @pytest.fixture(scope="module")
 def gold(spark, awkward):
     return read_table(spark, awkward, GOLD)
@@ -112,6 +139,31 @@ def test_an_unusable_candidate_fails_the_run_before_anything_is_written(warehous
     assert not Path(warehouse.root).exists()
 
 
+@pytest.fixture(scope="module")
+def pessimistic(spark, gold) -> Warehouse:
+    """A warehouse whose champion is a stage written in Python."""
+    warehouse = Warehouse.scratch(spark)
+    train(warehouse, recipes={"pessimist": Pessimist}, gold=gold)
+    return warehouse
+
+
+def test_a_winner_that_saving_changes_does_not_replace_the_champion(pessimistic, gold):
+    tables = [pessimistic.table(layout) for layout in (schema.REGISTRY, schema.MODELS, schema.ENCODERS)]
+    revisions = [table.revision() for table in tables]
+
+    with pytest.raises(ValueError, match=f"Saving changed {3 * Examples(gold).holdout.n_test} predictions"):
+        train(pessimistic, recipes={"forgetful": Forgetful}, gold=gold)
+
+    assert [table.revision() for table in tables] == revisions
+    assert tuples(ModelStore(pessimistic).health(), "model_type", "model_loaded") == [("pessimist", True)]
+
+
+def test_a_champion_whose_code_is_missing_is_reported_as_not_loaded(pessimistic, monkeypatch):
+    monkeypatch.delattr(f"{__name__}.Pessimist")
+
+    assert tuples(ModelStore(pessimistic).health(), "model_type", "model_loaded") == [("pessimist", False)]
+
+
 def test_any_model_is_explained_from_its_predictions(spark):
     values = dict.fromkeys([*MODEL_FEATURES, *LABELS], 1.0) | {"hour": 5.0, "month": 4.0, "aqi_lag_1h": 11.0}
     rows = frame(spark, schema.fields(tuple(values), "double"), [values])
