@@ -20,6 +20,7 @@ from hazecast.llm.frames import (
     kept_rows,
     stored,
     temporary_folder,
+    temporary_steps,
     text_hash,
     text_or_empty,
     write_parquet,
@@ -64,43 +65,41 @@ class DedupStream:
         # A stream takes a single file only through a pattern, which matches a folder just as well.
         pattern = re.sub(r"([^/]+)$", r"{\1}", self._landing)
         reader = self._spark.readStream.schema(_DOCUMENTS).option("maxBytesPerTrigger", bytes_per_batch)
-        # A batch's time is fixed and logged before it runs, so the first holder stays the same, also in a replay.
-        holder = F.struct(F.current_timestamp().alias("arrived"), "doc_id", _locator().alias("locator"))
-        # Files are keys as well: the updates of a batch then also say which files it consists of.
-        keys = F.posexplode(F.array(self._digest(normalised_text()), F.col("_metadata.file_path")))
-        keyed = reader.parquet(pattern).select(holder.alias("holder"), keys.alias("is_file", "key"))
-        state = keyed.groupBy("is_file", "key").agg(F.min("holder").alias("holder"))
-        writer = state.writeStream.outputMode("update").foreachBatch(self._decide)
+        writer = self._updates(reader.parquet(pattern)).writeStream.outputMode("update").foreachBatch(self._decide)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         with session_settings(self._spark, _STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self._folder}/state").start()
 
-    def _read(self, files: DataFrame) -> DataFrame:
-        """The rows of the files named in the only column. Their names are collected, as for any scan."""
-        decoded = F.url_decode(F.replace(files[0], F.lit("+"), F.lit("%2B")))
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row[0]) for row in files.select(decoded).distinct().collect()]
-        rows = self._spark.read.schema(_DOCUMENTS).parquet(*paths)
-        return rows.select("doc_id", text_hash(), _locator().alias("locator"), normalised_text().alias("content"))
+    def _updates(self, docs: DataFrame) -> DataFrame:
+        """Every arriving row as a ``holder`` of its ``digest``, and per such digest the holder that ``is_first``."""
+        # A batch's time is fixed and logged before it runs, so the first holder stays the same, also in a replay.
+        holder = F.struct(F.current_timestamp().alias("arrived"), "doc_id", _locator().alias("locator"), text_hash())
+        # Both halves of the result read this one shuffle of narrow rows, so each text is read and hashed only once.
+        rows = docs.select(self._digest(normalised_text()), holder).toDF("digest", "holder").repartition("holder")
+        firsts = rows.groupBy("digest").agg(F.min("holder").alias("holder"))
+        return firsts.withColumn("is_first", F.lit(True)).union(rows.withColumn("is_first", F.lit(False)))
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
-        """The normalised ``content`` at each ``locator``."""
+        """The normalised ``content`` at each ``locator``. The names of their files are collected, as for any scan."""
         wanted = stored(locators.distinct())
-        rows = self._read(wanted.select("locator.file"))
-        return stored(rows.join(broadcast_if_small(wanted), "locator", "left_semi").select("locator", "content"))
+        files = wanted.select(F.url_decode(F.replace("locator.file", F.lit("+"), F.lit("%2B")))).distinct()
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for [file] in files.collect()]
+        rows = self._spark.read.schema(_DOCUMENTS).parquet(*paths).withColumn("locator", _locator())
+        found = rows.join(broadcast_if_small(wanted), "locator", "left_semi")
+        return stored(found.select("locator", normalised_text().alias("content")))
 
     def _decide(self, updates: DataFrame, batch: int) -> None:
-        folder = scratch_folder(self._spark)
-        write_parquet(updates.select("is_file", "key", F.col("holder.locator").alias("first")), folder)
-        updates = self._spark.read.parquet(folder)
-        commit = f"{self._folder}/commits/{batch:012d}"
-        if folders.exists(self._spark, commit) or updates.isEmpty():
-            return
-        arrived = self._read(updates.where("is_file = 1").select("key"))
-        arrived = arrived.withColumn("digest", self._digest(F.col("content"))).drop("content")
-        holders = updates.where("is_file = 0").select(F.col("key").alias("digest"), "first")
-        name = f"decisions/{batch:012d}-{uuid.uuid4().hex}"
-        write_parquet(self._verified(stored(arrived.join(holders, "digest"))), f"{self._folder}/{name}")
-        folders.publish_text(self._spark, commit, name)
+        """Store a batch's decisions, and commit them by naming the attempt. The texts fetched on the way are freed."""
+        commit, attempt = f"{self._folder}/commits/{batch:012d}", f"{batch:012d}-{uuid.uuid4().hex}"
+        with temporary_steps(self._spark):
+            updates = stored(updates.select("is_first", "digest", "holder.*"))
+            if folders.exists(self._spark, commit) or updates.isEmpty():
+                return
+            arrived = updates.where("NOT is_first").select("doc_id", "text_hash", "digest", "locator")
+            firsts = updates.where("is_first").select("digest", F.col("locator").alias("first"))
+            decided = self._verified(stored(arrived.join(firsts, "digest")))
+            write_parquet(decided, f"{self._folder}/decisions/attempt={attempt}")
+        folders.publish_text(self._spark, commit, attempt)
 
     def _verified(self, arrivals: DataFrame) -> DataFrame:
         """Compare every hit with the ``first`` holder of its digest, and give those that differ their true first."""
@@ -128,11 +127,12 @@ class DedupStream:
 
     def decisions(self) -> DataFrame:
         """Every row decided so far with its ``locator`` and ``first``, the locator of the first row of equal text."""
-        commits = [name for name in folders.names_in(self._spark, f"{self._folder}/commits") if name.isdigit()]
-        names = [folders.read_text(self._spark, f"{self._folder}/commits/{commit}") for commit in commits]
-        if not names:
+        if not folders.exists(self._spark, f"{self._folder}/commits"):
             return small_frame(self._spark, [], _DECISIONS)
-        return self._spark.read.schema(_DECISIONS).parquet(*[f"{self._folder}/{name}" for name in names])
+        # Commits are listed first, so that each one's rows are complete also while the stream runs.
+        committed = self._spark.read.text(f"{self._folder}/commits", pathGlobFilter="*[0-9]").toDF("attempt")
+        rows = self._spark.read.schema(f"{_DECISIONS}, attempt string").parquet(f"{self._folder}/decisions")
+        return rows.join(broadcast_if_small(committed), "attempt", "left_semi").drop("attempt")
 
     def groups(self) -> DataFrame:
         """The rows decided so far as ``find_copies`` returns them, in whatever order and batches they arrived."""

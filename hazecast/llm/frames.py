@@ -95,15 +95,22 @@ def temporary_store(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: stored(rows, f"{folder}/step-{next(steps)}")
 
 
-def _stored_alone(spark: SparkSession, steps: Callable[[], DataFrame], folder: str) -> DataFrame:
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Whatever the block has ``stored`` without naming a folder is removed at its end."""
     with temporary_folder(spark) as scratch:
         outer = _steps_folder.set(scratch)
         try:
-            return stored(steps(), folder)
+            yield
         finally:
             _steps_folder.reset(outer)
 
 
+def _stored_alone(spark: SparkSession, steps: Callable[[], DataFrame], folder: str) -> DataFrame:
+    with temporary_steps(spark):
+        return stored(steps(), folder)
+
+
 def frees_its_steps(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """For an operator on documents with a narrow result: store that, and remove all that was ``stored`` on the way."""
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.llm.exact_dedup import DedupStream, drop_copies, find_copies
+from hazecast.session import shared_folder
 from hazecast.sources import folders
 from tests.llm.corpus import documents, ids_and_texts, null_last, numbered, prose, unordered, with_odd_rows
 
@@ -67,6 +68,31 @@ def test_a_batch_that_was_stopped_is_decided_once(spark, tmp_path):
     assert unordered(stream.groups().drop("text_hash")) == brute_force(rows)
 
 
+def test_each_text_is_hashed_once(spark, tmp_path):
+    rows, hashed = numbered(["a", "b", "a", "c", "b"]), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counting_digest(text):
+        hashed.add(1)
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    stream = DedupStream(spark, land(spark, rows, tmp_path / "landing"), str(tmp_path / "dedup"), counting_digest)
+    stream.start().awaitTermination()
+
+    assert unordered(stream.groups().drop("text_hash")) == brute_force(rows)
+    assert hashed.value == len(rows)
+
+
+def test_a_batch_leaves_nothing_in_the_shared_space(spark, tmp_path):
+    stream = DedupStream(spark, land(spark, numbered(["a", "b", "a"]), tmp_path / "landing"), str(tmp_path / "dedup"))
+    before = folders.names_in(spark, shared_folder(spark))
+
+    stream.start().awaitTermination()
+
+    assert set(folders.names_in(spark, shared_folder(spark))) <= set(before)
+    assert stream.decisions().count() == 3
+
+
 def test_one_whole_row_of_each_text_stays(spark):
     rows = with_odd_rows(["a", "b", "c", "d", "a"])
     docs = documents(spark, rows)
