@@ -5,7 +5,8 @@ process that wrote a folder ever deletes it; the rest is left to whoever looks a
 
 A job that stops between writing and publishing abandons its folders. They are named after the revision that they were
 meant to be, and count as replaced by the write that takes this revision instead, since from then on they can never be
-published. Until then they cannot be told from a write in progress, and are left alone.
+published. Until then they cannot be told from a write in progress, and are left alone. The same goes for the
+uncommitted files of a job that was killed in the middle of a write.
 """
 
 from collections import defaultdict
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import instant_micros
+from hazecast.session import small_frame
 from hazecast.sources import folders
 
 REPLACED_DATA = "location string, replaced_at timestamp, files bigint, bytes bigint"
@@ -28,6 +30,16 @@ def _revision_of(folder: str) -> Column:
     return F.substring_index(folder, "-", 1)
 
 
+def _uncommitted(spark: SparkSession, table: str) -> DataFrame:
+    """The sizes of the folders in which killed or running writes gather their files. Spark's readers skip those."""
+    file_system, pattern = folders.locate(spark, f"{table}/data/*/_temporary")
+    sizes = []
+    for location in (entry.getPath() for entry in file_system.globStatus(pattern) or ()):
+        content = file_system.getContentSummary(location)
+        sizes.append((f"data/{location.getParent().getName()}/_temporary", content.getFileCount(), content.getLength()))
+    return small_frame(spark, sizes, "folder string, files bigint, bytes bigint").where("files > 0")
+
+
 def replaced_data(spark: SparkSession, table: str) -> DataFrame:
     """A stored table's ``REPLACED_DATA``: one row per retired or abandoned folder with files. None is opened."""
     reader = spark.read.schema("written_at bigint, retired array<string>, write string")
@@ -38,7 +50,7 @@ def replaced_data(spark: SparkSession, table: str) -> DataFrame:
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )
     retired = writes.select(F.explode("retired").alias("folder"), "replaced_at").join(sizes, "folder")
-    attempts = sizes.join(writes, _revision_of("folder") == _revision_of("write"))
+    attempts = sizes.union(_uncommitted(spark, table)).join(writes, _revision_of("folder") == _revision_of("write"))
     abandoned = attempts.where(~F.startswith("folder", "write"))
     columns = [F.concat(F.lit(f"{table}/"), "folder").alias("location"), "replaced_at", "files", "bytes"]
     return retired.select(columns).union(abandoned.select(columns))

@@ -66,6 +66,23 @@ def test_a_process_frees_its_own_abandoned_write_only_once_that_cannot_be_publis
     assert scores(warehouse) == {"red": 3}
 
 
+def test_the_files_of_a_killed_write_are_listed_once_another_takes_its_revision(warehouse):
+    upsert(warehouse, 0, "red", 1)
+    # Made up for the test: what a task has written by the time that its job is killed.
+    uncommitted = Path(warehouse.table(SCORES).path, "data", "00000002-killed", "_temporary")
+    attempt = uncommitted / "0" / "_temporary" / "attempt_0" / "part=blue"
+    attempt.mkdir(parents=True)
+    (attempt / "part-0.parquet").write_bytes(b"PAR1 and no more")
+
+    assert expired(warehouse, 99, NONE) == {}
+
+    upsert(warehouse, 2, "blue", 2)
+
+    assert expired(warehouse, 2, DAY) == {} and files_freed(warehouse, 3, DAY) == 0
+    assert expired(warehouse, 3, DAY) == {str(uncommitted): 16}
+    assert scores(warehouse) == {"red": 1, "blue": 2}
+
+
 def test_a_write_that_stopped_just_after_it_was_published_stays(warehouse):
     stopped_upsert(warehouse, 0, "red", 1, publish=folders.publish_text)
     upsert(warehouse, 1, "blue", 2)
