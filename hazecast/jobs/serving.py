@@ -25,7 +25,6 @@ from hazecast.operators.forecasts import (
     score_history,
     serving_inputs,
 )
-from hazecast.operators.keyed import only_cities
 from hazecast.operators.requests import HISTORY_ROWS, class_outcomes, servable_cities
 from hazecast.schema import (
     ALERT_OUTBOX,
@@ -38,15 +37,23 @@ from hazecast.schema import (
 )
 from hazecast.session import materialize, small_frame, spread
 from hazecast.sources.day_index import newest_rows
+from hazecast.sources.recent import RecentRows
 from hazecast.sources.warehouse import Warehouse
 
 
+def recent_gold(warehouse: Warehouse) -> RecentRows:
+    """As many Gold rows of each city as a request for its history gets. The forecast job keeps them up to date."""
+    return RecentRows(warehouse.gold, HISTORY_ROWS)
+
+
 def publish_forecasts(warehouse: Warehouse, cities: Sequence[str] | None = None) -> DataFrame:
     """Write the champion's forecast as one JSON record per city; returns the forecasts.
 
-    With ``cities``, only their Gold rows are read, and the records of all others stay as they are.
+    Of Gold, only the days written since the last such run are read. With ``cities``, only the newest day of each is,
+    and the records of all others stay as they are.
     """
-    forecasts = materialize(city_forecasts(only_cities(warehouse.read(GOLD), cities), ModelStore(warehouse).champion()))
+    gold = recent_gold(warehouse).refresh() if cities is None else newest_rows(warehouse.gold, cities, 1)
+    forecasts = materialize(city_forecasts(gold, ModelStore(warehouse).champion()))
     table = warehouse.table(FORECAST_RECORDS)
     (table.overwrite if cities is None else table.upsert)(forecast_records(forecasts))
     return forecasts
@@ -107,7 +114,7 @@ def score_in_zone(warehouse: Warehouse, zone: str, version: str = "local") -> Da
 
 def dispatch_alerts(warehouse: Warehouse, now: datetime, above: int = ALERT_ABOVE_AQI) -> DataFrame:
     """Add the alerts that are due to the outbox, each only once; returns the new ones."""
-    inputs = materialize(serving_inputs(warehouse.read(GOLD)))
+    inputs = materialize(serving_inputs(recent_gold(warehouse).read()))
     due = alerts(inputs, forecast_inputs(inputs, ModelStore(warehouse).champion()), now, above)
     outbox = warehouse.table(ALERT_OUTBOX)
     unsent = materialize(due.join(outbox.read(), "alert_id", "left_anti"))

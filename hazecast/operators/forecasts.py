@@ -48,6 +48,22 @@ def city_forecasts(gold: DataFrame, saved: SavedModel) -> DataFrame:
     return forecast_inputs(serving_inputs(gold), saved)
 
 
+def outlook_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each of the ``city_forecasts`` of one run beside that of an earlier one.
+
+    ``change`` says whether the alert level is "worse", "better" or the "same", or the city is "new".
+    """
+    outlook = ("as_of", "max_aqi", "alert_level")
+    previous = before.select("city", *[F.col(name).alias(f"previous_{name}") for name in outlook])
+    change = (
+        F.when(F.col("previous_as_of").isNull(), "new")
+        .when(F.col("alert_level").eqNullSafe(F.col("previous_alert_level")), "same")
+        .when(F.col("max_aqi") > F.col("previous_max_aqi"), "worse")
+        .otherwise("better")
+    )
+    return after.select("city", *outlook).join(previous, "city", "left").withColumn("change", change)
+
+
 def _forecast_date(horizon: int) -> Column:
     return F.date_add(date_at("as_of"), horizon)
 

@@ -4,11 +4,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.jobs.ingest import ingest
 from hazecast.jobs.serving import (
     bootstrap_forecasts,
     dispatch_alerts,
     publish_forecasts,
     publish_scored_history,
+    recent_gold,
     score_in_zone,
     serve_cities,
 )
@@ -27,8 +29,14 @@ def _champion(spark: SparkSession, folder: str) -> SavedModel:
     return ModelStore(Warehouse.scratch(spark, folder)).champion()
 
 
+def _recent_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold as far as it holds each city's newest rows: a small part of a warehouse's, all of a plain table."""
+    warehouse = Warehouse(spark, folder)
+    return recent_gold(warehouse).read() if warehouse.gold.exists() else read_table(spark, folder, GOLD)
+
+
 def _city_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasts.city_forecasts(read_table(spark, folder, GOLD), _champion(spark, folder))
+    return forecasts.city_forecasts(_recent_gold(spark, folder), _champion(spark, folder))
 
 
 def champion_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +46,7 @@ def champion_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's scoring input: its newest Gold row, with defaults for missing features."""
-    return forecasts.serving_inputs(read_table(spark, folder, GOLD))
+    return forecasts.serving_inputs(_recent_gold(spark, folder))
 
 
 def forecast_all_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +55,15 @@ def forecast_all_cities(spark: SparkSession, folder: str) -> DataFrame:
     return days.select("city", "horizon", "version", "as_of", "forecast_date", "aqi", "max_aqi", "alert_level")
 
 
+def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast, ingest the landed responses, and forecast again from the days written; how each outlook changed."""
+    warehouse = Warehouse.scratch(spark, folder)
+    warehouse.gold.overwrite(warehouse.gold.read())
+    before = publish_forecasts(warehouse)
+    ingest(warehouse, read_table(spark, folder, RESPONSES))
+    return forecasts.outlook_changes(before, publish_forecasts(warehouse))
+
+
 def score_gold_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the champion's raw predictions at every Gold row."""
     return publish_scored_history(Warehouse.scratch(spark, folder))
@@ -59,13 +76,13 @@ def feed_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every forecast request's answer, or the reason for refusing it."""
-    gold = read_table(spark, folder, GOLD)
+    gold = _recent_gold(spark, folder)
     return requests.forecast_answers(read_table(spark, folder, REQUESTS), gold, _champion(spark, folder))
 
 
 def answer_history_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every history request's 24 newest readings."""
-    return requests.history_answers(read_table(spark, folder, REQUESTS), read_table(spark, folder, GOLD))
+    return requests.history_answers(read_table(spark, folder, REQUESTS), _recent_gold(spark, folder))
 
 
 def forecast_request_replay(spark: SparkSession, folder: str) -> DataFrame:

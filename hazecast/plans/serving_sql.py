@@ -1,5 +1,6 @@
 """The results of the ``serving`` queries as DuckDB SQL."""
 
+from hazecast.plans.feed_sql import INGESTED_GOLD
 from hazecast.plans.shared_sql import (
     CHAMPION,
     CHAMPION_CODES,
@@ -12,6 +13,7 @@ from hazecast.plans.shared_sql import (
     LABELS,
     band,
     label,
+    merge_of,
     scored,
     wall_time,
 )
@@ -39,10 +41,26 @@ SELECT city, ts AS as_of, aqi AS current_aqi,
     (7 - list_count([{FEATURES}]))::INT AS defaults_used
 FROM ({_NEWEST_ROWS})"""
 
-CITY_FORECASTS = f"""
-SELECT city, version, ts AS as_of, {", ".join(f"{value} AS aqi_d{day}" for day, value in enumerate(_PUBLISHED, 1))},
-    {_WORST} AS max_aqi, {band(_WORST)} AS alert_level
-FROM ({scored(f"FROM ({_NEWEST_ROWS}) JOIN ({CHAMPION_CODES}) USING (city)")})"""
+
+def _forecasts_from(newest_rows: str) -> str:
+    days = ", ".join(f"{value} AS aqi_d{day}" for day, value in enumerate(_PUBLISHED, 1))
+    return f"""
+    SELECT city, version, ts AS as_of, {days}, {_WORST} AS max_aqi, {band(_WORST)} AS alert_level
+    FROM ({scored(f"FROM ({newest_rows}) JOIN ({CHAMPION_CODES}) USING (city)")})"""
+
+
+CITY_FORECASTS = _forecasts_from(_NEWEST_ROWS)
+
+_NEWEST_AFTER_INGEST = f"""
+SELECT * REPLACE (dense_rank() OVER (ORDER BY city) AS gold_id) FROM ({merge_of("FROM gold_features", INGESTED_GOLD)})
+QUALIFY ts = max(ts) OVER (PARTITION BY city)"""
+
+OUTLOOK_CHANGES = f"""
+SELECT city, later.as_of, later.max_aqi, later.alert_level, earlier.as_of AS previous_as_of,
+    earlier.max_aqi AS previous_max_aqi, earlier.alert_level AS previous_alert_level,
+    CASE WHEN earlier.as_of IS NULL THEN 'new' WHEN later.alert_level = earlier.alert_level THEN 'same'
+        WHEN later.max_aqi > earlier.max_aqi THEN 'worse' ELSE 'better' END AS change
+FROM ({_forecasts_from(_NEWEST_AFTER_INGEST)}) later LEFT JOIN ({CITY_FORECASTS}) earlier USING (city)"""
 
 FORECAST_DAYS = f"""
 SELECT city, horizon, version, as_of, {wall_time("as_of")}::DATE + horizon AS forecast_date, [{LABELS}][horizon] AS aqi,

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrameReader
 from hazecast import schema
 from hazecast.jobs.gold import build_gold
 from hazecast.jobs.ingest import ingest
+from hazecast.jobs.serving import dispatch_alerts, publish_forecasts
 from hazecast.operators.frozen import revised_run_places, with_run_place
 from hazecast.operators.history import History
 from hazecast.operators.keyed import newest_per_city, only_cities
-from hazecast.plans.serving import serve_named_city
+from hazecast.plans.serving import serve_named_city, serving_features
 from hazecast.session import materialize
 from hazecast.sources.day_index import SHARDS, DayIndex, newest_rows
+from hazecast.sources.recent import RecentRows
 from hazecast.sources.table import Table
 from hazecast.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, frame, records, response, tuples
@@ -172,3 +174,55 @@ def test_a_lookup_of_several_cities_equals_a_scan_and_reads_just_their_days(gold
     assert_same_rows(found, newest_per_city(only_cities(gold.read(), cities), 3))
     assert set(re.findall(r"part=([\d-]+)", " ".join(found.inputFiles()))) == holding
     assert (days == holding) == is_indexed
+
+
+def days_for_newest(gold: Table, limit: int) -> set[str]:
+    """Refresh the newest rows as a new process would, and hold them against a scan; returns the days opened."""
+    with days_read() as days:
+        rows = RecentRows(gold, limit).refresh()
+    assert_same_rows(rows, newest_per_city(gold.read(), limit).drop("position"))
+    return days
+
+
+def test_the_newest_rows_follow_new_late_and_revised_readings_from_their_days_alone(spark, gold):
+    assert len(days_for_newest(gold, 10)) == 30
+    assert days_for_newest(gold, 10) == set()
+
+    hours = [("busy", 24 * 31), ("busy", 24 * 30 - 2), ("busy", 24 * 7 + 1), ("sparse", 24 * 7), ("new", 24 * 7)]
+    for some in (hours[:2], hours[2:]):
+        gold.upsert(frame(spark, schema.GOLD, [{"city": city, "ts": at(hour), "aqi": -1} for city, hour in some]))
+
+    assert days_for_newest(gold, 10) == {day(7), day(29), day(31)}
+
+
+def test_older_rows_move_up_when_the_newest_are_deleted(spark, gold):
+    days_for_newest(gold, 3)
+
+    gold.delete(gold.read([day(10)]))
+    assert days_for_newest(gold, 3) == set()
+
+    # The late reading fills the city's three places again, but is not the one that belongs there.
+    gold.delete(gold.read([day(28)]).where("city = 'sparse'"))
+    gold.upsert(frame(spark, schema.GOLD, [{"city": "sparse", "ts": at(1), "aqi": 1}]))
+    assert day(16) in days_for_newest(gold, 3)
+
+    gold.delete(gold.read([day(3)]))
+    assert day(2) in days_for_newest(gold, 3)
+
+    gold.delete(gold.read())
+    assert days_for_newest(gold, 3) == set()
+
+
+def test_after_a_forecast_run_the_jobs_on_the_present_open_only_newer_writes(spark, warehouse, gold):
+    publish_forecasts(warehouse)
+    gold.upsert(frame(spark, schema.GOLD, [{"city": "busy", "ts": at(24 * 31), "aqi": 180}]))
+
+    with days_read() as days:
+        alerts = dispatch_alerts(warehouse, at(24 * 31 + 1))
+        inputs = serving_features(spark, warehouse.root)
+        publish_forecasts(warehouse, ["busy"])
+        publish_forecasts(warehouse)
+
+    assert days == {day(31)}
+    assert tuples(alerts, "city", "aqi") == [("busy", 180)]
+    assert tuples(inputs, "city", "current_aqi") == [("busy", 180), ("retired", 95), ("sparse", 24 * 28 + 5)]

@@ -82,6 +82,7 @@ STATED = {
     serving.champion_health: serving_sql.CHAMPION_HEALTH,
     serving.serving_features: serving_sql.SERVING_INPUTS,
     serving.forecast_all_cities: serving_sql.FORECAST_DAYS,
+    serving.forecast_revisions: serving_sql.OUTLOOK_CHANGES,
     serving.score_gold_history: serving_sql.SCORED_HISTORY,
     serving.answer_forecast_requests: serving_sql.FORECAST_ANSWERS,
     serving.answer_history_requests: serving_sql.HISTORY_ANSWERS,
