@@ -23,7 +23,7 @@ from hazecast.llm.substrings import remove_repeated_passages
 from hazecast.llm.token_counts import count_tokens
 from hazecast.llm.tokenization import load_tokenizer
 from hazecast.llm.trie import build_trie
-from hazecast.llm.whitening import fit_whitening, whiten
+from hazecast.llm.whitening import Whitening, fit_whitening, whiten
 from hazecast.session import build_session, spread
 from hazecast.sources import folders
 
@@ -101,10 +101,16 @@ def _trie(spark: SparkSession, table: str) -> DataFrame:
     return build_trie(_read(spark, table)).nodes
 
 
-def _whiten(spark: SparkSession, table: str, column: str, components: int | None) -> DataFrame:
+def _whiten(spark: SparkSession, table: str, column: str, components: int | None, fit: str | None) -> DataFrame:
     """Write a table of embeddings with their whitened vectors."""
     rows = _read(spark, table)
-    return whiten(rows, fit_whitening(rows, column, components), column)
+    if fit is None:
+        return whiten(rows, fit_whitening(rows, column, components), column)
+    if not folders.exists(spark, fit):
+        fit_whitening(rows, column).save(spark, fit)
+    saved = Whitening.load(spark, fit)
+    strongest = saved._replace(components=saved.components[:components], variances=saved.variances[:components])
+    return whiten(rows, strongest, column)
 
 
 def _positive(text: str) -> int:
@@ -145,6 +151,7 @@ _OPTIONS = {
     "min_bytes": {"type": _positive, "default": 400, "help": "length of the shortest byte string that is removed"},
     "column": {"default": "embedding", "help": "the column of vectors"},
     "components": {"type": _positive, "help": "how many of the strongest directions to keep; all by default"},
+    "fit": {"help": "a folder whose saved fit is applied; if it does not exist, this table's fit is saved there"},
     "examples": {"help": "a Parquet table of text and true spans to learn from; made-up ones by default"},
     "vocabulary": {"required": True, "help": "a SentencePiece model file"},
     "tokenizer": {"required": True, "help": "a JSON file of the tokenizers library"},

@@ -16,16 +16,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm.words import lists
+from hazecast.session import small_frame
 
 _EPSILON = np.finfo(float).eps
 # A shifted pass gains about five digits of the condition number, so these exhaust double precision.
 _MOST_PASSES = 4
 # One factorisation leaves rows orthogonal to working precision if their Gram matrix is conditioned no worse than this.
 _SETTLED_CONDITION = 4
+_SAVED_ENTRIES = "position int, origin double, offset double, loadings array<double>"
+_SAVED_SUMMARY = "count long, variances array<double>, total_variance double"
 
 
 class Whitening(NamedTuple):
@@ -50,6 +53,22 @@ class Whitening(NamedTuple):
     def apply(self, rows: np.ndarray) -> np.ndarray:
         return (rows - self.origin - self.offset) @ self.components.T / np.sqrt(self.variances)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fit to a new folder. Vectors are comparable only if one and the same fit has whitened them."""
+        entries = zip(range(len(self.origin)), self.origin, self.offset, self.components.T, strict=True)
+        small_frame(spark, list(entries), _SAVED_ENTRIES).write.parquet(f"{folder}/entries")
+        summary = small_frame(spark, [(self.count, self.variances, self.total_variance)], _SAVED_SUMMARY)
+        summary.write.parquet(f"{folder}/summary")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """The fit that ``save`` wrote, to the last bit."""
+        count, variances, total = spark.read.schema(_SAVED_SUMMARY).parquet(f"{folder}/summary").first()
+        entries = spark.read.schema(_SAVED_ENTRIES).parquet(f"{folder}/entries").toArrow().sort_by("position")
+        origin, offset = entries["origin"].to_numpy(), entries["offset"].to_numpy()
+        loadings = entries["loadings"].combine_chunks().flatten().to_numpy().reshape(len(origin), len(variances))
+        return cls(count, origin, offset, np.ascontiguousarray(loadings.T), np.array(variances, float), total)
+
 
 def is_finite_vector(column: str) -> Column:
     """Whether a vector has entries and all are finite. Spark orders NaN above infinity."""

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from hazecast.llm.queries import whitening_report
-from hazecast.llm.whitening import fit_whitening, identity_error, solve_triangular, whiten
+from hazecast.llm.whitening import Whitening, fit_whitening, identity_error, solve_triangular, whiten
 from tests.llm.corpus import documents
 
 VECTORS = "vec_id long, embedding array<double>, whitened string"
@@ -81,6 +81,16 @@ def test_a_fit_applies_to_other_rows_and_shows_their_drift(spark):
     assert identity_error(table(spark, (2 * rows + 9).tolist()), fit) == pytest.approx(3)
 
 
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_saved_fit_comes_back_exactly(spark, tmp_path, count):
+    fit = fit_whitening(table(spark, np.random.default_rng(0).normal(size=(count, 5)).tolist()), components=3)
+
+    fit.save(spark, f"{tmp_path}/fit")
+
+    for loaded, saved in zip(Whitening.load(spark, f"{tmp_path}/fit"), fit, strict=True):
+        np.testing.assert_array_equal(loaded, saved, strict=True)
+
+
 @pytest.mark.parametrize("count", [0, 12, 300])
 def test_the_report_matches_exact_arithmetic_far_from_zero(spark, count):
     rows = np.random.default_rng(0).integers(-30, 30, (count, 40)) + 10**12
