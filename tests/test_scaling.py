@@ -84,6 +84,17 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, skewed, capsys):
         assert largest(joined, "task") < ROWS / 4
 
 
+def test_more_cities_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("hazecast.operators.slices.TASK_ROWS", 1000, raising=False)
+    count = 4000 * spark.sparkContext.defaultParallelism
+    readings = spark.range(count).selectExpr("string(id div 20) AS city", "timestamp_seconds(id) AS ts", "7 AS aqi")
+
+    built = build_gold(readings).withColumn("task", F.spark_partition_id())
+
+    assert built.where("aqi_lag_1h = 7").count() == count * 19 // 20
+    assert largest(built, "task") < 2000
+
+
 def test_gold_for_cities_of_ordinary_size_takes_one_shuffle(spark, awkward, capsys):
     plan = plan_of(build_gold(read_table(spark, awkward, SILVER)), capsys)
 
