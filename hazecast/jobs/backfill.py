@@ -94,7 +94,6 @@ def purge_imputed(warehouse: Warehouse) -> DataFrame:
     """
     silver, gold = warehouse.silver.read(), warehouse.gold
     imputed = materialize(silver.where(_is_imputed()).select(*KEY))
-    upsert_numbered(gold, gold_changes(gold, History.of(silver.where(~_is_imputed())), imputed))
-    gold.delete(imputed)
-    warehouse.silver.delete(imputed)
+    upsert_numbered(gold, gold_changes(gold, History.of(silver.where(~_is_imputed())), imputed), deleted=imputed)
+    warehouse.silver.delete_where(_is_imputed())
     return imputed.groupBy("city").agg(F.count("*").alias("purged"))

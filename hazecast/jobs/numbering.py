@@ -3,16 +3,20 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hazecast.operators.examples import in_time_order
+from hazecast.operators.examples import time_order
 from hazecast.sources.table import Table
 
 
 def upsert_numbered(
-    table: Table, rows: DataFrame, newest_by: Sequence[str] = (), days: Collection[str] | None = None
+    table: Table,
+    rows: DataFrame,
+    newest_by: Sequence[str] = (),
+    days: Collection[str] | None = None,
+    deleted: DataFrame | None = None,
 ) -> None:
-    """Merge materialized rows, one per city and time. A stored key keeps its id; a new key gets a higher one."""
-    serial = table.layout.serial
-    numbered = in_time_order(rows).numbered().withColumn(serial, F.col("position") + (table.highest_id() + 1))
-    table.upsert(numbered, newest_by, keep=[serial], partitions=days)
+    """Merge materialized rows, one per city and time. A stored key keeps its id; a new key gets a higher one.
+
+    The same write leaves out the keys of ``deleted``.
+    """
+    table.upsert_in_order(rows, time_order(), newest_by, days, deleted)

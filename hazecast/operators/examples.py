@@ -38,9 +38,13 @@ def complete(gold: DataFrame) -> DataFrame:
     return gold.where(has_all(STORED_FEATURES + LABELS))
 
 
+def time_order() -> list[Column]:
+    return [F.unix_micros("ts"), F.col("city")]
+
+
 def in_time_order(rows: DataFrame) -> Ranking:
     """All cities' rows together, by time and then by city."""
-    return Ranking(rows, [F.unix_micros("ts"), F.col("city")])
+    return Ranking(rows, time_order())
 
 
 class Split(NamedTuple):

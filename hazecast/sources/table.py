@@ -27,12 +27,16 @@ from pyspark.sql.types import StructType, TimestampType
 
 from hazecast.functions.clock import date_at, instant_micros
 from hazecast.operators.keyed import keep_last
+from hazecast.operators.ranking import ranked_among
+from hazecast.operators.slices import SLICE
 from hazecast.schema import Layout
 from hazecast.session import observed
 from hazecast.sources import folders, retention
 
 _PART = "part"
 _UNPARTITIONED = "all"
+# Rows that bring their partition in this column are gathered by it already, and are written from the tasks they are in.
+_GATHERED = "_gathered_part"
 
 
 class _Index(NamedTuple):
@@ -51,6 +55,21 @@ class _Index(NamedTuple):
     write: str | None = None
 
 
+def _merged(
+    both: DataFrame, key: Sequence[str], order: Sequence[str], keep: Sequence[str], **extras: Column
+) -> DataFrame:
+    """Of the stored and the new rows of each key the last by ``order``, with the stored values of ``keep``."""
+    retained = {name: F.coalesce(F.min_by(name, "_is_new"), F.max(name)) for name in keep}
+    sides = {"_is_given": F.max("_is_new"), "_is_inserted": F.min("_is_new")}
+    return keep_last(both, key, *order, **retained, **sides, **extras)
+
+
+def _counted(**tallies: Column) -> dict[str, Column]:
+    """What an upsert counts of its ``_merged`` rows."""
+    tallies |= {"inserted": F.col("_is_inserted"), "replaced": ~F.col("_is_inserted")}
+    return {name: F.col("_is_given") & condition for name, condition in tallies.items()}
+
+
 class Table:
     """A table at ``path``. Until its first write it holds what ``initial`` returns; that write copies it.
 
@@ -155,13 +174,41 @@ class Table:
         def merge(stored: DataFrame) -> DataFrame:
             new = self._conform(rows).withColumn("_is_new", F.lit(True))
             both = stored.withColumn("_is_new", F.lit(False)).unionByName(new)
-            retained = {name: F.coalesce(F.min_by(name, "_is_new"), F.max(name)) for name in keep}
-            sides = {"_is_given": F.max("_is_new"), "_is_inserted": F.min("_is_new")}
-            return keep_last(both, self._key, *newest_by, "_is_new", **retained, **sides)
+            return _merged(both, self._key, [*newest_by, "_is_new"], keep)
 
-        tallies |= {"inserted": F.col("_is_inserted"), "replaced": ~F.col("_is_inserted")}
-        counted = {name: F.col("_is_given") & condition for name, condition in tallies.items()}
-        self._rewrite(lambda: self.partitions_of(rows) if partitions is None else partitions, merge, counted)
+        self._rewrite(
+            lambda: self.partitions_of(rows) if partitions is None else partitions, merge, _counted(**tallies)
+        )
+
+    def upsert_in_order(
+        self,
+        rows: DataFrame,
+        order: Sequence[Column],
+        newest_by: Sequence[str] = (),
+        partitions: Collection[str] | None = None,
+        deleted: DataFrame | None = None,
+    ) -> None:
+        """``upsert`` where a stored key keeps its serial number, and new keys get higher ones that rise with ``order``.
+
+        The key determines ``order`` and the partition, and each partition is one stretch of ``order``. So a single
+        shuffle serves to number the rows, to merge them and to gather them into files. The keys of ``deleted`` leave
+        the table in the same write, which then counts nothing.
+        """
+        serial, highest, is_new = self.layout.serial, self.highest_id(), F.col("position").isNotNull()
+        new = self._conform(rows).withColumn("_is_deleted", F.lit(False))
+        gone = new.limit(0) if deleted is None else self._conform(deleted).withColumn("_is_deleted", F.lit(True))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            ranked = ranked_among(new, stored.withColumn("_is_deleted", F.lit(False)).union(gone), order)
+            number = F.when(is_new, F.col("position") + (highest + 1)).otherwise(F.col(serial))
+            both = ranked.withColumns({serial: number, "_is_new": is_new, _GATHERED: self.partition()}).drop("position")
+            key, by_age = [_GATHERED, *self._key, SLICE], [*newest_by, "_is_new", serial]
+            return _merged(both, key, by_age, [serial], _is_deleted=F.max("_is_deleted")).where("NOT _is_deleted")
+
+        def touched() -> Collection[str]:
+            return self.partitions_of(new.union(gone)) if partitions is None else partitions
+
+        self._rewrite(touched, merge, _counted() if deleted is None else None, highest_id=highest)
 
     def update(self, changes: DataFrame, columns: Sequence[str]) -> None:
         """Set ``columns`` of the stored rows that ``changes`` names by key."""
@@ -177,6 +224,11 @@ class Table:
         """Leave out the stored rows that ``rows`` names by key."""
         self._rewrite(lambda: self.partitions_of(rows), lambda stored: stored.join(rows, self._key, "left_anti"))
 
+    def delete_where(self, condition: Column) -> None:
+        """Leave out the stored rows that satisfy ``condition``. Unlike ``delete``, this takes no join."""
+        is_kept = ~condition.eqNullSafe(True)
+        self._rewrite(lambda: self.partitions_of(self.read().where(condition)), lambda stored: stored.where(is_kept))
+
     def append_new(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Add one row for every key that the table lacks. Stored rows are not rewritten."""
         index = self._index()
@@ -198,8 +250,9 @@ class Table:
         touched: Callable[[], Collection[str]],
         change: Callable[[DataFrame], DataFrame],
         counted: Mapping[str, Column] | None = None,
+        **known: int,
     ) -> None:
-        index = self._index()
+        index = self._index()._replace(**known)
         partitions = touched() if index.revision else None
         if partitions is None or partitions:
             untouched = {name: held for name, held in index.partitions.items() if name not in partitions}
@@ -241,10 +294,15 @@ class Table:
     ) -> tuple[dict[str, str], dict[str, int]]:
         """Each partition's new folder; and of what was written, the ``rows``, the ``highest`` id and the counts."""
         flags = {f"_counts_{name}": flag for name, flag in counted.items()}
-        placed = self._conform(rows.withColumns(flags), *flags).withColumn(_PART, self.partition())
-        # Rebalancing gathers small days into few files and spreads a large day over many tasks.
+        flagged = rows.withColumns(flags)
+        if _GATHERED in rows.columns:
+            placed = self._conform(flagged, *flags, f"{_GATHERED} AS {_PART}")
+        else:
+            placed = self._conform(flagged, *flags).withColumn(_PART, self.partition())
+            # Rebalancing gathers small days into few files and spreads a large day over many tasks.
+            placed = placed.hint("rebalance", *self._clustering())
         clustered, measures = observed(
-            placed.hint("rebalance", *self._clustering()),
+            placed,
             rows=F.count(F.lit(1)),
             highest=F.zeroifnull(F.max(self.layout.serial or F.lit(0))),
             **{name: F.count_if(flag) for name, flag in zip(counted, flags, strict=True)},
