@@ -13,7 +13,7 @@ from hazecast.functions.clock import MINUTE, micros
 # Drawn when the library is loaded, so that no text can be written to contain it.
 _MARK = uuid.uuid4().hex
 # A number that may not survive the way through a double, and all that lies between one number and the next.
-_DELICATE_NUMBER = r"[0-9][eE][+-]?[0-9]|[0-9][0-9.]{15}"
+_DELICATE_NUMBER = r"[0-9](?:[eE][+-]?[0-9]|[0-9.]{15})"
 _UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.payload import member_text
 from hazecast.functions.text import city_key
 from hazecast.jobs.gold import gold_changes
 from hazecast.jobs.numbering import upsert_numbered
@@ -58,10 +59,10 @@ class _Batch(NamedTuple):
 
 
 def _parse_once(warehouse: Warehouse, parsed: DataFrame) -> _Batch:
-    """Only the responses bound for the quarantine need their body any longer."""
+    """``raw_data`` takes a second pass over a body, so it is left to the responses that Bronze keeps."""
     is_usable = is_accepted() & is_clean()
     rows, touched = materialize_observing(
-        parsed.withColumn("body", F.when(~is_usable, F.col("body"))),
+        parsed.drop("raw_data"),
         bronze_days=F.collect_set(F.when(is_accepted(), warehouse.bronze.partition())),
         silver_days=F.collect_set(F.when(is_usable, warehouse.silver.partition())),
         unusable_days=F.collect_set(F.when(~is_usable, warehouse.table(RESPONSE_QUARANTINE).partition())),
@@ -74,9 +75,11 @@ def _parse_once(warehouse: Warehouse, parsed: DataFrame) -> _Batch:
 def _store_raw(warehouse: Warehouse, batch: _Batch) -> None:
     """Write Bronze, the quarantine and the report of stale polls."""
     parsed, quarantine, is_refused = batch.parsed, warehouse.table(RESPONSE_QUARANTINE), F.col("stage") == "refused"
+    bodies = parsed.where(is_accepted()).withColumnRenamed("body", "raw_data")
+    documents = {"raw_data": member_text(F.col("raw_data"), "data")}
     run_together(
         warehouse.spark,
-        lambda: warehouse.bronze.upsert(parsed.where(is_accepted()), POLL_ORDER, partitions=batch.bronze_days),
+        lambda: warehouse.bronze.upsert(bodies, POLL_ORDER, partitions=batch.bronze_days, deferred=documents),
         lambda: quarantine.upsert(unusable_responses(parsed), partitions=batch.unusable_days, refused=is_refused),
         lambda: warehouse.table(STALE_POLLS).append_new(poll_ages(parsed).where("is_stale"), batch.stale_days),
     )

@@ -160,12 +160,14 @@ class Table:
         newest_by: Sequence[str] = (),
         keep: Sequence[str] = (),
         partitions: Collection[str] | None = None,
+        deferred: Mapping[str, Column] | None = None,
         **tallies: Column,
     ) -> None:
         """Insert or replace whole rows by key.
 
         With ``newest_by``, the row that is greatest in those columns wins, be it stored or new, so ``rows`` may
         repeat keys and batches may come in any order. A replaced row retains its ``keep`` columns unless null.
+        The ``deferred`` columns are computed, from the table's columns, only for the new rows that win.
 
         The write counts the distinct keys of ``rows`` that were ``inserted`` and ``replaced``, and those that satisfy
         each of the ``tallies``. ``counts_at`` returns them, with the table's ``keys``.
@@ -174,7 +176,10 @@ class Table:
         def merge(stored: DataFrame) -> DataFrame:
             new = self._conform(rows).withColumn("_is_new", F.lit(True))
             both = stored.withColumn("_is_new", F.lit(False)).unionByName(new)
-            return _merged(both, self._key, [*newest_by, "_is_new"], keep)
+            merged = _merged(both, self._key, [*newest_by, "_is_new"], keep)
+            for name, value in (deferred or {}).items():
+                merged = merged.withColumn(name, F.when(F.col("_is_new"), value).otherwise(F.col(name)))
+            return merged
 
         self._rewrite(
             lambda: self.partitions_of(rows) if partitions is None else partitions, merge, _counted(**tallies)
