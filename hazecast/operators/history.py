@@ -15,8 +15,11 @@ from hazecast.operators.keyed import Lookup
 
 
 def city_days(rows: DataFrame) -> DataFrame:
-    """The ``city`` of every row, and its UTC day as the only one of its ``days``."""
-    return rows.select("city", F.array(date_at("ts")).alias("days"))
+    """One row per ``city`` and UTC day with rows, which is the only one of its ``days``.
+
+    Repeats are dropped here, in a hash map, because collecting lists for many cities makes Spark sort all its input.
+    """
+    return rows.select("city", date_at("ts").alias("day")).distinct().select("city", F.array("day").alias("days"))
 
 
 def all_days(lists: str = "days") -> Column:
