@@ -27,6 +27,8 @@ def gold_changes(table: Table, silver: History, changed: DataFrame) -> DataFrame
     """
     rebuilt = with_features_and_labels(history_around(silver, changed, neighbours=True))
     rebuilt = materialize(rebuilt.where("is_affected").select(*GOLD_COLUMNS))
+    if not table.exists() and table.read().isEmpty():
+        return rebuilt.withColumn("action", F.lit("inserted"))
     values = F.struct(*GOLD_COLUMNS[len(KEY) :])
     stored = table.read(table.partitions_of(rebuilt)).select(*KEY, values.alias("stored"))
     differing = rebuilt.join(stored, list(KEY), "left").where(~values.eqNullSafe(F.col("stored")))
