@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.functions.columns import computed_once
 from hazecast.functions.payload import member_text
 from hazecast.functions.text import city_key
 from hazecast.jobs.gold import gold_changes
@@ -37,7 +38,7 @@ from hazecast.schema import (
     STALE_POLLS,
     STORED_FEATURES,
 )
-from hazecast.session import materialize, materialize_observing, run_together, spread
+from hazecast.session import materialize, observed, run_together, spread
 from hazecast.sources.day_index import DayIndex, city_shard
 from hazecast.sources.warehouse import Warehouse
 
@@ -61,15 +62,18 @@ class _Batch(NamedTuple):
 def _parse_once(warehouse: Warehouse, parsed: DataFrame) -> _Batch:
     """``raw_data`` takes a second pass over a body, so it is left to the responses that Bronze keeps."""
     is_usable = is_accepted() & is_clean()
-    rows, touched = materialize_observing(
-        parsed.drop("raw_data"),
-        bronze_days=F.collect_set(F.when(is_accepted(), warehouse.bronze.partition())),
-        silver_days=F.collect_set(F.when(is_usable, warehouse.silver.partition())),
-        unusable_days=F.collect_set(F.when(~is_usable, warehouse.table(RESPONSE_QUARANTINE).partition())),
-        stale_days=F.collect_set(F.when(is_accepted() & is_stale(), warehouse.table(STALE_POLLS).partition())),
-        shards=F.collect_set(F.when(is_usable, city_shard())),
-    )
-    return _Batch(rows, **touched)
+    places = {
+        "bronze_days": F.when(is_accepted(), warehouse.bronze.partition()),
+        "silver_days": F.when(is_usable, warehouse.silver.partition()),
+        "unusable_days": F.when(~is_usable, warehouse.table(RESPONSE_QUARANTINE).partition()),
+        "stale_days": F.when(is_accepted() & is_stale(), warehouse.table(STALE_POLLS).partition()),
+        "shards": F.when(is_usable, city_shard()),
+    }
+    # Inside an observed aggregate these would be interpreted for every response. In one step with the cleaning, they
+    # would make a generated method too long for the JIT compiler.
+    placed = computed_once(parsed.drop("raw_data"), **places)
+    watched, touched = observed(placed, **{name: F.collect_set(name) for name in places})
+    return _Batch(materialize(watched.drop(*places)), **touched())
 
 
 def _store_raw(warehouse: Warehouse, batch: _Batch) -> None:
