@@ -73,6 +73,8 @@ def _counted(**tallies: Column) -> dict[str, Column]:
 class Table:
     """A table at ``path``. Until its first write it holds what ``initial`` returns; that write copies it.
 
+    Where those rows may repeat keys, ``unique`` reduces each key's to the one with the highest serial number.
+
     Unless told its ``partitions``, a change reads its argument twice, first to find them, so materialize a costly one.
     Columns that it lacks are stored as null. Writes are dated by ``clock``, or else by the current time.
     """
@@ -84,6 +86,7 @@ class Table:
         layout: Layout,
         initial: Callable[[], DataFrame | None] = lambda: None,
         clock: datetime | None = None,
+        unique: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
@@ -92,6 +95,7 @@ class Table:
         self._schema = StructType.fromDDL(layout.schema)
         self._key = list(layout.key)
         self._initial = initial
+        self._unique = unique
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -114,7 +118,9 @@ class Table:
     def highest_id(self) -> int:
         """No serial number that the table has ever held is above this."""
         index = self._index()
-        return self._highest_id_in(self._rows(index, None)) if index.highest_id is None else index.highest_id
+        if index.highest_id is not None:
+            return index.highest_id
+        return self._highest_id_in(self._with_repeats() or self._rows(index, None))
 
     def key_count(self) -> int:
         """The number of distinct keys. Upserts keep it up to date, so only another kind of write makes this a job."""
@@ -204,7 +210,8 @@ class Table:
         gone = new.limit(0) if deleted is None else self._conform(deleted).withColumn("_is_deleted", F.lit(True))
 
         def merge(stored: DataFrame) -> DataFrame:
-            ranked = ranked_among(new, stored.withColumn("_is_deleted", F.lit(False)).union(gone), order)
+            others = stored.withColumn("_is_deleted", F.lit(False)).union(gone)
+            ranked = ranked_among(new, others, order, like_others=self._with_repeats())
             number = F.when(is_new, F.col("position") + (highest + 1)).otherwise(F.col(serial))
             both = ranked.withColumns({serial: number, "_is_new": is_new, _GATHERED: self.partition()}).drop("position")
             key, by_age = [_GATHERED, *self._key, SLICE], [*newest_by, "_is_new", serial]
@@ -284,9 +291,14 @@ class Table:
     def _count_keys(self, index: _Index) -> int:
         return self._rows(index, None).select(*self._key).distinct().count()
 
+    def _with_repeats(self) -> DataFrame | None:
+        """Until the first write, the initial rows as they are, which takes no shuffle."""
+        initial = None if self.exists() else self._initial()
+        return None if initial is None else self._conform(initial)
+
     def _rows(self, index: _Index, partitions: Collection[str] | None) -> DataFrame:
         if index.revision == 0 and (initial := self._initial()) is not None:
-            rows = self._conform(initial)
+            rows = self._conform(self._unique(initial))
             return rows if partitions is None else rows.where(self.partition().isin(list(partitions)))
         wanted = index.partitions if partitions is None else sorted(partitions)
         paths = [f"{self.path}/{folder}" for partition in wanted for folder in index.partitions.get(partition, [])]

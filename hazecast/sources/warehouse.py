@@ -68,12 +68,8 @@ class Warehouse:
     @property
     def silver(self) -> Table:
         """Silver with one row per city and time. Of the source's repeated keys, the last to arrive counts."""
-
-        def unique() -> DataFrame | None:
-            initial = self._initial(SILVER)
-            return None if initial is None else current_readings(initial)
-
-        return Table(self.spark, f"{self.root}/{SILVER.name}", SILVER, unique, self.clock)
+        path = f"{self.root}/{SILVER.name}"
+        return Table(self.spark, path, SILVER, lambda: self._initial(SILVER), self.clock, unique=current_readings)
 
     @property
     def gold(self) -> Table:
