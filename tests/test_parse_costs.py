@@ -24,4 +24,5 @@ def test_the_days_and_shards_of_a_batch_are_found_by_compiled_code(spark, wareho
     assert "XXH64.hash" in code
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT
     assert sorted(batch.bronze_days) == ["2025-03-03", "2025-03-04"]
-    assert [batch.silver_days, batch.stale_days, batch.unusable_days] == [["2025-03-03"]] * 2 + [["2025-03-05"]]
+    assert batch.silver_days == ["2025-03-03"]
+    assert (batch.stale_days, batch.unusable_days) == (["2025-03-04"], ["2025-03-05"])
